@@ -66,7 +66,9 @@ def change_feed(store: Store, target: Table, after_version: int = 0) -> DataFram
 
 
 def write_changes(run: Run, target: Table, records: DataFrame) -> MergeResult:
-    """Apply change records, which name in ``FILE`` where the row that they replace is stored."""
+    """Apply change records. Unless all are inserts, ``FILE`` says where each old row is stored."""
+    if FILE not in records.columns:
+        records = records.withColumn(FILE, F.lit(None).cast(TEXT))
     seen = Observation()
     observed = records.observe(
         seen,

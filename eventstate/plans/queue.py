@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from eventstate.functions.times import timestamp
 from eventstate.model import DEFAULT_LOOKBACK
 from eventstate.operators.joins import KeySet
-from eventstate.operators.merge import delete_keys
+from eventstate.operators.merge import classify_changes, delete_keys, effective_changes
 from eventstate.operators.ordered import first_rows
-from eventstate.plans.merging import MergeResult, merge_view
+from eventstate.plans.merging import MergeResult, derive_rows, merge_view
 from eventstate.plans.views import ENTITY_STATE, View
 from eventstate.sources.scratch import Staged
 from eventstate.sources.store import Run, Snapshot, Store
@@ -62,6 +62,16 @@ def enqueue_where(store: Store, condition: Column | str, view: View = ENTITY_STA
         return add_keys(run, view, view.derive(run.read(view.source)).where(condition))
 
 
+def rebuild_queue(store: Store, view: View = ENTITY_STATE) -> int:
+    """Replace a lost or doubtful queue by exactly the keys that a merge would change."""
+    with store.run("rebuild_queue") as run:
+        run.rely_on(view.source)
+        rows = derive_rows(view, run.read(view.source))
+        compared = classify_changes(run.read(view.target), rows, view.target, view.live)
+        run.counts["queued"] = run.replace(view.queue, effective_changes(compared)).size
+    return run.counts["queued"]
+
+
 def acknowledge(store: Store, view: View, taken: KeySet, derived_from: Snapshot) -> int:
     """Remove merged keys from the queue and return the number of keys left.
 

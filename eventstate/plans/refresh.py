@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from eventstate.functions.times import timestamp
 from eventstate.model import DEFAULT_LOOKBACK, PARAMETERS
 from eventstate.operators.joins import KeySet
+from eventstate.operators.merge import ACTION, INSERT, delete_keys
 from eventstate.plans.merging import (
     MergeResult,
     derive_rows,
     merge_keys_of,
     merge_rows,
     merge_view,
+    write_changes,
 )
 from eventstate.plans.parameters import read_cursor, write_cursor
 from eventstate.plans.views import ENTITY_STATE, View
@@ -49,6 +51,14 @@ def merge_changed(store: Store, view: View = ENTITY_STATE) -> MergeResult:
         return merge_view(run, view)
 
 
+def insert_missing(store: Store, view: View = ENTITY_STATE) -> MergeResult:
+    """Add the live keys that the target lacks. No stored row or file is touched."""
+    with store.run("insert_missing") as run:
+        rows = derive_rows(view, run.read(view.source))
+        missing = delete_keys(rows, run.read(view.target), view.key).where(view.live)
+        return write_changes(run, view.target, missing.withColumn(ACTION, F.lit(INSERT)))
+
+
 def merge_since(store: Store, since: datetime, view: View = ENTITY_STATE) -> MergeResult:
     """Merge the keys that have a source row dated strictly after ``since``."""
     with store.run("merge_since") as run:

@@ -49,6 +49,11 @@ def grown_queue(store: Store) -> DataFrame:
     return kept.unionByName(added.withColumn("newly_queued", F.lit(True)))
 
 
+def row_count(rows: DataFrame, table: Table) -> DataFrame:
+    """One row with the table's name and the number of ``rows``."""
+    return rows.selectExpr(f"'{table.name}' AS table_name", "count(*) AS row_count")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 

@@ -1,4 +1,4 @@
-"""Setting up a store and getting events into its ledger."""
+"""Getting events into the ledger."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ from eventstate.model import (
     LEDGER,
     STORED_STATE,
 )
-from eventstate.plans import cycle, ingest, load, refresh, setup
+from eventstate.plans import cycle, ingest, load, refresh
 from eventstate.plans.parameters import set_cursor
 from eventstate.plans.views import ENTITY_STATE
 from eventstate.queries.common import (
@@ -28,7 +28,6 @@ from eventstate.queries.common import (
     fresh_store,
     merge_sql,
     rebuild_sql,
-    union_all,
     working_copy,
 )
 from eventstate.sources.exports import read_events
@@ -36,23 +35,6 @@ from eventstate.sources.files import escape_glob
 from eventstate.sources.tables import read_table, table_path
 
 
-def setup_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create a store, reset it in place, and count the rows of its five tables."""
-    root = fresh_store(spark, data_dir, in_catalog=True).root
-    tables = setup.setup_store(spark, root, read_table(spark, data_dir, EVENT_TYPES)).snapshot()
-    return union_all(
-        tables.read(table).selectExpr(f"'{table.name}' AS table_name", "count(*) AS row_count")
-        for table in setup.CORE_TABLES
-    )
-
-
-SETUP_STORE_SQL = """
-    SELECT 'event_types' AS table_name, count(*) AS row_count FROM event_types
-    UNION ALL
-    VALUES ('job_parameters', 1), ('event_ledger', 0), ('stored_state', 0), ('refresh_queue', 0)
-"""
-
-
 def bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the Parquet ledger into an empty store, all or nothing, and return what was written."""
     store = working_copy(spark, data_dir, EVENT_TYPES)
