@@ -1,24 +1,24 @@
-"""Strict readers for one line of an export file.
+"""Strict readers for the lines of export files.
 
-Each turns a text column into a struct of the four event columns. Where the line is not a
-well-formed event, the struct or one of its fields is null.
+Each adds the four event columns to rows that have a ``line_text``. Where the line is not a
+well-formed event, at least one of the four is null.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventstate.functions.times import CLOCK_PATTERN, DATE_PATTERN
+from eventstate.model import EVENT_KEY, LEDGER, TIME
 
-LineReader = Callable[[Column], Column]
+LineReader = Callable[[DataFrame], DataFrame]
 
-_ID_COLUMNS = ("entity_id", "event_type_id", "trip_id")
 _FRACTION = r"(?:\.[0-9]{1,6})?"
 
-_CSV_LINE = rf"\A(?: *-?[0-9]+ *,){{3}} *{DATE_PATTERN} {CLOCK_PATTERN}{_FRACTION} *\z"
+_CSV_LINE = rf"\A(?: *+-?[0-9]++ *+,){{3}} *+{DATE_PATTERN} {CLOCK_PATTERN}{_FRACTION} *+\z"
 
 _JSON_TIME = rf"\A{DATE_PATTERN}T{CLOCK_PATTERN}{_FRACTION}\z"
 _JSON_SCHEMA = (
@@ -28,29 +28,32 @@ _JSON_SCHEMA = (
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def csv_event(line: Column) -> Column:
+def csv_events(lines: DataFrame) -> DataFrame:
     """Read ``entity,type,trip,yyyy-MM-dd HH:mm:ss[.ffffff]``, ignoring spaces around the fields.
 
     Spark's casts forgive too much (a plus sign, a date alone), so the shape is checked first. The
     casts then turn away numbers beyond 64 bits and impossible dates.
     """
-    fields = F.split(F.regexp_extract(line, _CSV_LINE, 0), ",")
-    ids = [F.get(fields, at).try_cast("bigint").alias(name) for at, name in enumerate(_ID_COLUMNS)]
-    return F.struct(*ids, F.get(fields, 3).try_cast("timestamp_ntz").alias("event_ts"))
+    line = F.col("line_text")
+    split = lines.withColumn("_fields", F.when(line.rlike(_CSV_LINE), F.split(line, ",")))
+    event = {
+        name: F.get("_fields", at).try_cast(LEDGER.types[name]) for at, name in enumerate(EVENT_KEY)
+    }
+    return split.withColumns(event).drop("_fields")
 
 
-def json_event(line: Column) -> Column:
+def json_events(lines: DataFrame) -> DataFrame:
     """Read one complete JSON object with three integer members and an ISO time in a string.
 
     ``from_json`` stops at the end of the first value and ignores what follows. So the line is put
     in an array ahead of an object holding the line's own hash, which the line cannot imitate: only
     a line that is exactly one value leaves that object in second place.
     """
-    line_hash = F.xxhash64(line).cast("string")
-    framed = F.concat(F.lit("["), line, F.lit(',{"_line_hash":"'), line_hash, F.lit('"}]'))
-    objects = F.from_json(framed, _JSON_SCHEMA, _STRICT_JSON)
-    whole = (F.size(objects) == 2) & (F.get(objects, 1)["_line_hash"] == line_hash)
-    members = F.get(objects, 0)
-    moment = F.when(whole & members["event_ts"].rlike(_JSON_TIME), members["event_ts"])
-    ids = [members[name].alias(name) for name in _ID_COLUMNS]
-    return F.struct(*ids, moment.try_cast("timestamp_ntz").alias("event_ts"))
+    line_hash = F.xxhash64("line_text").cast("string")
+    framed = F.concat(F.lit("["), "line_text", F.lit(',{"_line_hash":"'), line_hash, F.lit('"}]'))
+    parsed = lines.withColumn("_objects", F.from_json(framed, _JSON_SCHEMA, _STRICT_JSON))
+    whole = F.get("_objects", 1)["_line_hash"] == line_hash
+    event = {name: F.get("_objects", 0)[name] for name in EVENT_KEY}
+    moment = event["event_ts"]
+    event["event_ts"] = F.when(whole & moment.rlike(_JSON_TIME), moment).try_cast(TIME)
+    return parsed.withColumns(event).drop("_objects")

@@ -1,4 +1,4 @@
-"""Exact integer arithmetic, number labels and search in sorted arrays."""
+"""Exact integer arithmetic and number labels."""
 
 from __future__ import annotations
 
@@ -17,14 +17,3 @@ def format_label(text: str, number: Column, width: int = LABEL_WIDTH) -> Column:
     """``text`` followed by ``number`` right-aligned to ``width``; longer numbers stay whole."""
     digits = number.cast("string")
     return F.concat(F.lit(text), F.repeat(F.lit(" "), width - F.length(digits)), digits)
-
-
-def count_below(ascending: Column, length: int, value: Column) -> Column:
-    """How many of the ``length`` elements of a sorted array are below ``value``, by bisection."""
-    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(max(length, 1).bit_length()))))
-
-    def advance(found: Column, step: Column) -> Column:
-        probe = found + step
-        return F.when(F.try_element_at(ascending, probe) < value, probe).otherwise(found)
-
-    return F.aggregate(steps, F.lit(0), advance)

@@ -63,7 +63,7 @@ def cancellation_effects(events: DataFrame) -> DataFrame:
     # A cancellation sorts before the scans of its own instant, which it does not void.
     window = SlicedWindow(steps, [*VISIT_KEY, "event_type_id"], ["event_ts", "is_scan"])
     next_cancel = {"cancel_ts": F.expr("if(is_scan, NULL, event_ts)")}
-    traced = window.running(steps, "min", next_cancel, reverse=True).where("cancel_ts IS NOT NULL")
+    traced = window.running(steps, F.min, next_cancel, reverse=True).where("cancel_ts IS NOT NULL")
     voided = F.expr("if(is_scan, event_ts, NULL)")
     return (
         traced.groupBy("entity_id", "event_type_id", "trip_id", "cancel_ts")

@@ -12,9 +12,12 @@ from eventstate.functions.times import day_start, days_from_to, timestamp
 from eventstate.model import CANCEL_ARRIVE, EVENT_KEY, STORED_STATE, VISIT_KEY
 from eventstate.operators.intervals import upper_envelope
 from eventstate.operators.ordered import SlicedWindow
+from eventstate.operators.skew import HotGroups
 from eventstate.operators.state import (
+    HAS_ARRIVAL,
     SUMMARY_TIMES,
-    ranked_visit,
+    standing_arrival,
+    standing_departure,
     state_from_summaries,
     times_by_type,
     visit_summaries,
@@ -22,6 +25,8 @@ from eventstate.operators.state import (
 from eventstate.sources.scratch import Staged
 
 _VISIT_FIELDS = ("last_trip_id", "arrival_ts", "departure_ts")
+_INSTANT = ("entity_id", "event_ts")
+_CONTENDERS = ("lasting", "passing")
 
 
 def _cumulative_states(events: DataFrame, first_stage: Column, stages: int) -> DataFrame:
@@ -69,47 +74,76 @@ def state_restatements(ledger: DataFrame, moment: datetime) -> DataFrame:
 
 
 def _claims(events: DataFrame) -> DataFrame:
-    """After each event, its visit's ``claim`` to be the entity's state, and ``until`` when it holds.
+    """After each event, its visit's standing arrival and departure, and ``until`` when they count.
 
-    Claims rank by arrival, then trip, then age, so a visit's newer claim outranks its older ones.
-    A claim lapses when its arrival is cancelled; ``until`` is null if that never happens. The state
-    at any time is then simply the highest claim that has been made and has not lapsed.
+    With an arrival, that is a *claim* to be the entity's state. Claims rank by arrival, then trip,
+    then age, so a visit's newer claim outranks its older ones. A claim lapses when its arrival is
+    cancelled; ``until`` is null if that never happens. The state at any time is then simply the
+    highest claim that has been made and has not lapsed.
     """
     # Within an instant the cancellation of arrivals goes first, since it spares that instant's.
     cancels = f"event_type_id = {CANCEL_ARRIVE}"
     steps = events.selectExpr(*EVENT_KEY, f"if({cancels}, NULL, event_type_id) AS turn")
     window = SlicedWindow(steps, VISIT_KEY, ["event_ts", "turn"])
-    steps = window.running(steps, "max", times_by_type())
-    lapse = {"until": F.expr(f"if({cancels}, event_ts, NULL)")}
-    steps = window.running(steps, "min", lapse, reverse=True).withColumn("visit", ranked_visit())
-    claim = "struct(visit.arrival_ts, visit.last_trip_id, event_ts, turn, visit.departure_ts)"
-    return steps.selectExpr(*EVENT_KEY, f"if(visit IS NULL, NULL, {claim}) AS claim", "until")
+    visits = window.running(steps, F.max, times_by_type()).select(
+        *VISIT_KEY,
+        "event_ts",
+        "turn",
+        standing_arrival().alias("arrival_ts"),
+        standing_departure().alias("departure_ts"),
+    )
+    lapse = {"until": F.expr("if(turn IS NULL, event_ts, NULL)")}
+    return window.running(visits, F.min, lapse, reverse=True)
 
 
-def _timeline(events: DataFrame) -> tuple[DataFrame, SlicedWindow]:
-    """Each entity's steps with the ``state`` after them, and the window that orders them.
+def _steps(claims: Staged) -> DataFrame:
+    """What can change an entity's state at an instant: a ``lasting`` claim, or a ``passing`` one.
 
-    There can be several steps at one instant; the state after the last of them is the true one.
-    Claims that never lapse need only a running maximum. The few that do are intervals.
+    The best claim that never lapses is a running maximum. The few that do lapse are intervals, and
+    ``passing`` gives the best of those from that step on. At no instant does an entity have more
+    steps than a task can take.
     """
-    claims = Staged(_claims(events))
-    lapsing = claims.rows.where("claim IS NOT NULL AND until IS NOT NULL")
-    envelope = upper_envelope(
-        lapsing.selectExpr("entity_id", "event_ts AS start", "until AS end", "claim AS value"),
-        ["entity_id"],
+    claim = "struct(arrival_ts, trip_id AS last_trip_id, event_ts, turn, departure_ts)"
+    lapsing = claims.rows.where(f"{HAS_ARRIVAL} AND until IS NOT NULL")
+    intervals = lapsing.selectExpr("entity_id", "event_ts AS start", "until AS end", f"{claim} AS value")
+    passing = upper_envelope(intervals, ["entity_id"]).selectExpr(
+        "entity_id", "at AS event_ts", "struct(position, value) AS passing"
     )
     lasting = claims.rows.selectExpr(
-        *EVENT_KEY, "CAST(NULL AS BIGINT) AS position", "if(until IS NULL, claim, NULL) AS lasting"
+        *_INSTANT, f"if({HAS_ARRIVAL} AND until IS NULL, {claim}, NULL) AS lasting"
     )
-    passing = envelope.selectExpr(
-        "entity_id", "at AS event_ts", "position", "struct(position, value) AS passing"
-    )
-    order = ["event_ts", "position", "trip_id", "event_type_id"]
-    window = SlicedWindow(lasting, ["entity_id"], order, claims.size)
     steps = lasting.unionByName(Staged(passing).rows, allowMissingColumns=True)
-    steps = window.running(steps, "max", {name: F.col(name) for name in ("lasting", "passing")})
-    best = steps.withColumn("best", F.greatest("lasting", "passing.value"))
-    return best.withColumn("state", F.struct(*(f"best.{name}" for name in _VISIT_FIELDS))), window
+    if crowded := HotGroups(claims.rows, _INSTANT, size=claims.size):
+        best = (F.max(name).alias(name) for name in _CONTENDERS)
+        thinned = steps.where(crowded.is_hot()).groupBy(*_INSTANT).agg(*best)
+        return steps.where(~crowded.is_hot()).unionByName(thinned)
+    return steps
+
+
+def _changes(events: DataFrame) -> tuple[DataFrame, SlicedWindow]:
+    """The instants at which an entity's ``state`` differs from the one ``before``, and their order.
+
+    ``before`` is null at an entity's first instant.
+    """
+    claims = Staged(_claims(events))
+    window = SlicedWindow(claims.rows, ["entity_id"], ["event_ts"], claims.size)
+    in_order = window.spec()
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    changes = (
+        window.with_seeds(_steps(claims), F.max, _CONTENDERS)
+        .withColumns(
+            {
+                **{name: F.max(name).over(so_far) for name in _CONTENDERS},
+                "next_ts": F.lead("event_ts").over(in_order),
+            }
+        )
+        .where("NOT next_ts <=> event_ts")
+        .withColumn("best", F.greatest("lasting", "passing.value"))
+        .withColumn("state", F.struct(*(f"best.{name}" for name in _VISIT_FIELDS)))
+        .withColumn("before", F.lag("state").over(in_order))
+        .where("NOT before <=> state")
+    )
+    return window.without_seeds(changes).select(*_INSTANT, "before", "state"), window
 
 
 def state_history(events: DataFrame) -> DataFrame:
@@ -118,11 +152,10 @@ def state_history(events: DataFrame) -> DataFrame:
     A version starts at an entity's first event and at each instant that changes one of the three.
     The current version has a null ``valid_to``. ``events`` may not hold an event twice.
     """
-    steps, window = _timeline(events)
-    instants = window.lead(steps, "next_ts", F.col("event_ts")).where("NOT next_ts <=> event_ts")
-    changes = window.lag(instants, "before", F.col("state")).where("NOT before <=> state")
-    versions = window.lead(changes, "valid_to", F.col("event_ts"))
-    return versions.selectExpr("entity_id", "event_ts AS valid_from", "valid_to", "state.*")
+    changes, window = _changes(events)
+    starts = Staged(changes.select(*_INSTANT, "state.*")).rows
+    versions = window.lead(starts, {"valid_to": F.col("event_ts")})
+    return versions.selectExpr("entity_id", "event_ts AS valid_from", "valid_to", *_VISIT_FIELDS)
 
 
 def daily_onsite_count(events: DataFrame) -> DataFrame:
@@ -131,21 +164,18 @@ def daily_onsite_count(events: DataFrame) -> DataFrame:
     def on_site(state: str) -> str:
         return f"int({state}.arrival_ts IS NOT NULL AND {state}.departure_ts IS NULL)"
 
-    steps, window = _timeline(events)
-    moves = (
-        window.lag(steps, "before", F.col("state"))
-        .selectExpr("event_ts", f"{on_site('state')} - {on_site('before')} AS move")
-        .where("move != 0")
-    )
+    changes, _ = _changes(events)
+    moves = changes.selectExpr("event_ts", f"{on_site('state')} - {on_site('before')} AS move")
     # A move of zero at each midnight carries the count into every day, also one without events.
     midnights = (
         events.agg(days_from_to(F.min("event_ts"), F.max("event_ts")).alias("days"))
         .select(F.explode("days").alias("day"))
         .select(day_start(F.col("day")).alias("event_ts"), F.lit(0).alias("move"))
     )
-    net = Staged(moves.union(midnights).groupBy("event_ts").agg(F.sum("move").alias("move")))
+    moves = moves.where("move != 0").unionByName(midnights)
+    net = Staged(moves.groupBy("event_ts").agg(F.sum("move").alias("move")))
     whole_time = SlicedWindow(net.rows, [], ["event_ts"], net.size)
-    counts = whole_time.running(net.rows, "sum", {"count": F.col("move")})
+    counts = whole_time.running(net.rows, F.sum, {"count": F.col("move")})
     return counts.groupBy(F.to_date("event_ts").alias("event_day")).agg(
         F.max_by("count", "event_ts").alias("closing_count"), F.max("count").alias("peak_count")
     )

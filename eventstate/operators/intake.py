@@ -36,9 +36,7 @@ def flag_problems(
 
 def parse_lines(lines: DataFrame, reader: LineReader, event_types: DataFrame) -> DataFrame:
     """Each export line with its event columns and ``problem``. Only bad lines keep their text."""
-    # A generator reads the line once, where a projection could do so again for every column.
-    events = lines.select("*", F.inline(F.array(reader(F.col("line_text")))))
-    flagged = flag_problems(events, event_types, MALFORMED)
+    flagged = flag_problems(reader(lines), event_types, MALFORMED)
     return flagged.withColumn("line_text", F.expr(f"if({INVALID}, line_text, NULL)"))
 
 

@@ -13,6 +13,7 @@ from eventstate.functions.times import elapsed_ms, time_of_day, timestamp
 from eventstate.model import EVENT_KEY, FIRST_CURSOR
 from eventstate.operators.joins import salted_join
 from eventstate.operators.ordered import SlicedWindow, join_next
+from eventstate.operators.skew import HotGroups
 
 
 def load_delay_labels(ledger: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def missed_by_cursor(ledger: DataFrame, load_runs: DataFrame) -> DataFrame:
     """
     starts = load_runs.where("finished_ts IS NOT NULL").selectExpr("started_ts AS first_seen_ts")
     starts = starts.distinct()
-    runs = SlicedWindow(starts, [], starts.columns).lag(starts, "before", F.col("first_seen_ts"))
+    runs = SlicedWindow(starts, [], starts.columns).lag(starts, {"before": F.col("first_seen_ts")})
     runs = runs.select("first_seen_ts", F.coalesce("before", timestamp(FIRST_CURSOR)).alias("cursor"))
     seen = join_next(ledger, "loaded_ts", runs, "first_seen_ts")
 
@@ -51,7 +52,8 @@ def missed_by_cursor(ledger: DataFrame, load_runs: DataFrame) -> DataFrame:
         .select("entity_id", "first_seen_ts", "merged_ts")
     )
     missed = seen.where("event_ts <= cursor").select(*EVENT_KEY, "first_seen_ts")
-    joined = salted_join(missed, pickups, ["entity_id", "first_seen_ts"])
+    hot = HotGroups(ledger, ["entity_id"])
+    joined = salted_join(missed, pickups, ["entity_id", "first_seen_ts"], hot=hot)
     return joined.select(*missed.columns, "merged_ts")
 
 

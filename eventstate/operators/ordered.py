@@ -1,38 +1,35 @@
 """Window functions over groups too large for one task, up to a whole table.
 
 A plain window sorts each group in a single task. Here a hot group is cut into slices along its
-order. The window runs inside each slice, and one summary row per slice carries over what came
-before. Without hot groups the plan is the plain window.
+order, and the window runs inside each slice. Ahead of a slice's own rows stands a *seed*, one row
+that sums up all slices before it, so the window goes on as if it had seen them. Without hot groups
+the plan is the plain window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from eventstate.functions.numbers import count_below
-from eventstate.operators.skew import MAX_SLICES, HotGroups, exact_json, sorted_constant
+from eventstate.operators.search import SortedRows, exact_json
+from eventstate.operators.skew import MAX_SLICES, HotGroups
 from eventstate.settings import BROADCAST_ROWS
 
-SLICE = "_slice"
-
-
-def _add(left: Column, right: Column) -> Column:
-    return F.coalesce(left + right, left, right)
+# An aggregate that can also be applied to its own partial results: F.sum, F.max or F.min.
+Total = Callable[[str], Column]
 
-
-# Each total as an aggregate over rows, and as a function of two partial results.
-_TOTALS = {"sum": (F.sum, _add), "max": (F.max, F.greatest), "min": (F.min, F.least)}
+SLICE = "_slice"
+SEED = "_seed"
 
 
 class SlicedWindow:
-    """A window partitioned by ``group`` and ordered by ``order``, ascending.
+    """A window partitioned by ``group`` and ordered by ``order``, ascending with nulls first.
 
-    The cut points are sampled from ``like``: the rows themselves or, where those are costly to
-    compute, a table with the same columns and a similar distribution. Results keep a ``_slice``
-    column so that consecutive calls share one shuffle; select the wanted columns at the end.
+    Rows that tie in ``order`` share a slice. The cut points are sampled from ``like``: the rows
+    themselves or, where those are costly to compute, a table with the same columns and a similar
+    distribution.
     """
 
     def __init__(
@@ -41,81 +38,73 @@ class SlicedWindow:
         self._group = list(group)
         self._order = list(order)
         self._hot = HotGroups(like, group, order, size)
-        self._partition = [*group, SLICE] if self._hot else self._group
 
     def running(
-        self, rows: DataFrame, total: str, values: Mapping[str, Column], reverse: bool = False
+        self, rows: DataFrame, total: Total, values: Mapping[str, Column], reverse: bool = False
     ) -> DataFrame:
-        """Add the ``sum``, ``max`` or ``min`` of each value up to and including every row.
+        """Add the total of each value up to and including every row.
 
         With ``reverse`` the total runs from the row to the end of its group instead.
         """
-        aggregate, combine = _TOTALS[total]
-        rows = self._sliced(rows)
-        frame = self._window(reverse).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        local = rows.withColumns({name: aggregate(v).over(frame) for name, v in values.items()})
-        if not self._hot:
-            return local
-        carried = self._join_carry(local, self._carry(rows, total, values, reverse))
-        combined = {name: combine(F.col(f"_carry.{name}"), F.col(name)) for name in values}
-        return carried.withColumns(combined).drop("_carry")
+        seeded = self.with_seeds(rows.withColumns(values), total, list(values), reverse)
+        so_far = self.spec(reverse).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return self.without_seeds(seeded.withColumns({n: total(n).over(so_far) for n in values}))
 
     def row_number(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's position in its group, from 1, as a 64-bit number."""
-        return self.running(rows, "sum", {name: F.lit(1)})
+        return self.running(rows, F.sum, {name: F.lit(1)})
+
+    def lag(self, rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+        """Add each value as the row before has it; null on a group's first row."""
+        return self._previous(rows, values, reverse=False)
 
-    def lag(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add ``value`` of the row before; null on a group's first row."""
-        return self._neighbour(rows, name, value, reverse=False)
+    def lead(self, rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+        """Add each value as the row after has it; null on a group's last row."""
+        return self._previous(rows, values, reverse=True)
+
+    def with_seeds(
+        self, rows: DataFrame, total: Total, columns: Sequence[str], reverse: bool = False
+    ) -> DataFrame:
+        """``rows`` made ready for windows over :meth:`spec`, with seeds that total ``columns``.
 
-    def lead(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add ``value`` of the row after; null on a group's last row."""
-        return self._neighbour(rows, name, value, reverse=True)
+        A seed's other columns, but for its group, are null.
+        """
+        return self._seeded(rows, columns, reverse, within=total, across=total)
 
-    def _neighbour(self, rows: DataFrame, name: str, value: Column, reverse: bool) -> DataFrame:
-        shift = F.lead if reverse else F.lag
-        rows = self._sliced(rows)
+    def spec(self, reverse: bool = False) -> WindowSpec:
+        """The window over one slice, its seed first."""
+        order = [F.desc(name) if reverse else name for name in self._order]
         if not self._hot:
-            return rows.withColumn(name, shift(value).over(self._window()))
-        # Boxing tells the edge of a slice from a neighbour whose value is null.
-        boxed = F.struct(value.alias("value"))
-        local = rows.withColumn(name, shift(boxed).over(self._window()))
-        edge = {"edge": F.struct(*self._order, boxed.alias("_boxed"))}
-        carry = self._carry(rows, "min" if reverse else "max", edge, reverse)
-        neighbour = F.coalesce(name, "_carry.edge._boxed")["value"]
-        return self._join_carry(local, carry).withColumn(name, neighbour).drop("_carry")
-
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        if not self._hot or SLICE in rows.columns:
-            return rows
-        return rows.withColumn(SLICE, self._hot.slice_no())
+            return Window.partitionBy(*self._group).orderBy(*order)
+        return Window.partitionBy(*self._group, SLICE).orderBy(F.desc(SEED), *order)
+
+    def without_seeds(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.isnull(SEED)).drop(SLICE, SEED) if self._hot else rows
 
-    def _window(self, reverse: bool = False) -> WindowSpec:
-        order = map(F.desc, self._order) if reverse else self._order
-        return Window.partitionBy(*self._partition).orderBy(*order)
+    def _previous(self, rows: DataFrame, values: Mapping[str, Column], reverse: bool) -> DataFrame:
+        def at_end(name: str) -> Column:
+            return (F.min_by if reverse else F.max_by)(name, F.struct(*self._order))
 
-    def _carry(
-        self, rows: DataFrame, total: str, values: Mapping[str, Column], reverse: bool
+        seeded = self._seeded(rows.withColumns(values), list(values), reverse, at_end, F.last)
+        spec = self.spec(reverse)
+        return self.without_seeds(seeded.withColumns({n: F.lag(n).over(spec) for n in values}))
+
+    def _seeded(
+        self, rows: DataFrame, columns: Sequence[str], reverse: bool, within: Total, across: Total
     ) -> DataFrame:
-        """For each slice of a hot group, the totals of the slices that come before it."""
-        aggregate, _ = _TOTALS[total]
-        slices = (
-            rows.where(self._hot.is_hot())
-            .groupBy(*self._partition)
-            .agg(*(aggregate(value).alias(name) for name, value in values.items()))
-        )
-        before = (
+        if not self._hot:
+            return rows
+        hot_rows = self._hot.with_slice(rows.where(self._hot.is_hot()), SLICE)
+        slices = hot_rows.groupBy(*self._group, SLICE).agg(*(within(n).alias(n) for n in columns))
+        # This window holds one row per slice, so no more than MAX_SLICES.
+        earlier = (
             Window.partitionBy(*self._group)
             .orderBy(F.desc(SLICE) if reverse else SLICE)
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        carry = F.struct(*(aggregate(name).over(before).alias(name) for name in values))
-        return slices.select(F.struct(*self._partition).alias("_place"), carry.alias("_carry"))
-
-    def _join_carry(self, rows: DataFrame, carry: DataFrame) -> DataFrame:
-        """The carry has one row per slice, so ``MAX_SLICES`` bounds the broadcast."""
-        same_place = F.struct(*self._partition) == F.col("_place")
-        return rows.join(F.broadcast(carry), same_place, "left").drop("_place")
+        totals = {name: across(name).over(earlier) for name in columns}
+        seeds = slices.withColumns({**totals, SEED: F.count("*").over(earlier) > 0}).where(SEED)
+        return self._hot.with_slice(rows, SLICE).unionByName(seeds, allowMissingColumns=True)
 
 
 def assign_identity(
@@ -123,7 +112,7 @@ def assign_identity(
 ) -> DataFrame:
     """Number all rows along ``order`` from ``start`` without gaps, in parallel."""
     numbered = SlicedWindow(rows, [], order, size).row_number(rows, name)
-    return numbered.select(*rows.columns, (F.col(name) + (start - 1)).alias(name))
+    return numbered.withColumn(name, F.col(name) + (start - 1))
 
 
 def first_rows(
@@ -137,22 +126,22 @@ def first_rows(
 def join_next(rows: DataFrame, time: str, marks: DataFrame, mark_time: str) -> DataFrame:
     """Forward as-of join: add the columns of the first mark at or after each row's ``time``.
 
-    They are null where no mark follows. Times may not be null. A counted, short list of marks is
-    searched in place with no shuffle; a longer one is sorted in among the rows.
+    They are null where no mark follows. Times may not be null. A short list of marks is searched
+    in place with no shuffle; a longer one is sorted in among the rows.
     """
-    others = [name for name in marks.columns if name != mark_time]
-    boxed = marks.select(F.struct(mark_time, *others).alias("_mark"))
-    if marks.count() <= min(MAX_SLICES, BROADCAST_ROWS.get(rows.sparkSession)):
-        texts = [row[0] for row in boxed.select(exact_json(F.col("_mark"))).collect()]
-        known = sorted_constant(texts, boxed.schema["_mark"].dataType)
-        passed = count_below(known[mark_time], len(texts), F.col(time))
-        matched = rows.withColumn("_next", F.get(known, passed))
-    else:
-        placed = boxed.withColumn(time, F.col("_mark")[mark_time])
-        mixed = rows.unionByName(placed, allowMissingColumns=True).withColumns(
-            {"_is_mark": F.isnotnull("_mark"), "_spread": F.xxhash64(*rows.columns)}
-        )
-        window = SlicedWindow(mixed, [], [time, "_is_mark", "_spread"])
-        filled = window.running(mixed, "min", {"_next": F.col("_mark")}, reverse=True)
-        matched = filled.where("NOT _is_mark")
-    return matched.select(*rows.columns, "_next.*")
+    fields = [mark_time, *(name for name in marks.columns if name != mark_time)]
+    marks = marks.select(*fields)
+    most = min(MAX_SLICES, BROADCAST_ROWS.get(rows.sparkSession))
+    leading = marks.orderBy(*fields).limit(most + 1).select(exact_json(fields)).collect()
+    if len(leading) <= most:
+        known = SortedRows([row[0] for row in leading], marks.schema)
+        found = (F.get(known.as_array()[name], "_passed").alias(name) for name in fields)
+        return known.count_below(rows, [time], "_passed").select(*rows.columns, *found)
+
+    placed = marks.select(F.col(mark_time).alias(time), F.struct(*fields).alias("_mark"))
+    mixed = rows.unionByName(placed, allowMissingColumns=True).withColumns(
+        {"_is_mark": F.isnotnull("_mark"), "_spread": F.xxhash64(*rows.columns)}
+    )
+    window = SlicedWindow(mixed, [], [time, "_is_mark", "_spread"])
+    filled = window.running(mixed, F.min, {"_mark": F.col("_mark")}, reverse=True)
+    return filled.where("NOT _is_mark").select(*rows.columns, "_mark.*")

@@ -148,7 +148,7 @@ def area_under_roc(rows: DataFrame, score: str, label: str) -> float | None:
     by_score = rows.groupBy(score).agg(
         F.count_if(label).alias("positives"), F.count_if(~F.col(label)).alias("negatives")
     )
-    ranked = SlicedWindow(rows, [], [score]).running(by_score, "sum", {"up_to": F.col("negatives")})
+    ranked = SlicedWindow(rows, [], [score]).running(by_score, F.sum, {"up_to": F.col("negatives")})
     wins = "sum(positives * (up_to - negatives / 2))"
     return ranked.selectExpr(f"try_divide({wins}, double(sum(positives)) * sum(negatives))").first()[0]
 

@@ -9,34 +9,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
 
-from eventstate.functions.numbers import count_below
-from eventstate.settings import MIN_SLICE_ROWS
+from eventstate.operators.search import SortedRows, exact_json
+from eventstate.settings import MIN_SLICE_ROWS, shuffle_partitions
 
 # Several slices per shuffle partition even out the luck of hashing them to partitions.
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 24
 MAX_SLICES = 16_384
 
-_EXACT_JSON = {
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-}
-
-
-def exact_json(value: Column) -> Column:
-    """A struct as JSON text that :func:`sorted_constant` reads back without loss."""
-    return F.to_json(value, _EXACT_JSON)
-
-
-def sorted_constant(texts: Sequence[str], element: DataType) -> Column:
-    """A sorted array of structs from their JSON texts, which Spark folds into one constant."""
-    array = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(element), _EXACT_JSON)
-    return F.sort_array(array)
-
 
 class HotGroups:
     """The groups of ``rows`` that hold two slices or more, with cut points along ``order``.
@@ -54,20 +37,19 @@ class HotGroups:
         size: int | None = None,
     ):
         self._hash = F.xxhash64(F.lit(0), *group)
-        self._position = F.struct(self._hash.alias("_group"), *order)
         self._hashes: list[int] = []
-        self._cuts: list[str] = []
         self.most_slices = 1
 
-        positions = rows.select(self._position.alias("position"))
-        self._position_type = positions.schema["position"].dataType
+        positions = rows.select(self._hash.alias("_group"), *order)
+        cuts = []
         for group_hash, members in groupby(_sorted_sample(positions, size), key=lambda row: row[0]):
             texts = [row[1] for row in members]
             slices = len(texts) // SAMPLES_PER_SLICE
             if slices > 1:
                 self._hashes.append(group_hash)
-                self._cuts += [texts[len(texts) * at // slices] for at in range(1, slices)]
                 self.most_slices = max(self.most_slices, slices)
+                cuts += [texts[len(texts) * at // slices] for at in range(1, slices)]
+        self._cuts = SortedRows(cuts, positions.schema)
 
     def __bool__(self) -> bool:
         return bool(self._hashes)
@@ -76,25 +58,21 @@ class HotGroups:
         """Whether a row belongs to a hot group."""
         return self._hash.isin(self._hashes)
 
-    def slice_no(self) -> Column:
-        """A row's slice: constant in a small group, and rising along the order in a hot one."""
-        cuts = sorted_constant(self._cuts, self._position_type)
-        found = count_below(cuts, len(self._cuts), self._position)
-        return F.when(self.is_hot(), found).otherwise(0)
+    def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's slice: constant in a small group, rising along the order in a hot one."""
+        hashed = rows.withColumn("_group", self._hash)
+        return self._cuts.count_below(hashed, self._cuts.schema.names, name).drop("_group")
 
 
-def _sorted_sample(positions: DataFrame, size: int | None) -> list:
+def _sorted_sample(positions: DataFrame, size: int | None) -> list[Row]:
     """Group hash and JSON text of a sample whose size is bounded through ``MAX_SLICES``."""
     spark = positions.sparkSession
     size = positions.count() if size is None else size
-    partitions = int(
-        spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-        or spark.conf.get("spark.sql.shuffle.partitions")
-    )
-    slices = min(partitions * SLICES_PER_PARTITION, size // MIN_SLICE_ROWS.get(spark), MAX_SLICES)
+    wanted = shuffle_partitions(spark) * SLICES_PER_PARTITION
+    slices = min(wanted, size // MIN_SLICE_ROWS.get(spark), MAX_SLICES)
     if slices < 2:
         return []
     expected = slices * SAMPLES_PER_SLICE
     sample = positions.sample(min(1.0, expected / size), seed=0)
-    bounded = sample.orderBy("position").limit(2 * expected)
-    return bounded.select("position._group", exact_json(F.col("position"))).collect()
+    bounded = sample.orderBy(*positions.columns).limit(2 * expected)
+    return bounded.select("_group", exact_json(positions.columns)).collect()

@@ -26,7 +26,8 @@ from eventstate.model import (
     STORED_STATE,
     VISIT_KEY,
 )
-from eventstate.operators.joins import salted_join
+from eventstate.operators.joins import KeySet, salted_join
+from eventstate.sources.scratch import Staged
 
 LATEST_BY_TYPE = {
     "last_arrive_ts": ARRIVE,
@@ -110,7 +111,7 @@ def combine_summaries(summaries: DataFrame) -> DataFrame:
     return summaries.groupBy(*VISIT_KEY).agg(*totals)
 
 
-def ranked_visit() -> Column:
+def _ranked_visit() -> Column:
     """A visit summary as a struct whose maximum is the entity's current visit.
 
     It is null without a standing arrival, so a cancelled visit lends neither trip nor departure.
@@ -130,7 +131,7 @@ def state_from_summaries(summaries: DataFrame, by: Sequence[str] = ()) -> DataFr
     if "event_count" in summaries.columns:
         totals["event_count"] = F.sum("event_count")
     entities = summaries.groupBy(*by, "entity_id").agg(
-        F.max(ranked_visit()).alias("visit"),
+        F.max(_ranked_visit()).alias("visit"),
         *(total.alias(name) for name, total in totals.items()),
     )
     return entities.select(*by, "entity_id", "visit.*", *totals)
@@ -186,18 +187,20 @@ def latest_departure(events: DataFrame) -> DataFrame:
 
 
 def latest_state_all_ties(events: DataFrame) -> DataFrame:
-    """The state with a row for every trip that arrived at the winning instant, cancelled or not."""
+    """The state with a row for every trip that arrived at the winning instant, cancelled or not.
+
+    The plain state supplies each entity's first row. Only the visits that tie with it need their
+    departures looked up.
+    """
+    states = Staged(latest_state(events)).rows
     arrivals = events.where(F.col("event_type_id") == ARRIVE).selectExpr(
         "entity_id", "event_ts AS arrival_ts", "trip_id"
     )
-    winners = latest_state(events).select("entity_id", "arrival_ts", "last_event_ts")
-    tied = salted_join(arrivals, winners, ["entity_id", "arrival_ts"])
-    with_departures = tied.join(latest_departure(events), list(VISIT_KEY), "left")
-    return (
-        with_departures.unionByName(winners.where("arrival_ts IS NULL"), allowMissingColumns=True)
-        .withColumnRenamed("trip_id", "last_trip_id")
-        .select(*STORED_STATE.columns)
-    )
+    at_that_instant = salted_join(arrivals, states.drop("departure_ts"), ["entity_id", "arrival_ts"])
+    tied = Staged(at_that_instant.where("trip_id != last_trip_id").drop("last_trip_id"))
+    departures = KeySet(tied.rows.select(*VISIT_KEY), tied.size).restrict(events, latest_departure)
+    extra = tied.rows.join(departures, list(VISIT_KEY), "left")
+    return states.unionByName(extra.withColumnRenamed("trip_id", "last_trip_id"))
 
 
 def onsite_count(states: DataFrame) -> DataFrame:

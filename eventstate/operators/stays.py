@@ -69,14 +69,10 @@ def stay_gaps(events: DataFrame) -> DataFrame:
         ["arrival_ts", "trip_id"],
     )
     stays = effective_visits(events).where(HAS_ARRIVAL)
-    paired = window.lag(stays, "previous", F.struct("trip_id", "departure_ts"))
-    return paired.where("previous IS NOT NULL").select(
-        *VISIT_KEY,
-        "arrival_ts",
-        F.col("previous.trip_id").alias("previous_trip_id"),
-        F.col("previous.departure_ts").alias("previous_departure_ts"),
-        seconds_between(F.col("previous.departure_ts"), F.col("arrival_ts")).alias("gap_seconds"),
-    )
+    previous = {"previous_trip_id": F.col("trip_id"), "previous_departure_ts": F.col("departure_ts")}
+    gap = seconds_between(F.col("previous_departure_ts"), F.col("arrival_ts"))
+    paired = window.lag(stays, previous).where("previous_trip_id IS NOT NULL")
+    return paired.select(*VISIT_KEY, "arrival_ts", *previous, gap.alias("gap_seconds"))
 
 
 def daily_occupancy(events: DataFrame) -> DataFrame:

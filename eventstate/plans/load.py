@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventstate.functions.lines import LineReader, csv_event
+from eventstate.functions.lines import LineReader, csv_events
 from eventstate.functions.times import timestamp
 from eventstate.model import (
     BIGINT,
@@ -64,7 +64,7 @@ def bulk_load(store: Store, events: DataFrame, now: datetime | None = None) -> i
 
 
 def load_lines(
-    store: Store, lines: DataFrame, reader: LineReader = csv_event, now: datetime | None = None
+    store: Store, lines: DataFrame, reader: LineReader = csv_events, now: datetime | None = None
 ) -> LoadResult:
     """Load the distinct events of all good export lines, and set the bad lines aside."""
     with (
@@ -75,7 +75,7 @@ def load_lines(
 
 
 def load_whole_files(
-    store: Store, lines: DataFrame, reader: LineReader = csv_event, now: datetime | None = None
+    store: Store, lines: DataFrame, reader: LineReader = csv_events, now: datetime | None = None
 ) -> LoadResult:
     """Load only the files without a bad line or a repeated event, and nothing of the others.
 

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventstate.functions.lines import csv_event, json_event
+from eventstate.functions.lines import csv_events, json_events
 from eventstate.model import (
     CSV_LINES,
     EVENT_KEY,
@@ -48,7 +48,7 @@ BULK_LOAD_SQL = "SELECT * FROM event_ledger"
 def bulk_load_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV export lines into an empty ledger, bad lines aside, and return its events."""
     store = working_copy(spark, data_dir, EVENT_TYPES)
-    load.load_lines(store, read_table(spark, data_dir, CSV_LINES), csv_event, NOW)
+    load.load_lines(store, read_table(spark, data_dir, CSV_LINES), csv_events, NOW)
     return store.read(LEDGER).select(*EVENT_KEY)
 
 
@@ -77,7 +77,7 @@ BULK_LOAD_CSV_SQL = f"SELECT DISTINCT {EVENT_COLUMNS} FROM ({PARSED_CSV_SQL}) WH
 def bulk_load_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the JSON export lines into an empty ledger, bad lines aside, and return its events."""
     store = working_copy(spark, data_dir, EVENT_TYPES)
-    load.load_lines(store, read_table(spark, data_dir, JSON_LINES), json_event, NOW)
+    load.load_lines(store, read_table(spark, data_dir, JSON_LINES), json_events, NOW)
     return store.read(LEDGER).select(*EVENT_KEY)
 
 
@@ -101,7 +101,7 @@ BULK_LOAD_JSON_SQL = f"""
 def bulk_load_whole_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each CSV export file wholly or not at all, and say which and why."""
     store = working_copy(spark, data_dir, EVENT_TYPES)
-    load.load_whole_files(store, read_table(spark, data_dir, CSV_LINES), csv_event, NOW)
+    load.load_whole_files(store, read_table(spark, data_dir, CSV_LINES), csv_events, NOW)
     return store.read(load.FILE_VERDICTS)
 
 
@@ -117,7 +117,7 @@ BULK_LOAD_WHOLE_FILES_SQL = f"""
 def load_and_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first load from end to end: set up, load the CSV exports, and build the target."""
     store = fresh_store(spark, data_dir, in_catalog=True)
-    load.load_lines(store, read_table(spark, data_dir, CSV_LINES), csv_event, NOW)
+    load.load_lines(store, read_table(spark, data_dir, CSV_LINES), csv_events, NOW)
     refresh.refresh_full(store)
     return store.read(STORED_STATE)
 

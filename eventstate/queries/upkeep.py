@@ -22,6 +22,7 @@ from eventstate.queries.common import (
     state_sql,
     working_copy,
 )
+from eventstate.settings import shuffle_partitions
 from eventstate.sources import layout
 from eventstate.sources.scratch import new_folder
 from eventstate.sources.tables import read_table
@@ -165,7 +166,7 @@ def cluster_layout(spark: SparkSession, data_dir: str) -> DataFrame:
         name=f"ledger_by_visit_{uuid4().hex}",
         path=new_folder(spark, "bucketed"),
         bucket_by=VISIT_KEY,
-        buckets=int(spark.conf.get("spark.sql.shuffle.partitions")),
+        buckets=shuffle_partitions(spark),
     )
     return latest_state(bucketed)
 

@@ -40,6 +40,12 @@ _SESSION_DEFAULTS = {
 }
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def build_session(app_name: str, config: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session. The library also works in any session of the caller's own."""
     settings = {**_SESSION_DEFAULTS, **(config or {})}

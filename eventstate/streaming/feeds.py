@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventstate.functions.lines import LineReader, csv_event
+from eventstate.functions.lines import LineReader, csv_events
 from eventstate.functions.times import timestamp
 from eventstate.model import BIGINT, EVENT_TYPES, RAW, REJECTED_LINES, TEXT, TIME, Table
 from eventstate.operators.intake import INVALID, VALID, flag_problems, parse_lines
@@ -63,7 +63,7 @@ def stream_enqueue(store: Store, deliveries: DataFrame, every: str | None = None
 
 
 def stream_load_files(
-    store: Store, lines: DataFrame, reader: LineReader = csv_event, every: str | None = None
+    store: Store, lines: DataFrame, reader: LineReader = csv_events, every: str | None = None
 ) -> StreamingQuery:
     """Append the new events of good export lines, set bad lines aside, and count both per file."""
 
