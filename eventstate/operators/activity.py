@@ -26,7 +26,7 @@ def activity_by(events: DataFrame, column: str) -> DataFrame:
 def numbered_histories(events: DataFrame, entities: DataFrame) -> DataFrame:
     """All events of some entities, numbered within each by time, then type, then trip."""
     histories = lookup_join(events.select(*EVENT_KEY), entities, ["entity_id"], "left_semi")
-    window = SlicedWindow(histories, ["entity_id"], ["event_ts", "event_type_id", "trip_id"])
+    window = SlicedWindow(events, ["entity_id"], ["event_ts", "event_type_id", "trip_id"])
     return window.row_number(histories, "event_no").select(*EVENT_KEY, "event_no")
 
 

@@ -130,12 +130,12 @@ def join_next(rows: DataFrame, time: str, marks: DataFrame, mark_time: str) -> D
     in place with no shuffle; a longer one is sorted in among the rows.
     """
     fields = [mark_time, *(name for name in marks.columns if name != mark_time)]
-    marks = marks.select(*fields)
     most = min(MAX_SLICES, BROADCAST_ROWS.get(rows.sparkSession))
-    leading = marks.orderBy(*fields).limit(most + 1).select(exact_json(fields)).collect()
-    if len(leading) <= most:
-        known = SortedRows([row[0] for row in leading], marks.schema)
-        found = (F.get(known.as_array()[name], "_passed").alias(name) for name in fields)
+    leading = marks.select(*fields).orderBy(*fields).limit(most + 1)
+    texts = [row[0] for row in leading.select(exact_json(fields)).collect()]
+    if len(texts) <= most:
+        known = SortedRows(texts, leading.schema)
+        found = (F.get(known.as_array()[name], "_passed").alias(name) for name in marks.columns)
         return known.count_below(rows, [time], "_passed").select(*rows.columns, *found)
 
     placed = marks.select(F.col(mark_time).alias(time), F.struct(*fields).alias("_mark"))
@@ -144,4 +144,5 @@ def join_next(rows: DataFrame, time: str, marks: DataFrame, mark_time: str) -> D
     )
     window = SlicedWindow(mixed, [], [time, "_is_mark", "_spread"])
     filled = window.running(mixed, F.min, {"_mark": F.col("_mark")}, reverse=True)
-    return filled.where("NOT _is_mark").select(*rows.columns, "_mark.*")
+    found = (f"_mark.{name}" for name in marks.columns)
+    return filled.where("NOT _is_mark").select(*rows.columns, *found)

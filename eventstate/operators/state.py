@@ -127,14 +127,12 @@ def _ranked_visit() -> Column:
 
 def state_from_summaries(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each entity's state from all its visit summaries, with their event count if they have one."""
-    totals = {"last_event_ts": F.max("last_event_ts")}
+    totals = [F.max(_ranked_visit()).alias("visit"), F.max("last_event_ts").alias("last_event_ts")]
+    columns = [*by, *STORED_STATE.columns]
     if "event_count" in summaries.columns:
-        totals["event_count"] = F.sum("event_count")
-    entities = summaries.groupBy(*by, "entity_id").agg(
-        F.max(_ranked_visit()).alias("visit"),
-        *(total.alias(name) for name, total in totals.items()),
-    )
-    return entities.select(*by, "entity_id", "visit.*", *totals)
+        totals.append(F.sum("event_count").alias("event_count"))
+        columns.append("event_count")
+    return summaries.groupBy(*by, "entity_id").agg(*totals).select("*", "visit.*").select(*columns)
 
 
 def latest_state(events: DataFrame) -> DataFrame:
@@ -144,7 +142,7 @@ def latest_state(events: DataFrame) -> DataFrame:
     is the latest standing one of that trip, even if it precedes the arrival. An entity without a
     standing arrival keeps its row, with trip, arrival and departure null.
     """
-    return state_from_summaries(visit_summaries(events)).select(*STORED_STATE.columns)
+    return state_from_summaries(visit_summaries(events).drop("event_count"))
 
 
 def latest_state_sql(ledger: str) -> str:

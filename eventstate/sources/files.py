@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,13 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` in a form that means the same from any working directory."""
+    if path.startswith("/") or urlsplit(path).scheme:
+        return path.rstrip("/")
+    return Folder(spark, path).qualified()
+
+
 class Folder:
     """A folder behind Hadoop's file system API."""
 
@@ -20,6 +28,9 @@ class Folder:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        return self._fs.makeQualified(self._path).toString()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

@@ -84,8 +84,10 @@ def frame(spark, rows, table: Table = LEDGER):
 def write_file(path: Path, table: Table, rows) -> str:
     records = [dict(zip(table.columns, row, strict=True)) for row in rows]
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(table.schema)), path)
-    return str(path)
+    # A running stream ignores the hidden name, and so never sees half a file.
+    draft = path.with_name(f".{path.name}")
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(table.schema)), draft)
+    return str(draft.rename(path))
 
 
 def fill(store, table: Table, *files) -> list[str]:
