@@ -10,7 +10,6 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventstate.functions.lines import csv_events, json_events
 from eventstate.model import (
     DEFAULT_LOOKBACK,
     EVENT_TYPES,
@@ -23,6 +22,7 @@ from eventstate.model import (
 from eventstate.operators.integrity import ConstraintError
 from eventstate.operators.lateness import refresh_backlog
 from eventstate.operators.merge import drift_audit
+from eventstate.operators.parsing import csv_events, json_events
 from eventstate.operators.state import HAS_ARRIVAL, latest_state, onsite_count
 from eventstate.plans import ingest, load, queue, refresh, upkeep
 from eventstate.plans.parameters import read_cursor

@@ -31,7 +31,7 @@ def numbered_histories(events: DataFrame, entities: DataFrame) -> DataFrame:
 
 
 def came_or_left(states: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """The states that ``arrived`` or ``departed`` from ``start`` up to but not including ``end``."""
+    """The states that ``arrived`` or ``departed`` at or after ``start`` and before ``end``."""
     arrived = within(F.col("arrival_ts"), start, end)
     departed = within(F.col("departure_ts"), start, end)
     flags = {"arrived": arrived.eqNullSafe(True), "departed": departed.eqNullSafe(True)}

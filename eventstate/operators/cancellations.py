@@ -46,10 +46,9 @@ def drop_cancelled(events: DataFrame) -> DataFrame:
 
 def daily_cancellation_rates(events: DataFrame) -> DataFrame:
     """Arrivals and departures per day, and how many of them were cancelled at any later time."""
-    days = (
-        mark_cancelled(events)
-        .groupBy(F.to_date("event_ts").alias("event_day"), "event_type_id")
-        .agg(F.count("*").alias("event_count"), F.count_if("was_cancelled").alias("cancelled_count"))
+    scans = mark_cancelled(events)
+    days = scans.groupBy(F.to_date("event_ts").alias("event_day"), "event_type_id").agg(
+        F.count("*").alias("event_count"), F.count_if("was_cancelled").alias("cancelled_count")
     )
     return days.withColumn("cancelled_share", F.expr("cancelled_count / event_count"))
 
@@ -80,10 +79,11 @@ def revived_trips(events: DataFrame) -> DataFrame:
     """The entities that fell back to an older trip because their newer arrivals were cancelled."""
     visits = visit_summaries(events.where(F.col("event_type_id").isin(ARRIVE, CANCEL_ARRIVE)))
     current = state_from_summaries(visits).select("entity_id", "last_trip_id", "arrival_ts")
-    cancelled = visits.where("last_cancel_arrive_ts > last_arrive_ts")
+    voided = visits.where("last_cancel_arrive_ts > last_arrive_ts")
+    cancelled = voided.select("entity_id", "last_arrive_ts")
     hot = HotGroups(events.where(F.col("event_type_id") == CANCEL_ARRIVE), ["entity_id"])
     return (
-        salted_join(cancelled.select("entity_id", "last_arrive_ts"), current, ["entity_id"], hot=hot)
+        salted_join(cancelled, current, ["entity_id"], hot=hot)
         .where("last_arrive_ts > arrival_ts")
         .groupBy(*current.columns)
         .agg(

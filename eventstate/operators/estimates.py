@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventstate.functions.times import hours_between, seconds_between, week_start
 from eventstate.model import STORED_STATE
-from eventstate.operators.joins import KeySet
+from eventstate.operators.keys import KeySet
 from eventstate.operators.merge import ACTION, UNCHANGED, classify_changes
 from eventstate.operators.state import latest_state
 from eventstate.operators.stays import completed_stays

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +27,7 @@ from eventstate.sources.scratch import Staged
 
 _VISIT_FIELDS = ("last_trip_id", "arrival_ts", "departure_ts")
 _INSTANT = ("entity_id", "event_ts")
+_CLAIM = "struct(arrival_ts, trip_id AS last_trip_id, event_ts, turn, departure_ts)"
 _CONTENDERS = ("lasting", "passing")
 
 
@@ -96,23 +98,18 @@ def _claims(events: DataFrame) -> DataFrame:
     return window.running(visits, F.min, lapse, reverse=True)
 
 
-def _steps(claims: Staged) -> DataFrame:
-    """What can change an entity's state at an instant: a ``lasting`` claim, or a ``passing`` one.
+def _steps(claims: Staged, envelope: DataFrame) -> DataFrame:
+    """What can change an entity's state at an instant: a ``lasting`` claim, or the ``passing`` one.
 
-    The best claim that never lapses is a running maximum. The few that do lapse are intervals, and
-    ``passing`` gives the best of those from that step on. At no instant does an entity have more
-    steps than a task can take.
+    An instant with very many steps is reduced to one, because a slice cannot end within it.
     """
-    claim = "struct(arrival_ts, trip_id AS last_trip_id, event_ts, turn, departure_ts)"
-    lapsing = claims.rows.where(f"{HAS_ARRIVAL} AND until IS NOT NULL")
-    intervals = lapsing.selectExpr("entity_id", "event_ts AS start", "until AS end", f"{claim} AS value")
-    passing = upper_envelope(intervals, ["entity_id"]).selectExpr(
-        "entity_id", "at AS event_ts", "struct(position, value) AS passing"
-    )
     lasting = claims.rows.selectExpr(
-        *_INSTANT, f"if({HAS_ARRIVAL} AND until IS NULL, {claim}, NULL) AS lasting"
+        *_INSTANT, f"if({HAS_ARRIVAL} AND until IS NULL, {_CLAIM}, NULL) AS lasting"
     )
-    steps = lasting.unionByName(Staged(passing).rows, allowMissingColumns=True)
+    passing = envelope.selectExpr(
+        "entity_id", "at AS event_ts", "struct(position, value) AS passing"
+    )
+    steps = lasting.unionByName(passing, allowMissingColumns=True)
     if crowded := HotGroups(claims.rows, _INSTANT, size=claims.size):
         best = (F.max(name).alias(name) for name in _CONTENDERS)
         thinned = steps.where(crowded.is_hot()).groupBy(*_INSTANT).agg(*best)
@@ -120,17 +117,32 @@ def _steps(claims: Staged) -> DataFrame:
     return steps
 
 
-def _changes(events: DataFrame) -> tuple[DataFrame, SlicedWindow]:
-    """The instants at which an entity's ``state`` differs from the one ``before``, and their order.
+@contextmanager
+def _changes(events: DataFrame) -> Iterator[DataFrame]:
+    """The instants at which an entity's ``state`` differs from the one ``before``.
+
+    ``before`` is null at an entity's first instant. The best claim that never lapses is a running
+    maximum. The few that do lapse are intervals, and the best of those is their upper envelope.
+    The tables behind the result are removed at the end of the block.
+    """
+    with Staged(_claims(events)) as claims:
+        lapsing = claims.rows.where(f"{HAS_ARRIVAL} AND until IS NOT NULL").selectExpr(
+            "entity_id", "event_ts AS start", "until AS end", f"{_CLAIM} AS value"
+        )
+        with upper_envelope(lapsing, ["entity_id"]) as envelope:
+            window = SlicedWindow(claims.rows, ["entity_id"], ["event_ts"], claims.size)
+            yield _changing_instants(_steps(claims, envelope.rows), window)
+
+
+def _changing_instants(steps: DataFrame, window: SlicedWindow) -> DataFrame:
+    """Keep the last step of each instant, and of those the ones that change the state.
 
-    ``before`` is null at an entity's first instant.
+    A slice's seed goes through as an instant of its own, and so lends the next its ``before``.
     """
-    claims = Staged(_claims(events))
-    window = SlicedWindow(claims.rows, ["entity_id"], ["event_ts"], claims.size)
     in_order = window.spec()
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     changes = (
-        window.with_seeds(_steps(claims), F.max, _CONTENDERS)
+        window.with_seeds(steps, F.max, _CONTENDERS)
         .withColumns(
             {
                 **{name: F.max(name).over(so_far) for name in _CONTENDERS},
@@ -143,7 +155,7 @@ def _changes(events: DataFrame) -> tuple[DataFrame, SlicedWindow]:
         .withColumn("before", F.lag("state").over(in_order))
         .where("NOT before <=> state")
     )
-    return window.without_seeds(changes).select(*_INSTANT, "before", "state"), window
+    return window.without_seeds(changes).select(*_INSTANT, "before", "state")
 
 
 def state_history(events: DataFrame) -> DataFrame:
@@ -152,9 +164,10 @@ def state_history(events: DataFrame) -> DataFrame:
     A version starts at an entity's first event and at each instant that changes one of the three.
     The current version has a null ``valid_to``. ``events`` may not hold an event twice.
     """
-    changes, window = _changes(events)
-    starts = Staged(changes.select(*_INSTANT, "state.*")).rows
-    versions = window.lead(starts, {"valid_to": F.col("event_ts")})
+    with _changes(events) as changes:
+        starts = Staged(changes.select(*_INSTANT, "state.*"))
+    window = SlicedWindow(starts.rows, ["entity_id"], ["event_ts"], starts.size)
+    versions = window.lead(starts.rows, {"valid_to": F.col("event_ts")})
     return versions.selectExpr("entity_id", "event_ts AS valid_from", "valid_to", *_VISIT_FIELDS)
 
 
@@ -164,16 +177,16 @@ def daily_onsite_count(events: DataFrame) -> DataFrame:
     def on_site(state: str) -> str:
         return f"int({state}.arrival_ts IS NOT NULL AND {state}.departure_ts IS NULL)"
 
-    changes, _ = _changes(events)
-    moves = changes.selectExpr("event_ts", f"{on_site('state')} - {on_site('before')} AS move")
     # A move of zero at each midnight carries the count into every day, also one without events.
     midnights = (
         events.agg(days_from_to(F.min("event_ts"), F.max("event_ts")).alias("days"))
         .select(F.explode("days").alias("day"))
         .select(day_start(F.col("day")).alias("event_ts"), F.lit(0).alias("move"))
     )
-    moves = moves.where("move != 0").unionByName(midnights)
-    net = Staged(moves.groupBy("event_ts").agg(F.sum("move").alias("move")))
+    with _changes(events) as changes:
+        moves = changes.selectExpr("event_ts", f"{on_site('state')} - {on_site('before')} AS move")
+        moves = moves.where("move != 0").unionByName(midnights)
+        net = Staged(moves.groupBy("event_ts").agg(F.sum("move").alias("move")))
     whole_time = SlicedWindow(net.rows, [], ["event_ts"], net.size)
     counts = whole_time.running(net.rows, F.sum, {"count": F.col("move")})
     return counts.groupBy(F.to_date("event_ts").alias("event_day")).agg(

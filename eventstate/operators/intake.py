@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventstate.functions.lines import LineReader
-from eventstate.functions.times import timestamp
-from eventstate.model import EVENT_KEY, INBOX
+from eventstate.model import EVENT_KEY, INBOX, TIME
 from eventstate.operators.integrity import any_null
-from eventstate.operators.joins import KeySet, lookup_join, salted_join
+from eventstate.operators.joins import lookup_join, salted_join
+from eventstate.operators.keys import KeySet
+from eventstate.operators.parsing import LineReader
 from eventstate.operators.skew import HotGroups
 from eventstate.sources.scratch import Staged
 
@@ -63,9 +63,10 @@ def known_events(ledger: DataFrame, events: DataFrame) -> DataFrame:
     Only the ledger's rows within their time span are read, and these are shuffled only if the
     events are too many to broadcast.
     """
-    size, first, last = events.selectExpr("count(event_ts)", "min(event_ts)", "max(event_ts)").first()
-    if size:
-        ledger = ledger.where(F.col("event_ts").between(timestamp(first), timestamp(last)))
+    # As text, even a wild time from an unchecked delivery survives the trip through Python.
+    span = events.selectExpr("count(*)", "string(min(event_ts))", "string(max(event_ts))")
+    size, *bounds = span.first()
+    ledger = ledger.where(F.col("event_ts").between(*(F.lit(text).cast(TIME) for text in bounds)))
     return KeySet(events.select(*EVENT_KEY), size).restrict(ledger.select(*EVENT_KEY))
 
 

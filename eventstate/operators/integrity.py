@@ -48,7 +48,7 @@ def check_not_null(rows: DataFrame, required: Sequence[str]) -> DataFrame:
 
 
 def check_domain(rows: DataFrame, table: Table) -> DataFrame:
-    """One row per value outside the table's limits: an integer by its value, a text by its length."""
+    """One row per integer, or length of a text, that lies outside the table's limits."""
 
     def measure(name: str, low: int, high: int) -> Column:
         measured = F.length(name) if table.types[name] == TEXT else F.col(name)

@@ -14,7 +14,7 @@ from eventstate.sources.scratch import Staged
 FAN_OUT = 16
 
 
-def upper_envelope(intervals: DataFrame, group: Sequence[str]) -> DataFrame:
+def upper_envelope(intervals: DataFrame, group: Sequence[str]) -> Staged:
     """Follow the greatest ``value`` among each group's open intervals through time.
 
     An interval holds its ``value``, unique in the group, from ``start`` up to but not including
@@ -27,7 +27,14 @@ def upper_envelope(intervals: DataFrame, group: Sequence[str]) -> DataFrame:
     cells that fit. Cell maxima are then handed down from grid to grid. The work per interval is
     logarithmic in the number of endpoints it spans, and every step is an evenly spread aggregate.
     """
-    endpoints, most_positions = _number_endpoints(intervals, group)
+    endpoints = intervals.select(*group, F.explode(F.array("start", "end")).alias("at"), "value")
+    numbered = SlicedWindow(endpoints, group, ["at", "value"]).row_number(endpoints, "position")
+    seen = Observation()
+    with Staged(numbered.observe(seen, F.max("position").alias("highest"))) as staged:
+        return Staged(_greatest_at_positions(staged.rows, group, seen.get["highest"] or 0))
+
+
+def _greatest_at_positions(endpoints: DataFrame, group: Sequence[str], highest: int) -> DataFrame:
     ranges = endpoints.groupBy(*group, "value").agg(
         F.min("position").alias("low"), F.max("position").alias("high")
     )
@@ -36,7 +43,7 @@ def upper_envelope(intervals: DataFrame, group: Sequence[str]) -> DataFrame:
         return ranges.select(*group, F.explode(_own_cells(width)).alias("position"), "value")
 
     width = 1
-    while width * FAN_OUT < most_positions:
+    while width * FAN_OUT < highest:
         width *= FAN_OUT
     cells = laid_over(width)
     while width > 1:
@@ -53,16 +60,6 @@ def upper_envelope(intervals: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def _number_endpoints(intervals: DataFrame, group: Sequence[str]) -> tuple[DataFrame, int]:
-    """Both endpoints of every interval, numbered by time, and the highest number given."""
-    endpoints = intervals.select(*group, F.explode(F.array("start", "end")).alias("at"), "value")
-    numbered = SlicedWindow(endpoints, group, ["at", "value"]).row_number(endpoints, "position")
-    seen = Observation()
-    numbered = numbered.observe(seen, F.max("position").alias("highest"))
-    staged = Staged(numbered.select(*group, "position", "at", "value"))
-    return staged.rows, seen.get["highest"] or 0
-
-
 def _own_cells(width: int) -> Column:
     """The cells of one grid that lie inside a range and inside none of its coarser cells."""
     first, stop = _cells_inside(width)

@@ -7,18 +7,13 @@ key, the usual case here, meets neither condition, so hot keys are salted explic
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType
 
 from eventstate.operators.skew import HotGroups
-from eventstate.settings import BROADCAST_ROWS, PUSHDOWN_KEYS
-from eventstate.sources.scratch import Staged
+from eventstate.settings import BROADCAST_ROWS
 
 _ROW_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
 
@@ -38,6 +33,8 @@ def salted_join(
     """
     if how not in _ROW_PRESERVING_JOINS:
         raise ValueError(f"A salted join is one of {_ROW_PRESERVING_JOINS}, not {how!r}")
+    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError(f"{list(keys)} must have the same types on both sides, to hash alike")
     hot = HotGroups(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(keys), how)
@@ -61,49 +58,3 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:
     """The rows at the latest ``time`` of their key, ties included."""
     latest = rows.groupBy(*key).agg(F.max(time).alias(time))
     return salted_join(rows, latest, [*key, time], "left_semi").select(*rows.columns)
-
-
-@dataclass(frozen=True)
-class KeySet:
-    """Keys whose number is known not to exceed ``size``, which decides how to filter by them."""
-
-    keys: DataFrame
-    size: int
-
-    @classmethod
-    def counted(cls, keys: DataFrame) -> KeySet:
-        """For keys that are cheap to read again, such as a stored queue."""
-        return cls(keys, keys.count())
-
-    @classmethod
-    @contextmanager
-    def staged(cls, keys: DataFrame) -> Iterator[KeySet]:
-        """For computed keys: the distinct ones are written down for the length of the block."""
-        with Staged(keys.distinct()) as staged:
-            yield cls(staged.rows, staged.size)
-
-    def restrict(
-        self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        """``reduce(rows)`` for these keys alone, where ``reduce`` leaves few rows per key.
-
-        A handful of keys becomes a filter on the scan, and a bounded number is broadcast; either
-        way the other rows are dropped before ``reduce`` shuffles anything. With more keys than
-        that, any join would shuffle all of ``rows`` and send a hot key to one task. Reducing first
-        moves less data and leaves no hot key, so the join then comes last.
-        """
-        if self._filter is not None:
-            return reduce(rows.where(self._filter))
-        if self.size <= BROADCAST_ROWS.get(rows.sparkSession):
-            return reduce(rows.join(F.broadcast(self.keys), self.keys.columns, "left_semi"))
-        return reduce(rows).join(self.keys, self.keys.columns, "left_semi")
-
-    @cached_property
-    def _filter(self) -> Column | None:
-        if self.size == 0:
-            return F.lit(False)
-        field, *others = self.keys.schema
-        plain = not others and isinstance(field.dataType, IntegralType | StringType)
-        if not plain or self.size > PUSHDOWN_KEYS.get(self.keys.sparkSession):
-            return None
-        return F.col(field.name).isin([row[0] for row in self.keys.collect()])

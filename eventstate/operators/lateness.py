@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventstate.functions.numbers import format_label
@@ -36,19 +36,16 @@ def missed_by_cursor(ledger: DataFrame, load_runs: DataFrame) -> DataFrame:
     cursor has moved on. So only runs that see new events need a look, and an entity's window holds
     at most one row per run however many events it has.
     """
-    starts = load_runs.where("finished_ts IS NOT NULL").selectExpr("started_ts AS first_seen_ts")
-    starts = starts.distinct()
-    runs = SlicedWindow(starts, [], starts.columns).lag(starts, {"before": F.col("first_seen_ts")})
-    runs = runs.select("first_seen_ts", F.coalesce("before", timestamp(FIRST_CURSOR)).alias("cursor"))
-    seen = join_next(ledger, "loaded_ts", runs, "first_seen_ts")
-
+    seen = join_next(ledger, "loaded_ts", _cursors_of_runs(load_runs), "first_seen_ts")
     entity_runs = Window.partitionBy("entity_id")
-    merges = F.max("newest_ts").over(entity_runs.orderBy(F.asc_nulls_last("first_seen_ts")))
+    so_far = entity_runs.orderBy(F.asc_nulls_last("first_seen_ts"))
+    from_here = entity_runs.orderBy(F.desc("first_seen_ts"))
+    merges = F.max("newest_ts").over(so_far) > F.col("cursor")
     pickups = (
         seen.groupBy("entity_id", "first_seen_ts", "cursor")
         .agg(F.max("event_ts").alias("newest_ts"))
-        .withColumn("merged_ts", F.when(merges > F.col("cursor"), F.col("first_seen_ts")))
-        .withColumn("merged_ts", F.min("merged_ts").over(entity_runs.orderBy(F.desc("first_seen_ts"))))
+        .withColumn("merging_ts", F.when(merges, F.col("first_seen_ts")))
+        .withColumn("merged_ts", F.min("merging_ts").over(from_here))
         .select("entity_id", "first_seen_ts", "merged_ts")
     )
     missed = seen.where("event_ts <= cursor").select(*EVENT_KEY, "first_seen_ts")
@@ -57,27 +54,37 @@ def missed_by_cursor(ledger: DataFrame, load_runs: DataFrame) -> DataFrame:
     return joined.select(*missed.columns, "merged_ts")
 
 
+def _cursors_of_runs(load_runs: DataFrame) -> DataFrame:
+    """Each finished run's start, and as its ``cursor`` the start of the one before."""
+    finished = load_runs.where("finished_ts IS NOT NULL")
+    starts = finished.selectExpr("started_ts AS first_seen_ts").distinct()
+    runs = SlicedWindow(starts, [], starts.columns).lag(starts, {"cursor": F.col("first_seen_ts")})
+    return runs.withColumn("cursor", F.coalesce("cursor", timestamp(FIRST_CURSOR)))
+
+
 def lookback_coverage(ledger: DataFrame, now: datetime, lookback_hours: Sequence[int]) -> DataFrame:
-    """Per look-back, the events loaded too late for it and the entities it would queue at ``now``."""
-    hours = sorted(set(lookback_hours))
+    """Per look-back, the events loaded too late for it and the entities it queues at ``now``."""
+
+    def late_events(hours: int) -> Column:
+        return F.expr(f"count_if(loaded_ts - event_ts > INTERVAL {hours} HOURS) AS late_{hours}")
+
+    def report(hours: int) -> Column:
+        is_queued = F.col("last_event_ts") >= timestamp(now - timedelta(hours=hours))
+        return F.struct(
+            F.expr(f"bigint({hours}) AS lookback_hours"),
+            F.expr(f"coalesce(sum(late_{hours}), 0) AS uncovered_events"),
+            F.expr(f"count_if(late_{hours} > 0) AS uncovered_entities"),
+            F.expr(f"sum(events - late_{hours}) / sum(events) AS covered_share"),
+            F.count_if(is_queued).alias("queued_entities"),
+        )
+
+    lookbacks = sorted(set(lookback_hours))
     entities = ledger.groupBy("entity_id").agg(
         F.count("*").alias("events"),
         F.max("event_ts").alias("last_event_ts"),
-        *(F.expr(f"count_if(loaded_ts - event_ts > INTERVAL {h} HOURS) AS late_{h}") for h in hours),
+        *map(late_events, lookbacks),
     )
-    reports = [
-        F.struct(
-            F.expr(f"bigint({h}) AS lookback_hours"),
-            F.expr(f"coalesce(sum(late_{h}), 0) AS uncovered_events"),
-            F.expr(f"count_if(late_{h} > 0) AS uncovered_entities"),
-            F.expr(f"sum(events - late_{h}) / sum(events) AS covered_share"),
-            F.count_if(F.col("last_event_ts") >= timestamp(now - timedelta(hours=h))).alias(
-                "queued_entities"
-            ),
-        )
-        for h in hours
-    ]
-    return entities.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
+    return entities.agg(F.array(*map(report, lookbacks)).alias("rows")).select(F.inline("rows"))
 
 
 def refresh_backlog(ledger: DataFrame, queue: DataFrame, cursor: datetime) -> DataFrame:

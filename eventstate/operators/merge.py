@@ -95,7 +95,8 @@ def delete_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFra
 def label_with_actions(merged: DataFrame, records: DataFrame, table: Table) -> DataFrame:
     """Every key stored before or after a merge, with its final values and what was done to it."""
     deleted = F.col(ACTION) == DELETE
-    stored = merged.join(records.where(~deleted).select(*table.key, ACTION), list(table.key), "left")
+    actions = records.where(~deleted).select(*table.key, ACTION)
+    stored = merged.join(actions, list(table.key), "left")
     return stored.fillna({ACTION: NONE}).unionByName(records.where(deleted))
 
 

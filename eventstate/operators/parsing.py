@@ -21,11 +21,12 @@ _FRACTION = r"(?:\.[0-9]{1,6})?"
 _CSV_LINE = rf"\A(?: *+-?[0-9]++ *+,){{3}} *+{DATE_PATTERN} {CLOCK_PATTERN}{_FRACTION} *+\z"
 
 _JSON_TIME = rf"\A{DATE_PATTERN}T{CLOCK_PATTERN}{_FRACTION}\z"
-_JSON_SCHEMA = (
-    "array<struct<entity_id: bigint, event_type_id: bigint, trip_id: bigint, event_ts: string,"
-    " _line_hash: string>>"
-)
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_MEMBERS = "entity_id bigint, event_type_id bigint, trip_id bigint, event_ts string"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_corrupt",
+}
 
 
 def csv_events(lines: DataFrame) -> DataFrame:
@@ -43,17 +44,26 @@ def csv_events(lines: DataFrame) -> DataFrame:
 
 
 def json_events(lines: DataFrame) -> DataFrame:
-    """Read one complete JSON object with three integer members and an ISO time in a string.
+    """Read one JSON object with three integer members and an ISO time in a string."""
+    members = with_json_members(lines, "line_text", _JSON_MEMBERS)
+    moment = F.col("event_ts")
+    return members.withColumn("event_ts", F.when(moment.rlike(_JSON_TIME), moment).try_cast(TIME))
 
-    ``from_json`` stops at the end of the first value and ignores what follows. So the line is put
-    in an array ahead of an object holding the line's own hash, which the line cannot imitate: only
-    a line that is exactly one value leaves that object in second place.
+
+def with_json_members(rows: DataFrame, text: str, members: str) -> DataFrame:
+    """Add the ``members``, given as DDL, of a JSON column; nulls unless it is one sound object.
+
+    ``from_json`` stops at the end of the first value and ignores what follows. So the text is put
+    in an array ahead of an object holding the text's own hash, which the text cannot imitate: only
+    a text that is exactly one value leaves that object in second place.
     """
-    line_hash = F.xxhash64("line_text").cast("string")
-    framed = F.concat(F.lit("["), "line_text", F.lit(',{"_line_hash":"'), line_hash, F.lit('"}]'))
-    parsed = lines.withColumn("_objects", F.from_json(framed, _JSON_SCHEMA, _STRICT_JSON))
-    whole = F.get("_objects", 1)["_line_hash"] == line_hash
-    event = {name: F.get("_objects", 0)[name] for name in EVENT_KEY}
-    moment = event["event_ts"]
-    event["event_ts"] = F.when(whole & moment.rlike(_JSON_TIME), moment).try_cast(TIME)
-    return parsed.withColumns(event).drop("_objects")
+    own_hash = F.xxhash64(text).cast("string")
+    framed = F.concat(F.lit('{"pair":['), text, F.lit(',{"_text_hash":"'), own_hash, F.lit('"}]}'))
+    schema = f"pair array<struct<{members}, _text_hash string>>, _corrupt string"
+    sound = F.isnull("_frame._corrupt") & (F.get("_frame.pair", 1)["_text_hash"] == own_hash)
+    return (
+        rows.withColumn("_frame", F.from_json(framed, schema, _STRICT_JSON))
+        .withColumn("_object", F.when(sound, F.get("_frame.pair", 0)))
+        .select(*rows.columns, "_object.*")
+        .drop("_text_hash")
+    )

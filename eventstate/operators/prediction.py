@@ -1,4 +1,4 @@
-"""Forecasts for new arrivals: how long the entity will stay, and whether the scan will be cancelled.
+"""Forecasts for new arrivals: the length of the stay, and whether the scan will be cancelled.
 
 Both use the same additive model: an overall level, effects of the hour and weekday of arrival, and
 an effect of the entity. It has a parameter per entity, too many for one machine, so it is fitted by
@@ -106,7 +106,8 @@ def backtest_stay_length(events: DataFrame, split: datetime) -> Backtest:
     with Staged(examples) as training:
         model = EffectsModel.fit(training.rows, STAY_PRIOR)
         median = training.rows.agg(F.percentile_approx("target", 0.5)).first()[0]
-        stays = model.predict(completed_stays(recent), "arrival_ts", HotGroups(recent, ["entity_id"]))
+        hot = HotGroups(recent, ["entity_id"])
+        stays = model.predict(completed_stays(recent), "arrival_ts", hot)
         predicted = F.expm1(F.greatest("prediction", F.lit(0.0)))
         scored = Staged(
             stays.select(
@@ -150,7 +151,8 @@ def area_under_roc(rows: DataFrame, score: str, label: str) -> float | None:
     )
     ranked = SlicedWindow(rows, [], [score]).running(by_score, F.sum, {"up_to": F.col("negatives")})
     wins = "sum(positives * (up_to - negatives / 2))"
-    return ranked.selectExpr(f"try_divide({wins}, double(sum(positives)) * sum(negatives))").first()[0]
+    pairs = "double(sum(positives)) * sum(negatives)"
+    return ranked.selectExpr(f"try_divide({wins}, {pairs})").first()[0]
 
 
 def _split(events: DataFrame, split: datetime) -> tuple[DataFrame, DataFrame]:

@@ -48,10 +48,11 @@ class SortedRows:
             f"THEN coalesce(`{column}` > get(_midpoints.`{field}`, {name}), `{column}` IS NOT NULL)"
             for column, field in zip(columns, fields, strict=True)
         )
-        step = F.expr(f"{name} * 2 + if(CASE {differences} ELSE false END, 1, 0)")
         rows = rows.withColumn(name, F.lit(0))
         for bit in reversed(range(len(self.texts).bit_length())):
-            midpoints = self.as_array(slice((1 << bit) - 1, None, 2 << bit))
-            rows = rows.withColumn("_midpoints", midpoints).withColumn(name, step)
+            level = slice((1 << bit) - 1, None, 2 << bit)
+            past_the_end = f"WHEN {name} >= {len(self.texts[level])} THEN false"
+            step = F.expr(f"{name} * 2 + if(CASE {past_the_end} {differences} END, 1, 0)")
+            rows = rows.withColumn("_midpoints", self.as_array(level)).withColumn(name, step)
         # The generator stops a later filter from being pushed through the steps, growing at each.
         return rows.drop("_midpoints").withColumn(name, F.explode(F.array(name)))

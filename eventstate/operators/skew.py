@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ class HotGroups:
 
         positions = rows.select(self._hash.alias("_group"), *order)
         cuts = []
-        for group_hash, members in groupby(_sorted_sample(positions, size), key=lambda row: row[0]):
+        for group_hash, members in groupby(_sorted_sample(positions, size), key=itemgetter(0)):
             texts = [row[1] for row in members]
             slices = len(texts) // SAMPLES_PER_SLICE
             if slices > 1:
@@ -72,7 +73,7 @@ def _sorted_sample(positions: DataFrame, size: int | None) -> list[Row]:
     slices = min(wanted, size // MIN_SLICE_ROWS.get(spark), MAX_SLICES)
     if slices < 2:
         return []
-    expected = slices * SAMPLES_PER_SLICE
-    sample = positions.sample(min(1.0, expected / size), seed=0)
-    bounded = sample.orderBy(*positions.columns).limit(2 * expected)
-    return bounded.select("_group", exact_json(positions.columns)).collect()
+    sample = positions.sample(min(1.0, slices * SAMPLES_PER_SLICE / size), seed=0)
+    by_group = sample.repartition("_group").sortWithinPartitions(*positions.columns)
+    rows = by_group.select("_group", exact_json(positions.columns)).collect()
+    return sorted(rows, key=itemgetter(0))

@@ -26,7 +26,8 @@ from eventstate.model import (
     STORED_STATE,
     VISIT_KEY,
 )
-from eventstate.operators.joins import KeySet, salted_join
+from eventstate.operators.joins import salted_join
+from eventstate.operators.keys import KeySet
 from eventstate.sources.scratch import Staged
 
 LATEST_BY_TYPE = {
@@ -194,8 +195,8 @@ def latest_state_all_ties(events: DataFrame) -> DataFrame:
     arrivals = events.where(F.col("event_type_id") == ARRIVE).selectExpr(
         "entity_id", "event_ts AS arrival_ts", "trip_id"
     )
-    at_that_instant = salted_join(arrivals, states.drop("departure_ts"), ["entity_id", "arrival_ts"])
-    tied = Staged(at_that_instant.where("trip_id != last_trip_id").drop("last_trip_id"))
+    same_instant = salted_join(arrivals, states.drop("departure_ts"), ["entity_id", "arrival_ts"])
+    tied = Staged(same_instant.where("trip_id != last_trip_id").drop("last_trip_id"))
     departures = KeySet(tied.rows.select(*VISIT_KEY), tied.size).restrict(events, latest_departure)
     extra = tied.rows.join(departures, list(VISIT_KEY), "left")
     return states.unionByName(extra.withColumnRenamed("trip_id", "last_trip_id"))

@@ -69,7 +69,7 @@ def stay_gaps(events: DataFrame) -> DataFrame:
         ["arrival_ts", "trip_id"],
     )
     stays = effective_visits(events).where(HAS_ARRIVAL)
-    previous = {"previous_trip_id": F.col("trip_id"), "previous_departure_ts": F.col("departure_ts")}
+    previous = {f"previous_{name}": F.col(name) for name in ("trip_id", "departure_ts")}
     gap = seconds_between(F.col("previous_departure_ts"), F.col("arrival_ts"))
     paired = window.lag(stays, previous).where("previous_trip_id IS NOT NULL")
     return paired.select(*VISIT_KEY, "arrival_ts", *previous, gap.alias("gap_seconds"))

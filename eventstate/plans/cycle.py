@@ -23,7 +23,7 @@ def full_cycle(store: Store, events: DataFrame) -> DataFrame:
     On a sound installation the rebuild and the unconditional merge count the same rows, no later
     refresh changes any but the one after the new departures, and all on-site figures agree.
     """
-    bulk_load(store, events)
+    bulk_load(store, events, check_types=False)
     steps = [(number, *step) for number, step in enumerate(_steps(store), start=1)]
     return literal_rows(store.spark, steps, "step_no bigint, job_name string, row_count bigint")
 

@@ -6,7 +6,8 @@ They show on a given file system that a stop leaves no half-written target and l
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import suppress
+from contextlib import contextmanager, suppress
+from datetime import datetime
 from enum import Enum, auto
 
 from pyspark.errors import StreamingQueryException
@@ -20,7 +21,7 @@ from eventstate.sources.store import Run, Snapshot, Store
 
 
 class Stop(Enum):
-    """Where an attempt is stopped, relative to the first thing that it publishes."""
+    """Where an attempt is stopped, at the end of its first run on the store."""
 
     BEFORE_PUBLISHING = auto()
     AFTER_PUBLISHING = auto()
@@ -39,12 +40,17 @@ class StoppingStore(Store):
         self._stop = stop
         self.stopped = False
 
-    def publish(self, run: Run) -> None:
-        if self._stop is not Stop.BEFORE_PUBLISHING:
-            super().publish(run)
-        if self._stop is not Stop.NEVER:
+    @contextmanager
+    def run(self, job: str, now: datetime | None = None, create: bool = False) -> Iterator[Run]:
+        with super().run(job, now, create) as run:
+            yield run
+            self._pass(Stop.BEFORE_PUBLISHING)
+        self._pass(Stop.AFTER_PUBLISHING)
+
+    def _pass(self, point: Stop) -> None:
+        if point is self._stop:
             self.stopped = True
-            raise PlannedStopError(f"{run.job} was stopped for a drill: {self._stop.name}")
+            raise PlannedStopError(f"Stopped for a drill: {point.name}")
 
 
 def rehearse(

@@ -8,7 +8,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventstate.functions.lines import LineReader, csv_events
 from eventstate.functions.times import timestamp
 from eventstate.model import (
     BIGINT,
@@ -23,6 +22,7 @@ from eventstate.model import (
 from eventstate.operators.intake import INVALID, VALID, judge_files, parse_lines
 from eventstate.operators.integrity import check_foreign_key, require_keys_and_values, require_none
 from eventstate.operators.joins import lookup_join
+from eventstate.operators.parsing import LineReader, csv_events
 from eventstate.sources.scratch import Staged
 from eventstate.sources.store import Run, Store
 
@@ -48,17 +48,21 @@ class LoadResult:
     rejected: int
 
 
-def bulk_load(store: Store, events: DataFrame, now: datetime | None = None) -> int:
+def bulk_load(
+    store: Store, events: DataFrame, now: datetime | None = None, check_types: bool = True
+) -> int:
     """Load typed events, all or none, and return their number.
 
     A repeated event, a null or an unknown type raises ``ConstraintError`` before anything is
-    written. Events with a null ``loaded_ts`` are stamped with the run's start.
+    written. Without ``check_types``, as when restoring a ledger, unknown types pass as sightings.
+    Events with a null ``loaded_ts`` are stamped with the run's start.
     """
     with store.run("bulk_load", now) as run:
         events = events.withColumn("loaded_ts", F.coalesce("loaded_ts", timestamp(run.started)))
         require_keys_and_values(events, LEDGER)
-        unknown = check_foreign_key(events, run.read(EVENT_TYPES), EVENT_TYPES.key)
-        require_none(unknown, "Some events are of an unknown type")
+        if check_types:
+            unknown = check_foreign_key(events, run.read(EVENT_TYPES), EVENT_TYPES.key)
+            require_none(unknown, "Some events are of an unknown type")
         run.counts["loaded"] = run.replace(LEDGER, events).size
     return run.counts["loaded"]
 

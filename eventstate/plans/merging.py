@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from eventstate.functions.times import timestamp
 from eventstate.model import TEXT, TIME, Table
 from eventstate.operators.integrity import check_primary_key, require_none
-from eventstate.operators.joins import KeySet
+from eventstate.operators.joins import salted_join
+from eventstate.operators.keys import KeySet
 from eventstate.operators.merge import (
     ACTION,
     ALWAYS,
@@ -95,7 +96,7 @@ def merge_rows(
     scope: KeySet | None = None,
     rewrite_equal: bool = False,
 ) -> MergeResult:
-    """Merge a source with one row per key. A ``scope`` holding its keys narrows the target's read."""
+    """Merge a source with one row per key. A ``scope`` with its keys narrows the target's read."""
     if scope is not None and not scope.size:
         run.counts.update(affected=0)
         return MergeResult(run.read(last_changes(target), []).drop("run_ts"))
@@ -116,7 +117,7 @@ def derive_rows(view: View, source: DataFrame, keys: KeySet | None = None) -> Da
     if view.unique:
         return rows
     rows = Staged(rows).rows
-    clashes = rows.join(check_primary_key(rows, view.key), view.key, "left_semi")
+    clashes = salted_join(rows, check_primary_key(rows, view.key), view.key, "left_semi")
     require_none(clashes, f"The source of {view.target.name} has several rows for one key")
     return rows
 

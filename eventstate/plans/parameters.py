@@ -25,7 +25,7 @@ def write_cursor(run: Run, name: str, moment: datetime) -> None:
         F.lit(name).alias("key_name"), to_stored_text(timestamp(moment)).alias("key_value")
     )
     others = run.read(PARAMETERS).where(F.col("key_name") != name)
-    run.replace(PARAMETERS, others.unionByName(cursor).coalesce(1))
+    run.replace(PARAMETERS, others.unionByName(cursor))
 
 
 def set_cursor(store: Store, name: str, moment: datetime) -> None:

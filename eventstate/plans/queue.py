@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eventstate.functions.times import timestamp
 from eventstate.model import DEFAULT_LOOKBACK
-from eventstate.operators.joins import KeySet
+from eventstate.operators.keys import KeySet
 from eventstate.operators.merge import classify_changes, delete_keys, effective_changes
 from eventstate.operators.ordered import first_rows
 from eventstate.plans.merging import MergeResult, derive_rows, merge_view

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventstate.functions.times import timestamp
 from eventstate.model import DEFAULT_LOOKBACK, PARAMETERS
-from eventstate.operators.joins import KeySet
+from eventstate.operators.keys import KeySet
 from eventstate.operators.merge import ACTION, INSERT, delete_keys
 from eventstate.plans.merging import (
     MergeResult,
@@ -22,6 +22,7 @@ from eventstate.plans.merging import (
 )
 from eventstate.plans.parameters import read_cursor, write_cursor
 from eventstate.plans.views import ENTITY_STATE, View
+from eventstate.sources.scratch import Staged
 from eventstate.sources.store import Run, Store
 from eventstate.sources.tables import literal_rows
 
@@ -69,8 +70,9 @@ def merge_since(store: Store, since: datetime, view: View = ENTITY_STATE) -> Mer
 def refresh_key(store: Store, key: object, view: View = ENTITY_STATE) -> MergeResult:
     """Merge one key, given as a value or, if it has several columns, as a tuple."""
     values = key if isinstance(key, tuple) else (key,)
+    keys = KeySet(literal_rows(store.spark, [values], view.queue.schema), size=1)
     with store.run("refresh_key") as run:
-        return merge_view(run, view, KeySet(literal_rows(run.spark, [values], view.queue.schema), 1))
+        return merge_view(run, view, keys)
 
 
 def refresh_keys(store: Store, view: View = ENTITY_STATE) -> MergeResult:
@@ -111,9 +113,10 @@ def refresh_by_load_time(
     with store.run("refresh_by_load_time") as run:
         cursor = read_cursor(run.read(PARAMETERS), cursor_name)
         recent = run.read(view.source).where(F.col(load_time) > timestamp(cursor))
-        result = merge_keys_of(run, view, recent)
-        if latest := recent.agg(F.max(load_time)).first()[0]:
-            write_cursor(run, cursor_name, latest)
+        with Staged(recent.groupBy(*view.key).agg(F.max(load_time).alias(load_time))) as loaded:
+            result = merge_view(run, view, KeySet(loaded.rows.drop(load_time), loaded.size))
+            if loaded.size:
+                write_cursor(run, cursor_name, loaded.rows.agg(F.max(load_time)).first()[0])
     return result
 
 

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from datetime import datetime
 from time import perf_counter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventstate.functions.times import timestamp
@@ -32,13 +32,12 @@ from eventstate.sources.store import Snapshot, Store
 from eventstate.sources.tables import literal_rows
 
 _TALLIES = {
-    "inserted": [INSERT],
-    "updated": [UPDATE],
-    "deleted": [DELETE],
-    "unchanged": [UNCHANGED],
-    "skipped": [SKIP],
-    "kept": [KEEP],
-    "affected": [INSERT, UPDATE, DELETE],
+    "inserted": INSERT,
+    "updated": UPDATE,
+    "deleted": DELETE,
+    "unchanged": UNCHANGED,
+    "skipped": SKIP,
+    "kept": KEEP,
 }
 
 
@@ -64,15 +63,19 @@ def preview_strategies(snapshot: Snapshot, since: datetime) -> DataFrame:
         "refresh_keys": f"if(is_queued, {ACTION}, {left_alone})",
     }
 
-    def report(strategy: str, action: str) -> str:
+    def report(strategy: str) -> Column:
         tallies = (
-            f"coalesce(sum(count) FILTER (WHERE {action} IN ('{"', '".join(counted)}')), 0) AS {name}"
-            for name, counted in _TALLIES.items()
+            F.expr(f"coalesce(sum(count) FILTER (WHERE {strategy} = '{action}'), 0) AS {name}")
+            for name, action in _TALLIES.items()
         )
-        return f"struct('{strategy}' AS strategy, {', '.join(tallies)})"
+        return F.struct(F.lit(strategy).alias("strategy"), *tallies)
 
-    reports = ", ".join(report(strategy, action) for strategy, action in actions.items())
-    return kinds.selectExpr(f"array({reports}) AS reports").select(F.inline("reports"))
+    return (
+        kinds.withColumns({strategy: F.expr(action) for strategy, action in actions.items()})
+        .agg(F.array(*map(report, actions)).alias("rows"))
+        .select(F.inline("rows"))
+        .withColumn("affected", F.expr("inserted + updated + deleted"))
+    )
 
 
 def time_strategies(snapshot: Snapshot, since: datetime) -> DataFrame:

@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from eventstate.model import BIGINT, DERIVED, TIME, VISIT_KEY, Table
-from eventstate.operators.joins import KeySet
+from eventstate.operators.keys import KeySet
 from eventstate.operators.merge import ALWAYS
 from eventstate.operators.state import (
     LATEST_BY_TYPE,

@@ -56,7 +56,8 @@ def remove_orphans(store: Store, view: View = ENTITY_STATE) -> MergeResult:
 
 
 def _delete(run: Run, table: Table, keys: DataFrame, how: str) -> MergeResult:
-    doomed = run.read_with_files(table).join(keys.select(*table.key).distinct(), list(table.key), how)
+    key = list(table.key)
+    doomed = run.read_with_files(table).join(keys.select(key).distinct(), key, how)
     blanks = dict.fromkeys(table.values, F.lit(None))
     return write_changes(run, table, doomed.withColumns({**blanks, ACTION: F.lit(DELETE)}))
 
@@ -70,7 +71,7 @@ def compact_ledger(store: Store) -> int:
         latest = (
             run.read(LEDGER)
             .groupBy(*COMPACT_LEDGER.key)
-            .agg(F.max("event_ts").alias("event_ts"), F.max_by("loaded_ts", "event_ts").alias("loaded_ts"))
+            .agg(*(F.max_by(name, "event_ts").alias(name) for name in COMPACT_LEDGER.values))
         )
         run.counts["written"] = run.replace(COMPACT_LEDGER, latest).size
     return run.counts["written"]
@@ -104,7 +105,8 @@ def backfill_snapshots(store: Store, moments: Iterable[datetime]) -> int:
         written = run.write(labelled, states, partition_by=["moment"])
         kept = [path for path in run.paths(STATE_SNAPSHOTS) if path.split("/")[-1] not in folders]
         for path in written.paths:
-            kept += [f"{path}/{name}" for name in Folder(run.spark, path).names() if name in folders]
+            filled = folders.intersection(Folder(run.spark, path).names())
+            kept += [f"{path}/{name}" for name in sorted(filled)]
         run.point(STATE_SNAPSHOTS, kept)
         run.counts["written"] = written.size
     return written.size
@@ -126,4 +128,5 @@ def unused_folders(store: Store, keep_versions: int = 1) -> list[str]:
         return [f"{parent}/{name}" for name in Folder(store.spark, parent).names()]
 
     tables = children(f"{store.root}/{RAW}") + children(f"{store.root}/{DERIVED}")
-    return [path for table in tables for path in children(table) if path.split("/")[-1] not in in_use]
+    folders = (folder for table in tables for folder in children(table))
+    return [folder for folder in folders if folder.split("/")[-1] not in in_use]

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark import inheritable_thread_target
 from pyspark.sql import functions as F
 
-from eventstate.operators.joins import KeySet
+from eventstate.operators.keys import KeySet
 from eventstate.plans.merging import derive_rows, merge_rows
 from eventstate.plans.queue import acknowledge
 from eventstate.plans.views import ENTITY_STATE, View

@@ -99,7 +99,8 @@ def state_sql(events: str = "FROM event_ledger") -> str:
         FROM (SELECT entity_id, max(event_ts) AS last_event_ts FROM ({events}) GROUP BY ALL)
         LEFT JOIN (
           SELECT * FROM ({visits_sql(events)}) WHERE arrival_ts IS NOT NULL
-          QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY arrival_ts DESC, trip_id DESC) = 1
+          QUALIFY
+            row_number() OVER (PARTITION BY entity_id ORDER BY arrival_ts DESC, trip_id DESC) = 1
         ) USING (entity_id)
     """
 

@@ -40,9 +40,11 @@ def state_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 _DATED_BEFORE = f"FROM event_ledger WHERE event_ts < '{LAST_CLOSING}'"
 STATE_RESTATEMENTS_SQL = f"""
     SELECT entity_id, old.last_trip_id AS known_trip_id, old.arrival_ts AS known_arrival_ts,
-           old.departure_ts AS known_departure_ts, new.last_trip_id, new.arrival_ts, new.departure_ts
+           old.departure_ts AS known_departure_ts,
+           new.last_trip_id, new.arrival_ts, new.departure_ts
     FROM ({state_sql(_DATED_BEFORE)}) new
-    LEFT JOIN ({state_sql(f"{_DATED_BEFORE} AND loaded_ts < '{LAST_CLOSING}'")}) old USING (entity_id)
+    LEFT JOIN ({state_sql(f"{_DATED_BEFORE} AND loaded_ts < '{LAST_CLOSING}'")}) old
+    USING (entity_id)
     WHERE old.last_trip_id IS DISTINCT FROM new.last_trip_id
        OR old.arrival_ts IS DISTINCT FROM new.arrival_ts
        OR old.departure_ts IS DISTINCT FROM new.departure_ts

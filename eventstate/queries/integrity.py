@@ -58,9 +58,11 @@ def check_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CHECK_DOMAIN_SQL = """
     SELECT * EXCLUDE (most) FROM (
-      SELECT 'event_inbox', 'event_type_id', event_type_id::TEXT, event_type_id, 255 FROM event_inbox
+      SELECT 'event_inbox', 'event_type_id', event_type_id::TEXT, event_type_id, 255
+      FROM event_inbox
       UNION ALL
-      SELECT 'event_types', 'event_type_id', event_type_id::TEXT, event_type_id, 255 FROM event_types
+      SELECT 'event_types', 'event_type_id', event_type_id::TEXT, event_type_id, 255
+      FROM event_types
       UNION ALL
       SELECT 'event_types', 'code', code, length(code), 20 FROM event_types
       UNION ALL
@@ -98,9 +100,9 @@ TIMESTAMP_TEXT_SQL = r"""
     WITH texts AS (SELECT key_name, trim(key_value, ' ') AS text FROM job_parameters),
     times AS (
       SELECT key_name,
-             CASE WHEN regexp_full_match(text, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,7})?')
+             CASE WHEN text SIMILAR TO '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,7})?'
                   THEN TRY_CAST(text[:26] AS TIMESTAMP)
-                  WHEN regexp_full_match(text, '\d\d?/\d\d?/\d{4}')
+                  WHEN text SIMILAR TO '\d\d?/\d\d?/\d{4}'
                   THEN try_strptime(text, '%m/%d/%Y') END AS moment
       FROM texts
     )

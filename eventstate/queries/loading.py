@@ -7,7 +7,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventstate.functions.lines import csv_events, json_events
 from eventstate.model import (
     CSV_LINES,
     EVENT_KEY,
@@ -18,6 +17,7 @@ from eventstate.model import (
     LEDGER,
     STORED_STATE,
 )
+from eventstate.operators.parsing import csv_events, json_events
 from eventstate.plans import cycle, ingest, load, refresh
 from eventstate.plans.parameters import set_cursor
 from eventstate.plans.views import ENTITY_STATE
@@ -36,9 +36,10 @@ from eventstate.sources.tables import read_table, table_path
 
 
 def bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the Parquet ledger into an empty store, all or nothing, and return what was written."""
-    store = working_copy(spark, data_dir, EVENT_TYPES)
-    load.bulk_load(store, read_events(spark, escape_glob(table_path(data_dir, LEDGER)), "parquet"))
+    """Restore the Parquet ledger into an empty store, all or nothing, and return what it holds."""
+    store = working_copy(spark, data_dir)
+    events = read_events(spark, escape_glob(table_path(data_dir, LEDGER)), "parquet")
+    load.bulk_load(store, events, check_types=False)
     return store.read(LEDGER)
 
 
@@ -63,7 +64,7 @@ PARSED_CSV_SQL = f"""
     SELECT *, coalesce(well_formed AND {_IS_EVENT}, false) AS is_good
     FROM (
       SELECT file_name,
-             regexp_full_match(line_text, '( *-?[0-9]+ *,){{3}} *{_DATE} {_CLOCK} *') AS well_formed,
+             line_text SIMILAR TO '( *-?[0-9]+ *,){{3}} *{_DATE} {_CLOCK} *' AS well_formed,
              TRY_CAST(split_part(line_text, ',', 1) AS BIGINT) AS entity_id,
              TRY_CAST(split_part(line_text, ',', 2) AS BIGINT) AS event_type_id,
              TRY_CAST(split_part(line_text, ',', 3) AS BIGINT) AS trip_id,
@@ -87,8 +88,9 @@ def _json_integer(name: str) -> str:
 
 
 BULK_LOAD_JSON_SQL = f"""
-    WITH objects AS (SELECT if(json_valid(line_text), line_text, NULL) AS line FROM event_json_lines),
-    members AS (
+    WITH objects AS (
+      SELECT if(json_valid(line_text), line_text, NULL) AS line FROM event_json_lines
+    ), members AS (
       SELECT {", ".join(map(_json_integer, ["entity_id", "event_type_id", "trip_id"]))},
              line ->> '$.event_ts' AS moment, TRY_CAST(moment AS TIMESTAMP) AS event_ts
       FROM objects
@@ -135,7 +137,8 @@ APPEND_EVENTS_SQL = f"""
     SELECT {EVENT_COLUMNS}, received_ts,
            CASE WHEN entity_id IS NULL OR event_type_id IS NULL OR trip_id IS NULL
                      OR event_ts IS NULL THEN 'null_value'
-                WHEN event_type_id NOT IN (SELECT event_type_id FROM event_types) THEN 'unknown_type'
+                WHEN event_type_id NOT IN (SELECT event_type_id FROM event_types)
+                     THEN 'unknown_type'
                 WHEN loaded_ts IS NOT NULL THEN 'already_loaded'
                 WHEN row_number() OVER (PARTITION BY {EVENT_COLUMNS} ORDER BY received_ts) = 1
                      THEN 'appended'

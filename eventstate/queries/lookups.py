@@ -20,7 +20,7 @@ from eventstate.model import (
     VISIT_KEY,
 )
 from eventstate.operators import merge, state, stays
-from eventstate.operators.joins import KeySet
+from eventstate.operators.keys import KeySet
 from eventstate.plans.ingest import SINGLETONS_PER_RUN
 from eventstate.plans.parameters import read_cursor
 from eventstate.plans.views import ENTITY_STATE
@@ -234,7 +234,8 @@ DISTINCT_KEYS_SQL = "SELECT DISTINCT entity_id FROM event_inbox WHERE entity_id
 
 def stamp_now(spark: SparkSession, data_dir: str) -> DataFrame:
     """A roll call: the entities stored as on site, all stamped with one reading of the clock."""
-    return filter_nulls(spark, data_dir).select("entity_id", times.timestamp(NOW).alias("called_ts"))
+    now = times.timestamp(NOW)
+    return filter_nulls(spark, data_dir).select("entity_id", now.alias("called_ts"))
 
 
 STAMP_NOW_SQL = f"SELECT entity_id, TIMESTAMP '{NOW}' AS called_ts FROM ({FILTER_NULLS_SQL})"

@@ -46,7 +46,9 @@ def enqueue_since(spark: SparkSession, data_dir: str) -> DataFrame:
     return grown_queue(store)
 
 
-ENQUEUE_SINCE_SQL = grown_queue_sql(f"FROM event_ledger WHERE event_ts >= '{NOW - DEFAULT_LOOKBACK}'")
+ENQUEUE_SINCE_SQL = grown_queue_sql(
+    f"FROM event_ledger WHERE event_ts >= '{NOW - DEFAULT_LOOKBACK}'"
+)
 
 
 def enqueue_where(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +112,7 @@ DRAIN_QUEUE_RESTART_SQL = f"""
 
 
 def drain_queue_in_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work off the queue a quarter at a time; say for each key when it was taken and to what end."""
+    """Work off the queue a quarter at a time; give each key's turn and merge action."""
     store = working_copy(spark, data_dir, LEDGER, STORED_STATE, QUEUE)
     quarter = max(ceil(store.read(QUEUE).count() / QUEUE_PARTS), 1)
     done = queue.drain_queue_in_rounds(store, quarter)
@@ -124,8 +126,8 @@ def drain_queue_in_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DRAIN_QUEUE_IN_ROUNDS_SQL = f"""
     SELECT entity_id,
-           ceil(row_number() OVER (ORDER BY entity_id) / ceil(count(*) OVER () / {QUEUE_PARTS}))::BIGINT
-             AS round_no,
+           ceil(row_number() OVER (ORDER BY entity_id)
+                / ceil(count(*) OVER () / {QUEUE_PARTS}))::BIGINT AS round_no,
            coalesce(merge_action, 'none') AS merge_action
     FROM refresh_queue LEFT JOIN ({REFRESH_KEYS_SQL}) USING (entity_id)
 """

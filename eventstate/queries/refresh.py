@@ -170,7 +170,8 @@ def _schedule_sql() -> str:
         steps.append(f"merge_{number} AS MATERIALIZED ({merge})")
         steps.append(f"target_{number} AS MATERIALIZED ({target_sql(f'FROM merge_{number}')})")
         changes.append(f"SELECT TIMESTAMP '{start}' AS run_ts, * FROM merge_{number}")
-    return f"WITH {', '.join(steps)} FROM ({' UNION ALL '.join(changes)}) WHERE merge_action != 'none'"
+    all_runs = " UNION ALL ".join(changes)
+    return f"WITH {', '.join(steps)} FROM ({all_runs}) WHERE merge_action != 'none'"
 
 
 SCHEDULED_REFRESH_RUNS_SQL = _schedule_sql()

@@ -119,7 +119,7 @@ LAYOUT_BY_DAY_SQL = """
 
 
 def layout_by_entity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the ledger sorted by entity, and fetch from that copy the queued entities' histories."""
+    """Write the ledger sorted by entity, and fetch the queued entities' histories from it."""
     by_entity = layout.write_layout(working_copy(spark, data_dir, LEDGER), layout.BY_ENTITY)
     return activity.numbered_histories(by_entity, read_table(spark, data_dir, QUEUE))
 
@@ -148,7 +148,8 @@ LAYOUT_BY_TRIP_SQL = """
 
 def layout_stored_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the target sorted by its times, and find in that copy who came or left last month."""
-    by_times = layout.write_layout(working_copy(spark, data_dir, STORED_STATE), layout.BY_STAY_TIMES)
+    store = working_copy(spark, data_dir, STORED_STATE)
+    by_times = layout.write_layout(store, layout.BY_STAY_TIMES)
     return activity.came_or_left(by_times, LAST_MONTH, NOW)
 
 

@@ -1,4 +1,4 @@
-"""Reading export files: as numbered lines for a forgiving load, or as typed rows for a strict one."""
+"""Reading export files: numbered lines for a forgiving load, or typed rows for a strict one."""
 
 from __future__ import annotations
 

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventstate.functions.lines import LineReader, csv_events
 from eventstate.functions.times import timestamp
 from eventstate.model import BIGINT, EVENT_TYPES, RAW, REJECTED_LINES, TEXT, TIME, Table
 from eventstate.operators.intake import INVALID, VALID, flag_problems, parse_lines
+from eventstate.operators.parsing import LineReader, csv_events
 from eventstate.plans.ingest import append_new_events, quarantine_invalid
 from eventstate.plans.merging import merge_keys_of
 from eventstate.plans.queue import add_keys
@@ -30,14 +30,19 @@ FILE_PROGRESS = Table(
 )
 
 
-def stream_ingest(store: Store, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
+def stream_ingest(
+    store: Store, deliveries: DataFrame, every: str | None = None, enqueue: bool = False
+) -> StreamingQuery:
     """Append each valid event to the ledger once, and set invalid rows aside.
 
-    The ledger itself says what is new, so a repeat is recognised after any length of time.
+    The ledger itself says what is new, so a repeat is recognised after any length of time. With
+    ``enqueue`` the entities of the new events are queued in the same step.
     """
 
     def apply(run: Run, batch: DataFrame) -> None:
-        append_new_events(run, quarantine_invalid(run, batch), "received_ts")
+        appended = append_new_events(run, quarantine_invalid(run, batch), "received_ts")
+        if enqueue:
+            add_keys(run, ENTITY_STATE, appended)
 
     return start_stream(store, "stream_ingest", deliveries, apply, every)
 
@@ -54,7 +59,10 @@ def stream_refresh(store: Store, deliveries: DataFrame, every: str | None = None
 
 
 def stream_enqueue(store: Store, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Queue the entity of every valid row, unless it is queued already."""
+    """Queue the entity of every valid row, unless it is queued already.
+
+    The events must reach the ledger some other way before the queue is drained.
+    """
 
     def apply(run: Run, batch: DataFrame) -> None:
         add_keys(run, ENTITY_STATE, flag_problems(batch, run.read(EVENT_TYPES)).where(VALID))

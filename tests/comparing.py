@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -49,4 +51,6 @@ def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str) -> None:
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as Spark first makes it, with nothing cut short."""
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()

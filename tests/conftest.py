@@ -8,7 +8,7 @@ from eventstate import setup_store
 from eventstate.model import EVENT_TYPES
 from eventstate.settings import BROADCAST_ROWS, MIN_SLICE_ROWS, PUSHDOWN_KEYS, build_session
 from eventstate.sources.tables import literal_rows
-from tests.samples import TYPE_ROWS
+from tests.samples import TYPE_ROWS, odd_tables, write_data_folder
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -20,7 +20,7 @@ def spark(tmp_path_factory):
         "eventstate-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -52,6 +52,16 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def data_folders(data_dir, tmp_path_factory):
+    odd = odd_tables()
+    return {
+        "ordinary": data_dir,
+        "odd": write_data_folder(tmp_path_factory.mktemp("odd"), odd),
+        "empty": write_data_folder(tmp_path_factory.mktemp("empty"), {table: [] for table in odd}),
+    }
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     """An empty store that knows the five event types."""

@@ -6,6 +6,7 @@ departure, ``l`` its cancellation and ``X`` a sighting. The trip and the minute
 
 from __future__ import annotations
 
+import json
 import random
 import re
 from datetime import datetime, timedelta
@@ -116,14 +117,16 @@ def tangled_ledger(seed: int, size: int = 900) -> list[tuple]:
         trips = range(100, 160) if entity == HOT_ENTITY else range(entity % 50, entity % 50 + 3)
         trip = -MAX_ID if rng.random() < 0.35 else rng.choice(trips)
         time = times[-1] if rng.random() < 0.15 else rng.choice(times)
-        events[entity, rng.choice([1, 1, 1, 2, 2, 3, 3, 4, 5]), trip, time] = time + rng.choice(delays)
+        kind = rng.choice([1, 1, 1, 2, 2, 3, 3, 4, 5])
+        events[entity, kind, trip, time] = time + rng.choice(delays)
     return [(*event, loaded) for event, loaded in events.items()]
 
 
 def odd_tables() -> dict[Table, list[tuple]]:
     """A data folder's tables, full of nulls, repeats, bounds and corrupted lines."""
     rng = random.Random(7)
-    ledger = tangled_ledger(1)
+    unlisted_types = [(3, kind, 4, START, START) for kind in (-1, 0, 77)]
+    ledger = tangled_ledger(1) + unlisted_types
     fresh = [row[:4] for row in tangled_ledger(2, 120)]
     received = [datetime(2024, 7, day) for day in (1, 2, 6)]
     delivered = fresh + fresh[:20] + [fresh[0]] * 150 + [row[:4] for row in ledger[:20]]
@@ -136,8 +139,9 @@ def odd_tables() -> dict[Table, list[tuple]]:
     csv = [f"{e},{kind},{trip},{time}" for e, kind, trip, time in fresh]
     bad_csv = [None, "", "1,1,1", "1,9,1,2024-01-01 00:00:00", "1,1,1,2024-02-30 00:00:00"]
     files = {"a.csv": csv[:100], "A.csv": csv[90:] + csv[-1:], "": bad_csv, "b c.csv": csv[:5]}
-    as_json = '{{"entity_id":{},"event_type_id":{},"trip_id":{},"event_ts":"{:%Y-%m-%dT%H:%M:%S.%f}"}}'
-    json_lines = [as_json.format(*event) for event in fresh] + [None, "", "[]", "{}", '{"entity_id":']
+    objects = [dict(zip(LEDGER.key, event, strict=True)) for event in fresh]
+    json_lines = [json.dumps(members, default=datetime.isoformat) for members in objects]
+    json_lines += [None, "", "[]", "{}", '{"entity_id":']
     starts = sorted({row[4] for row in ledger})[5:-40:3]
     runs = [(start, rng.choice([None, start, start])) for start in starts + starts[:9]]
     return {

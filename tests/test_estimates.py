@@ -19,17 +19,14 @@ from eventstate.queries.estimates import TRAINING_END
 from eventstate.queries.stays import COMPLETED_STAYS_SQL, MARKED_SCANS_SQL
 from eventstate.sources.tables import literal_rows, read_table
 from tests.comparing import assert_rows, connect
-from tests.samples import frame, odd_tables, tangled_ledger, write_data_folder
+from tests.samples import frame, tangled_ledger
 
 HOUR = timedelta(hours=1)
 
 
 @pytest.fixture(scope="module", params=["ordinary", "odd", "empty"])
-def folder(request, data_dir, tmp_path_factory):
-    if request.param == "ordinary":
-        return data_dir
-    tables = {t: rows if request.param == "odd" else [] for t, rows in odd_tables().items()}
-    return write_data_folder(tmp_path_factory.mktemp(request.param), tables)
+def folder(request, data_folders):
+    return data_folders[request.param]
 
 
 def fetch(folder, sql="FROM event_ledger"):
@@ -53,7 +50,7 @@ def test_changed_entities(spark, folder):
     for entity, _, _, at, _ in fetch(folder):
         by_day[at.date()].append(entity)
     rows = estimates.approx_changed_entities(spark, folder).collect()
-    assert {row.event_day: row.event_count for row in rows} == {d: len(e) for d, e in by_day.items()}
+    assert_rows([row[:2] for row in rows], [(day, len(seen)) for day, seen in by_day.items()])
     for day, _, *found in rows:
         for estimate, days in zip(found, (1, 7), strict=True):
             exact = len({e for back in range(days) for e in by_day.get(day - timedelta(back), [])})
@@ -104,7 +101,7 @@ def test_drift_rate_is_exact_for_a_small_target(spark, folder):
 def test_drift_rate_from_a_sample_is_close_and_repeatable(spark):
     moment = "TIMESTAMP_NTZ '2024-01-01'"
     entities = spark.range(100_000).toDF("entity_id")
-    events = entities.selectExpr("*", "1L AS event_type_id", "0L AS trip_id", f"{moment} AS event_ts")
+    events = entities.selectExpr("*", "1L", "0L", moment).toDF(*LEDGER.key)
     stored = entities.selectExpr(
         "*", "bigint(entity_id < 40000)", moment, moment, "CAST(NULL AS TIMESTAMP_NTZ)"
     ).toDF(*STORED_STATE.columns)
@@ -167,5 +164,6 @@ def test_the_area_under_the_curve_is_exact(any_spark):
     rows = [(rng.randrange(40) / 40, rng.random() < 0.3) for _ in range(400)]
     wins = [(p > n) + (p == n) / 2 for p, yes in rows if yes for n, also in rows if not also]
     scored = literal_rows(any_spark, rows, "score double, label boolean")
-    assert prediction.area_under_roc(scored, "score", "label") == pytest.approx(statistics.mean(wins))
+    area = prediction.area_under_roc(scored, "score", "label")
+    assert area == pytest.approx(statistics.mean(wins))
     assert prediction.area_under_roc(scored.where("label"), "score", "label") is None

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventstate.functions import times
-from eventstate.functions.lines import csv_events, json_events
 from eventstate.functions.numbers import floor_div, format_label
 from eventstate.model import EVENT_KEY
+from eventstate.operators.parsing import csv_events, json_events
 from eventstate.sources.tables import literal_rows
 from tests.samples import MAX_ID
 
@@ -70,7 +70,8 @@ def test_elapsed_ms_counts_boundaries_crossed(session):
         (None, at(0)): None,
     }
     elapsed = times.elapsed_ms(F.col("a"), F.col("b"))
-    assert evaluate(session, "a timestamp_ntz, b timestamp_ntz", cases, elapsed) == [*cases.values()]
+    found = evaluate(session, "a timestamp_ntz, b timestamp_ntz", cases, elapsed)
+    assert found == [*cases.values()]
 
 
 def test_control_dates_are_read_in_two_forms_and_survive_a_round_trip(session):
@@ -112,7 +113,7 @@ def test_csv_lines(session):
     good = {
         "1,2,3,2024-02-29 12:00:00": (1, 2, 3, NOON),
         " -1 , 02,-0  , 2024-02-29 12:00:00.05 ": (-1, 2, 0, NOON.replace(microsecond=50_000)),
-        f"{MAX_ID},1,{-MAX_ID - 1},2024-03-10 02:30:01.120999": (MAX_ID, 1, -MAX_ID - 1, IN_THE_GAP),
+        f"{MAX_ID},1,{-MAX_ID - 1},{IN_THE_GAP}": (MAX_ID, 1, -MAX_ID - 1, IN_THE_GAP),
         f"{'0' * 9000}7,1,1,2024-02-29 12:00:00{' ' * 9000}": (7, 1, 1, NOON),
     }
     # Lines corrupted on purpose for this test.
@@ -132,11 +133,11 @@ def test_json_lines(session):
 
     same = [
         line(),
-        '\t{ "event_ts": "2024-02-29T12:00:00", "trip_id": 3,\n"entity_id": 1, "event_type_id": 2} ',
+        '\t{ "event_ts": "2024-02-29T12:00:00", "trip_id": 3,\n"entity_id":1, "event_type_id":2} ',
         line(more=',"reader":{"entity_id":9,"lanes":[1,{"a":null}]},"ENTITY_ID":8'),
         line(more=f',"note":"{"}]\N{SNOWMAN}" * 5000}"'),
         line(more=',"entity_id":1'),
-        line(more=',"_line_hash":[1]'),
+        line(more=',"_text_hash":[1]'),
         line().replace("trip_id", "trip\\u005fid"),
     ]
     good = dict.fromkeys(same, (1, 2, 3, NOON)) | {line(-MAX_ID - 1): (-MAX_ID - 1, 2, 3, NOON)}
@@ -145,6 +146,7 @@ def test_json_lines(session):
     bad += [line(text) for text in ('"1"', "1.0", "1e2", "01", "+1", "null", "[1]", MAX_ID + 1)]
     bad += [line(moment=f'"2024-02-{t}"') for t in ("29 12:00:00", "30T12:00:00", "29T12:00:00Z")]
     bad += [line(more=text) for text in (",", ',"x":NaN', ',"x":"\\q"', ',"x":[1', ",x:1")]
-    bad += [line() + tail for tail in (" x", ",", "]", "}", line(), ',{"_line_hash":"1"}]', ",1")]
+    bad += [line() + tail for tail in (" x", ",", "]", "}", line(), ',{"_text_hash":"1"}]', ",1")]
+    bad += [line(more=',"entity_id":tru'), line() + ',{"_text_hash":"1"}]}']
     bad += [line(moment="1709208000"), line().replace("entity_id", "Entity_ID")]
     assert read(session, json_events, [*good, *bad]) == good | dict.fromkeys(bad)

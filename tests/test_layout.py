@@ -49,6 +49,7 @@ def test_a_period_opens_only_its_days_also_after_a_second_run(spread_store):
 
 
 def test_buckets_save_the_state_its_large_shuffle(spark, tmp_path):
-    table = layout.write_bucketed(frame(spark, EVENTS), "by_visit", str(tmp_path / "t"), VISIT_KEY, 4)
+    path = str(tmp_path / "bucketed")
+    table = layout.write_bucketed(frame(spark, EVENTS), "by_visit", path, VISIT_KEY, buckets=4)
     assert plan_of(latest_state(table)).count("hashpartitioning") == 1
     assert_rows(latest_state(table), brute_force.states(EVENTS))

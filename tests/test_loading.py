@@ -66,12 +66,12 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
     session.conf.set("spark.sql.files.openCostInBytes", "1")
-    files = {"long.csv": [f"line {n}" * (n % 4) for n in range(300)], "a.csv": ["x"], "b.csv": ["y"]}
+    files = {"long": [f"line {n}" * (n % 4) for n in range(300)], "a": ["x"], "b": ["y"]}
+    expected = []
     for name, lines in files.items():
         (tmp_path / name).write_text("\n".join(lines) + "\n")
-    found = read_lines(session, str(tmp_path))
-    expected = [(name, *line) for name, lines in files.items() for line in enumerate(lines, start=1)]
-    assert_rows(found.selectExpr("substring_index(file_name, '/', -1)", "line_no", "line_text"), expected)
+        expected += [(f"file:{tmp_path / name}", *line) for line in enumerate(lines, start=1)]
+    assert_rows(read_lines(session, str(tmp_path)), expected)
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json", "csv"])

@@ -11,7 +11,6 @@ import pytest
 
 import eventstate.queries
 from tests.comparing import assert_matches_sql
-from tests.samples import odd_tables, write_data_folder
 
 
 def queries_with_sql() -> dict[str, tuple]:
@@ -29,21 +28,19 @@ QUERIES = queries_with_sql()
 
 
 @pytest.fixture(scope="module", params=["ordinary", "odd", "empty"])
-def results(request, spark, scaled_spark, data_dir, tmp_path_factory):
+def results(request, spark, scaled_spark, data_folders):
     """A data folder, and the selected queries running on it side by side to save time.
 
     The odd tables are planned as if they were huge.
     """
-    session, folder = spark, data_dir
-    if request.param == "odd":
-        session, folder = scaled_spark, write_data_folder(tmp_path_factory.mktemp("odd"), odd_tables())
-    elif request.param == "empty":
-        folder = write_data_folder(tmp_path_factory.mktemp("empty"), {t: [] for t in odd_tables()})
+    session = scaled_spark if request.param == "odd" else spark
+    folder = data_folders[request.param]
 
     def run(name: str):
         return QUERIES[name][0](session, folder).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     names = [case["name"] for case in cases if case["results"] == request.param]
     pool = ThreadPoolExecutor(6)
     yield folder, {name: pool.submit(run, name) for name in names}

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import Window
@@ -11,9 +13,12 @@ from pyspark.sql import functions as F
 from eventstate import latest_state
 from eventstate.model import LEDGER
 from eventstate.operators.intervals import upper_envelope
-from eventstate.operators.joins import KeySet, lookup_join, salted_join
+from eventstate.operators.joins import lookup_join, salted_join
+from eventstate.operators.keys import KeySet
 from eventstate.operators.ordered import SlicedWindow, assign_identity, first_rows, join_next
+from eventstate.operators.search import SortedRows
 from eventstate.operators.skew import HotGroups
+from eventstate.settings import BROADCAST_ROWS, MIN_SLICE_ROWS
 from eventstate.sources.tables import literal_rows, read_table
 from tests.comparing import assert_rows, column, in_order, plan_of
 from tests.samples import minute
@@ -38,6 +43,16 @@ def largest_partition(rows) -> int:
     return max(column(rows.groupBy(F.spark_partition_id()).count(), "count"))
 
 
+@pytest.mark.parametrize("length", [*range(13), 21, 40])
+def test_the_search_is_exact_for_any_number_of_sorted_rows(spark, length):
+    pairs = in_order(product([None, *range(8)], [None, *"abcdefgh"]))
+    chosen = pairs[::2][:length]
+    rows = literal_rows(spark, pairs, "a int, b string")
+    known = SortedRows([json.dumps({"a": a, "b": b}) for a, b in chosen], rows.schema)
+    expected = [(*pair, len(set(chosen) & set(pairs[:at]))) for at, pair in enumerate(pairs)]
+    assert_rows(known.count_below(rows, ["a", "b"], "below"), expected)
+
+
 def test_no_slice_is_large_even_when_a_hot_group_has_a_hot_instant(skewed):
     sliced = HotGroups(skewed, ["g"], ["t", "serial"]).with_slice(skewed, "part")
     assert max(column(sliced.groupBy("g", "part").count(), "count")) < SIZE / 12
@@ -88,11 +103,15 @@ def test_a_salted_join_refuses_to_multiply_unmatched_lookup_rows(skewed):
         salted_join(skewed, skewed, ["g"], "full")
 
 
-def test_a_salted_join_spreads_even_exact_copies(scaled_spark):
-    session = scaled_spark.newSession()
-    for name, value in scaled_spark.conf.getAll.items():
-        if name.startswith("spark.eventstate") or name.endswith("JoinThreshold"):
-            session.conf.set(name, value)
+def test_a_salted_join_refuses_keys_that_would_hash_differently(spark):
+    with pytest.raises(TypeError, match="same types"):
+        salted_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
+
+
+def test_a_salted_join_spreads_even_exact_copies(spark):
+    session = spark.newSession()
+    session.conf.set(MIN_SLICE_ROWS.name, "1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     copies = session.range(0, SIZE, numPartitions=30).selectExpr("id div 1000000 AS id")
     assert largest_partition(copies.join(session.range(9), "id")) == SIZE
@@ -110,7 +129,8 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, scaled_spark):
 def test_keys_narrow_the_ledger_in_a_way_that_suits_their_number(spark, scaled_spark, data_dir):
     def restricted(session, claimed_size):
         keys = literal_rows(session, [(1_000_011,), (9_999_999_999,), (5,)], "entity_id bigint")
-        return KeySet(keys, claimed_size).restrict(read_table(session, data_dir, LEDGER), latest_state)
+        ledger = read_table(session, data_dir, LEDGER)
+        return KeySet(keys, claimed_size).restrict(ledger, latest_state)
 
     few, some, many = restricted(spark, 3), restricted(spark, 5000), restricted(scaled_spark, 3)
     assert "PushedFilters: [In(entity_id" in plan_of(few)
@@ -121,11 +141,28 @@ def test_keys_narrow_the_ledger_in_a_way_that_suits_their_number(spark, scaled_s
     assert_rows(many, few)
 
 
+@pytest.mark.parametrize("key", [["int(id) AS a"], ["id div 7 AS a", "string(id) AS b"]])
+def test_keys_beyond_the_limit_still_thin_the_rows_before_any_shuffle(spark, key):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_ROWS.name, "100")
+    keys = session.range(0, 100_000, 50).selectExpr(*key)
+    rows = session.range(100_000).selectExpr(*key).withColumn("a", F.col("a").cast("bigint"))
+    passed = []
+
+    def condense(candidates):
+        passed.append(candidates.count())
+        return candidates
+
+    assert_rows(KeySet.counted(keys).restrict(rows, condense), keys)
+    assert 2000 < passed[0] < 7000
+
+
 @pytest.mark.parametrize("mark_minutes", [[], [5], [0, 3, 4, 9, 15, 16, 17, 19]])
 def test_join_next_finds_the_first_mark_at_or_after(any_spark, mark_minutes):
     minutes = [*range(21), *[9] * 30]
     rows = literal_rows(any_spark, enumerate(map(minute, minutes)), "serial int, t timestamp_ntz")
-    marks = literal_rows(any_spark, [(m, minute(m)) for m in mark_minutes], "m int, at timestamp_ntz")
+    mark_rows = [(m, minute(m)) for m in mark_minutes]
+    marks = literal_rows(any_spark, mark_rows, "m int, at timestamp_ntz")
     following = [min((m for m in mark_minutes if m >= at), default=None) for at in minutes]
     expected = [(n, minute(minutes[n]), m, minute(m)) for n, m in enumerate(following)]
     assert_rows(join_next(rows, "t", marks, "at"), expected)
@@ -142,7 +179,8 @@ def test_the_envelope_is_the_greatest_open_value_at_every_time(scaled_spark, cou
         for serial, (start, length) in enumerate(zip(starts, lengths, strict=True))
     ] + [(2, 0, 5, 0)]
     rows = literal_rows(scaled_spark, intervals, "g int, start int, end int, value int")
-    found = {(g, at): value for g, _, at, value in in_order(upper_envelope(rows, ["g"]))}
+    with upper_envelope(rows, ["g"]) as envelope:
+        found = {(g, at): value for g, _, at, value in in_order(envelope.rows)}
     assert found == {
         (g, at): max((v for own, s, e, v in intervals if own == g and s <= at < e), default=None)
         for g, start, end, _ in intervals

@@ -36,7 +36,8 @@ def test_every_history_of_up_to_four_events(spark):
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
 @given(st.lists(EVENTS, max_size=40), st.integers(0, 40))
 def test_summaries_of_overlapping_parts_give_the_state_of_the_whole(spark, events, cut):
-    first, second = (state.visit_summaries(frame(spark, p)) for p in (events[:cut], events[cut // 2 :]))
+    parts = (events[:cut], events[cut // 2 :])
+    first, second = (state.visit_summaries(frame(spark, part)) for part in parts)
     states = state.state_from_summaries(state.combine_summaries(second.union(first)))
     assert_rows(states.drop("event_count"), brute_force.states(events))
 
