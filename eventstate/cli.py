@@ -31,6 +31,7 @@ from eventstate.plans.views import ENTITY_STATE
 from eventstate.settings import build_session
 from eventstate.sources.exports import read_events, read_lines
 from eventstate.sources.store import ConflictError, Store
+from eventstate.sources.tables import stream_files
 from eventstate.streaming.feeds import stream_refresh
 
 _LINE_READERS = {"csv": csv_events, "json": json_events}
@@ -76,7 +77,7 @@ def _ingest(store: Store, args: Namespace) -> None:
 
 def _follow(store: Store, args: Namespace) -> None:
     """Ingest and refresh from the Parquet deliveries that land in a folder."""
-    deliveries = store.spark.readStream.schema(INBOX.schema).parquet(args.path)
+    deliveries = stream_files(store.spark, args.path, INBOX)
     stream_refresh(store, deliveries, args.every).awaitTermination()
 
 

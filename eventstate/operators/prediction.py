@@ -20,7 +20,6 @@ from eventstate.functions.times import hours_between, timestamp
 from eventstate.model import ARRIVE, VISIT_KEY
 from eventstate.operators.cancellations import mark_cancelled
 from eventstate.operators.joins import salted_join
-from eventstate.operators.ordered import SlicedWindow
 from eventstate.operators.skew import HotGroups
 from eventstate.operators.stays import completed_stays
 from eventstate.sources.scratch import Staged
@@ -33,6 +32,8 @@ CALENDAR_PRIOR = 30.0
 STAY_PRIOR = 0.5
 CANCELLATION_PRIOR = 25.0
 
+SCORE_DECIMALS = 4
+
 # Targets are added up as whole multiples of this step, so the order of rows cannot change a sum.
 _STEP = 2.0**-16
 
@@ -135,8 +136,8 @@ def backtest_arrival_cancellation(events: DataFrame, split: datetime) -> Backtes
         model = EffectsModel.fit(training.rows, CANCELLATION_PRIOR)
         hot = HotGroups(recent, ["entity_id"])
         arrivals = model.predict(mark_cancelled(recent, [ARRIVE]), "event_ts", hot)
-        score = "least(greatest(prediction, 0D), 1D) AS cancel_score"
-        scored = Staged(arrivals.selectExpr(*VISIT_KEY, "event_ts", "was_cancelled", score)).rows
+        score = _as_chance(F.col("prediction")).alias("cancel_score")
+        scored = Staged(arrivals.select(*VISIT_KEY, "event_ts", "was_cancelled", score)).rows
     area = area_under_roc(scored, "cancel_score", "was_cancelled")
     return _report("Arrival cancellation", scored, {"area_under_roc": area})
 
@@ -144,15 +145,22 @@ def backtest_arrival_cancellation(events: DataFrame, split: datetime) -> Backtes
 def area_under_roc(rows: DataFrame, score: str, label: str) -> float | None:
     """The chance that a positive row outscores a negative one, a tie counting half.
 
-    It is exact, and null unless there are rows of both kinds.
+    Scores lie from 0 to 1 and count to ``SCORE_DECIMALS`` places, which bounds the histogram that
+    is collected. The result is ``None`` unless there are rows of both kinds.
     """
-    by_score = rows.groupBy(score).agg(
-        F.count_if(label).alias("positives"), F.count_if(~F.col(label)).alias("negatives")
+    histogram = rows.groupBy(_as_chance(F.col(score))).agg(
+        F.count_if(label), F.count_if(~F.col(label))
     )
-    ranked = SlicedWindow(rows, [], [score]).running(by_score, F.sum, {"up_to": F.col("negatives")})
-    wins = "sum(positives * (up_to - negatives / 2))"
-    pairs = "double(sum(positives)) * sum(negatives)"
-    return ranked.selectExpr(f"try_divide({wins}, {pairs})").first()[0]
+    wins = positives = negatives = 0
+    for _, positives_here, negatives_here in sorted(histogram.collect()):
+        wins += positives_here * (negatives + negatives_here / 2)
+        positives += positives_here
+        negatives += negatives_here
+    return wins / (positives * negatives) if positives and negatives else None
+
+
+def _as_chance(score: Column) -> Column:
+    return F.round(F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0)), SCORE_DECIMALS)
 
 
 def _split(events: DataFrame, split: datetime) -> tuple[DataFrame, DataFrame]:

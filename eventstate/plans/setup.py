@@ -24,7 +24,7 @@ from eventstate.operators.integrity import require_keys_and_values
 from eventstate.operators.state import latest_state_sql
 from eventstate.plans.parameters import write_cursor
 from eventstate.plans.views import ENTITY_STATE
-from eventstate.sources import catalog
+from eventstate.sources.catalog import Catalog
 from eventstate.sources.store import CATALOG_NAME, Store
 from eventstate.sources.tables import literal_rows
 
@@ -65,15 +65,25 @@ def setup_store(
         run.set_property(GENERATION, uuid4().hex)
         if catalog_name:
             run.set_property(CATALOG_NAME, catalog_name)
-            # Dropping a namespace deletes its location, so that is kept apart from the data.
-            for namespace in (RAW, DERIVED):
-                location = f"{store.root}/_catalog/{namespace}"
-                catalog.create_namespace(spark, catalog_name, namespace, location)
         for table in CORE_TABLES:
             run.point(table, [])
         run.replace(EVENT_TYPES, event_types)
         write_cursor(run, ENTITY_STATE.cursor, FIRST_CURSOR)
-    if catalog_name:
-        state = latest_state_sql(catalog.qualified(catalog_name, RAW, LEDGER.name))
-        catalog.define_view(spark, catalog.qualified(catalog_name, DERIVED, STATE_VIEW), state)
+    if catalog := store.catalog():
+        _define_state_view(catalog)
     return store
+
+
+def restore_views(store: Store) -> None:
+    """Define the store's views anew, for a session whose catalog lacks them or has stale ones."""
+    catalog = store.catalog()
+    if catalog is None:
+        raise ValueError(f"The store at {store.root} was set up without a catalog name")
+    tables = store.snapshot()
+    for table in CORE_TABLES:
+        catalog.expose(table, tables.paths(table))
+    _define_state_view(catalog)
+
+
+def _define_state_view(catalog: Catalog) -> None:
+    catalog.define_view(DERIVED, STATE_VIEW, latest_state_sql(catalog.qualified(RAW, LEDGER.name)))

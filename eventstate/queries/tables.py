@@ -16,9 +16,7 @@ from eventstate.queries.common import (
     working_copy,
 )
 from eventstate.queries.state import DRIFT_AUDIT_SQL
-from eventstate.sources.catalog import qualified
 from eventstate.sources.scratch import new_folder
-from eventstate.sources.store import CATALOG_NAME
 from eventstate.sources.tables import read_table, table_path
 
 
@@ -79,8 +77,7 @@ def define_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define the state view in the catalog, fill the ledger afterwards, and read the view."""
     store = fresh_store(spark, data_dir, in_catalog=True)
     store.adopt({LEDGER: [table_path(data_dir, LEDGER)]})
-    catalog_name = store.snapshot().properties[CATALOG_NAME]
-    return spark.table(qualified(catalog_name, DERIVED, setup.STATE_VIEW))
+    return spark.table(store.catalog().qualified(DERIVED, setup.STATE_VIEW))
 
 
 DEFINE_VIEW_SQL = state_sql()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
@@ -11,36 +12,39 @@ from eventstate.model import Table
 from eventstate.sources.files import escape_glob
 
 
-def qualified(catalog_name: str, namespace: str, name: str | None = None) -> str:
-    """The SQL name of a store's namespace, or of an object in it."""
-    parts = [f"{catalog_name}_{namespace}", *([name] if name else [])]
-    return ".".join(map(_quoted, parts))
+@dataclass(frozen=True)
+class Catalog:
+    """The namespaces ``<name>_raw`` and ``<name>_derived`` of the store at ``root``."""
 
+    spark: SparkSession
+    name: str
+    root: str
 
-def create_namespace(spark: SparkSession, catalog_name: str, namespace: str, path: str) -> None:
-    """Create a namespace at ``path`` unless it exists."""
-    location = path.replace("\\", "\\\\").replace("'", "\\'")
-    name = qualified(catalog_name, namespace)
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION '{location}'")
+    def qualified(self, namespace: str, view: str | None = None) -> str:
+        """The SQL name of one of the namespaces, or of a view in it."""
+        parts = [f"{self.name}_{namespace}", *([view] if view else [])]
+        return ".".join(map(_quoted, parts))
 
+    def define_view(self, namespace: str, view: str, query: str) -> None:
+        """Name a query, creating the namespace if it is missing and replacing any earlier view."""
+        # Dropping a namespace deletes its location, so that is kept apart from the data.
+        location = f"{self.root}/_catalog/{namespace}".replace("\\", "\\\\").replace("'", "\\'")
+        home = self.qualified(namespace)
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {home} LOCATION '{location}'")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(namespace, view)} AS {query}")
 
-def define_view(spark: SparkSession, name: str, query: str) -> None:
-    """Name a query, replacing any earlier view of that name."""
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    def expose(self, table: Table, paths: Sequence[str]) -> None:
+        """Point the table's view at these files and folders."""
 
+        def columns(value: str | None = None) -> str:
+            return ", ".join(
+                f"CAST({value or _quoted(name)} AS {kind.simpleString()}) AS {_quoted(name)}"
+                for name, kind in table.types.items()
+            )
 
-def expose(spark: SparkSession, catalog_name: str, table: Table, paths: Sequence[str]) -> None:
-    """Point the table's view at these files and folders."""
-
-    def columns(value: str | None = None) -> str:
-        return ", ".join(
-            f"CAST({value or _quoted(name)} AS {kind.simpleString()}) AS {_quoted(name)}"
-            for name, kind in table.types.items()
-        )
-
-    parts = [f"SELECT {columns()} FROM parquet.{_quoted(pattern)}" for pattern in _patterns(paths)]
-    query = " UNION ALL ".join(parts) or f"SELECT {columns('NULL')} WHERE false"
-    define_view(spark, qualified(catalog_name, table.namespace, table.name), query)
+        parts = [f"SELECT {columns()} FROM parquet.{_quoted(files)}" for files in _patterns(paths)]
+        query = " UNION ALL ".join(parts) or f"SELECT {columns('NULL')} WHERE false"
+        self.define_view(table.namespace, table.name, query)
 
 
 def _patterns(paths: Sequence[str]) -> list[str]:

@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from eventstate.model import Table
 from eventstate.sources.files import escape_glob
 
+BATCH_BYTES = 1 << 40
+
 
 def table_path(data_dir: str, table: Table) -> str:
     """Where a data folder keeps a table, be it one Parquet file or a folder of them."""
@@ -24,14 +26,21 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return read_parquet(spark, table.schema, [table_path(data_dir, table)])
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: Table, **options: str) -> DataFrame:
-    """A table of a data folder as a stream of its files.
+def stream_files(spark: SparkSession, pattern: str, table: Table, **options: str) -> DataFrame:
+    """The Parquet files that land in a folder, or match a pattern, as a stream.
 
-    ``options`` go to Spark's file source; ``maxBytesPerTrigger``, for one, bounds a batch.
+    ``options`` go to Spark's file source. Without any, a backlog is worked off in batches of
+    ``BATCH_BYTES``, so that a failure does not cost all of it.
     """
+    options = options or {"maxBytesPerTrigger": str(BATCH_BYTES)}
+    return spark.readStream.schema(table.schema).options(**options).parquet(pattern)
+
+
+def stream_table(spark: SparkSession, data_dir: str, table: Table, **options: str) -> DataFrame:
+    """A table of a data folder as a stream of its files."""
     # The file source takes a folder or a pattern. As a pattern, the path may also be one file.
     pattern = f"{escape_glob(data_dir.rstrip('/'))}/{{{table.name}.parquet}}"
-    return spark.readStream.schema(table.schema).options(**options).parquet(pattern)
+    return stream_files(spark, pattern, table, **options)
 
 
 def read_parquet(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:

@@ -6,9 +6,10 @@ import pytest
 
 from eventstate import setup_store
 from eventstate.model import EVENT_TYPES
-from eventstate.settings import BROADCAST_ROWS, MIN_SLICE_ROWS, PUSHDOWN_KEYS, build_session
+from eventstate.settings import build_session
 from eventstate.sources.tables import literal_rows
 from tests.samples import TYPE_ROWS, odd_tables, write_data_folder
+from tests.sessions import AS_IF_HUGE, session_with
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -24,6 +25,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.stage.maxConsecutiveAttempts": "50",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -33,13 +35,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def scaled_spark(spark):
-    """A session that plans tiny tables as it would huge ones: it slices, salts and shuffles."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set(BROADCAST_ROWS.name, "0")
-    session.conf.set(PUSHDOWN_KEYS.name, "0")
-    session.conf.set(MIN_SLICE_ROWS.name, "1")
-    return session
+    return session_with(spark, AS_IF_HUGE)
 
 
 @pytest.fixture(params=["spark", "scaled_spark"])

@@ -11,6 +11,7 @@ from eventstate.model import EVENT_KEY
 from eventstate.operators.parsing import csv_events, json_events
 from eventstate.sources.tables import literal_rows
 from tests.samples import MAX_ID
+from tests.sessions import session_with
 
 # This clock time does not exist in the test session's zone.
 IN_THE_GAP = datetime(2024, 3, 10, 2, 30, 1, 120999)
@@ -19,9 +20,7 @@ NOON = datetime(2024, 2, 29, 12)
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
 def session(request, spark):
-    own = spark.newSession()
-    own.conf.set("spark.sql.ansi.enabled", request.param)
-    return own
+    return session_with(spark, {"spark.sql.ansi.enabled": request.param})
 
 
 def evaluate(session, schema, rows, expression):

@@ -12,6 +12,7 @@ from eventstate.sources import layout
 from tests import brute_force
 from tests.comparing import assert_rows, in_order, plan_of
 from tests.samples import frame, tangled_ledger, write_file
+from tests.sessions import KEEP_PARTITIONS, session_with
 
 EVENTS = tangled_ledger(6)
 
@@ -19,8 +20,7 @@ EVENTS = tangled_ledger(6)
 @pytest.fixture
 def spread_store(spark, tmp_path):
     """A store whose session does not pack its few rows into one file."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session = session_with(spark, KEEP_PARTITIONS)
     ledger = write_file(tmp_path / "ledger.parquet", LEDGER, EVENTS)
     return Store(session, str(tmp_path / "store")).adopt({LEDGER: [ledger]})
 

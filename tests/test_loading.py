@@ -19,6 +19,7 @@ from eventstate.sources.exports import read_events, read_lines
 from tests import brute_force
 from tests.comparing import assert_rows, column
 from tests.samples import RULE_EVENTS, fill, frame, history, minute
+from tests.sessions import session_with
 
 # Export lines made up for these tests, some of them broken on purpose.
 LINES = [
@@ -63,9 +64,8 @@ def test_nothing_of_a_refused_file_is_written(store):
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    small_splits = {"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1}
+    session = session_with(spark, small_splits)
     files = {"long": [f"line {n}" * (n % 4) for n in range(300)], "a": ["x"], "b": ["y"]}
     expected = []
     for name, lines in files.items():

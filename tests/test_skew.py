@@ -18,10 +18,11 @@ from eventstate.operators.keys import KeySet
 from eventstate.operators.ordered import SlicedWindow, assign_identity, first_rows, join_next
 from eventstate.operators.search import SortedRows
 from eventstate.operators.skew import HotGroups
-from eventstate.settings import BROADCAST_ROWS, MIN_SLICE_ROWS
+from eventstate.settings import BROADCAST_ROWS
 from eventstate.sources.tables import literal_rows, read_table
 from tests.comparing import assert_rows, column, in_order, plan_of
 from tests.samples import minute
+from tests.sessions import AS_IF_HUGE, KEEP_PARTITIONS, session_with
 
 SIZE = 3000
 
@@ -109,10 +110,7 @@ def test_a_salted_join_refuses_keys_that_would_hash_differently(spark):
 
 
 def test_a_salted_join_spreads_even_exact_copies(spark):
-    session = spark.newSession()
-    session.conf.set(MIN_SLICE_ROWS.name, "1")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session = session_with(spark, AS_IF_HUGE | KEEP_PARTITIONS)
     copies = session.range(0, SIZE, numPartitions=30).selectExpr("id div 1000000 AS id")
     assert largest_partition(copies.join(session.range(9), "id")) == SIZE
     assert largest_partition(salted_join(copies, session.range(9), ["id"])) < SIZE / 2
@@ -143,8 +141,7 @@ def test_keys_narrow_the_ledger_in_a_way_that_suits_their_number(spark, scaled_s
 
 @pytest.mark.parametrize("key", [["int(id) AS a"], ["id div 7 AS a", "string(id) AS b"]])
 def test_keys_beyond_the_limit_still_thin_the_rows_before_any_shuffle(spark, key):
-    session = spark.newSession()
-    session.conf.set(BROADCAST_ROWS.name, "100")
+    session = session_with(spark, {BROADCAST_ROWS.name: 100})
     keys = session.range(0, 100_000, 50).selectExpr(*key)
     rows = session.range(100_000).selectExpr(*key).withColumn("a", F.col("a").cast("bigint"))
     passed = []

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from eventstate import ConflictError, ConstraintError, Store, setup_store
 from eventstate.model import EVENT_TYPES, LEDGER, PARAMETERS, QUEUE, STORED_STATE
 from eventstate.plans import refresh, upkeep
+from eventstate.plans.setup import restore_views
 from eventstate.sources.files import Folder
 from eventstate.sources.scratch import CHECKPOINT_SETTING, Staged, shared_folder
 from tests import brute_force
@@ -104,6 +105,17 @@ def test_catalog_views_follow_each_change_and_a_reset(spark, tmp_path):
     assert_rows(store.read(PARAMETERS), [("last_load_date", "1900-01-01 00:00:00.0000000")])
 
 
+def test_a_catalog_that_has_lost_the_views_stops_no_job_and_can_be_restored(spark, tmp_path):
+    store = setup_store(spark, str(tmp_path / "store"), catalog_name="depot")
+    fill(store, LEDGER, RULE_EVENTS)
+    for namespace in ("depot_raw", "depot_derived"):
+        spark.sql(f"DROP NAMESPACE {namespace} CASCADE")
+    refresh.refresh_incremental(store)
+    restore_views(store)
+    assert_rows(spark.table("depot_derived.latest_state"), RULE_STATES)
+    assert spark.table("depot_raw.event_types").count() == 4
+
+
 def test_event_types_must_have_unique_ids(spark, tmp_path):
     with pytest.raises(ConstraintError):
         setup_store(spark, str(tmp_path), frame(spark, TYPE_ROWS + TYPE_ROWS[:1], EVENT_TYPES))
