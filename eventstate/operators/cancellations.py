@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventstate.model import ARRIVE, CANCEL_ARRIVE, CANCEL_LEAVE, EVENT_KEY, LEAVE, VISIT_KEY
-from eventstate.operators.joins import salted_join
+from eventstate.operators.joins import lookup_join, salted_join
 from eventstate.operators.ordered import SlicedWindow
 from eventstate.operators.skew import HotGroups
 from eventstate.operators.state import state_from_summaries, visit_summaries
@@ -30,12 +30,9 @@ def mark_cancelled(events: DataFrame, scan_types: Sequence[int] = (ARRIVE, LEAVE
     typed = events.select(*EVENT_KEY, _cancel_type().alias("cancel_type"))
     group = [*VISIT_KEY, "cancel_type"]
     scans = typed.where(F.col("event_type_id").isin(*scan_types))
-    latest = (
-        typed.where(F.col("event_type_id").isin([CANCELLED_BY[scan] for scan in scan_types]))
-        .groupBy(*group)
-        .agg(F.max("event_ts").alias("cancel_ts"))
-    )
-    marked = salted_join(scans, latest, group, "left")
+    cancels = typed.where(F.col("event_type_id").isin([CANCELLED_BY[scan] for scan in scan_types]))
+    latest = cancels.groupBy(*group).agg(F.max("event_ts").alias("cancel_ts"))
+    marked = lookup_join(scans, latest, group, "left", size=cancels.count())
     return marked.selectExpr(*EVENT_KEY, "(cancel_ts > event_ts) IS TRUE AS was_cancelled")
 
 

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from eventstate.model import VISIT_KEY
-from eventstate.operators.joins import salted_join
-from eventstate.operators.skew import HotGroups
+from eventstate.operators.joins import lookup_join
 from eventstate.sources.scratch import Staged
 
 log = logging.getLogger(__name__)
@@ -19,16 +18,15 @@ def shared_trip_groups(events: DataFrame) -> DataFrame:
     """Each entity with its group: the smallest entity in it (``group_id``) and its size."""
     # Linking each entity to its trip's smallest one connects a trip without pairing its members.
     visits = events.select(*VISIT_KEY)
-    shared = (
-        visits.groupBy("trip_id")
-        .agg(F.min("entity_id").alias("low"), F.max("entity_id").alias("highest"))
-        .where("low < highest")
+    trips = visits.groupBy("trip_id").agg(
+        F.min("entity_id").alias("low"), F.max("entity_id").alias("highest")
     )
-    links = salted_join(visits, shared.drop("highest"), ["trip_id"]).where("entity_id > low")
-    stars = connect(links.selectExpr("entity_id AS high", "low"))
+    with Staged(trips.where("low < highest").drop("highest")) as shared:
+        links = lookup_join(visits, shared.rows, ["trip_id"], size=shared.size)
+        stars = connect(links.where("entity_id > low").selectExpr("entity_id AS high", "low"))
 
     sizes = stars.rows.groupBy("low").agg((F.count("*") + 1).alias("group_size"))
-    members = salted_join(stars.rows, sizes, ["low"], hot=_hot(stars, "low"))
+    members = lookup_join(stars.rows, sizes, ["low"], size=stars.size)
     linked = members.unionByName(sizes.withColumn("high", F.col("low")))
     entities = events.select("entity_id").distinct()
     return entities.join(linked, F.col("entity_id") == F.col("high"), "left").selectExpr(
@@ -57,8 +55,9 @@ def connect(links: DataFrame) -> Staged:
 
 def _move_to_parents(links: Staged) -> DataFrame:
     parents = links.rows.groupBy("high").agg(F.min("low").alias("high_parent"))
-    ends = salted_join(links.rows, parents, ["high"], hot=_hot(links, "high"))
-    ends = salted_join(ends, parents.toDF("low", "low_parent"), ["low"], "left", _hot(links, "low"))
+    low_parents = parents.toDF("low", "low_parent")
+    ends = lookup_join(links.rows, parents, ["high"], "left", links.size)
+    ends = lookup_join(ends, low_parents, ["low"], "left", links.size, like=links.rows)
     # The link to an id's own parent keeps that id, or the id would drop out of its group.
     moved = ends.selectExpr(
         "if(low = high_parent, high, high_parent) AS one",
@@ -70,7 +69,3 @@ def _move_to_parents(links: Staged) -> DataFrame:
         .groupBy(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low"))
         .agg(F.max("moved").alias("moved"))
     )
-
-
-def _hot(links: Staged, end: str) -> HotGroups:
-    return HotGroups(links.rows, [end], size=links.size)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from eventstate.functions.times import day_start, days_from_to, timestamp
 from eventstate.model import CANCEL_ARRIVE, EVENT_KEY, STORED_STATE, VISIT_KEY
 from eventstate.operators.intervals import upper_envelope
+from eventstate.operators.keys import KeySet
 from eventstate.operators.ordered import SlicedWindow
 from eventstate.operators.skew import HotGroups
 from eventstate.operators.state import (
@@ -62,17 +63,23 @@ def state_as_of(events: DataFrame, moments: Iterable[datetime]) -> DataFrame:
 def state_restatements(ledger: DataFrame, moment: datetime) -> DataFrame:
     """The entities whose state at ``moment`` was changed by events loaded only after it."""
     time = timestamp(moment)
-    loaded_late = (F.col("loaded_ts") >= time).cast("int")
-    states = _cumulative_states(ledger.where(F.col("event_ts") < time), loaded_late, stages=2)
-    known_names = ("known_trip_id", "known_arrival_ts", "known_departure_ts")
-    side_by_side = states.groupBy("entity_id").agg(
-        *(
-            F.expr(f"max({field}) FILTER (WHERE stage = {stage}) AS {name}")
-            for stage, names in enumerate([known_names, _VISIT_FIELDS])
-            for field, name in zip(_VISIT_FIELDS, names, strict=True)
+    loaded_late = F.col("loaded_ts") >= time
+    known_fields = ("known_trip_id", "known_arrival_ts", "known_departure_ts")
+
+    def side_by_side(events: DataFrame) -> DataFrame:
+        states = _cumulative_states(events, loaded_late.cast("int"), stages=2)
+        return states.groupBy("entity_id").agg(
+            *(
+                F.expr(f"max({field}) FILTER (WHERE stage = {stage}) AS {name}")
+                for stage, names in enumerate([known_fields, _VISIT_FIELDS])
+                for field, name in zip(_VISIT_FIELDS, names, strict=True)
+            )
         )
-    )
-    return side_by_side.where(F.struct(*known_names) != F.struct(*_VISIT_FIELDS))
+
+    past = ledger.where(F.col("event_ts") < time)
+    affected = Staged(past.where(loaded_late).select("entity_id").distinct())
+    compared = KeySet(affected.rows, affected.size).restrict(past, side_by_side)
+    return compared.where(F.struct(*known_fields) != F.struct(*_VISIT_FIELDS))
 
 
 def _claims(events: DataFrame) -> DataFrame:

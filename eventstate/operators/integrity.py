@@ -21,8 +21,8 @@ class ConstraintError(ValueError):
 
 def require_none(violations: DataFrame, message: str) -> None:
     """Raise :class:`ConstraintError` if a check found anything."""
-    if not violations.isEmpty():
-        raise ConstraintError(message, violations)
+    if found := violations.count():
+        raise ConstraintError(f"{message} ({found} found)", violations)
 
 
 def any_null(columns: Sequence[str]) -> Column:

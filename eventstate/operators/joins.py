@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventstate.operators.skew import HotGroups
 from eventstate.settings import BROADCAST_ROWS
+from eventstate.sources.scratch import Staged
 
 _ROW_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
 
@@ -46,15 +47,26 @@ def salted_join(
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    size: int | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join to a stored lookup table: broadcast if its count allows, salted otherwise."""
-    if lookup.count() <= BROADCAST_ROWS.get(rows.sparkSession):
+    """Join to a ``lookup`` with few rows per key: broadcast if its size allows, else salted.
+
+    Pass ``size`` where an upper bound on the lookup's rows is known; otherwise they are counted.
+    Pass ``like`` to have the hot keys sought in a table that is cheaper to read than ``rows``.
+    """
+    size = lookup.count() if size is None else size
+    if size <= BROADCAST_ROWS.get(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how)
+    return salted_join(rows, lookup, keys, how, HotGroups(rows if like is None else like, keys))
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:
     """The rows at the latest ``time`` of their key, ties included."""
-    latest = rows.groupBy(*key).agg(F.max(time).alias(time))
-    return salted_join(rows, latest, [*key, time], "left_semi").select(*rows.columns)
+    latest = Staged(rows.groupBy(*key).agg(F.max(time).alias(time)))
+    matching = lookup_join(rows, latest.rows, [*key, time], "left_semi", latest.size)
+    return matching.select(*rows.columns)

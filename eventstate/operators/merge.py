@@ -16,7 +16,7 @@ Keeping the rows that the source lacks is what makes it safe to merge only some
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +35,9 @@ NONE = "none"
 
 ALWAYS = "true"
 
+# Gives a column's merged value from its name, its stored value and its value in the source.
+Combine = Callable[[str, Column, Column], Column]
+
 _DRIFT_KINDS = {INSERT: "missing", DELETE: "extra", KEEP: "orphan", UPDATE: "stale"}
 
 
@@ -44,11 +47,13 @@ def classify_changes(
     table: Table,
     live: str = ALWAYS,
     rewrite_equal: bool = False,
+    combine: Combine | None = None,
 ) -> DataFrame:
     """One row per key on either side: the structs ``old`` and ``new``, and the merge action.
 
     Source values are compared in the table's declared types, and null equals only null. ``live``
     is an SQL condition on a source row. With ``rewrite_equal`` every live match is an update.
+    With ``combine`` the new values are made from both sides instead of taken from the source.
     Columns of ``target`` beyond the declared ones are carried along in ``old``.
     """
     carried = [name for name in target.columns if name not in table.key]
@@ -66,13 +71,16 @@ def classify_changes(
         .otherwise(UPDATE)
     )
     pairs = new.join(old, list(table.key), "full")
-    return pairs.select(*table.key, "old", "new", action.alias(ACTION))
+    if combine:
+        values = (combine(n, F.col("old")[n], F.col("new")[n]).alias(n) for n in table.values)
+        pairs = pairs.withColumn("new", F.when(F.isnotnull("new"), F.struct(*values)))
+    return pairs.select(*table.key, "old", "new", "is_live", action.alias(ACTION))
 
 
 def effective_changes(classified: DataFrame) -> DataFrame:
     """The classified rows that alter the target."""
     # Asking for a source row lets Spark plan the full outer join as a left join.
-    return classified.where(F.isnotnull("new") & F.col(ACTION).isin(INSERT, UPDATE, DELETE))
+    return classified.where(F.isnotnull("is_live") & F.col(ACTION).isin(INSERT, UPDATE, DELETE))
 
 
 def change_records(changes: DataFrame, table: Table, *carried: str) -> DataFrame:

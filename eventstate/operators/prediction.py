@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from eventstate.functions.times import hours_between, timestamp
 from eventstate.model import ARRIVE, VISIT_KEY
 from eventstate.operators.cancellations import mark_cancelled
-from eventstate.operators.joins import salted_join
-from eventstate.operators.skew import HotGroups
+from eventstate.operators.joins import lookup_join
 from eventstate.operators.stays import completed_stays
 from eventstate.sources.scratch import Staged
 
@@ -69,7 +68,7 @@ class EffectsModel:
     """Calendar effects, and a table of what each known entity adds to them."""
 
     calendar: CalendarEffects
-    entity_effects: DataFrame
+    entity_effects: Staged
 
     @classmethod
     def fit(cls, examples: DataFrame, entity_prior: float) -> EffectsModel:
@@ -77,11 +76,15 @@ class EffectsModel:
         calendar = CalendarEffects.fit(examples)
         residual = _exact_sum(F.col("target") - calendar.expected("at"))
         effect = residual / (F.count("*") + entity_prior)
-        return cls(calendar, examples.groupBy("entity_id").agg(effect.alias("effect")))
+        return cls(calendar, Staged(examples.groupBy("entity_id").agg(effect.alias("effect"))))
 
-    def predict(self, rows: DataFrame, time: str, hot: HotGroups | None = None) -> DataFrame:
-        """Add ``prediction``. An unseen entity gets that of the calendar alone."""
-        known = salted_join(rows, self.entity_effects, ["entity_id"], "left", hot)
+    def predict(self, rows: DataFrame, time: str, like: DataFrame | None = None) -> DataFrame:
+        """Add ``prediction``. An unseen entity gets that of the calendar alone.
+
+        ``like`` is a table in which to look for hot entities, if ``rows`` is costly to compute.
+        """
+        effects = self.entity_effects
+        known = lookup_join(rows, effects.rows, ["entity_id"], "left", effects.size, like)
         prediction = self.calendar.expected(time) + F.coalesce("effect", F.lit(0.0))
         return known.withColumn("prediction", prediction).drop("effect")
 
@@ -107,17 +110,13 @@ def backtest_stay_length(events: DataFrame, split: datetime) -> Backtest:
     with Staged(examples) as training:
         model = EffectsModel.fit(training.rows, STAY_PRIOR)
         median = training.rows.agg(F.percentile_approx("target", 0.5)).first()[0]
-        hot = HotGroups(recent, ["entity_id"])
-        stays = model.predict(completed_stays(recent), "arrival_ts", hot)
-        predicted = F.expm1(F.greatest("prediction", F.lit(0.0)))
-        scored = Staged(
-            stays.select(
-                *VISIT_KEY,
-                "arrival_ts",
-                hours.alias("actual_hours"),
-                predicted.alias("predicted_hours"),
-            )
-        ).rows
+    stays = model.predict(completed_stays(recent), "arrival_ts", like=recent).select(
+        *VISIT_KEY,
+        "arrival_ts",
+        hours.alias("actual_hours"),
+        F.expm1(F.greatest("prediction", F.lit(0.0))).alias("predicted_hours"),
+    )
+    scored = Staged(stays).rows
     actual = F.log1p("actual_hours")
     errors = scored.agg(
         F.avg(F.abs(actual - F.log1p("predicted_hours"))).alias("model_error"),
@@ -134,10 +133,9 @@ def backtest_arrival_cancellation(events: DataFrame, split: datetime) -> Backtes
     )
     with Staged(examples) as training:
         model = EffectsModel.fit(training.rows, CANCELLATION_PRIOR)
-        hot = HotGroups(recent, ["entity_id"])
-        arrivals = model.predict(mark_cancelled(recent, [ARRIVE]), "event_ts", hot)
-        score = _as_chance(F.col("prediction")).alias("cancel_score")
-        scored = Staged(arrivals.select(*VISIT_KEY, "event_ts", "was_cancelled", score)).rows
+    arrivals = model.predict(mark_cancelled(recent, [ARRIVE]), "event_ts", like=recent)
+    score = _as_chance(F.col("prediction")).alias("cancel_score")
+    scored = Staged(arrivals.select(*VISIT_KEY, "event_ts", "was_cancelled", score)).rows
     area = area_under_roc(scored, "cancel_score", "was_cancelled")
     return _report("Arrival cancellation", scored, {"area_under_roc": area})
 

@@ -26,7 +26,7 @@ from eventstate.model import (
     STORED_STATE,
     VISIT_KEY,
 )
-from eventstate.operators.joins import salted_join
+from eventstate.operators.joins import lookup_join
 from eventstate.operators.keys import KeySet
 from eventstate.sources.scratch import Staged
 
@@ -104,12 +104,9 @@ def visit_summaries(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def combine_summaries(summaries: DataFrame) -> DataFrame:
-    """One summary per visit from summaries of separate sets of events."""
-    totals = [F.max(name).alias(name) for name in SUMMARY_TIMES]
-    if "event_count" in summaries.columns:
-        totals.append(F.sum("event_count").alias("event_count"))
-    return summaries.groupBy(*VISIT_KEY).agg(*totals)
+def combine_summary_value(name: str, stored: Column, fresh: Column) -> Column:
+    """One value of a visit's summary from those for two sets of events; ``stored`` may be null."""
+    return F.coalesce(stored + fresh, fresh) if name == "event_count" else F.greatest(stored, fresh)
 
 
 def _ranked_visit() -> Column:
@@ -191,15 +188,16 @@ def latest_state_all_ties(events: DataFrame) -> DataFrame:
     The plain state supplies each entity's first row. Only the visits that tie with it need their
     departures looked up.
     """
-    states = Staged(latest_state(events)).rows
+    states = Staged(latest_state(events))
     arrivals = events.where(F.col("event_type_id") == ARRIVE).selectExpr(
         "entity_id", "event_ts AS arrival_ts", "trip_id"
     )
-    same_instant = salted_join(arrivals, states.drop("departure_ts"), ["entity_id", "arrival_ts"])
+    winners = states.rows.drop("departure_ts")
+    same_instant = lookup_join(arrivals, winners, ["entity_id", "arrival_ts"], size=states.size)
     tied = Staged(same_instant.where("trip_id != last_trip_id").drop("last_trip_id"))
     departures = KeySet(tied.rows.select(*VISIT_KEY), tied.size).restrict(events, latest_departure)
     extra = tied.rows.join(departures, list(VISIT_KEY), "left")
-    return states.unionByName(extra.withColumnRenamed("trip_id", "last_trip_id"))
+    return states.rows.unionByName(extra.withColumnRenamed("trip_id", "last_trip_id"))
 
 
 def onsite_count(states: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from eventstate.operators.merge import (
     DELETE,
     INSERT,
     UPDATE,
+    Combine,
     apply_changes,
     change_records,
     classify_changes,
@@ -95,6 +96,7 @@ def merge_rows(
     live: str = ALWAYS,
     scope: KeySet | None = None,
     rewrite_equal: bool = False,
+    combine: Combine | None = None,
 ) -> MergeResult:
     """Merge a source with one row per key. A ``scope`` with its keys narrows the target's read."""
     if scope is not None and not scope.size:
@@ -103,8 +105,8 @@ def merge_rows(
     stored = run.read_with_files(target)
     if scope is not None:
         stored = scope.restrict(stored)
-    changes = effective_changes(classify_changes(stored, source, target, live, rewrite_equal))
-    return write_changes(run, target, change_records(changes, target, FILE))
+    compared = classify_changes(stored, source, target, live, rewrite_equal, combine)
+    return write_changes(run, target, change_records(effective_changes(compared), target, FILE))
 
 
 def derive_rows(view: View, source: DataFrame, keys: KeySet | None = None) -> DataFrame:

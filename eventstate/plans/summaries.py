@@ -16,7 +16,7 @@ from eventstate.operators.merge import ALWAYS
 from eventstate.operators.state import (
     LATEST_BY_TYPE,
     SUMMARY_TIMES,
-    combine_summaries,
+    combine_summary_value,
     state_from_summaries,
     visit_summaries,
 )
@@ -46,8 +46,8 @@ def add_to_summary(run: Run, summary: Table, events: DataFrame) -> int:
         return run.replace(summary, fresh).size
     with Staged(fresh) as staged:
         visits = KeySet(staged.rows.select(*VISIT_KEY), staged.size)
-        combined = combine_summaries(visits.restrict(run.read(summary)).unionByName(staged.rows))
-        return merge_rows(run, summary, combined, scope=visits).affected
+        merge = merge_rows(run, summary, staged.rows, scope=visits, combine=combine_summary_value)
+    return merge.affected
 
 
 def upsert_trip_summary(store: Store, events: DataFrame) -> int:
@@ -60,7 +60,10 @@ def advance_state(
     run: Run, summary: Table, state: Table, events: DataFrame, live: str = ALWAYS
 ) -> MergeResult:
     """Fold events into the summary, then merge their entities from all their summarised visits."""
+    is_first = not run.paths(summary)
     add_to_summary(run, summary, events)
+    if is_first:
+        return merge_rows(run, state, state_from_summaries(run.read(summary)), live)
     with KeySet.staged(events.select("entity_id")) as entities:
         states = entities.restrict(run.read(summary), state_from_summaries)
         return merge_rows(run, state, states, live, entities)

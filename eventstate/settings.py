@@ -23,7 +23,7 @@ class Setting:
 
 
 # The most rows that a counted key set or lookup table may have to be broadcast.
-BROADCAST_ROWS = Setting("spark.eventstate.broadcastRows", 2_000_000)
+BROADCAST_ROWS = Setting("spark.eventstate.broadcastRows", 1_000_000)
 
 # The most keys that are written into a filter, where Parquet statistics can use them.
 PUSHDOWN_KEYS = Setting("spark.eventstate.pushdownKeys", 128)

@@ -58,7 +58,9 @@ def write_parquet(
     rows = rows.observe(seen, F.expr("count(*) AS row_count"))
     if sort_by:
         rows = rows.sortWithinPartitions(*partition_by, *map(F.expr, sort_by))
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    # Whoever publishes the folder says that it is complete, so it needs no marker file.
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(path, partitionBy=list(partition_by) or None)
     return seen.get["row_count"]
 
 

@@ -7,8 +7,15 @@ from hypothesis import strategies as st
 
 from eventstate import EventMapping, latest_state, onsite_count
 from eventstate.operators import state
+from eventstate.operators.merge import (
+    apply_changes,
+    change_records,
+    classify_changes,
+    effective_changes,
+)
+from eventstate.plans.summaries import TRIP_SUMMARY
 from eventstate.queries import state as state_queries
-from eventstate.sources.tables import literal_rows
+from eventstate.sources.tables import conform, literal_rows
 from tests import brute_force
 from tests.comparing import assert_rows, plan_of
 from tests.samples import RULE_EVENTS, RULE_STATES, frame, minute, state_row
@@ -36,10 +43,14 @@ def test_every_history_of_up_to_four_events(spark):
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
 @given(st.lists(EVENTS, max_size=40), st.integers(0, 40))
 def test_summaries_of_overlapping_parts_give_the_state_of_the_whole(spark, events, cut):
-    parts = (events[:cut], events[cut // 2 :])
-    first, second = (state.visit_summaries(frame(spark, part)) for part in parts)
-    states = state.state_from_summaries(state.combine_summaries(second.union(first)))
-    assert_rows(states.drop("event_count"), brute_force.states(events))
+    stored, fresh = (
+        conform(state.visit_summaries(frame(spark, part)), TRIP_SUMMARY)
+        for part in (events[:cut], events[cut // 2 :])
+    )
+    compared = classify_changes(stored, fresh, TRIP_SUMMARY, combine=state.combine_summary_value)
+    records = change_records(effective_changes(compared), TRIP_SUMMARY)
+    states = state.state_from_summaries(apply_changes(stored, records, TRIP_SUMMARY))
+    assert_rows(states, brute_force.states(events))
 
 
 def test_ties_give_a_row_per_trip_even_for_a_cancelled_arrival(any_spark):
