@@ -6,8 +6,9 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from itertools import batched
 from math import ceil
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from pyspark.sql.types import IntegralType, StringType
 from eventstate.settings import BROADCAST_ROWS, PUSHDOWN_KEYS
 from eventstate.sources.scratch import Staged
 
+# Parquet skips pages for each value of a list up to this length, but only by the range of a longer.
+_EXACT_LIST_LENGTH = 10
+
 # A block of the Bloom filter has eight 64-bit words. With this many keys, it lets about one in
 # thirty of the other keys through.
 _WORDS_PER_BLOCK = 8
@@ -68,7 +72,9 @@ class KeySet:
         plain = not others and isinstance(field.dataType, IntegralType | StringType)
         if not plain or self.size > PUSHDOWN_KEYS.get(self.keys.sparkSession):
             return None
-        return F.col(field.name).isin([row[0] for row in self.keys.collect()])
+        values = [row[0] for row in self.keys.collect()]
+        lists = (F.col(field.name).isin(*some) for some in batched(values, _EXACT_LIST_LENGTH))
+        return reduce(or_, lists, F.lit(False))
 
     def _likely_matches(self, rows: DataFrame, blocks: int) -> DataFrame:
         """All rows with one of the keys and a few more, by a table of ``blocks`` rows of bits.

@@ -136,7 +136,10 @@ def join_next(rows: DataFrame, time: str, marks: DataFrame, mark_time: str) -> D
     if len(texts) <= most:
         known = SortedRows(texts, leading.schema)
         found = (F.get(known.as_array()[name], "_passed").alias(name) for name in marks.columns)
-        return known.count_below(rows, [time], "_passed").select(*rows.columns, *found)
+        searched = known.count_below(rows, [time], "_passed")
+        # The generator keeps later filters out of the search, where each step would enlarge them.
+        fenced = searched.withColumn("_passed", F.explode(F.array("_passed")))
+        return fenced.select(*rows.columns, *found)
 
     placed = marks.select(F.col(mark_time).alias(time), F.struct(*fields).alias("_mark"))
     mixed = rows.unionByName(placed, allowMissingColumns=True).withColumns(

@@ -35,24 +35,33 @@ class SortedRows:
         listing = F.lit(f"[{','.join(self.texts[part])}]")
         return F.from_json(listing, ArrayType(self.schema), _EXACT_JSON)
 
-    def count_below(self, rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    def count_below(
+        self, rows: DataFrame, columns: Sequence[str], name: str, only: Column | None = None
+    ) -> DataFrame:
         """Add as ``name`` how many of the sorted rows come before a row's ``columns``.
 
-        ``columns`` are compared in turn with the leading fields of the sorted rows. Each step of
-        the bisection is a projection on plain values and is compiled with the rest of its stage;
-        a higher-order function or a comparison of structs would cost several times as much.
+        ``columns`` are compared in turn with the leading fields of the sorted rows. Rows that fail
+        ``only`` skip the search and get null.
+
+        Each step of the bisection is a projection on plain values and is compiled with the rest of
+        its stage; a higher-order function or a comparison of structs costs several times as much.
         """
-        fields = self.schema.names[: len(columns)]
-        differences = " ".join(
-            f"WHEN NOT (`{column}` <=> get(_midpoints.`{field}`, {name})) "
-            f"THEN coalesce(`{column}` > get(_midpoints.`{field}`, {name}), `{column}` IS NOT NULL)"
-            for column, field in zip(columns, fields, strict=True)
+        comparisons = " ".join(
+            _if_different(f"`{column}`", f"get(_midpoints.`{field}`, {name})")
+            for column, field in zip(columns, self.schema.names, strict=False)
         )
-        rows = rows.withColumn(name, F.lit(0))
+        rows = rows.withColumn(name, F.lit(0) if only is None else F.when(only, 0))
         for bit in reversed(range(len(self.texts).bit_length())):
             level = slice((1 << bit) - 1, None, 2 << bit)
-            past_the_end = f"WHEN {name} >= {len(self.texts[level])} THEN false"
-            step = F.expr(f"{name} * 2 + if(CASE {past_the_end} {differences} END, 1, 0)")
+            past_the_end = f"WHEN {name} >= {len(self.texts[level])} THEN 0"
+            step = F.expr(f"shiftleft({name}, 1) | CASE {past_the_end} {comparisons} ELSE 0 END")
             rows = rows.withColumn("_midpoints", self.as_array(level)).withColumn(name, step)
-        # The generator stops a later filter from being pushed through the steps, growing at each.
-        return rows.drop("_midpoints").withColumn(name, F.explode(F.array(name)))
+        return rows.drop("_midpoints")
+
+
+def _if_different(value: str, midpoint: str) -> str:
+    """``CASE`` branches that give 1 for a value above the midpoint and 0 for one below it."""
+    return (
+        f"WHEN {value} > {midpoint} THEN 1 WHEN {value} < {midpoint} THEN 0 "
+        f"WHEN isnull({value}) != isnull({midpoint}) THEN int(isnotnull({value}))"
+    )

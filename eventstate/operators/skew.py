@@ -50,7 +50,8 @@ class HotGroups:
                 self._hashes.append(group_hash)
                 self.most_slices = max(self.most_slices, slices)
                 cuts += [texts[len(texts) * at // slices] for at in range(1, slices)]
-        self._cuts = SortedRows(cuts, positions.schema)
+        # The cuts of a single group need not be told apart by group.
+        self._cuts = SortedRows(cuts, positions.schema[1 if len(self._hashes) == 1 else 0 :])
 
     def __bool__(self) -> bool:
         return bool(self._hashes)
@@ -60,9 +61,10 @@ class HotGroups:
         return self._hash.isin(self._hashes)
 
     def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add each row's slice: constant in a small group, rising along the order in a hot one."""
+        """Add each row's slice: null in a small group, and rising along the order in a hot one."""
         hashed = rows.withColumn("_group", self._hash)
-        return self._cuts.count_below(hashed, self._cuts.schema.names, name).drop("_group")
+        sliced = self._cuts.count_below(hashed, self._cuts.schema.names, name, only=self.is_hot())
+        return sliced.drop("_group")
 
 
 def _sorted_sample(positions: DataFrame, size: int | None) -> list[Row]:

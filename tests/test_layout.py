@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from eventstate import Store, latest_state
 from eventstate.model import LEDGER, VISIT_KEY
+from eventstate.operators.keys import KeySet
 from eventstate.sources import layout
 from tests import brute_force
 from tests.comparing import assert_rows, in_order, plan_of
@@ -48,6 +49,18 @@ def test_a_period_opens_only_its_days_also_after_a_second_run(spread_store):
     assert "<= 2024-06-27" in filters
 
 
+def test_a_few_scattered_entities_are_fetched_without_reading_those_between(store):
+    rows = store.spark.range(2_000_000).selectExpr("id", "1", "1", *["TIMESTAMP_NTZ '2024'"] * 2)
+    with store.run("load") as run:
+        run.replace(LEDGER, rows.toDF(*LEDGER.columns))
+    keys = store.spark.range(0, 2_000_000, 170_000).toDF("entity_id")
+    session = session_with(store.spark, {"spark.sql.adaptive.enabled": False})
+    fetched = KeySet.counted(keys).restrict(Store(session, store.root).read(LEDGER))
+    assert len(fetched.collect()) == 12
+    scan = fetched._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 300_000
+
+
 def test_buckets_save_the_state_its_large_shuffle(spark, tmp_path):
     path = str(tmp_path / "bucketed")
     table = layout.write_bucketed(frame(spark, EVENTS), "by_visit", path, VISIT_KEY, buckets=4)

@@ -20,7 +20,7 @@ from eventstate.model import (
     TIME,
     Table,
 )
-from eventstate.operators.merge import apply_changes, classify_changes
+from eventstate.operators.merge import apply_changes, classify_changes, effective_changes
 from eventstate.operators.state import HAS_ARRIVAL, latest_state_all_ties
 from eventstate.plans import queue, refresh, upkeep
 from eventstate.plans.merging import change_feed
@@ -28,7 +28,7 @@ from eventstate.plans.parameters import read_cursor, set_cursor
 from eventstate.plans.strategies import time_strategies
 from eventstate.plans.views import latest_row_view
 from tests import brute_force
-from tests.comparing import assert_rows, column
+from tests.comparing import assert_rows, column, plan_of
 from tests.samples import RULE_EVENTS, RULE_STATES, fill, frame, history, minute, state_row
 
 STORED = [
@@ -76,6 +76,12 @@ def test_every_action_is_recognised_in_the_declared_types(spark, as_text):
     assert_rows(found.select("entity_id", "merge_action"), ACTIONS.items())
 
 
+def test_finding_changes_needs_no_full_outer_join(stale):
+    states = latest_state(stale.read(LEDGER))
+    changes = effective_changes(classify_changes(stale.read(STORED_STATE), states, STORED_STATE))
+    assert "LeftOuter" in plan_of(changes)
+
+
 def test_a_rebuild_drops_orphans(stale):
     assert refresh.refresh_full(stale) == len(REBUILT)
     assert_rows(stale.read(STORED_STATE), REBUILT)
