@@ -128,9 +128,12 @@ def _steps(claims: Staged, envelope: DataFrame) -> DataFrame:
 def _changes(events: DataFrame) -> Iterator[DataFrame]:
     """The instants at which an entity's ``state`` differs from the one ``before``.
 
-    ``before`` is null at an entity's first instant. The best claim that never lapses is a running
-    maximum. The few that do lapse are intervals, and the best of those is their upper envelope.
-    The tables behind the result are removed at the end of the block.
+    ``before`` is null at an entity's first instant. ``next_ts`` is its next change, and
+    ``previous_ts`` the one before, as far as they lie in the same slice.
+
+    The best claim that never lapses is a running maximum. The few that do lapse are intervals, and
+    the best of those is their upper envelope. The tables behind the result are removed at the end
+    of the block.
     """
     with Staged(_claims(events)) as claims:
         lapsing = claims.rows.where(f"{HAS_ARRIVAL} AND until IS NOT NULL").selectExpr(
@@ -161,8 +164,10 @@ def _changing_instants(steps: DataFrame, window: SlicedWindow) -> DataFrame:
         .withColumn("state", F.struct(*(f"best.{name}" for name in _VISIT_FIELDS)))
         .withColumn("before", F.lag("state").over(in_order))
         .where("NOT before <=> state")
+        .withColumn("previous_ts", F.lag("event_ts").over(in_order))
+        .withColumn("next_ts", F.lead("event_ts").over(in_order))
     )
-    return window.without_seeds(changes).select(*_INSTANT, "before", "state")
+    return window.without_seeds(changes)
 
 
 def state_history(events: DataFrame) -> DataFrame:
@@ -172,10 +177,14 @@ def state_history(events: DataFrame) -> DataFrame:
     The current version has a null ``valid_to``. ``events`` may not hold an event twice.
     """
     with _changes(events) as changes:
-        starts = Staged(changes.select(*_INSTANT, "state.*"))
-    window = SlicedWindow(starts.rows, ["entity_id"], ["event_ts"], starts.size)
-    versions = window.lead(starts.rows, {"valid_to": F.col("event_ts")})
-    return versions.selectExpr("entity_id", "event_ts AS valid_from", "valid_to", *_VISIT_FIELDS)
+        starts = Staged(changes.select(*_INSTANT, "previous_ts", "next_ts", "state.*")).rows
+    # Only a slice's last version lacks its end, so the window needs at most two rows per slice.
+    at_edge = F.isnull("previous_ts") | F.isnull("next_ts")
+    following = F.lead("event_ts").over(Window.partitionBy("entity_id").orderBy("event_ts"))
+    edges = starts.where(at_edge).withColumn("next_ts", F.coalesce("next_ts", following))
+    return edges.unionByName(starts.where(~at_edge)).selectExpr(
+        "entity_id", "event_ts AS valid_from", "next_ts AS valid_to", *_VISIT_FIELDS
+    )
 
 
 def daily_onsite_count(events: DataFrame) -> DataFrame:

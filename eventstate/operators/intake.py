@@ -40,7 +40,7 @@ def parse_lines(lines: DataFrame, reader: LineReader, event_types: DataFrame) ->
     return flagged.withColumn("line_text", F.expr(f"if({INVALID}, line_text, NULL)"))
 
 
-def judge_files(parsed: DataFrame) -> DataFrame:
+def assess_files(parsed: DataFrame) -> DataFrame:
     """Per file, its line counts and whether it is ``loaded`` or ``refused`` as a whole."""
     event = F.when(F.expr(VALID), F.struct(*EVENT_KEY))
     files = parsed.groupBy("file_name").agg(
@@ -93,6 +93,6 @@ def account_for_delivery(delivery: DataFrame, ledger: DataFrame, event_types: Da
             .otherwise(REPEAT)
         )
         hot = HotGroups(valid, EVENT_KEY, size=numbered.size)
-        judged = salted_join(valid, verdicts, EVENT_KEY, hot=hot)
+        decided = salted_join(valid, verdicts, EVENT_KEY, hot=hot)
         invalid = numbered.rows.where(INVALID).select(*INBOX.columns, "problem")
-        return Staged(judged.select(*INBOX.columns, outcome.alias("outcome")).union(invalid))
+        return Staged(decided.select(*INBOX.columns, outcome.alias("outcome")).union(invalid))

@@ -21,7 +21,7 @@ from eventstate.sources.store import Run, Snapshot, Store
 
 
 class Stop(Enum):
-    """Where an attempt is stopped, at the end of its first run on the store."""
+    """Where an attempt is stopped, at the end of a run on the store."""
 
     BEFORE_PUBLISHING = auto()
     AFTER_PUBLISHING = auto()
@@ -33,24 +33,25 @@ class PlannedStopError(RuntimeError):
 
 
 class StoppingStore(Store):
-    """A store opened afresh, as after a restart, that stops its job at a given point."""
+    """A store opened afresh, as after a restart, that stops the first run meeting ``when``."""
 
-    def __init__(self, store: Store, stop: Stop):
+    def __init__(self, store: Store, stop: Stop, when: Callable[[Run], bool] = lambda run: True):
         super().__init__(store.spark, store.root)
         self._stop = stop
+        self._when = when
         self.stopped = False
 
     @contextmanager
     def run(self, job: str, now: datetime | None = None, create: bool = False) -> Iterator[Run]:
         with super().run(job, now, create) as run:
             yield run
-            self._pass(Stop.BEFORE_PUBLISHING)
-        self._pass(Stop.AFTER_PUBLISHING)
+            self._pass(run, Stop.BEFORE_PUBLISHING)
+        self._pass(run, Stop.AFTER_PUBLISHING)
 
-    def _pass(self, point: Stop) -> None:
-        if point is self._stop:
+    def _pass(self, run: Run, point: Stop) -> None:
+        if point is self._stop and self._when(run):
             self.stopped = True
-            raise PlannedStopError(f"Stopped for a drill: {point.name}")
+            raise PlannedStopError(f"{run.job} was stopped for a drill: {point.name}")
 
 
 def rehearse(
@@ -79,7 +80,7 @@ def rehearse_stream_restart(store: Store, start: Callable[[Store], StreamingQuer
 
     Returns whether there was a batch to stop at.
     """
-    first = StoppingStore(store, Stop.AFTER_PUBLISHING)
+    first = StoppingStore(store, Stop.AFTER_PUBLISHING, when=lambda run: "batches" in run.counts)
     try:
         start(first).awaitTermination()
     except StreamingQueryException:

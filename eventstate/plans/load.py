@@ -19,7 +19,7 @@ from eventstate.model import (
     TEXT,
     Table,
 )
-from eventstate.operators.intake import INVALID, VALID, judge_files, parse_lines
+from eventstate.operators.intake import INVALID, VALID, assess_files, parse_lines
 from eventstate.operators.integrity import check_foreign_key, require_keys_and_values, require_none
 from eventstate.operators.joins import lookup_join
 from eventstate.operators.parsing import LineReader, csv_events
@@ -89,7 +89,7 @@ def load_whole_files(
         store.run("load_whole_files", now) as run,
         Staged(parse_lines(lines, reader, run.read(EVENT_TYPES))) as parsed,
     ):
-        run.replace(FILE_VERDICTS, judge_files(parsed.rows))
+        run.replace(FILE_VERDICTS, assess_files(parsed.rows))
         sound = run.read(FILE_VERDICTS).where("load_status = 'loaded'").select("file_name")
         good = lookup_join(parsed.rows, sound, ["file_name"], "left_semi")
         return _replace_ledger(run, good, parsed.rows.where(INVALID))

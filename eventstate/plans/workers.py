@@ -34,6 +34,9 @@ class QueueWorkers:
 
     Each owns the keys of one hash shard, so no two take the same key and no claims need keeping.
     They read histories side by side, as separate Spark jobs, and take turns only to publish.
+    Every pass is a read of the source, so where throughput matters more than a short wait, one
+    ``drain_queue`` is cheaper.
+
     Producers must add events and their keys in one run, as ``ingest_and_enqueue`` does.
     """
 

@@ -1,4 +1,4 @@
-"""What the ready-made queries share: their dates, working copies and pieces of SQL."""
+"""What the ready-made queries share: their dates, working copies and ways to report."""
 
 from __future__ import annotations
 
@@ -56,84 +56,3 @@ def row_count(rows: DataFrame, table: Table) -> DataFrame:
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
-
-
-EVENT_COLUMNS = "entity_id, event_type_id, trip_id, event_ts"
-
-VALID_INBOX_SQL = """
-    SELECT * FROM event_inbox
-    WHERE entity_id IS NOT NULL AND trip_id IS NOT NULL AND event_ts IS NOT NULL
-      AND event_type_id IN (SELECT event_type_id FROM event_types)
-"""
-
-LEDGER_AND_INBOX_SQL = f"""
-    SELECT {EVENT_COLUMNS} FROM event_ledger UNION SELECT {EVENT_COLUMNS} FROM ({VALID_INBOX_SQL})
-"""
-
-
-def standing_sql(events: str = "FROM event_ledger") -> str:
-    """The arrivals and departures that no later cancellation of their visit voids."""
-    return f"""
-        SELECT scan.entity_id, scan.event_type_id, scan.trip_id, scan.event_ts
-        FROM ({events}) scan ANTI JOIN ({events}) cancel
-          ON cancel.entity_id = scan.entity_id AND cancel.trip_id = scan.trip_id
-         AND cancel.event_type_id = scan.event_type_id + 1 AND cancel.event_ts > scan.event_ts
-        WHERE scan.event_type_id IN (1, 3)
-    """
-
-
-def visits_sql(events: str = "FROM event_ledger") -> str:
-    """The latest standing arrival and departure of each visit that has either."""
-    return f"""
-        SELECT entity_id, trip_id,
-               max(event_ts) FILTER (event_type_id = 1) AS arrival_ts,
-               max(event_ts) FILTER (event_type_id = 3) AS departure_ts
-        FROM ({standing_sql(events)}) GROUP BY ALL
-    """
-
-
-def state_sql(events: str = "FROM event_ledger") -> str:
-    """Each entity's state."""
-    return f"""
-        SELECT entity_id, trip_id AS last_trip_id, last_event_ts, arrival_ts, departure_ts
-        FROM (SELECT entity_id, max(event_ts) AS last_event_ts FROM ({events}) GROUP BY ALL)
-        LEFT JOIN (
-          SELECT * FROM ({visits_sql(events)}) WHERE arrival_ts IS NOT NULL
-          QUALIFY
-            row_number() OVER (PARTITION BY entity_id ORDER BY arrival_ts DESC, trip_id DESC) = 1
-        ) USING (entity_id)
-    """
-
-
-def rebuild_sql(events: str = "FROM event_ledger") -> str:
-    """The target that a rebuild writes."""
-    return f"SELECT * FROM ({state_sql(events)}) WHERE arrival_ts IS NOT NULL"
-
-
-def merge_sql(
-    keys: str = "SELECT entity_id FROM event_ledger",
-    target: str = "FROM stored_state",
-    events: str = "FROM event_ledger",
-    when_equal: str = "none",
-) -> str:
-    """Every entity stored before or after merging ``keys``: its final values and the action."""
-    values = STORED_STATE.values
-    equal = " AND ".join(f"old.{name} IS NOT DISTINCT FROM new.{name}" for name in values)
-    return f"""
-        WITH old AS ({target}),
-             taken AS (SELECT * FROM ({state_sql(events)}) WHERE entity_id IN ({keys})),
-             new AS (SELECT * FROM taken WHERE arrival_ts IS NOT NULL
-                     UNION ALL SELECT * FROM old ANTI JOIN taken USING (entity_id))
-        SELECT entity_id, {", ".join(f"new.{name}" for name in values)},
-               CASE WHEN old.entity_id IS NULL THEN 'insert'
-                    WHEN new.entity_id IS NULL THEN 'delete'
-                    WHEN new.entity_id NOT IN (SELECT entity_id FROM taken) THEN 'none'
-                    WHEN {equal} THEN '{when_equal}'
-                    ELSE 'update' END AS merge_action
-        FROM old FULL JOIN new USING (entity_id)
-    """
-
-
-def target_sql(merge: str) -> str:
-    """The target after a merge."""
-    return f"SELECT * EXCLUDE (merge_action) FROM ({merge}) WHERE merge_action != 'delete'"

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from eventstate.model import LEDGER
 from eventstate.operators import history
 from eventstate.plans.upkeep import STATE_SNAPSHOTS, backfill_snapshots
-from eventstate.queries.common import state_sql, working_copy
+from eventstate.queries.common import working_copy
+from eventstate.queries.rules_sql import state_sql
 from eventstate.sources.tables import read_table
 
 MONTH_STARTS = [datetime(2024, month, 1) for month in range(2, 8)]

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from eventstate.functions.times import from_stored_text, to_stored_text
 from eventstate.model import EVENT_KEY, EVENT_TYPES, FIRST_CURSOR, INBOX, LEDGER, PARAMETERS
 from eventstate.operators import integrity, ordered
-from eventstate.queries.common import EVENT_COLUMNS, union_all
+from eventstate.queries.common import union_all
+from eventstate.queries.rules_sql import EVENT_COLUMNS
 from eventstate.sources.tables import read_table
 
 LOAD_ORDER = ("loaded_ts", "entity_id", "event_type_id", "event_ts", "trip_id")

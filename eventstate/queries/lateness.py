@@ -8,8 +8,9 @@ from eventstate.model import FIRST_CURSOR, LEDGER, LOAD_RUNS, PARAMETERS, QUEUE
 from eventstate.operators import lateness
 from eventstate.plans.parameters import read_cursor
 from eventstate.plans.views import ENTITY_STATE
-from eventstate.queries.common import EVENT_COLUMNS, NOW
+from eventstate.queries.common import NOW
 from eventstate.queries.integrity import CURSOR_SQL
+from eventstate.queries.rules_sql import EVENT_COLUMNS
 from eventstate.sources.tables import read_table
 
 LOOKBACK_HOURS = [1, 6, 24, 72, 168, 720]

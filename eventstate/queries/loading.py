@@ -21,15 +21,8 @@ from eventstate.operators.parsing import csv_events, json_events
 from eventstate.plans import cycle, ingest, load, refresh
 from eventstate.plans.parameters import set_cursor
 from eventstate.plans.views import ENTITY_STATE
-from eventstate.queries.common import (
-    EVENT_COLUMNS,
-    LEDGER_AND_INBOX_SQL,
-    NOW,
-    fresh_store,
-    merge_sql,
-    rebuild_sql,
-    working_copy,
-)
+from eventstate.queries.common import NOW, fresh_store, working_copy
+from eventstate.queries.rules_sql import EVENT_COLUMNS, LEDGER_AND_INBOX_SQL, merge_sql, rebuild_sql
 from eventstate.sources.exports import read_events
 from eventstate.sources.files import escape_glob
 from eventstate.sources.tables import read_table, table_path

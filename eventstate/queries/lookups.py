@@ -24,16 +24,9 @@ from eventstate.operators.keys import KeySet
 from eventstate.plans.ingest import SINGLETONS_PER_RUN
 from eventstate.plans.parameters import read_cursor
 from eventstate.plans.views import ENTITY_STATE
-from eventstate.queries.common import (
-    EVENT_COLUMNS,
-    LAST_WEEK,
-    NOW,
-    row_count,
-    state_sql,
-    union_all,
-    visits_sql,
-)
+from eventstate.queries.common import LAST_WEEK, NOW, row_count, union_all
 from eventstate.queries.integrity import CURSOR_SQL
+from eventstate.queries.rules_sql import EVENT_COLUMNS, state_sql, visits_sql
 from eventstate.queries.upkeep import LONGEST_OPEN_DAYS
 from eventstate.sources.tables import read_table
 

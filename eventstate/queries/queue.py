@@ -12,16 +12,9 @@ from eventstate.operators.merge import ACTION, NONE
 from eventstate.operators.state import ON_SITE
 from eventstate.plans import queue
 from eventstate.plans.drills import Stop, rehearse
-from eventstate.queries.common import (
-    NOW,
-    grown_queue,
-    merge_sql,
-    merged_target,
-    target_sql,
-    union_all,
-    working_copy,
-)
+from eventstate.queries.common import NOW, grown_queue, merged_target, union_all, working_copy
 from eventstate.queries.refresh import REFRESH_KEYS_SQL, attempts_sql
+from eventstate.queries.rules_sql import merge_sql, target_sql
 from eventstate.queries.state import ONSITE_SQL
 
 QUEUE_PARTS = 4

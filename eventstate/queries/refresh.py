@@ -19,18 +19,9 @@ from eventstate.plans.drills import Stop, rehearse
 from eventstate.plans.merging import change_feed
 from eventstate.plans.parameters import read_cursor, set_cursor
 from eventstate.plans.views import ENTITY_STATE
-from eventstate.queries.common import (
-    LAST_WEEK,
-    NOW,
-    merge_sql,
-    merged_target,
-    rebuild_sql,
-    state_sql,
-    target_sql,
-    union_all,
-    working_copy,
-)
+from eventstate.queries.common import LAST_WEEK, NOW, merged_target, union_all, working_copy
 from eventstate.queries.integrity import CURSOR_SQL
+from eventstate.queries.rules_sql import merge_sql, rebuild_sql, state_sql, target_sql
 from eventstate.queries.state import LATEST_STATE_ALL_TIES_SQL
 from eventstate.sources.store import Snapshot
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from eventstate.model import EVENT_KEY, EVENT_TYPES, LEDGER, STORED_STATE
 from eventstate.operators import joins, merge, state
 from eventstate.plans.setup import STATE_VIEW
-from eventstate.queries.common import EVENT_COLUMNS, NOW, rebuild_sql, state_sql, visits_sql
+from eventstate.queries.common import NOW
+from eventstate.queries.rules_sql import EVENT_COLUMNS, rebuild_sql, state_sql, visits_sql
 from eventstate.sources.tables import read_table
 
 LONGEST_ONSITE_TOP = 100

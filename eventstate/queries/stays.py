@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventstate.model import LEDGER
 from eventstate.operators import cancellations, groups, stays
-from eventstate.queries.common import EVENT_COLUMNS, rebuild_sql, standing_sql, visits_sql
+from eventstate.queries.rules_sql import EVENT_COLUMNS, rebuild_sql, standing_sql, visits_sql
 from eventstate.sources.tables import read_table
 
 COMPLETED_STAYS_SQL = f"SELECT * FROM ({visits_sql()}) WHERE departure_ts > arrival_ts"

@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventstate.model import CSV_LINES, EVENT_KEY, EVENT_TYPES, INBOX, LEDGER, QUEUE, STORED_STATE
-from eventstate.queries.common import (
+from eventstate.queries.common import grown_queue, working_copy
+from eventstate.queries.loading import PARSED_CSV_SQL
+from eventstate.queries.queue import grown_queue_sql
+from eventstate.queries.rules_sql import (
     EVENT_COLUMNS,
     LEDGER_AND_INBOX_SQL,
     VALID_INBOX_SQL,
-    grown_queue,
     merge_sql,
     state_sql,
     target_sql,
-    working_copy,
 )
-from eventstate.queries.loading import PARSED_CSV_SQL
-from eventstate.queries.queue import grown_queue_sql
 from eventstate.sources.tables import read_parquet, stream_table
 from eventstate.streaming import feeds, state
 

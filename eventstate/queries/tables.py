@@ -7,14 +7,8 @@ from pyspark.sql import functions as F
 
 from eventstate.model import DERIVED, EVENT_TYPES, LEDGER, QUEUE, STORED_STATE
 from eventstate.plans import queue, refresh, setup
-from eventstate.queries.common import (
-    fresh_store,
-    rebuild_sql,
-    row_count,
-    state_sql,
-    union_all,
-    working_copy,
-)
+from eventstate.queries.common import fresh_store, row_count, union_all, working_copy
+from eventstate.queries.rules_sql import rebuild_sql, state_sql
 from eventstate.queries.state import DRIFT_AUDIT_SQL
 from eventstate.sources.scratch import new_folder
 from eventstate.sources.tables import read_table, table_path

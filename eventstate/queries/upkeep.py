@@ -15,13 +15,8 @@ from eventstate.operators.intake import VALID, flag_problems
 from eventstate.operators.state import latest_state
 from eventstate.plans import upkeep
 from eventstate.plans.summaries import TRIP_SUMMARY, upsert_trip_summary
-from eventstate.queries.common import (
-    EVENT_COLUMNS,
-    LEDGER_AND_INBOX_SQL,
-    NOW,
-    state_sql,
-    working_copy,
-)
+from eventstate.queries.common import NOW, working_copy
+from eventstate.queries.rules_sql import EVENT_COLUMNS, LEDGER_AND_INBOX_SQL, state_sql
 from eventstate.settings import shuffle_partitions
 from eventstate.sources import layout
 from eventstate.sources.scratch import new_folder

@@ -52,8 +52,14 @@ def _patterns(paths: Sequence[str]) -> list[str]:
     siblings = defaultdict(list)
     for path in paths:
         parent, _, name = escape_glob(path).rpartition("/")
-        siblings[parent].append(name.replace(",", "\\,"))
-    return [f"{parent}/{{{','.join(names)}}}" for parent, names in siblings.items()]
+        siblings[parent].append(name)
+    return [f"{parent}/{_any_of(names)}" for parent, names in siblings.items()]
+
+
+def _any_of(names: Sequence[str]) -> str:
+    if len(names) == 1:
+        return names[0]
+    return "{" + ",".join(name.replace(",", "\\,") for name in names) + "}"
 
 
 def _quoted(name: str) -> str:

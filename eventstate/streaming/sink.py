@@ -40,6 +40,7 @@ def start_stream(
             if batch_no > run.base.properties.get(progress, -1):
                 apply(run, batch)
                 run.set_property(progress, batch_no)
+                run.counts["batches"] = 1
             elif output_mode != "append":
                 # An aggregate's state moves on only if the batch is computed.
                 batch.write.format("noop").mode("append").save()

@@ -14,8 +14,8 @@ from eventstate.model import LEDGER, STORED_STATE
 from eventstate.operators import prediction
 from eventstate.operators.estimates import drift_rate, hot_entities
 from eventstate.queries import estimates
-from eventstate.queries.common import state_sql
 from eventstate.queries.estimates import TRAINING_END
+from eventstate.queries.rules_sql import state_sql
 from eventstate.queries.stays import COMPLETED_STAYS_SQL, MARKED_SCANS_SQL
 from eventstate.sources.tables import literal_rows, read_table
 from tests.comparing import assert_rows, connect

@@ -1,7 +1,8 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,7 +30,16 @@ from eventstate.plans.strategies import time_strategies
 from eventstate.plans.views import latest_row_view
 from tests import brute_force
 from tests.comparing import assert_rows, column, plan_of
-from tests.samples import RULE_EVENTS, RULE_STATES, fill, frame, history, minute, state_row
+from tests.samples import (
+    RULE_EVENTS,
+    RULE_STATES,
+    fill,
+    frame,
+    history,
+    minute,
+    state_row,
+    tangled_ledger,
+)
 
 STORED = [
     state_row(1, 1, 10, 10, None),
@@ -180,6 +190,38 @@ def test_catching_up_skips_the_runs_made_and_its_feed_rebuilds_the_target(store)
     assert_rows(replica, brute_force.rebuilt(RULE_EVENTS))
 
 
+CUTOFF = datetime(2024, 6, 26)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        refresh.merge_changed,
+        refresh.refresh_incremental,
+        partial(refresh.merge_since, since=CUTOFF),
+        partial(refresh.repair_late_events, now=CUTOFF),
+        partial(queue.refresh_queued, start=CUTOFF),
+        lambda store: (queue.rebuild_queue(store), queue.drain_queue(store)),
+    ],
+    ids=["changed", "incremental", "since", "repair", "queued", "rebuilt_queue"],
+)
+def test_after_newer_events_every_strategy_ends_equal_to_a_rebuild(store, job):
+    events = tangled_ledger(11, 400)
+    fill(store, STORED_STATE, brute_force.rebuilt([e for e in events if e[3] <= CUTOFF]))
+    fill(store, LEDGER, events)
+    set_cursor(store, ENTITY_STATE.cursor, CUTOFF)
+    job(store)
+    assert_rows(store.read(STORED_STATE), brute_force.rebuilt(events))
+
+
+def test_a_compacted_ledger_gives_the_same_state_after_any_further_events(store):
+    events = tangled_ledger(12)
+    fill(store, LEDGER, events[:700])
+    assert upkeep.compact_ledger(store) < 700
+    continued = store.read(upkeep.COMPACT_LEDGER).union(frame(store.spark, events[700:]))
+    assert_rows(latest_state(continued), brute_force.states(events))
+
+
 def test_the_same_jobs_maintain_a_view_with_a_composite_key(store):
     columns = {"site": TEXT, "gate": BIGINT, "at": TIME, "reading": BIGINT}
     readings = Table("readings", RAW, columns)
