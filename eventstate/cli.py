@@ -17,6 +17,8 @@ from eventstate.model import (
     LEDGER,
     PARAMETERS,
     QUEUE,
+    REJECTED_EVENTS,
+    REJECTED_LINES,
     STORED_STATE,
 )
 from eventstate.operators.integrity import ConstraintError
@@ -29,10 +31,10 @@ from eventstate.plans.parameters import read_cursor
 from eventstate.plans.setup import setup_store
 from eventstate.plans.views import ENTITY_STATE
 from eventstate.settings import build_session
-from eventstate.sources.exports import read_events, read_lines
+from eventstate.sources.exports import read_events, read_lines, stream_lines
 from eventstate.sources.store import ConflictError, Store
-from eventstate.sources.tables import stream_files
-from eventstate.streaming.feeds import stream_refresh
+from eventstate.sources.tables import file_stream
+from eventstate.streaming.feeds import stream_load_files, stream_refresh
 
 _LINE_READERS = {"csv": csv_events, "json": json_events}
 _AFTER_INGEST = {
@@ -77,10 +79,16 @@ def _ingest(store: Store, args: Namespace) -> None:
 
 def _follow(store: Store, args: Namespace) -> None:
     """Ingest and refresh from the Parquet deliveries that land in a folder."""
-    deliveries = stream_files(store.spark, args.path, INBOX)
+    deliveries = file_stream(store.spark).schema(INBOX.schema).parquet(args.path)
     stream_refresh(store, deliveries, args.every).awaitTermination()
 
 
+def _follow_exports(store: Store, args: Namespace) -> None:
+    """Append the good lines of the export files that land in a folder."""
+    lines = stream_lines(store.spark, args.path)
+    stream_load_files(store, lines, _LINE_READERS[args.format], args.every).awaitTermination()
+
+
 def _refresh(store: Store, args: Namespace) -> None:
     """Bring the stored state up to date."""
     _STRATEGIES[args.strategy](store)
@@ -133,9 +141,9 @@ def _history(store: Store, _: Namespace) -> DataFrame:
 
 
 def _tidy(store: Store, args: Namespace) -> None:
-    """Consolidate ledger and stored state, and list the folders no longer needed."""
-    for table in (LEDGER, STORED_STATE):
-        upkeep.consolidate_files(store, table)
+    """Join the small pieces of the growing tables, and list the folders no longer needed."""
+    for table in (LEDGER, STORED_STATE, REJECTED_EVENTS, REJECTED_LINES):
+        upkeep.consolidate_files(store, table, below_bytes=args.below_gib << 30)
     for folder in upkeep.unused_folders(store, args.keep_versions):
         print(folder)
 
@@ -168,9 +176,11 @@ def _parser() -> ArgumentParser:
     delivery.add_argument("path")
     delivery.add_argument("--then", choices=_AFTER_INGEST, default="refresh")
 
-    follow = command("follow", _follow)
-    follow.add_argument("path")
-    follow.add_argument("--every", help='keep running at this interval, such as "1 minute"')
+    exports = command("follow-exports", _follow_exports)
+    exports.add_argument("--format", choices=_LINE_READERS, default="csv")
+    for follow in (command("follow", _follow), exports):
+        follow.add_argument("path")
+        follow.add_argument("--every", help='keep running at this interval, such as "1 minute"')
 
     command("refresh", _refresh).add_argument("--strategy", choices=_STRATEGIES, default="cursor")
     lookback_hours = DEFAULT_LOOKBACK / timedelta(hours=1)
@@ -185,7 +195,10 @@ def _parser() -> ArgumentParser:
     command("audit", _audit)
     command("backlog", _backlog)
     command("history", _history)
-    command("tidy", _tidy).add_argument("--keep-versions", type=int, default=10)
+
+    tidy = command("tidy", _tidy)
+    tidy.add_argument("--below-gib", type=int, default=100, help="leave larger pieces alone")
+    tidy.add_argument("--keep-versions", type=int, default=10)
     return parser
 
 

@@ -131,6 +131,7 @@ def join_next(rows: DataFrame, time: str, marks: DataFrame, mark_time: str) -> D
     """
     fields = [mark_time, *(name for name in marks.columns if name != mark_time)]
     most = min(MAX_SLICES, BROADCAST_ROWS.get(rows.sparkSession))
+    # Asking for one more than fits tells whether these are all the marks.
     leading = marks.select(*fields).orderBy(*fields).limit(most + 1)
     texts = [row[0] for row in leading.select(exact_json(fields)).collect()]
     if len(texts) <= most:

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventstate.model import EVENT_KEY, EVENT_TYPES, LEDGER, REJECTED_EVENTS
+from eventstate.model import EVENT_KEY, EVENT_TYPES, INBOX, LEDGER, REJECTED_EVENTS
 from eventstate.operators.intake import (
     APPENDED,
     INVALID,
@@ -25,6 +25,7 @@ from eventstate.plans.queue import add_keys
 from eventstate.plans.views import ENTITY_STATE
 from eventstate.sources.scratch import Staged
 from eventstate.sources.store import Run, Store
+from eventstate.sources.tables import conform
 
 SINGLETONS_PER_RUN = 50
 
@@ -52,7 +53,7 @@ def quarantine_invalid(run: Run, delivery: DataFrame, skip_known: bool = False)
 
     With ``skip_known``, rows that an earlier run set aside are not added again.
     """
-    flagged = flag_problems(delivery, run.read(EVENT_TYPES))
+    flagged = flag_problems(conform(delivery, INBOX), run.read(EVENT_TYPES))
     invalid = flagged.where(INVALID).withColumnRenamed("problem", "outcome")
     if skip_known and run.paths(REJECTED_EVENTS):
         # As fields of a struct, nulls are equal.
@@ -68,6 +69,7 @@ def append_events(store: Store, delivery: DataFrame) -> DataFrame:
 
     Every row ends up in either the ledger or ``REJECTED_EVENTS``. No event is too late.
     """
+    delivery = conform(delivery, INBOX)
     with store.run("append_events") as run:
         outcomes = account_for_delivery(delivery, run.read(LEDGER), run.read(EVENT_TYPES)).rows
         accepted = F.col("outcome") == APPENDED

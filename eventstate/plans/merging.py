@@ -7,6 +7,7 @@ for later consumers. Then only those files of the target that hold a changed row
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -30,9 +31,12 @@ from eventstate.operators.merge import (
 )
 from eventstate.plans.views import View
 from eventstate.sources.scratch import Staged
-from eventstate.sources.store import FILE, Run, Store
+from eventstate.sources.store import FILE, Run, Snapshot, Store
 from eventstate.sources.tables import read_parquet
 
+# The one job that moves a table's rows to other files without changing any.
+CONSOLIDATION = "consolidate_files"
+
 _COUNTS = {"inserted": INSERT, "updated": UPDATE, "deleted": DELETE}
 
 
@@ -59,12 +63,19 @@ def last_changes(target: Table) -> Table:
 def change_feed(store: Store, target: Table, after_version: int = 0) -> DataFrame:
     """The records of all merges, updates and deletes since a version, each with its ``run_ts``.
 
-    A full rebuild leaves no records; after one, read the whole target again.
+    A rebuild or a reset leaves no records. If one lies in between, ``LookupError`` tells the
+    consumer to read the whole target again.
     """
-    table = last_changes(target)
-    old = store.snapshot(after_version).paths(table) if after_version else []
-    paths = {path for snapshot in store.snapshots(after_version) for path in snapshot.paths(table)}
-    return read_parquet(store.spark, table.schema, sorted(paths.difference(old)))
+    feed = last_changes(target)
+    first = store.snapshot(after_version) if after_version else Snapshot(store.spark)
+    paths = []
+    for before, after in pairwise(chain([first], store.snapshots(after_version))):
+        recorded = after.paths_since(before, feed)
+        moved = after.paths(target) != before.paths(target)
+        if moved and not recorded and after.job != CONSOLIDATION:
+            raise LookupError(f"{after.job} replaced {target.name} in version {after.version}")
+        paths += recorded
+    return read_parquet(store.spark, feed.schema, paths)
 
 
 def write_changes(run: Run, target: Table, records: DataFrame) -> MergeResult:
@@ -102,6 +113,7 @@ def merge_rows(
     if scope is not None and not scope.size:
         run.counts.update(affected=0)
         return MergeResult(run.read(last_changes(target), []).drop("run_ts"))
+    run.rely_on(target)
     stored = run.read_with_files(target)
     if scope is not None:
         stored = scope.restrict(stored)

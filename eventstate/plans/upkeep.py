@@ -13,7 +13,7 @@ from eventstate.functions.times import timestamp
 from eventstate.model import DERIVED, LEDGER, RAW, STORED_STATE, TEXT, TIME, VISIT_KEY, Table
 from eventstate.operators.history import state_as_of
 from eventstate.operators.merge import ACTION, DELETE, UPDATE
-from eventstate.plans.merging import MergeResult, write_changes
+from eventstate.plans.merging import CONSOLIDATION, MergeResult, write_changes
 from eventstate.plans.views import ENTITY_STATE, View
 from eventstate.sources.files import Folder
 from eventstate.sources.layout import spread_by_range
@@ -77,16 +77,23 @@ def compact_ledger(store: Store) -> int:
     return run.counts["written"]
 
 
-def consolidate_files(store: Store, table: Table) -> int:
+def consolidate_files(store: Store, table: Table, below_bytes: int | None = None) -> int:
     """Write a table's rows anew into few files, each with its own range of the sort order.
 
-    Appends and merges leave many small, overlapping files. Afterwards a refresh of a few keys
-    reads and rewrites only the files whose range holds them.
+    Appends and merges leave many small, overlapping pieces. Afterwards a refresh of a few keys
+    reads and rewrites only the files whose range holds them. With ``below_bytes`` only the pieces
+    smaller than that are joined, so that routine upkeep does not rewrite all of history.
     """
-    with store.run("consolidate_files") as run:
-        rows = run.read(table)
-        rows = spread_by_range(rows, table) if table.sort_by else rows.hint("rebalance")
-        run.counts["written"] = run.replace(table, rows).size
+    with store.run(CONSOLIDATION) as run:
+        pieces = run.paths(table)
+        if below_bytes is not None:
+            small = [p for p in pieces if Folder(run.spark, p).size_in_bytes() < below_bytes]
+            pieces = small if len(small) > 1 else []
+        if pieces:
+            rows = run.read(table, pieces)
+            spread = spread_by_range(rows, table) if table.sort_by else rows.hint("rebalance")
+            run.point(table, sorted(set(run.paths(table)).difference(pieces)))
+            run.counts["written"] = run.append(table, spread).size
     return run.counts["written"]
 
 
@@ -120,7 +127,7 @@ def unused_folders(store: Store, keep_versions: int = 1) -> list[str]:
     """
     if keep_versions < 1:
         raise ValueError("The newest version is always kept")
-    recent = store.snapshots(max(store.snapshot().version - keep_versions, 0))
+    recent = store.latest_snapshots(keep_versions)
     paths = {path for snapshot in recent for paths in snapshot.tables.values() for path in paths}
     in_use = {part for path in paths for part in path.split("/")}
 

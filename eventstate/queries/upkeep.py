@@ -79,6 +79,16 @@ COMPACT_LEDGER_SQL = """
 """
 
 
+def consolidate_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the ledger into files with separate ranges of visits, and return it."""
+    store = working_copy(spark, data_dir, LEDGER)
+    upkeep.consolidate_files(store, LEDGER)
+    return store.read(LEDGER)
+
+
+CONSOLIDATE_FILES_SQL = "SELECT * FROM event_ledger"
+
+
 def trip_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the ledger's visits, fold in the valid inbox rows, and return the summary."""
     store = working_copy(spark, data_dir, LEDGER, EVENT_TYPES)

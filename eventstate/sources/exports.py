@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,6 +12,14 @@ from pyspark.sql.types import StructType
 from eventstate.model import EVENT_KEY, LEDGER
 from eventstate.operators.joins import lookup_join
 from eventstate.sources.scratch import Staged
+from eventstate.sources.tables import file_stream
+
+_SPLIT = ("file_name", "split_start")
+_PLACED_LINE = (
+    "_metadata.file_path AS file_name",
+    "_metadata.file_block_start AS split_start",
+    "value AS line_text",
+)
 
 # The formats whose files name their columns, and so may bring a load time along.
 _SELF_DESCRIBING = ("parquet", "orc", "json")
@@ -20,18 +31,40 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     A large file is read in many splits at once. A first pass counts the lines of each split, which
     tells the second where its numbers start, so the text itself is never shuffled.
     """
-    lines = spark.read.text(path).selectExpr(
-        "_metadata.file_path AS file_name",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS serial",
-        "value AS line_text",
-    )
-    split = ["file_name", "split_start"]
-    sizes = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
+    lines = spark.read.text(path).selectExpr(*_PLACED_LINE)
+    return _numbered(lines, _split_offsets(lines))
+
+
+def stream_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """The lines of the text files that land in a folder. :func:`numbered` numbers each batch."""
+    return file_stream(spark, **options).text(path).selectExpr(*_PLACED_LINE)
+
+
+@contextmanager
+def numbered(batch: DataFrame) -> Iterator[DataFrame]:
+    """A batch of lines with their ``line_no``, added if they come from :func:`stream_lines`."""
+    if "line_no" in batch.columns:
+        yield batch
+    else:
+        with _split_offsets(batch) as offsets:
+            yield _numbered(batch, offsets)
+
+
+def _with_serial(lines: DataFrame) -> DataFrame:
+    """A split is always read in the same order, so both passes give a line the same number."""
+    return lines.withColumn("serial", F.monotonically_increasing_id())
+
+
+def _split_offsets(lines: DataFrame) -> Staged:
+    splits = _with_serial(lines).groupBy(*_SPLIT)
+    sizes = splits.agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
     last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
-    offsets = Staged(sizes.select(*split, (last_line_no - F.col("last")).alias("offset")))
-    numbered = lookup_join(lines, offsets.rows, split)
-    return numbered.selectExpr("file_name", "serial + offset AS line_no", "line_text")
+    return Staged(sizes.select(*_SPLIT, (last_line_no - F.col("last")).alias("offset")))
+
+
+def _numbered(lines: DataFrame, offsets: Staged) -> DataFrame:
+    placed = lookup_join(_with_serial(lines), offsets.rows, _SPLIT, size=offsets.size)
+    return placed.selectExpr("file_name", "serial + offset AS line_no", "line_text")
 
 
 def read_events(spark: SparkSession, path: str, file_format: str, **options: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from eventstate.model import Table
@@ -26,21 +27,19 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return read_parquet(spark, table.schema, [table_path(data_dir, table)])
 
 
-def stream_files(spark: SparkSession, pattern: str, table: Table, **options: str) -> DataFrame:
-    """The Parquet files that land in a folder, or match a pattern, as a stream.
+def file_stream(spark: SparkSession, **options: str) -> DataStreamReader:
+    """A reader for the files that land in a folder, with ``options`` for Spark's file source.
 
-    ``options`` go to Spark's file source. Without any, a backlog is worked off in batches of
-    ``BATCH_BYTES``, so that a failure does not cost all of it.
+    Without any, a backlog is worked off ``BATCH_BYTES`` at a time, so a failure costs only that.
     """
-    options = options or {"maxBytesPerTrigger": str(BATCH_BYTES)}
-    return spark.readStream.schema(table.schema).options(**options).parquet(pattern)
+    return spark.readStream.options(**(options or {"maxBytesPerTrigger": str(BATCH_BYTES)}))
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table, **options: str) -> DataFrame:
     """A table of a data folder as a stream of its files."""
     # The file source takes a folder or a pattern. As a pattern, the path may also be one file.
     pattern = f"{escape_glob(data_dir.rstrip('/'))}/{{{table.name}.parquet}}"
-    return stream_files(spark, pattern, table, **options)
+    return file_stream(spark, **options).schema(table.schema).parquet(pattern)
 
 
 def read_parquet(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:

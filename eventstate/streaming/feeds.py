@@ -17,6 +17,7 @@ from eventstate.plans.ingest import append_new_events, quarantine_invalid
 from eventstate.plans.merging import merge_keys_of
 from eventstate.plans.queue import add_keys
 from eventstate.plans.views import ENTITY_STATE
+from eventstate.sources.exports import numbered
 from eventstate.sources.scratch import Staged
 from eventstate.sources.store import Run, Store
 from eventstate.streaming.sink import start_stream
@@ -73,10 +74,16 @@ def stream_enqueue(store: Store, deliveries: DataFrame, every: str | None = None
 def stream_load_files(
     store: Store, lines: DataFrame, reader: LineReader = csv_events, every: str | None = None
 ) -> StreamingQuery:
-    """Append the new events of good export lines, set bad lines aside, and count both per file."""
+    """Append the new events of good export lines, set bad lines aside, and count both per file.
+
+    ``lines`` is a stream of a table of lines, or of text files through ``exports.stream_lines``.
+    """
 
     def apply(run: Run, batch: DataFrame) -> None:
-        with Staged(parse_lines(batch, reader, run.read(EVENT_TYPES))) as parsed:
+        with (
+            numbered(batch) as batch_lines,
+            Staged(parse_lines(batch_lines, reader, run.read(EVENT_TYPES))) as parsed,
+        ):
             good = parsed.rows.where(VALID).withColumn("loaded_ts", timestamp(run.started))
             append_new_events(run, good, "loaded_ts")
             run.counts["rejected"] = run.append(REJECTED_LINES, parsed.rows.where(INVALID)).size

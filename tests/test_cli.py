@@ -52,7 +52,9 @@ def test_from_exports_to_a_current_state(run, spark, tmp_path):
     run("follow", tmp_path / "landing")
     assert "stored_state" in run("tidy", "--keep-versions", 1)
     assert stored() == [2, 3]
-    assert "stream_refresh" in run("history")
+
+    run("follow-exports", tmp_path / "*.csv")
+    assert "stream_load_files" in run("history")
 
 
 def test_refusals_are_explained(run, tmp_path):

@@ -190,6 +190,16 @@ def test_catching_up_skips_the_runs_made_and_its_feed_rebuilds_the_target(store)
     assert_rows(replica, brute_force.rebuilt(RULE_EVENTS))
 
 
+def test_the_feed_passes_over_a_consolidation_but_not_over_a_rebuild(stale):
+    version = stale.snapshot().version
+    refresh.refresh_key(stale, 5)
+    upkeep.consolidate_files(stale, STORED_STATE)
+    assert column(change_feed(stale, STORED_STATE, version)) == [5]
+    refresh.refresh_full(stale)
+    with pytest.raises(LookupError, match="refresh_full"):
+        change_feed(stale, STORED_STATE, version)
+
+
 CUTOFF = datetime(2024, 6, 26)
 
 

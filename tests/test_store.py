@@ -133,6 +133,21 @@ def test_consolidating_keeps_the_rows_and_frees_the_old_folders(store):
     assert upkeep.unused_folders(store, keep_versions=2) == []
 
 
+def test_routine_consolidation_leaves_large_pieces_alone(store):
+    large, *_ = fill(store, QUEUE, zip(range(10, 5000)), [(1,)], [(2,)])
+    assert [upkeep.consolidate_files(store, QUEUE, below_bytes=5000) for _ in range(2)] == [2, 0]
+    assert store.snapshot().paths(QUEUE)[:-1] == [large]
+    assert column(store.read(QUEUE)) == [1, 2, *range(10, 5000)]
+
+
+def test_merging_into_a_partitioned_folder_keeps_its_partition_column(store, tmp_path):
+    stored = brute_force.rebuilt(RULE_EVENTS)
+    path = str(tmp_path / "by_trip")
+    frame(store.spark, stored, STORED_STATE).write.parquet(path, partitionBy="last_trip_id")
+    upkeep.delete_keys(store.adopt({STORED_STATE: [path]}), STORED_STATE, keys(store.spark, 1))
+    assert_rows(store.read(STORED_STATE), stored[1:])
+
+
 def test_staged_rows_lie_in_the_shared_folder_until_the_block_ends(spark):
     with Staged(spark.range(5).coalesce(1)) as staged:
         path = Path(staged.rows.inputFiles()[0].removeprefix("file://"))
