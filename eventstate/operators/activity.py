@@ -11,6 +11,7 @@ from eventstate.functions.times import within
 from eventstate.model import EVENT_KEY
 from eventstate.operators.joins import lookup_join
 from eventstate.operators.ordered import SlicedWindow
+from eventstate.sources.scratch import Staged
 
 
 def activity_by(events: DataFrame, column: str) -> DataFrame:
@@ -25,9 +26,10 @@ def activity_by(events: DataFrame, column: str) -> DataFrame:
 
 def numbered_histories(events: DataFrame, entities: DataFrame) -> DataFrame:
     """All events of some entities, numbered within each by time, then type, then trip."""
-    histories = lookup_join(events.select(*EVENT_KEY), entities, ["entity_id"], "left_semi")
-    window = SlicedWindow(events, ["entity_id"], ["event_ts", "event_type_id", "trip_id"])
-    return window.row_number(histories, "event_no").select(*EVENT_KEY, "event_no")
+    wanted = Staged(lookup_join(events.select(*EVENT_KEY), entities, ["entity_id"], "left_semi"))
+    order = ["event_ts", "event_type_id", "trip_id"]
+    window = SlicedWindow(wanted.rows, ["entity_id"], order, wanted.size)
+    return window.row_number(wanted.rows, "event_no")
 
 
 def came_or_left(states: DataFrame, start: datetime, end: datetime) -> DataFrame:
