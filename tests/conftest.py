@@ -4,11 +4,10 @@ import os
 
 import pytest
 
-from eventstate import setup_store
+from eventstate import Store
 from eventstate.model import EVENT_TYPES
 from eventstate.settings import build_session
-from eventstate.sources.tables import literal_rows
-from tests.samples import TYPE_ROWS, odd_tables, write_data_folder
+from tests.samples import TYPE_ROWS, odd_tables, write_data_folder, write_file
 from tests.sessions import AS_IF_HUGE, session_with
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -61,5 +60,5 @@ def data_folders(data_dir, tmp_path_factory):
 @pytest.fixture
 def store(spark, tmp_path):
     """An empty store that knows the five event types."""
-    types = literal_rows(spark, TYPE_ROWS, EVENT_TYPES.schema)
-    return setup_store(spark, str(tmp_path / "store"), types)
+    types = write_file(tmp_path / "types" / "0.parquet", EVENT_TYPES, TYPE_ROWS)
+    return Store(spark, str(tmp_path / "store")).adopt({EVENT_TYPES: [types]})

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import PySparkException
@@ -152,7 +153,7 @@ def test_staged_rows_lie_in_the_shared_folder_until_the_block_ends(spark):
     with Staged(spark.range(5).coalesce(1)) as staged:
         path = Path(staged.rows.inputFiles()[0].removeprefix("file://"))
         assert staged.size == 5
-        assert path.is_relative_to(shared_folder(spark))
+        assert path.is_relative_to(urlsplit(shared_folder(spark)).path)
     assert not path.exists()
 
 
