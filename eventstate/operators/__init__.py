@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They know nothing about where tables are kept."""
+"""Transformations from DataFrames to DataFrames. They know nothing of a store.
+
+Most only build a plan. Those that must know a size, a sample or an intermediate table to choose a
+safe plan run Spark jobs when they are called.
+"""

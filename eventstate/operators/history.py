@@ -156,10 +156,10 @@ def _changing_instants(steps: DataFrame, window: SlicedWindow) -> DataFrame:
         .withColumns(
             {
                 **{name: F.max(name).over(so_far) for name in _CONTENDERS},
-                "next_ts": F.lead("event_ts").over(in_order),
+                "next_step_ts": F.lead("event_ts").over(in_order),
             }
         )
-        .where("NOT next_ts <=> event_ts")
+        .where("NOT next_step_ts <=> event_ts")
         .withColumn("best", F.greatest("lasting", "passing.value"))
         .withColumn("state", F.struct(*(f"best.{name}" for name in _VISIT_FIELDS)))
         .withColumn("before", F.lag("state").over(in_order))

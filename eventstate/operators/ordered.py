@@ -29,7 +29,7 @@ class SlicedWindow:
 
     Rows that tie in ``order`` share a slice. The cut points are sampled from ``like``: the rows
     themselves or, where those are costly to compute, a table with the same columns and a similar
-    distribution.
+    distribution. The rows of a hot group are read twice, so they may not depend on chance.
     """
 
     def __init__(
