@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventstate.functions.columns import row_hash, unused_name
 from eventstate.operators.skew import HotGroups
 from eventstate.settings import BROADCAST_ROWS
 from eventstate.sources.scratch import Staged
@@ -34,16 +35,18 @@ def salted_join(
     """
     if how not in _ROW_PRESERVING_JOINS:
         raise ValueError(f"A salted join is one of {_ROW_PRESERVING_JOINS}, not {how!r}")
-    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
-        raise TypeError(f"{list(keys)} must have the same types on both sides, to hash alike")
     hot = HotGroups(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(keys), how)
-    salts = F.when(hot.is_hot(), hot.most_slices).otherwise(1)
+    # Keys that the join takes for equal must be hot on both sides, whatever their own types.
+    compared = rows.select(*keys).union(lookup.select(*keys)).schema
+    is_hot = hot.is_hot([F.col(key.name).cast(key.dataType) for key in compared])
+    salts = F.when(is_hot, hot.most_slices).otherwise(1)
     # The partition id separates exact copies and, unlike a random number, is the same on a retry.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+    salt = F.pmod(F.hash(row_hash(rows), F.spark_partition_id()), salts)
+    name = unused_name("_salt", rows, lookup)
+    copies = lookup.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.withColumn(name, salt).join(copies, [*keys, name], how).drop(name)
 
 
 def lookup_join(

@@ -13,6 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from eventstate.functions.columns import row_hash
 from eventstate.operators.search import SortedRows, exact_json
 from eventstate.operators.skew import MAX_SLICES, HotGroups
 from eventstate.settings import BROADCAST_ROWS
@@ -144,7 +145,7 @@ def join_next(rows: DataFrame, time: str, marks: DataFrame, mark_time: str) -> D
 
     placed = marks.select(F.col(mark_time).alias(time), F.struct(*fields).alias("_mark"))
     mixed = rows.unionByName(placed, allowMissingColumns=True).withColumns(
-        {"_is_mark": F.isnotnull("_mark"), "_spread": F.xxhash64(*rows.columns)}
+        {"_is_mark": F.isnotnull("_mark"), "_spread": row_hash(rows)}
     )
     window = SlicedWindow(mixed, [], [time, "_is_mark", "_spread"])
     filled = window.running(mixed, F.min, {"_mark": F.col("_mark")}, reverse=True)

@@ -38,6 +38,7 @@ class HotGroups:
         size: int | None = None,
     ):
         self._hash = F.xxhash64(F.lit(0), *group)
+        self._types = [field.dataType for field in rows.select(*group).schema]
         self._hashes: list[int] = []
         self.most_slices = 1
 
@@ -56,9 +57,12 @@ class HotGroups:
     def __bool__(self) -> bool:
         return bool(self._hashes)
 
-    def is_hot(self) -> Column:
-        """Whether a row belongs to a hot group."""
-        return self._hash.isin(self._hashes)
+    def is_hot(self, values: Sequence[Column] = ()) -> Column:
+        """Whether a row belongs to a hot group; ``values`` of any type can stand in for its own."""
+        if not values:
+            return self._hash.isin(self._hashes)
+        sampled = (value.try_cast(kind) for value, kind in zip(values, self._types, strict=True))
+        return F.xxhash64(F.lit(0), *sampled).isin(self._hashes)
 
     def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's slice: null in a small group, and rising along the order in a hot one."""
