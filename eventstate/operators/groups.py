@@ -13,6 +13,8 @@ from eventstate.sources.scratch import Staged
 
 log = logging.getLogger(__name__)
 
+LINKS_PER_TASK = 100_000
+
 
 def shared_trip_groups(events: DataFrame) -> DataFrame:
     """Each entity with its group: the smallest entity in it (``group_id``) and its size."""
@@ -54,7 +56,8 @@ def connect(links: DataFrame) -> Staged:
 
 
 def _move_to_parents(links: Staged) -> DataFrame:
-    parents = links.rows.groupBy("high").agg(F.min("low").alias("high_parent"))
+    tasks = links.size // LINKS_PER_TASK + 1
+    parents = links.rows.groupBy("high").agg(F.min("low").alias("high_parent")).coalesce(tasks)
     low_parents = parents.toDF("low", "low_parent")
     ends = lookup_join(links.rows, parents, ["high"], "left", links.size)
     ends = lookup_join(ends, low_parents, ["low"], "left", links.size, like=links.rows)
@@ -68,4 +71,5 @@ def _move_to_parents(links: Staged) -> DataFrame:
         moved.where("one != other")
         .groupBy(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low"))
         .agg(F.max("moved").alias("moved"))
+        .coalesce(tasks)
     )

@@ -5,7 +5,8 @@ The settings choose between plans and never change a result.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -48,6 +49,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def tuned(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for the jobs of a block. Other threads see it too, so it may only tune."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before != value:
+            spark.conf.set(name, before)
+
+
 def build_session(app_name: str, config: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session. The library also works in any session of the caller's own."""
     settings = {**_SESSION_DEFAULTS, **(config or {})}

@@ -50,12 +50,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_once(self, name: str, text: str) -> bool:
+    def create_once(self, name: str, content: str | bytes) -> bool:
         """Make a file appear whole under a name that is still free; false if it is taken."""
         draft = self._child(f"_draft-{uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if not self.has(name) and self._fs.rename(draft, self._child(name)):
