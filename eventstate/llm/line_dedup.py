@@ -59,11 +59,15 @@ class LineSimilarity:
         return may_reach & (shared * (part + whole) >= (sizes[0] + sizes[1]) * part)
 
 
-def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame,
+    similarity: LineSimilarity = LineSimilarity(),
+    removed_column: str = "removed_lines",
+) -> DataFrame:
     """Keep only the first of all lines that are alike, directly or through others.
 
     Lines end at line feeds and are ordered by ``doc_id``, a null one first, and then by position.
-    Every row comes back with the rest of its ``text`` and with ``removed_lines``, the positions
+    Every row comes back with the rest of its ``text`` and, as ``removed_column``, the positions
     from 0 of the lines that it lost. Blank lines stay, as do null and empty texts; a text that
     loses every line becomes empty. Lines of any length are compared whole. Rows equal in id and
     text are one document and get the same result; others that share an id are ordered by a hash.
@@ -83,7 +87,7 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
         groups = near_copy_groups(members, likeness)
     with suspects, groups:
         removed = _later_copies(with_root(suspects.rows.drop("line"), groups))
-    return _without_lines(docs, removed)
+    return _without_lines(docs, removed, removed_column)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -140,19 +144,19 @@ def _later_copies(places: DataFrame) -> Staged:
     return Staged(both.groupBy("doc").agg(later.alias("positions")).where("size(positions) > 0"))
 
 
-def _without_lines(docs: DataFrame, removed: Staged) -> DataFrame:
+def _without_lines(docs: DataFrame, removed: Staged, positions: str) -> DataFrame:
     key, lines = unused_name("_doc", docs), unused_name("_lines", docs)
     # Counting lines rather than documents bounds the bytes of a broadcast.
     size = removed.rows.selectExpr("coalesce(sum(size(positions)), 0)").first()[0]
-    keyed = docs.drop("removed_lines").withColumn(key, document_key())
-    joined = lookup_join(keyed, removed.rows.toDF(key, "removed_lines"), [key], "left", size)
-    is_cut = F.isnotnull("removed_lines")
+    keyed = docs.drop(positions).withColumn(key, document_key())
+    joined = lookup_join(keyed, removed.rows.toDF(key, positions), [key], "left", size)
+    is_cut = F.isnotnull(positions)
     split = joined.withColumn(lines, F.when(is_cut, F.split(F.make_valid_utf8("text"), "\n")))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
     rest = F.array_join(F.transform(kept, lambda position: F.get(lines, position)), "\n")
     return split.withColumns(
         {
             "text": F.when(is_cut, rest).otherwise(F.col("text")),
-            "removed_lines": F.coalesce("removed_lines", F.array()),
+            positions: F.coalesce(positions, F.array()),
         }
     ).drop(key, lines)
