@@ -5,9 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventstate.llm.language import tag_languages, train_language_model
+from eventstate.llm.licenses import document_licenses, train_license_model
 from eventstate.llm.line_dedup import dedup_lines
+from eventstate.llm.neighbours import VectorIndex
+from eventstate.llm.packing import pack
+from eventstate.llm.sentence_pieces import encode_pieces
 from eventstate.llm.simhash import simhash_components
+from eventstate.llm.tokens import token_pieces, tokenizer_file
+from eventstate.llm.url_filter import ALLOW, BLOCK, judge_urls
 from eventstate.sources.files import escape_glob
+from eventstate.sources.tables import literal_rows
+
+SEQUENCE_TOKENS = 1024
+END_OF_DOCUMENT = 2
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+
+# The curated list of hosts and path prefixes.
+URL_LIST = [
+    ("com", "/", ALLOW),
+    ("example.com", "/en/", BLOCK),
+    ("www.example.com", "/en/", ALLOW),
+    ("net", "/es/", BLOCK),
+    ("net", "/fr/", BLOCK),
+]
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -24,3 +46,46 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint as 16 hex digits, and the smallest id among its near copies."""
     components = simhash_components(read(spark, data_dir, "documents"))
     return components.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    encoded = encode_pieces(read(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL))
+    return encoded.selectExpr("doc_id", "array_size(piece_ids) n_pieces", "piece_ids", "round_trips")
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence families that each document states, with the evidence."""
+    docs = read(spark, data_dir, "documents")
+    return document_licenses(docs, train_license_model(docs))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector by id, the 20 others with the largest inner product."""
+    vectors = read(spark, data_dir, "embeddings")
+    return VectorIndex.build(vectors).search(vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page judged by ``URL_LIST`` or, where that is silent, by rules mined from its verdicts."""
+    listed = literal_rows(spark, URL_LIST, "host string, path string, verdict string")
+    return judge_urls(read(spark, data_dir, "pages").select("page_id", "url"), listed).drop("url")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of it."""
+    return packing_plan(read(spark, data_dir, "documents"))
+
+
+def packing_plan(docs: DataFrame) -> DataFrame:
+    """Pack the documents' pieces with a checksum in place of their ids, which keeps them small."""
+    pieces = token_pieces(docs, tokenizer_file(BYTE_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the ``held_out`` quarter of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read(spark, data_dir, "documents").withColumn("held_out", held_out)
+    model = train_language_model(docs.where("NOT held_out"))
+    return tag_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "spans")
