@@ -15,6 +15,8 @@ from eventstate.model import Table
 from eventstate.sources.files import escape_glob
 
 BATCH_BYTES = 1 << 40
+# By default Spark silently skips a file that was modified over a week before the newest one.
+_NO_FILE_EXPIRES = "365000d"
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -30,9 +32,13 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 def file_stream(spark: SparkSession, **options: str) -> DataStreamReader:
     """A reader for the files that land in a folder, with ``options`` for Spark's file source.
 
-    Without any, a backlog is worked off ``BATCH_BYTES`` at a time, so a failure costs only that.
+    No file is too old to be read. Unless the options limit a batch some other way, a backlog is
+    worked off ``BATCH_BYTES`` at a time, so a failure costs only that.
     """
-    return spark.readStream.options(**(options or {"maxBytesPerTrigger": str(BATCH_BYTES)}))
+    reader = spark.readStream.option("maxFileAge", _NO_FILE_EXPIRES)
+    if "maxfilespertrigger" not in map(str.lower, options):
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    return reader.options(**options)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table, **options: str) -> DataFrame:
