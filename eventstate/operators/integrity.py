@@ -69,11 +69,13 @@ def check_domain(rows: DataFrame, table: Table) -> DataFrame:
 def require_keys_and_values(rows: DataFrame, table: Table) -> None:
     """Raise :class:`ConstraintError` for the keys that repeat or lack a required value.
 
-    One pass makes both checks. The error holds each such key with its ``copies`` and the number of
-    them that are ``incomplete``.
+    One pass makes both checks. The error holds each such key with the least of its values, its
+    ``copies`` and the number of them that are ``incomplete``.
     """
     keys = rows.groupBy(*table.key).agg(
-        F.count("*").alias("copies"), F.count_if(any_null(table.required)).alias("incomplete")
+        *(F.min(name).alias(name) for name in table.values),
+        F.count("*").alias("copies"),
+        F.count_if(any_null(table.required)).alias("incomplete"),
     )
     violations = keys.where("copies > 1 OR incomplete > 0")
     require_none(violations, f"Rows for {table.name} repeat a key or lack a required value")

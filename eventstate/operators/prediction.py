@@ -146,7 +146,7 @@ def area_under_roc(rows: DataFrame, score: str, label: str) -> float | None:
     Scores lie from 0 to 1 and count to ``SCORE_DECIMALS`` places, which bounds the histogram that
     is collected. The result is ``None`` unless there are rows of both kinds.
     """
-    histogram = rows.groupBy(_as_chance(F.col(score))).agg(
+    histogram = rows.groupBy(F.round(_as_chance(F.col(score)), SCORE_DECIMALS)).agg(
         F.count_if(label), F.count_if(~F.col(label))
     )
     wins = positives = negatives = 0
@@ -158,7 +158,7 @@ def area_under_roc(rows: DataFrame, score: str, label: str) -> float | None:
 
 
 def _as_chance(score: Column) -> Column:
-    return F.round(F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0)), SCORE_DECIMALS)
+    return F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0))
 
 
 def _split(events: DataFrame, split: datetime) -> tuple[DataFrame, DataFrame]:

@@ -17,6 +17,7 @@ from eventstate.model import (
     LEDGER,
     STORED_STATE,
 )
+from eventstate.operators.integrity import ConstraintError
 from eventstate.operators.parsing import csv_events, json_events
 from eventstate.plans import cycle, ingest, load, refresh
 from eventstate.plans.parameters import set_cursor
@@ -29,14 +30,26 @@ from eventstate.sources.tables import read_table, table_path
 
 
 def bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the Parquet ledger into an empty store, all or nothing, and return what it holds."""
-    store = working_copy(spark, data_dir)
-    events = read_events(spark, escape_glob(table_path(data_dir, LEDGER)), "parquet")
-    load.bulk_load(store, events, check_types=False)
-    return store.read(LEDGER)
-
+    """Load the Parquet ledger into an empty store, all or nothing.
 
-BULK_LOAD_SQL = "SELECT * FROM event_ledger"
+    Returns the ``loaded`` events or, if the load is ``refused``, the events that are to blame.
+    """
+    store = working_copy(spark, data_dir, EVENT_TYPES)
+    events = read_events(spark, escape_glob(table_path(data_dir, LEDGER)), "parquet")
+    try:
+        load.bulk_load(store, events, NOW)
+    except ConstraintError as refusal:
+        rows, status = refusal.violations.select(*LEDGER.columns), "refused"
+    else:
+        rows, status = store.read(LEDGER), "loaded"
+    return rows.withColumn("load_status", F.lit(status))
+
+
+BULK_LOAD_SQL = """
+    WITH unknown AS (FROM event_ledger ANTI JOIN event_types USING (event_type_id))
+    SELECT *, 'refused' AS load_status FROM unknown
+    UNION ALL SELECT *, 'loaded' FROM event_ledger WHERE NOT EXISTS (FROM unknown)
+"""
 
 
 def bulk_load_csv(spark: SparkSession, data_dir: str) -> DataFrame:
