@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 
@@ -13,8 +13,8 @@ from eventstate.functions.times import day_start, days_from_to, timestamp
 from eventstate.model import CANCEL_ARRIVE, EVENT_KEY, STORED_STATE, VISIT_KEY
 from eventstate.operators.intervals import upper_envelope
 from eventstate.operators.keys import KeySet
-from eventstate.operators.ordered import SlicedWindow
-from eventstate.operators.skew import HotGroups
+from eventstate.operators.ordered import Running, SlicedWindow
+from eventstate.operators.skew import HotGroups, Sample
 from eventstate.operators.state import (
     HAS_ARRIVAL,
     SUMMARY_TIMES,
@@ -31,6 +31,9 @@ _INSTANT = ("entity_id", "event_ts")
 _CLAIM = "struct(arrival_ts, trip_id AS last_trip_id, event_ts, turn, departure_ts)"
 _CONTENDERS = ("lasting", "passing")
 
+# The cursor from which a refresh starts, and its own start.
+Period = tuple[datetime, datetime]
+
 
 def _cumulative_states(events: DataFrame, first_stage: Column, stages: int) -> DataFrame:
     """The states at each ``stage`` from 0, where an event counts from its ``first_stage`` on.
@@ -60,6 +63,18 @@ def state_as_of(events: DataFrame, moments: Iterable[datetime]) -> DataFrame:
     return states.select(F.get(F.array(*times), "stage").alias("as_of_ts"), *STORED_STATE.columns)
 
 
+def states_by_run(ledger: DataFrame, periods: Sequence[Period], load_time: str) -> DataFrame:
+    """The states that a series of cursor refreshes would merge, by ``run_no`` from 0, in one scan.
+
+    A run sees the rows loaded by its start, and takes the entities with one dated after its cursor.
+    """
+    cursors, starts = ([timestamp(time) for time in times] for times in zip(*periods, strict=True))
+    first_run = sum((F.col(load_time) > start).cast("int") for start in starts)
+    states = _cumulative_states(ledger.where(F.col(load_time) <= starts[-1]), first_run, len(starts))
+    taken = states.where(F.col("last_event_ts") > F.get(F.array(*cursors), "stage"))
+    return taken.select(F.col("stage").alias("run_no"), *STORED_STATE.columns)
+
+
 def state_restatements(ledger: DataFrame, moment: datetime) -> DataFrame:
     """The entities whose state at ``moment`` was changed by events loaded only after it."""
     time = timestamp(moment)
@@ -82,7 +97,13 @@ def state_restatements(ledger: DataFrame, moment: datetime) -> DataFrame:
     return compared.where(F.struct(*known_fields) != F.struct(*_VISIT_FIELDS))
 
 
-def _claims(events: DataFrame) -> DataFrame:
+def _with_turns(events: DataFrame) -> DataFrame:
+    """Within an instant the cancellation of arrivals goes first, since it spares that instant's."""
+    cancels = f"event_type_id = {CANCEL_ARRIVE}"
+    return events.selectExpr(*EVENT_KEY, f"if({cancels}, NULL, event_type_id) AS turn")
+
+
+def _claims(events: DataFrame, sample: Sample) -> DataFrame:
     """After each event, its visit's standing arrival and departure, and ``until`` when they count.
 
     With an arrival, that is a *claim* to be the entity's state. Claims rank by arrival, then trip,
@@ -90,34 +111,33 @@ def _claims(events: DataFrame) -> DataFrame:
     cancelled; ``until`` is null if that never happens. The state at any time is then simply the
     highest claim that has been made and has not lapsed.
     """
-    # Within an instant the cancellation of arrivals goes first, since it spares that instant's.
-    cancels = f"event_type_id = {CANCEL_ARRIVE}"
-    steps = events.selectExpr(*EVENT_KEY, f"if({cancels}, NULL, event_type_id) AS turn")
-    window = SlicedWindow(steps, VISIT_KEY, ["event_ts", "turn"])
-    visits = window.running(steps, F.max, times_by_type()).select(
+    latest = times_by_type()
+    times = events.withColumns({**latest, "until": F.expr("if(turn IS NULL, event_ts, NULL)")})
+    totals = [*(Running(name, F.max) for name in latest), Running("until", F.min, reverse=True)]
+    visits = SlicedWindow(sample, VISIT_KEY, ["event_ts", "turn"]).totals(times, totals)
+    return visits.select(
         *VISIT_KEY,
         "event_ts",
         "turn",
         standing_arrival().alias("arrival_ts"),
         standing_departure().alias("departure_ts"),
+        "until",
     )
-    lapse = {"until": F.expr("if(turn IS NULL, event_ts, NULL)")}
-    return window.running(visits, F.min, lapse, reverse=True)
 
 
-def _steps(claims: Staged, envelope: DataFrame) -> DataFrame:
+def _steps(claims: DataFrame, envelope: DataFrame, sample: Sample) -> DataFrame:
     """What can change an entity's state at an instant: a ``lasting`` claim, or the ``passing`` one.
 
     An instant with very many steps is reduced to one, because a slice cannot end within it.
     """
-    lasting = claims.rows.selectExpr(
+    lasting = claims.selectExpr(
         *_INSTANT, f"if({HAS_ARRIVAL} AND until IS NULL, {_CLAIM}, NULL) AS lasting"
     )
     passing = envelope.selectExpr(
         "entity_id", "at AS event_ts", "struct(position, value) AS passing"
     )
     steps = lasting.unionByName(passing, allowMissingColumns=True)
-    if crowded := HotGroups(claims.rows, _INSTANT, size=claims.size):
+    if crowded := HotGroups(sample, _INSTANT):
         best = (F.max(name).alias(name) for name in _CONTENDERS)
         thinned = steps.where(crowded.is_hot()).groupBy(*_INSTANT).agg(*best)
         return steps.where(~crowded.is_hot()).unionByName(thinned)
@@ -135,13 +155,14 @@ def _changes(events: DataFrame) -> Iterator[DataFrame]:
     the best of those is their upper envelope. The tables behind the result are removed at the end
     of the block.
     """
-    with Staged(_claims(events)) as claims:
+    events = _with_turns(events)
+    with Sample.staged(events) as sample, Staged(_claims(events, sample)) as claims:
         lapsing = claims.rows.where(f"{HAS_ARRIVAL} AND until IS NOT NULL").selectExpr(
             "entity_id", "event_ts AS start", "until AS end", f"{_CLAIM} AS value"
         )
-        with upper_envelope(lapsing, ["entity_id"]) as envelope:
-            window = SlicedWindow(claims.rows, ["entity_id"], ["event_ts"], claims.size)
-            yield _changing_instants(_steps(claims, envelope.rows), window)
+        with Staged(lapsing) as intervals, upper_envelope(intervals.rows, ["entity_id"]) as envelope:
+            window = SlicedWindow(sample, ["entity_id"], ["event_ts"])
+            yield _changing_instants(_steps(claims.rows, envelope.rows, sample), window)
 
 
 def _changing_instants(steps: DataFrame, window: SlicedWindow) -> DataFrame:

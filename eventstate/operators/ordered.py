@@ -9,13 +9,16 @@ the plan is the plain window.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from eventstate.functions.columns import row_hash
 from eventstate.operators.search import SortedRows, exact_json
-from eventstate.operators.skew import MAX_SLICES, HotGroups
+from eventstate.operators.skew import MAX_SLICES, HotGroups, Sample
 from eventstate.settings import BROADCAST_ROWS
 
 # An aggregate that can also be applied to its own partial results: F.sum, F.max or F.min.
@@ -25,6 +28,14 @@ SLICE = "_slice"
 SEED = "_seed"
 
 
+class Running(NamedTuple):
+    """A column to total from the start of its group or, with ``reverse``, from the end."""
+
+    name: str
+    total: Total
+    reverse: bool = False
+
+
 class SlicedWindow:
     """A window partitioned by ``group`` and ordered by ``order``, ascending with nulls first.
 
@@ -34,7 +45,11 @@ class SlicedWindow:
     """
 
     def __init__(
-        self, like: DataFrame, group: Sequence[str], order: Sequence[str], size: int | None = None
+        self,
+        like: DataFrame | Sample,
+        group: Sequence[str],
+        order: Sequence[str],
+        size: int | None = None,
     ):
         self._group = list(group)
         self._order = list(order)
@@ -47,9 +62,16 @@ class SlicedWindow:
 
         With ``reverse`` the total runs from the row to the end of its group instead.
         """
-        seeded = self.with_seeds(rows.withColumns(values), total, list(values), reverse)
-        so_far = self.spec(reverse).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return self.without_seeds(seeded.withColumns({n: total(n).over(so_far) for n in values}))
+        return self.totals(rows.withColumns(values), [Running(n, total, reverse) for n in values])
+
+    def totals(self, rows: DataFrame, columns: Sequence[Running]) -> DataFrame:
+        """Replace columns by their running totals. One seed per slice serves both directions."""
+        frame = Window.unboundedPreceding, Window.currentRow
+        totals = {
+            name: total(name).over(self.spec(reverse).rowsBetween(*frame))
+            for name, total, reverse in columns
+        }
+        return self.without_seeds(self._seeded(rows, columns).withColumns(totals))
 
     def row_number(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's position in its group, from 1, as a 64-bit number."""
@@ -70,7 +92,7 @@ class SlicedWindow:
 
         A seed's other columns, but for its group, are null.
         """
-        return self._seeded(rows, columns, reverse, within=total, across=total)
+        return self._seeded(rows, [Running(name, total, reverse) for name in columns])
 
     def spec(self, reverse: bool = False) -> WindowSpec:
         """The window over one slice, its seed first."""
@@ -86,25 +108,30 @@ class SlicedWindow:
         def at_end(name: str) -> Column:
             return (F.min_by if reverse else F.max_by)(name, F.struct(*self._order))
 
-        seeded = self._seeded(rows.withColumns(values), list(values), reverse, at_end, F.last)
+        columns = [Running(name, F.last, reverse) for name in values]
+        seeded = self._seeded(rows.withColumns(values), columns, within=at_end)
         spec = self.spec(reverse)
         return self.without_seeds(seeded.withColumns({n: F.lag(n).over(spec) for n in values}))
 
     def _seeded(
-        self, rows: DataFrame, columns: Sequence[str], reverse: bool, within: Total, across: Total
+        self, rows: DataFrame, columns: Sequence[Running], within: Total | None = None
     ) -> DataFrame:
+        """``within`` sums up a slice where a column's own total, used across slices, cannot."""
         if not self._hot:
             return rows
         hot_rows = self._hot.with_slice(rows.where(self._hot.is_hot()), SLICE)
-        slices = hot_rows.groupBy(*self._group, SLICE).agg(*(within(n).alias(n) for n in columns))
-        # This window holds one row per slice, so no more than MAX_SLICES.
-        earlier = (
-            Window.partitionBy(*self._group)
+        sums = ((within or total)(name).alias(name) for name, total, _ in columns)
+        slices = hot_rows.groupBy(*self._group, SLICE).agg(*sums)
+        # These windows hold one row per slice, so no more than MAX_SLICES.
+        earlier = {
+            reverse: Window.partitionBy(*self._group)
             .orderBy(F.desc(SLICE) if reverse else SLICE)
             .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        totals = {name: across(name).over(earlier) for name in columns}
-        seeds = slices.withColumns({**totals, SEED: F.count("*").over(earlier) > 0}).where(SEED)
+            for *_, reverse in columns
+        }
+        totals = {name: total(name).over(earlier[reverse]) for name, total, reverse in columns}
+        is_needed = reduce(or_, (F.count("*").over(window) > 0 for window in earlier.values()))
+        seeds = slices.withColumns({**totals, SEED: is_needed}).where(SEED)
         return self._hot.with_slice(rows, SLICE).unionByName(seeds, allowMissingColumns=True)
 
 

@@ -6,7 +6,9 @@ sample holds.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 
 from eventstate.operators.search import SortedRows, exact_json
 from eventstate.settings import MIN_SLICE_ROWS, shuffle_partitions
+from eventstate.sources.scratch import Staged
 
 # Several slices per shuffle partition even out the luck of hashing them to partitions.
 SLICES_PER_PARTITION = 4
@@ -22,6 +25,30 @@ SAMPLES_PER_SLICE = 24
 MAX_SLICES = 16_384
 
 
+@dataclass(frozen=True)
+class Sample:
+    """``SAMPLES_PER_SLICE`` of a table's rows for each of its ``slices``, so a bounded number."""
+
+    rows: DataFrame
+    slices: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, size: int | None = None) -> Sample:
+        spark = rows.sparkSession
+        size = rows.count() if size is None else size
+        wanted = shuffle_partitions(spark) * SLICES_PER_PARTITION
+        slices = min(wanted, size // MIN_SLICE_ROWS.get(spark), MAX_SLICES)
+        return cls(rows.sample(min(1.0, slices * SAMPLES_PER_SLICE / max(size, 1)), seed=0), slices)
+
+    @classmethod
+    @contextmanager
+    def staged(cls, rows: DataFrame) -> Iterator[Sample]:
+        """For several groupings of one table: the sample is drawn once and kept for the block."""
+        sample = cls.of(rows)
+        with Staged(sample.rows.hint("rebalance")) as staged:
+            yield cls(staged.rows, sample.slices)
+
+
 class HotGroups:
     """The groups of ``rows`` that hold two slices or more, with cut points along ``order``.
 
@@ -32,19 +59,20 @@ class HotGroups:
 
     def __init__(
         self,
-        rows: DataFrame,
+        rows: DataFrame | Sample,
         group: Sequence[str],
         order: Sequence[str] = (),
         size: int | None = None,
     ):
+        sample = rows if isinstance(rows, Sample) else Sample.of(rows, size)
         self._hash = F.xxhash64(F.lit(0), *group)
-        self._types = [field.dataType for field in rows.select(*group).schema]
+        self._types = [field.dataType for field in sample.rows.select(*group).schema]
         self._hashes: list[int] = []
         self.most_slices = 1
 
-        positions = rows.select(self._hash.alias("_group"), *order)
-        cuts = []
-        for group_hash, members in groupby(_sorted_sample(positions, size), key=itemgetter(0)):
+        positions = sample.rows.select(self._hash.alias("_group"), *order)
+        cuts, drawn = [], _in_order(positions) if sample.slices > 1 else []
+        for group_hash, members in groupby(drawn, key=itemgetter(0)):
             texts = [row[1] for row in members]
             slices = len(texts) // SAMPLES_PER_SLICE
             if slices > 1:
@@ -71,15 +99,8 @@ class HotGroups:
         return sliced.drop("_group")
 
 
-def _sorted_sample(positions: DataFrame, size: int | None) -> list[Row]:
-    """Group hash and JSON text of a sample whose size is bounded through ``MAX_SLICES``."""
-    spark = positions.sparkSession
-    size = positions.count() if size is None else size
-    wanted = shuffle_partitions(spark) * SLICES_PER_PARTITION
-    slices = min(wanted, size // MIN_SLICE_ROWS.get(spark), MAX_SLICES)
-    if slices < 2:
-        return []
-    sample = positions.sample(min(1.0, slices * SAMPLES_PER_SLICE / size), seed=0)
-    by_group = sample.repartition("_group").sortWithinPartitions(*positions.columns)
+def _in_order(positions: DataFrame) -> list[Row]:
+    """Group hash and JSON text of each sampled row."""
+    by_group = positions.repartition("_group").sortWithinPartitions(*positions.columns)
     rows = by_group.select("_group", exact_json(positions.columns)).collect()
     return sorted(rows, key=itemgetter(0))
