@@ -82,4 +82,5 @@ class OwnFolder(Folder):
 
     def remove_at_exit(self) -> None:
         """Remove the folder when the Spark application ends."""
+        self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)

@@ -6,8 +6,8 @@ size, column pruning and filter pushdown, none of which a cached plan would.
 
 from __future__ import annotations
 
-import tempfile
 from functools import cache
+from tempfile import TemporaryDirectory
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,13 +25,15 @@ def shared_folder(spark: SparkSession) -> str:
         master = spark.conf.get("spark.master")
         if master != "local" and not master.startswith("local["):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = _single_machine_folder()
+        root = _single_machine_folder().name
     return f"{root.rstrip('/')}/eventstate"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
+    """An unused path in the shared folder. What is put there lasts until the application ends."""
+    parent = OwnFolder(spark, shared_folder(spark))
+    parent.remove_at_exit()
+    return f"{parent.path}/{label}"
 
 
 class Staged:
@@ -59,5 +61,5 @@ class Staged:
 
 
 @cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="eventstate-")
+def _single_machine_folder() -> TemporaryDirectory:
+    return TemporaryDirectory(prefix="eventstate-", ignore_cleanup_errors=True)
