@@ -28,9 +28,10 @@ from eventstate.operators.parsing import csv_events, json_events
 from eventstate.operators.state import HAS_ARRIVAL, latest_state, onsite_count
 from eventstate.plans import ingest, load, queue, refresh, upkeep
 from eventstate.plans.parameters import read_cursor
-from eventstate.plans.setup import setup_store
+from eventstate.plans.setup import set_site_zone, setup_store
 from eventstate.plans.views import ENTITY_STATE
 from eventstate.settings import build_session
+from eventstate.sources.access import keep_time_copy
 from eventstate.sources.exports import read_events, read_lines, stream_lines
 from eventstate.sources.store import ConflictError, Store
 from eventstate.sources.tables import file_stream
@@ -58,18 +59,23 @@ def _setup(store: Store, args: Namespace) -> None:
     types = None
     if args.event_types:
         types = store.spark.read.schema(EVENT_TYPES.schema).parquet(args.event_types)
-    setup_store(store.spark, store.root, types, args.catalog_name)
+    setup_store(store.spark, store.root, types, args.catalog_name, args.zone)
+
+
+def _set_zone(store: Store, args: Namespace) -> None:
+    """Name the time zone in which the gates stamp events."""
+    set_site_zone(store, args.zone)
 
 
 def _load(store: Store, args: Namespace) -> None:
     """Replace the ledger by the good lines of export files."""
     job = load.load_whole_files if args.whole_files else load.load_lines
-    job(store, read_lines(store.spark, args.path), _LINE_READERS[args.format])
+    job(store, read_lines(store.spark, args.path), _LINE_READERS[args.format], args.now)
 
 
 def _load_strict(store: Store, args: Namespace) -> None:
     """Replace the ledger by typed event files, or fail on any violation."""
-    load.bulk_load(store, read_events(store.spark, args.path, args.format))
+    load.bulk_load(store, read_events(store.spark, args.path, args.format), args.now)
 
 
 def _ingest(store: Store, args: Namespace) -> None:
@@ -91,12 +97,34 @@ def _follow_exports(store: Store, args: Namespace) -> None:
 
 def _refresh(store: Store, args: Namespace) -> None:
     """Bring the stored state up to date."""
-    _STRATEGIES[args.strategy](store)
+    clock = {"now": args.now} if args.strategy == "cursor" else {}
+    _STRATEGIES[args.strategy](store, **clock)
+
+
+def _refresh_entity(store: Store, args: Namespace) -> None:
+    """Bring one entity's stored state up to date."""
+    refresh.refresh_key(store, args.entity_id)
+
+
+def _refresh_queued(store: Store, args: Namespace) -> None:
+    """Queue the entities with recent events, work off the queue, and report its depth."""
+    drained = queue.refresh_queued(store, args.start, args.now)
+    print(f"Queue depth {drained.taken.size}, rows changed {drained.merge.affected}")
+
+
+def _retract(store: Store, args: Namespace) -> None:
+    """Take the rows loaded in a period back out of the ledger, and repair the stored state."""
+    load.retract_load(store, args.start, args.end)
+
+
+def _keep_time_copy(store: Store, _: Namespace) -> None:
+    """From now on, also keep the ledger arranged by time, so that recent events are found fast."""
+    keep_time_copy(store)
 
 
 def _repair(store: Store, args: Namespace) -> None:
     """Merge again the entities with recent events, to catch late ones."""
-    refresh.repair_late_events(store, lookback=timedelta(hours=args.hours))
+    refresh.repair_late_events(store, args.now, timedelta(hours=args.hours))
 
 
 def _enqueue(store: Store, args: Namespace) -> None:
@@ -104,7 +132,7 @@ def _enqueue(store: Store, args: Namespace) -> None:
     if args.where:
         queue.enqueue_where(store, args.where)
     else:
-        queue.enqueue_since(store, args.start)
+        queue.enqueue_since(store, args.start, args.now)
 
 
 def _drain(store: Store, args: Namespace) -> None:
@@ -156,12 +184,17 @@ def _parser() -> ArgumentParser:
     def command(name: str, job: Callable[[Store, Namespace], DataFrame | None]) -> ArgumentParser:
         added = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         added.set_defaults(job=job)
+        if job in (_load, _load_strict, _refresh, _refresh_queued, _repair, _enqueue):
+            meaning = "run as of this time of the site's clock, or this instant if it has an offset"
+            added.add_argument("--now", type=datetime.fromisoformat, help=meaning)
         return added
 
     setup = command("setup", _setup)
     setup.add_argument("--event-types", help="Parquet data to use instead of the standard four")
     setup.add_argument("--catalog-name", help="also offer the tables as views under this name")
     setup.add_argument("--reset", action="store_true", help="empty the store if it exists")
+    setup.add_argument("--zone", help="the site's time zone; by default that of each Spark session")
+    command("set-zone", _set_zone).add_argument("zone", help="such as America/New_York")
 
     lines = command("load", _load)
     lines.add_argument("path")
@@ -183,6 +216,9 @@ def _parser() -> ArgumentParser:
         follow.add_argument("--every", help='keep running at this interval, such as "1 minute"')
 
     command("refresh", _refresh).add_argument("--strategy", choices=_STRATEGIES, default="cursor")
+    command("refresh-entity", _refresh_entity).add_argument("entity_id", type=int)
+    queued = command("refresh-queued", _refresh_queued)
+    queued.add_argument("--start", type=datetime.fromisoformat, help="the earliest event time")
     lookback_hours = DEFAULT_LOOKBACK / timedelta(hours=1)
     command("repair", _repair).add_argument("--hours", type=float, default=lookback_hours)
 
@@ -196,6 +232,11 @@ def _parser() -> ArgumentParser:
     command("backlog", _backlog)
     command("history", _history)
 
+    retract = command("retract", _retract)
+    retract.add_argument("start", type=datetime.fromisoformat, help="the first load time to take")
+    retract.add_argument("end", type=datetime.fromisoformat, help="the first load time to keep")
+    command("keep-time-copy", _keep_time_copy)
+
     tidy = command("tidy", _tidy)
     tidy.add_argument("--below-gib", type=int, default=100, help="leave larger pieces alone")
     tidy.add_argument("--keep-versions", type=int, default=10)

@@ -48,10 +48,11 @@ TIME = TimestampNTZType()
 class Table:
     """A table's name, columns and constraints.
 
-    Parquet enforces no constraint, so the loaders check them with
-    :mod:`eventstate.operators.integrity`. ``limits`` gives the inclusive range of an integer
-    column's value or of a text column's length. ``sort_by`` holds the SQL expressions by which each
-    written file is sorted, so that filters on the first of them can skip pages.
+    Parquet enforces no constraint. So every write to a store refuses nulls outside ``optional`` and
+    reports what is beyond the ``limits``, the inclusive range of an integer column's value or of a
+    text column's length; the writes of :mod:`eventstate.plans.checked` refuse that too. ``sort_by``
+    holds the SQL expressions by which each written file is sorted, so that filters on the first of
+    them can skip pages.
     """
 
     name: str
@@ -61,6 +62,8 @@ class Table:
     optional: tuple[str, ...] = ()
     limits: Mapping[str, tuple[int, int]] = field(default_factory=dict, hash=False)
     sort_by: tuple[str, ...] = ()
+    # The lookup table that must list what each row has in the columns of its key.
+    references: Table | None = None
 
     @property
     def schema(self) -> StructType:
@@ -97,7 +100,9 @@ LEDGER = Table(
     RAW,
     {**_EVENT, "loaded_ts": TIME},
     key=EVENT_KEY,
+    limits={"event_type_id": (0, 255)},
     sort_by=(*VISIT_KEY, "event_ts"),
+    references=EVENT_TYPES,
 )
 INBOX = Table(
     "event_inbox",

@@ -70,6 +70,12 @@ def known_events(ledger: DataFrame, events: DataFrame) -> DataFrame:
     return KeySet(events.select(*EVENT_KEY), size).restrict(ledger.select(*EVENT_KEY))
 
 
+def new_events(ledger: DataFrame, events: DataFrame, time: str) -> DataFrame:
+    """The :func:`first_copies` of those ``events`` that the ledger lacks."""
+    fresh = first_copies(events, time)
+    return fresh.join(known_events(ledger, events), list(EVENT_KEY), "left_anti")
+
+
 def account_for_delivery(delivery: DataFrame, ledger: DataFrame, event_types: DataFrame) -> Staged:
     """Give every delivered row its ``outcome``.
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +29,13 @@ def require_none(violations: DataFrame, message: str) -> None:
 
 def any_null(columns: Sequence[str]) -> Column:
     """Whether a row lacks one of these values."""
-    return F.expr(" OR ".join(f"`{name}` IS NULL" for name in columns))
+    return F.expr(" OR ".join(f"`{name}` IS NULL" for name in columns) or "false")
+
+
+def beyond_limits(table: Table) -> Column:
+    """Whether a row has an integer, or a length of a text, outside the table's limits."""
+    checks = (~_measured(table, name).between(*limits) for name, limits in table.limits.items())
+    return F.coalesce(reduce(or_, checks, F.lit(False)), F.lit(False))
 
 
 def check_primary_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -51,7 +59,7 @@ def check_domain(rows: DataFrame, table: Table) -> DataFrame:
     """One row per integer, or length of a text, that lies outside the table's limits."""
 
     def measure(name: str, low: int, high: int) -> Column:
-        measured = F.length(name) if table.types[name] == TEXT else F.col(name)
+        measured = _measured(table, name)
         return F.struct(
             F.lit(table.name).alias("table_name"),
             F.lit(name).alias("column_name"),
@@ -79,3 +87,7 @@ def require_keys_and_values(rows: DataFrame, table: Table) -> None:
     )
     violations = keys.where("copies > 1 OR incomplete > 0")
     require_none(violations, f"Rows for {table.name} repeat a key or lack a required value")
+
+
+def _measured(table: Table, name: str) -> Column:
+    return F.length(name) if table.types[name] == TEXT else F.col(name)

@@ -6,20 +6,25 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, reduce
-from itertools import batched
+from itertools import batched, chain
 from math import ceil
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
+from eventstate.operators.ordered import SlicedWindow
 from eventstate.settings import BROADCAST_ROWS, PUSHDOWN_KEYS
 from eventstate.sources.scratch import Staged
+from eventstate.sources.tables import file_count, literal_rows
 
 # Parquet skips pages for each value of a list up to this length, but only by the range of a longer.
 _EXACT_LIST_LENGTH = 10
 
+_MOST_GAPS = 32
+_KEY_RANGE = (-(2**63), 2**63 - 1)
+
 # A block of the Bloom filter has eight 64-bit words. With this many keys, it lets about one in
 # thirty of the other keys through.
 _WORDS_PER_BLOCK = 8
@@ -54,9 +59,14 @@ class KeySet:
         keys, by broadcasting a bounded number, or by broadcasting a Bloom filter of many more. An
         exact join to keys that cannot be broadcast comes last, because joining first would shuffle
         as much as condensing does and would send a hot key to one task.
+
+        However many the keys are, a few ranges that cover them are pushed to the scan, so a table
+        that is arranged by key has only the files and pages near them read.
         """
         if self._scan_filter is not None:
             return condense(rows.where(self._scan_filter))
+        if file_count(rows) > 1:
+            rows = rows.where(self._covering_ranges)
         most = BROADCAST_ROWS.get(rows.sparkSession)
         if self.size <= most:
             return condense(rows.join(F.broadcast(self.keys), self.keys.columns, "left_semi"))
@@ -76,6 +86,26 @@ class KeySet:
         lists = (F.col(field.name).isin(*some) for some in batched(values, _EXACT_LIST_LENGTH))
         return reduce(or_, lists, F.lit(False))
 
+    @cached_property
+    def _covering_ranges(self) -> Column:
+        """On an integer first column: all between the outermost keys but the widest gaps."""
+        field = self.keys.schema[0]
+        if not isinstance(field.dataType, IntegralType):
+            return F.lit(True)
+        # With the ends of the number range among the keys, what lies outside them is a gap too.
+        ends = literal_rows(self.keys.sparkSession, zip(_KEY_RANGE), "key bigint")
+        keys = ends.union(self.keys.select(field.name).dropna())
+        if self.size <= BROADCAST_ROWS.get(keys.sparkSession):
+            steps = keys.coalesce(1).withColumn("last", F.lag("key").over(Window.orderBy("key")))
+        else:
+            window = SlicedWindow(keys, [], ["key"], self.size)
+            steps = window.lag(keys.distinct(), {"last": F.col("key")})
+        width = F.expr("CAST(key AS DECIMAL(20)) - last")
+        gaps = steps.where(width > 1).orderBy(width.desc()).select("last", "key").take(_MOST_GAPS)
+        bounds = [_KEY_RANGE[0], *chain.from_iterable(sorted(gaps)), _KEY_RANGE[1]]
+        ranges = (f"`{field.name}` BETWEEN {low}L AND {high}L" for low, high in batched(bounds, 2))
+        return F.expr(" OR ".join(ranges))
+
     def _likely_matches(self, rows: DataFrame, blocks: int) -> DataFrame:
         """All rows with one of the keys and a few more, by a table of ``blocks`` rows of bits.
 

@@ -58,7 +58,8 @@ def classify_changes(
     """
     carried = [name for name in target.columns if name not in table.key]
     old = target.select(*table.key, F.struct(*carried).alias("old"))
-    new = conform(source, table).select(
+    extra = (name for name in source.columns if name not in table.columns)
+    new = conform(source, table, *extra).select(
         *table.key, F.struct(*table.values).alias("new"), F.expr(f"({live}) IS TRUE AS is_live")
     )
     stored = F.isnotnull("old")

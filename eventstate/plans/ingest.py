@@ -8,7 +8,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventstate.model import EVENT_KEY, EVENT_TYPES, INBOX, LEDGER, REJECTED_EVENTS
+from eventstate.model import (
+    EVENT_KEY,
+    EVENT_TYPES,
+    INBOX,
+    LEDGER,
+    REJECTED_EVENTS,
+    STORED_STATE,
+    VISIT_KEY,
+)
 from eventstate.operators.intake import (
     APPENDED,
     INVALID,
@@ -16,13 +24,16 @@ from eventstate.operators.intake import (
     account_for_delivery,
     first_copies,
     flag_problems,
-    known_events,
+    new_events,
 )
 from eventstate.operators.joins import lookup_join
+from eventstate.operators.keys import KeySet
+from eventstate.operators.state import HAS_ARRIVAL, latest_state
 from eventstate.operators.stays import closing_departures
-from eventstate.plans.merging import MergeResult, merge_keys_of
+from eventstate.plans.merging import MergeResult, merge_keys_of, merge_rows
 from eventstate.plans.queue import add_keys
 from eventstate.plans.views import ENTITY_STATE
+from eventstate.sources.access import append_rows, read_by_time
 from eventstate.sources.scratch import Staged
 from eventstate.sources.store import Run, Store
 from eventstate.sources.tables import conform
@@ -40,14 +51,38 @@ class Closure:
 
 def append_new_events(run: Run, events: DataFrame, load_time: str) -> DataFrame:
     """Append, once each, those of the valid ``events`` that the ledger lacks, and return them."""
-    fresh = first_copies(events, load_time)
     if run.paths(LEDGER):
-        fresh = fresh.join(known_events(run.read(LEDGER), events), list(EVENT_KEY), "left_anti")
-    written = run.append(LEDGER, fresh)
+        fresh = new_events(read_by_time(run, LEDGER), events, load_time)
+    else:
+        fresh = first_copies(events, load_time)
+    written = append_rows(run, LEDGER, fresh)
     run.counts["appended"] += written.size
     return run.read(LEDGER, written.paths)
 
 
+def append_and_refresh(run: Run, events: DataFrame, load_time: str) -> MergeResult:
+    """Append the new ones of the valid ``events`` and merge all their entities, in one ledger scan.
+
+    The scan keeps of each history only what the two steps need: the events that are being offered
+    again, and the latest other one of each visit and type.
+    """
+    with Staged(first_copies(events, load_time)) as offered:
+        entities = KeySet(offered.rows.select("entity_id"), offered.size)
+        marks = offered.rows.select(*EVENT_KEY, F.col("event_ts").alias("offered_ts"))
+
+        def condense(history: DataFrame) -> DataFrame:
+            # The ledger holds no event twice, so it need not be sampled for hot keys.
+            marked = lookup_join(history, marks, EVENT_KEY, "left", offered.size, like=marks)
+            kinds = marked.groupBy(*VISIT_KEY, "event_type_id", "offered_ts")
+            return kinds.agg(F.max("event_ts").alias("event_ts")).select(*EVENT_KEY)
+
+        with Staged(entities.restrict(run.read(LEDGER), condense)) as past:
+            fresh = offered.rows.join(past.rows, list(EVENT_KEY), "left_anti")
+            run.counts["appended"] += append_rows(run, LEDGER, fresh).size
+            states = latest_state(past.rows.unionByName(offered.rows.select(*EVENT_KEY)))
+            return merge_rows(run, STORED_STATE, states, HAS_ARRIVAL, entities)
+
+
 def quarantine_invalid(run: Run, delivery: DataFrame, skip_known: bool = False) -> DataFrame:
     """Set a delivery's invalid rows aside in ``REJECTED_EVENTS`` and return its valid ones.
 
@@ -74,7 +109,7 @@ def append_events(store: Store, delivery: DataFrame) -> DataFrame:
         outcomes = account_for_delivery(delivery, run.read(LEDGER), run.read(EVENT_TYPES)).rows
         accepted = F.col("outcome") == APPENDED
         events = outcomes.where(accepted).withColumnRenamed("received_ts", "loaded_ts")
-        run.counts["appended"] = run.append(LEDGER, events).size
+        run.counts["appended"] = append_rows(run, LEDGER, events).size
         run.counts["rejected"] = run.append(REJECTED_EVENTS, outcomes.where(~accepted)).size
     return outcomes
 

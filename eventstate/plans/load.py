@@ -1,4 +1,4 @@
-"""Bulk loads, which replace the ledger's contents."""
+"""Bulk loads, which replace the ledger's contents, and taking a faulty load back."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventstate.functions.times import timestamp
+from eventstate.functions.times import timestamp, within
 from eventstate.model import (
     BIGINT,
     EVENT_KEY,
@@ -22,9 +22,13 @@ from eventstate.model import (
 from eventstate.operators.intake import INVALID, VALID, assess_files, parse_lines
 from eventstate.operators.integrity import check_foreign_key, require_keys_and_values, require_none
 from eventstate.operators.joins import lookup_join
+from eventstate.operators.keys import KeySet
 from eventstate.operators.parsing import LineReader, csv_events
+from eventstate.plans.merging import MergeResult, derive_rows, merge_rows
+from eventstate.plans.views import ENTITY_STATE, View
+from eventstate.sources.access import replace_rows, with_copies
 from eventstate.sources.scratch import Staged
-from eventstate.sources.store import Run, Store
+from eventstate.sources.store import FILE, Run, Store
 
 FILE_VERDICTS = Table(
     "file_verdicts",
@@ -63,7 +67,7 @@ def bulk_load(
         if check_types:
             unknown = check_foreign_key(events, run.read(EVENT_TYPES), EVENT_TYPES.key)
             require_none(unknown, "Some events are of an unknown type")
-        run.counts["loaded"] = run.replace(LEDGER, events).size
+        run.counts["loaded"] = replace_rows(run, LEDGER, events).size
     return run.counts["loaded"]
 
 
@@ -95,8 +99,35 @@ def load_whole_files(
         return _replace_ledger(run, good, parsed.rows.where(INVALID))
 
 
+def retract_load(
+    store: Store,
+    start: datetime,
+    end: datetime,
+    view: View = ENTITY_STATE,
+    load_time: str = "loaded_ts",
+) -> MergeResult:
+    """Remove the rows loaded from ``start`` up to ``end``, and repair the target in the same step.
+
+    Only the files that hold such rows are rewritten, and only the keys that lose one are merged.
+    A key with no row left is deleted, which no other merge would do. A second call changes nothing.
+    """
+    is_faulty = F.coalesce(within(F.col(load_time), start, end), F.lit(False))
+    with store.run("retract_load") as run:
+        faulty = run.read(view.source).where(is_faulty)
+        with with_copies(run, view.source) as copies:
+            for table in (view.source, *copies):
+                found = run.read_with_files(table).where(is_faulty).agg(F.collect_set(FILE))
+                if files := found.first()[0]:
+                    run.rewrite_files(table, files, lambda rows: rows.where(~is_faulty))
+        with KeySet.staged(faulty.select(*view.key)) as keys:
+            derived = derive_rows(view, run.read(view.source), keys)
+            rows = keys.keys.join(derived.withColumn("has_rows", F.lit(True)), view.key, "left")
+            return merge_rows(run, view.target, rows, f"has_rows AND ({view.live})", keys)
+
+
 def _replace_ledger(run: Run, good: DataFrame, bad: DataFrame) -> LoadResult:
     events = good.select(*EVENT_KEY).distinct().withColumn("loaded_ts", timestamp(run.started))
-    result = LoadResult(run.replace(LEDGER, events).size, run.replace(REJECTED_LINES, bad).size)
+    loaded = replace_rows(run, LEDGER, events)
+    result = LoadResult(loaded.size, run.replace(REJECTED_LINES, bad).size)
     run.counts.update(loaded=result.loaded, rejected=result.rejected)
     return result

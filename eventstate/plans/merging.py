@@ -13,8 +13,13 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from eventstate.functions.times import timestamp
-from eventstate.model import TEXT, TIME, Table
-from eventstate.operators.integrity import check_primary_key, require_none
+from eventstate.model import BIGINT, TEXT, TIME, Table
+from eventstate.operators.integrity import (
+    ConstraintError,
+    any_null,
+    check_primary_key,
+    require_none,
+)
 from eventstate.operators.joins import salted_join
 from eventstate.operators.keys import KeySet
 from eventstate.operators.merge import (
@@ -32,11 +37,13 @@ from eventstate.operators.merge import (
 from eventstate.plans.views import View
 from eventstate.sources.scratch import Staged
 from eventstate.sources.store import FILE, Run, Snapshot, Store
-from eventstate.sources.tables import read_parquet
+from eventstate.sources.tables import conform, read_parquet, scan_tasks
 
 # The one job that moves a table's rows to other files without changing any.
 CONSOLIDATION = "consolidate_files"
 
+CHANGE_NO = "change_no"
+
 _COUNTS = {"inserted": INSERT, "updated": UPDATE, "deleted": DELETE}
 
 
@@ -56,12 +63,17 @@ class MergeResult:
 
 def last_changes(target: Table) -> Table:
     """The table that holds the records of the latest change to ``target``."""
-    types = {"run_ts": TIME, **target.types, ACTION: TEXT}
-    return Table(f"{target.name}_changes", target.namespace, types, ("run_ts", *target.key))
+    types = {CHANGE_NO: BIGINT, "run_ts": TIME, **target.types, ACTION: TEXT}
+    key, optional = (CHANGE_NO, *target.key), (*target.optional, *target.values)
+    return Table(f"{target.name}_changes", target.namespace, types, key, optional)
 
 
 def change_feed(store: Store, target: Table, after_version: int = 0) -> DataFrame:
-    """The records of all merges, updates and deletes since a version, each with its ``run_ts``.
+    """The records of all merges, updates and deletes since a version.
+
+    Each has its ``run_ts`` and a ``change_no``, which rises from one change of the target to the
+    next whatever the clock says: it follows the version that the run started from, and of two runs
+    that start from the same version only one can publish.
 
     A rebuild or a reset leaves no records. If one lies in between, ``LookupError`` tells the
     consumer to read the whole target again.
@@ -78,24 +90,55 @@ def change_feed(store: Store, target: Table, after_version: int = 0) -> DataFram
     return read_parquet(store.spark, feed.schema, paths)
 
 
+def replay_changes(store: Store, copy: Table, records: DataFrame) -> MergeResult:
+    """Bring a copy of a target up to date from records of its :func:`change_feed` alone.
+
+    Their order does not matter, as each key's highest ``change_no`` wins. The highest number is
+    published with the copy, and records up to it are passed over from then on.
+    """
+    progress = f"replayed:{copy.name}"
+    with store.run("replay_changes") as run:
+        pending = records.where(F.col(CHANGE_NO) > (run.get_property(progress) or 0))
+        record = F.max_by(F.struct(CHANGE_NO, *copy.values, ACTION), CHANGE_NO).alias("record")
+        with Staged(pending.groupBy(*copy.key).agg(record).select(*copy.key, "record.*")) as latest:
+            if latest.size:
+                run.set_property(progress, latest.rows.agg(F.max(CHANGE_NO)).first()[0])
+            return merge_records(run, copy, latest)
+
+
+def merge_records(run: Run, target: Table, records: Staged) -> MergeResult:
+    """Merge change records, one per key, that were worked out against another state of a target."""
+    keys = KeySet(records.rows.select(*target.key), records.size)
+    return merge_rows(run, target, records.rows, f"{ACTION} != '{DELETE}'", keys)
+
+
 def write_changes(run: Run, target: Table, records: DataFrame) -> MergeResult:
-    """Apply change records. Unless all are inserts, ``FILE`` says where each old row is stored."""
+    """Apply change records. Unless all are inserts, ``FILE`` says where each old row is stored.
+
+    If a record would leave a required value null, ``ConstraintError`` refuses them all.
+    """
     if FILE not in records.columns:
         records = records.withColumn(FILE, F.lit(None).cast(TEXT))
-    seen = Observation()
+    seen, incomplete = Observation(), (F.col(ACTION) != DELETE) & any_null(target.required)
     observed = records.observe(
         seen,
         F.collect_set(FILE).alias("files"),
+        F.count_if(incomplete).alias("incomplete"),
         *(F.expr(f"count_if({ACTION} = '{action}') AS {name}") for name, action in _COUNTS.items()),
     )
     feed = last_changes(target)
-    written = run.write(feed, observed.withColumn("run_ts", timestamp(run.started)))
-    changes = run.read(feed, written.paths).drop("run_ts")
+    stamps = {CHANGE_NO: F.lit(run.base.version + 1), "run_ts": timestamp(run.started)}
+    written = run.move(feed, conform(observed.withColumns(stamps), feed))
+    changes = _read_changes(run, target, written.paths)
     counts = seen.get
     files = counts.pop("files")
+    if found := counts.pop("incomplete"):
+        message = f"Changes to {target.name} lack a required value ({found} found)"
+        raise ConstraintError(message, changes.where(incomplete))
     if written.size:
         run.point(feed, written.paths)
-        run.rewrite_files(target, files, lambda rows: apply_changes(rows, changes, target))
+        more_files = scan_tasks(changes) * counts["inserted"] // written.size
+        run.rewrite_files(target, files, lambda old: apply_changes(old, changes, target), more_files)
     run.counts.update(counts, affected=written.size)
     return MergeResult(changes, **counts)
 
@@ -112,7 +155,7 @@ def merge_rows(
     """Merge a source with one row per key. A ``scope`` with its keys narrows the target's read."""
     if scope is not None and not scope.size:
         run.counts.update(affected=0)
-        return MergeResult(run.read(last_changes(target), []).drop("run_ts"))
+        return MergeResult(_read_changes(run, target, []))
     run.rely_on(target)
     stored = run.read_with_files(target)
     if scope is not None:
@@ -148,3 +191,7 @@ def merge_keys_of(run: Run, view: View, rows: DataFrame) -> MergeResult:
     """Merge the keys that occur in ``rows``."""
     with KeySet.staged(rows.select(*view.key)) as keys:
         return merge_view(run, view, keys)
+
+
+def _read_changes(run: Run, target: Table, paths: list[str]) -> DataFrame:
+    return run.read(last_changes(target), paths).drop(CHANGE_NO, "run_ts")

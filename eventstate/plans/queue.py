@@ -7,6 +7,7 @@ leaves keys that the next one merges again, to no effect.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -17,9 +18,10 @@ from eventstate.functions.times import timestamp
 from eventstate.model import DEFAULT_LOOKBACK
 from eventstate.operators.keys import KeySet
 from eventstate.operators.merge import classify_changes, delete_keys, effective_changes
-from eventstate.operators.ordered import first_rows
-from eventstate.plans.merging import MergeResult, derive_rows, merge_view
+from eventstate.operators.ordered import assign_identity, first_rows
+from eventstate.plans.merging import MergeResult, derive_rows, merge_rows, merge_view
 from eventstate.plans.views import ENTITY_STATE, View
+from eventstate.sources.access import read_by_time
 from eventstate.sources.scratch import Staged
 from eventstate.sources.store import Run, Snapshot, Store
 
@@ -35,6 +37,14 @@ class Drained:
     left: int
 
 
+@dataclass(frozen=True)
+class Refill:
+    """From which time on a refilled queue holds the keys, and how many they are."""
+
+    start: datetime
+    depth: int
+
+
 def add_keys(run: Run, view: View, rows: DataFrame) -> int:
     """Queue the keys in ``rows`` that are not queued yet, and return their number."""
     run.rely_on(view.queue)
@@ -52,8 +62,22 @@ def enqueue_since(
 ) -> int:
     """Queue the keys with a row dated ``start`` or later, by default a day before ``now``."""
     with store.run("enqueue_since", now) as run:
-        since = timestamp(start or run.started - DEFAULT_LOOKBACK)
-        return add_keys(run, view, run.read(view.source).where(F.col(view.time) >= since))
+        is_recent = F.col(view.time) >= timestamp(start or run.started - DEFAULT_LOOKBACK)
+        return add_keys(run, view, read_by_time(run, view.source).where(is_recent))
+
+
+def refill_queue(
+    store: Store,
+    now: datetime | None = None,
+    view: View = ENTITY_STATE,
+    load_time: str = "loaded_ts",
+) -> Refill:
+    """Empty the queue and fill it with the last day's keys, from the rows loaded by ``now``."""
+    with store.run("refill_queue", now) as run:
+        start = run.started - DEFAULT_LOOKBACK
+        seen = read_by_time(run, view.source).where(F.col(load_time) <= timestamp(run.started))
+        run.point(view.queue, [])
+        return Refill(start, add_keys(run, view, seen.where(F.col(view.time) >= timestamp(start))))
 
 
 def enqueue_where(store: Store, condition: Column | str, view: View = ENTITY_STATE) -> int:
@@ -75,14 +99,15 @@ def rebuild_queue(store: Store, view: View = ENTITY_STATE) -> int:
 def acknowledge(store: Store, view: View, taken: KeySet, derived_from: Snapshot) -> int:
     """Remove merged keys from the queue and return the number of keys left.
 
-    A key that got new source rows while it was being merged stays queued. Whoever added those rows
+    A key whose source rows changed while it was being merged stays queued. Whoever added rows
     found it in the queue and did not add it again, so removing it would lose the change.
     """
     with store.run("acknowledge") as run:
         run.rely_on(view.source)
         left = delete_keys(run.read(view.queue), taken.keys, view.key)
-        if newer := run.base.paths_since(derived_from, view.source):
-            overtaken = run.read(view.source, newer).select(*view.key)
+        moved = set(run.paths(view.source)).symmetric_difference(derived_from.paths(view.source))
+        if moved:
+            overtaken = run.read(view.source, sorted(moved)).select(*view.key)
             left = left.unionByName(taken.restrict(overtaken, lambda keys: keys.distinct()))
         run.counts.update(taken=taken.size, left=run.replace(view.queue, left).size)
     return run.counts["left"]
@@ -90,8 +115,7 @@ def acknowledge(store: Store, view: View, taken: KeySet, derived_from: Snapshot)
 
 def drain_queue(store: Store, view: View = ENTITY_STATE, most: int | None = None) -> Drained:
     """Merge the queued keys as one set, or the ``most`` smallest of them, then remove them."""
-    if most is not None and most < 1:
-        raise ValueError("At least one key must be taken at a time")
+    _require_some(most)
     with store.run("drain_queue") as run:
         taken = KeySet.counted(run.read(view.queue))
         log.info("Keys to work off: %d", taken.size)
@@ -105,13 +129,42 @@ def drain_queue(store: Store, view: View = ENTITY_STATE, most: int | None = None
 def drain_queue_in_rounds(
     store: Store, round_size: int, view: View = ENTITY_STATE
 ) -> list[Drained]:
-    """Drain ``round_size`` keys at a time until none is left. A restart goes on with the rest."""
-    done = [drain_queue(store, view, round_size)]
+    """Drain ``round_size`` keys at a time until none is left. A restart goes on with the rest.
+
+    The queue is numbered and the source is read once for all rounds. Keys that arrive or change
+    meanwhile stay queued, and get another such pass afterwards.
+    """
+    _require_some(round_size)
+    done = list(_one_pass(store, view, round_size))
     while done[-1].left:
-        done.append(drain_queue(store, view, round_size))
+        done += _one_pass(store, view, round_size)
     return done
 
 
+def _one_pass(store: Store, view: View, round_size: int) -> Iterator[Drained]:
+    planned = store.snapshot()
+    queued = KeySet.counted(planned.read(view.queue))
+    if queued.size <= round_size:
+        yield drain_queue(store, view, round_size)
+        return
+    numbered = Staged(assign_identity(queued.keys, view.key, "_turn", 0, queued.size)).rows
+    derived = derive_rows(view, planned.read(view.source), queued)
+    with Staged(derived.join(numbered, view.key).sortWithinPartitions("_turn")) as pending:
+        for first in range(0, queued.size, round_size):
+            is_due = F.col("_turn").between(first, first + round_size - 1)
+            size = min(round_size, queued.size - first)
+            taken = KeySet(numbered.where(is_due).drop("_turn"), size)
+            with store.run("drain_queue") as run:
+                run.counts["queue_depth"] = queued.size - first
+                merge = merge_rows(run, view.target, pending.rows.where(is_due), view.live, taken)
+            yield Drained(taken, merge, acknowledge(store, view, taken, planned))
+
+
+def _require_some(keys: int | None) -> None:
+    if keys is not None and keys < 1:
+        raise ValueError("At least one key must be taken at a time")
+
+
 def refresh_queued(
     store: Store,
     start: datetime | None = None,

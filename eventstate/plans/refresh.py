@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,11 +23,13 @@ from eventstate.plans.merging import (
 )
 from eventstate.plans.parameters import read_cursor, write_cursor
 from eventstate.plans.views import ENTITY_STATE, View
+from eventstate.sources.access import append_rows, read_by_time, replace_rows
 from eventstate.sources.scratch import Staged
-from eventstate.sources.store import Run, Store
+from eventstate.sources.store import Run, Snapshot, Store
 from eventstate.sources.tables import literal_rows
 
 LOAD_TIME_CURSOR = "last_loaded_ts"
+RUNS_PER_SCAN = 32
 
 
 def refresh_full(store: Store, view: View = ENTITY_STATE) -> int:
@@ -36,7 +39,7 @@ def refresh_full(store: Store, view: View = ENTITY_STATE) -> int:
     """
     with store.run("refresh_full") as run:
         rows = derive_rows(view, run.read(view.source)).where(view.live)
-        run.counts["written"] = run.replace(view.target, rows).size
+        run.counts["written"] = replace_rows(run, view.target, rows).size
     return run.counts["written"]
 
 
@@ -46,9 +49,11 @@ def merge_all(store: Store, view: View = ENTITY_STATE) -> MergeResult:
         return merge_view(run, view, rewrite_equal=True)
 
 
-def merge_changed(store: Store, view: View = ENTITY_STATE) -> MergeResult:
+def merge_changed(
+    store: Store, view: View = ENTITY_STATE, now: datetime | None = None
+) -> MergeResult:
     """Merge every key, but change only the rows that differ; if none does, publish nothing."""
-    with store.run("merge_changed") as run:
+    with store.run("merge_changed", now) as run:
         return merge_view(run, view)
 
 
@@ -63,7 +68,7 @@ def insert_missing(store: Store, view: View = ENTITY_STATE) -> MergeResult:
 def merge_since(store: Store, since: datetime, view: View = ENTITY_STATE) -> MergeResult:
     """Merge the keys that have a source row dated strictly after ``since``."""
     with store.run("merge_since") as run:
-        recent = run.read(view.source).where(F.col(view.time) > timestamp(since))
+        recent = read_by_time(run, view.source).where(F.col(view.time) > timestamp(since))
         return merge_keys_of(run, view, recent)
 
 
@@ -82,9 +87,9 @@ def refresh_keys(store: Store, view: View = ENTITY_STATE) -> MergeResult:
 
 
 def append_and_merge(store: Store, rows: DataFrame, view: View = ENTITY_STATE) -> MergeResult:
-    """Append rows to the view's source, unchecked, and merge their keys in the same step."""
+    """Append rows to the view's source, even repeated ones, and merge their keys in one step."""
     with store.run("append_and_merge") as run:
-        appended = run.append(view.source, rows)
+        appended = append_rows(run, view.source, rows)
         return merge_keys_of(run, view, run.read(view.source, appended.paths))
 
 
@@ -97,7 +102,7 @@ def refresh_incremental(
     one. :func:`repair_late_events` and :func:`refresh_by_load_time` are the remedies.
     """
     with store.run("refresh_incremental", now) as run:
-        return _merge_from_cursor(run, view, run.read(view.source))
+        return _merge_from_cursor(run, view)
 
 
 def refresh_by_load_time(
@@ -131,8 +136,8 @@ def repair_late_events(
     This picks up the rows within that window that the cursor passed over. The cursor stays.
     """
     with store.run("repair_late_events", now) as run:
-        recent = run.read(view.source).where(F.col(view.time) >= timestamp(run.started - lookback))
-        return merge_keys_of(run, view, recent)
+        is_recent = F.col(view.time) >= timestamp(run.started - lookback)
+        return merge_keys_of(run, view, read_by_time(run, view.source).where(is_recent))
 
 
 def catch_up_schedule(
@@ -144,21 +149,51 @@ def catch_up_schedule(
     """Make the scheduled runs that the cursor has not reached yet, in order.
 
     Each sees only the rows loaded by its start, so the change feed is what it would have been had
-    the runs been made on time.
+    the runs been made on time. Each is published by itself. Where the view can derive the rows of
+    many runs at once, the source is read once for every ``RUNS_PER_SCAN`` of them.
     """
-    cursor = read_cursor(store.read(PARAMETERS), view.cursor)
+    clock, results = store.snapshot().clock, {}
+    pending = sorted(set(map(clock.read, starts)))
+    while True:
+        planned = store.snapshot()
+        cursor = read_cursor(planned.read(PARAMETERS), view.cursor)
+        due = [start for start in pending if start > cursor][:RUNS_PER_SCAN]
+        if not due:
+            return results
+        if view.derive_runs and len(due) > 1:
+            results |= _make_runs_from_one_scan(store, planned, view, [cursor, *due], load_time)
+        else:
+            with store.run("refresh_incremental", due[0]) as run:
+                results[due[0]] = _merge_from_cursor(run, view, load_time)
+
+
+def _make_runs_from_one_scan(
+    store: Store, planned: Snapshot, view: View, cursors: list[datetime], load_time: str
+) -> dict[datetime, MergeResult]:
+    """The runs from each cursor to the next. Once the source has changed, each reads it anew."""
+    periods = [(planned.clock.earliest_after(cursor), start) for cursor, start in pairwise(cursors)]
     results = {}
-    for start in sorted({start for start in starts if start > cursor}):
-        with store.run("refresh_incremental", start) as run:
-            loaded = run.read(view.source).where(F.col(load_time) <= timestamp(start))
-            results[start] = _merge_from_cursor(run, view, loaded)
+    with Staged(view.derive_runs(planned.read(view.source), periods, load_time)) as derived:
+        sizes = dict(derived.rows.groupBy("run_no").count().collect())
+        for run_no, (_, start) in enumerate(periods):
+            with store.run("refresh_incremental", start) as run:
+                if run.paths(view.source) != planned.paths(view.source):
+                    results[start] = _merge_from_cursor(run, view, load_time)
+                    continue
+                rows = derived.rows.where(F.col("run_no") == run_no)
+                keys = KeySet(rows.select(*view.key), sizes.get(run_no, 0))
+                results[start] = merge_rows(run, view.target, rows, view.live, keys)
+                write_cursor(run, view.cursor, start)
     return results
 
 
-def _merge_from_cursor(run: Run, view: View, source: DataFrame) -> MergeResult:
-    cursor = read_cursor(run.read(PARAMETERS), view.cursor)
-    recent = source.where(F.col(view.time) > timestamp(cursor))
+def _merge_from_cursor(run: Run, view: View, load_time: str | None = None) -> MergeResult:
+    """With ``load_time``, the run sees only the rows that were loaded by its start."""
+    is_seen = F.col(load_time) <= timestamp(run.started) if load_time else F.lit(True)
+    since = run.base.clock.earliest_after(read_cursor(run.read(PARAMETERS), view.cursor))
+    recent = read_by_time(run, view.source).where(is_seen & (F.col(view.time) > timestamp(since)))
     with KeySet.staged(recent.select(*view.key)) as keys:
-        result = merge_rows(run, view.target, derive_rows(view, source, keys), view.live, keys)
+        rows = derive_rows(view, run.read(view.source).where(is_seen), keys)
+        result = merge_rows(run, view.target, rows, view.live, keys)
     write_cursor(run, view.cursor, run.started)
     return result

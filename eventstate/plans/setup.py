@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from uuid import uuid4
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,7 @@ from eventstate.operators.state import latest_state_sql
 from eventstate.plans.parameters import write_cursor
 from eventstate.plans.views import ENTITY_STATE
 from eventstate.sources.catalog import Catalog
+from eventstate.sources.clock import SITE_ZONE
 from eventstate.sources.store import CATALOG_NAME, Store
 from eventstate.sources.tables import literal_rows
 
@@ -48,12 +50,14 @@ def setup_store(
     root: str,
     event_types: DataFrame | None = None,
     catalog_name: str | None = None,
+    zone: str | None = None,
 ) -> Store:
     """Create the store at ``root``, or reset it: five tables, the event types, the first cursor.
 
     With a ``catalog_name`` the tables also appear as views in the namespaces ``<name>_raw`` and
     ``<name>_derived`` and follow every later change, and ``<name>_derived.latest_state`` gives the
     state straight from the ledger. A reset removes no file; earlier versions stay readable.
+    For ``zone`` see :func:`set_site_zone`. A reset keeps both unless they are given anew.
     """
     if event_types is None:
         event_types = literal_rows(spark, STANDARD_EVENT_TYPES, EVENT_TYPES.schema)
@@ -61,10 +65,13 @@ def setup_store(
     store = Store(spark, root)
     with store.run("setup_store", create=True) as run:
         catalog_name = catalog_name or run.base.properties.get(CATALOG_NAME)
+        zone = zone or run.base.clock.zone
         run.clear()
         run.set_property(GENERATION, uuid4().hex)
         if catalog_name:
             run.set_property(CATALOG_NAME, catalog_name)
+        if zone:
+            run.set_property(SITE_ZONE, ZoneInfo(zone).key)
         for table in CORE_TABLES:
             run.point(table, [])
         run.replace(EVENT_TYPES, event_types)
@@ -74,6 +81,15 @@ def setup_store(
     return store
 
 
+def set_site_zone(store: Store, zone: str) -> None:
+    """Name the time zone in which the gates stamp events, such as ``America/New_York``.
+
+    Every job on the store then reads the clock there, whatever its machine's or session's zone.
+    """
+    with store.run("set_site_zone") as run:
+        run.set_property(SITE_ZONE, ZoneInfo(zone).key)
+
+
 def restore_views(store: Store) -> None:
     """Define the store's views anew, for a session whose catalog lacks them or has stale ones."""
     catalog = store.catalog()

@@ -15,9 +15,10 @@ from eventstate.operators.history import state_as_of
 from eventstate.operators.merge import ACTION, DELETE, UPDATE
 from eventstate.plans.merging import CONSOLIDATION, MergeResult, write_changes
 from eventstate.plans.views import ENTITY_STATE, View
+from eventstate.sources.access import with_copies
 from eventstate.sources.files import Folder
-from eventstate.sources.layout import spread_by_range
 from eventstate.sources.store import Run, Store
+from eventstate.sources.tables import spread_by_range
 
 COMPACT_LEDGER = replace(
     LEDGER, name="compact_ledger", namespace=DERIVED, key=(*VISIT_KEY, "event_type_id")
@@ -36,11 +37,18 @@ def update_where(
     store: Store, table: Table, condition: Column | str, values: Mapping[str, Column]
 ) -> MergeResult:
     """Set columns on the rows that meet ``condition``. It and the values all see the old row."""
+    with store.run("update_where") as run:
+        return write_changes(run, table, updated_rows(run, table, condition, values))
+
+
+def updated_rows(
+    run: Run, table: Table, condition: Column | str, values: Mapping[str, Column]
+) -> DataFrame:
+    """The change records of an update, not yet written."""
     if unknown := set(values).difference(table.values):
         raise ValueError(f"{sorted(unknown)} are not among the values of {table.name}")
-    with store.run("update_where") as run:
-        matching = run.read_with_files(table).where(condition)
-        return write_changes(run, table, matching.withColumns({**values, ACTION: F.lit(UPDATE)}))
+    matching = run.read_with_files(table).where(condition)
+    return matching.withColumns({**values, ACTION: F.lit(UPDATE)})
 
 
 def delete_keys(store: Store, table: Table, keys: DataFrame) -> MergeResult:
@@ -77,23 +85,29 @@ def compact_ledger(store: Store) -> int:
     return run.counts["written"]
 
 
-def consolidate_files(store: Store, table: Table, below_bytes: int | None = None) -> int:
+def consolidate_files(
+    store: Store, table: Table, below_bytes: int | None = None, adopted: bool = True
+) -> int:
     """Write a table's rows anew into few files, each with its own range of the sort order.
 
     Appends and merges leave many small, overlapping pieces. Afterwards a refresh of a few keys
     reads and rewrites only the files whose range holds them. With ``below_bytes`` only the pieces
-    smaller than that are joined, so that routine upkeep does not rewrite all of history.
+    smaller than that are joined, so that routine upkeep does not rewrite all of history; without
+    ``adopted``, those that the store did not write are left alone as well.
     """
-    with store.run(CONSOLIDATION) as run:
-        pieces = run.paths(table)
-        if below_bytes is not None:
-            small = [p for p in pieces if Folder(run.spark, p).size_in_bytes() < below_bytes]
-            pieces = small if len(small) > 1 else []
-        if pieces:
-            rows = run.read(table, pieces)
-            spread = spread_by_range(rows, table) if table.sort_by else rows.hint("rebalance")
-            run.point(table, sorted(set(run.paths(table)).difference(pieces)))
-            run.counts["written"] = run.append(table, spread).size
+    with store.run(CONSOLIDATION) as run, with_copies(run, table) as copies:
+        for arranged in (table, *copies):
+            pieces = run.paths(arranged)
+            if below_bytes is not None:
+                own = (path for path in pieces if adopted or path.startswith(f"{store.root}/"))
+                small = [p for p in own if Folder(run.spark, p).size_in_bytes() < below_bytes]
+                pieces = small if len(small) > 1 else []
+            if pieces:
+                rows = run.read(arranged, pieces)
+                spread = spread_by_range(rows, arranged) if table.sort_by else rows.hint("rebalance")
+                joined = run.move(arranged, spread)
+                run.point(arranged, sorted(set(run.paths(arranged)) - set(pieces)) + joined.paths)
+                run.counts["written"] += joined.size
     return run.counts["written"]
 
 

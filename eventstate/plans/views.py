@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventstate.model import LEDGER, QUEUE, STORED_STATE, Table
+from eventstate.operators.history import Period, states_by_run
 from eventstate.operators.merge import ALWAYS
 from eventstate.operators.state import HAS_ARRIVAL, latest_state
 
@@ -34,6 +35,8 @@ class View:
     live: str = ALWAYS
     # Whether ``derive`` gives one row per key by construction. If not, every refresh checks.
     unique: bool = False
+    # An optional shortcut for catching up on many cursor refreshes; see ``states_by_run``.
+    derive_runs: Callable[[DataFrame, Sequence[Period], str], DataFrame] | None = None
 
     @property
     def key(self) -> list[str]:
@@ -49,6 +52,7 @@ ENTITY_STATE = View(
     queue=QUEUE,
     live=HAS_ARRIVAL,
     unique=True,
+    derive_runs=states_by_run,
 )
 
 

@@ -11,7 +11,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import functions as F
 
 from eventstate.operators.keys import KeySet
-from eventstate.plans.merging import derive_rows, merge_rows
+from eventstate.operators.merge import change_records, classify_changes, effective_changes
+from eventstate.plans.merging import derive_rows, merge_records
 from eventstate.plans.queue import acknowledge
 from eventstate.plans.views import ENTITY_STATE, View
 from eventstate.sources.scratch import Staged
@@ -33,7 +34,8 @@ class QueueWorkers:
     """Workers that drain the queue for the length of a ``with`` block, and to the end after it.
 
     Each owns the keys of one hash shard, so no two take the same key and no claims need keeping.
-    They read histories side by side, as separate Spark jobs, and take turns only to publish.
+    They read histories and work out their changes side by side, as separate Spark jobs. They take
+    turns to write those changes, since the rows of different shards share the target's files.
     Every pass is a read of the source, so where throughput matters more than a short wait, one
     ``drain_queue`` is cheaper.
 
@@ -85,12 +87,15 @@ class QueueWorkers:
 
     def _work_off(self, snapshot: Snapshot, keys: KeySet, tally: WorkerTally) -> None:
         view = self._view
+        derived = derive_rows(view, snapshot.read(view.source), keys)
+        stored = keys.restrict(snapshot.read(view.target))
+        changes = effective_changes(classify_changes(stored, derived, view.target, view.live))
         try:
             with (
-                Staged(derive_rows(view, snapshot.read(view.source), keys)) as derived,
+                Staged(change_records(changes, view.target)) as records,
                 self._store.run("queue_worker") as run,
             ):
-                merge = merge_rows(run, view.target, derived.rows, view.live, keys)
+                merge = merge_records(run, view.target, records)
             tally.rows_affected += merge.affected
             acknowledge(self._store, view, keys, snapshot)
         except ConflictError as conflict:

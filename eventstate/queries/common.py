@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from functools import reduce
 from uuid import uuid4
@@ -10,7 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventstate.model import EVENT_TYPES, QUEUE, STORED_STATE, Table
+from eventstate.model import DERIVED, EVENT_TYPES, QUEUE, RAW, STORED_STATE, Table
 from eventstate.operators.merge import label_with_actions
 from eventstate.plans.merging import MergeResult
 from eventstate.plans.setup import setup_store
@@ -29,13 +30,23 @@ def working_copy(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
     return store.adopt({table: [table_path(data_dir, table)] for table in tables})
 
 
-def fresh_store(spark: SparkSession, data_dir: str, in_catalog: bool = False) -> Store:
+def fresh_store(spark: SparkSession, data_dir: str, catalog_name: str | None = None) -> Store:
     """A newly set-up store with the data folder's event types."""
-    catalog_name = f"store_{uuid4().hex}" if in_catalog else None
     event_types = read_table(spark, data_dir, EVENT_TYPES)
     return setup_store(spark, new_folder(spark, "store"), event_types, catalog_name)
 
 
+@contextmanager
+def catalogued_store(spark: SparkSession, data_dir: str) -> Iterator[Store]:
+    """A fresh store that has namespaces of its own in the catalog for the length of the block."""
+    store = fresh_store(spark, data_dir, f"store_{uuid4().hex}")
+    try:
+        yield store
+    finally:
+        for namespace in (RAW, DERIVED):
+            spark.sql(f"DROP NAMESPACE {store.catalog().qualified(namespace)} CASCADE")
+
+
 def merged_target(store: Store, merge: MergeResult) -> DataFrame:
     """The written target, plus the rows just deleted, each with its ``merge_action``."""
     return label_with_actions(store.read(STORED_STATE), merge.changes, STORED_STATE)

@@ -22,7 +22,7 @@ from eventstate.operators.parsing import csv_events, json_events
 from eventstate.plans import cycle, ingest, load, refresh
 from eventstate.plans.parameters import set_cursor
 from eventstate.plans.views import ENTITY_STATE
-from eventstate.queries.common import NOW, fresh_store, working_copy
+from eventstate.queries.common import NOW, catalogued_store, fresh_store, working_copy
 from eventstate.queries.rules_sql import EVENT_COLUMNS, LEDGER_AND_INBOX_SQL, merge_sql, rebuild_sql
 from eventstate.sources.exports import read_events
 from eventstate.sources.files import escape_glob
@@ -124,9 +124,9 @@ BULK_LOAD_WHOLE_FILES_SQL = f"""
 
 def load_and_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first load from end to end: set up, load the CSV exports, and build the target."""
-    store = fresh_store(spark, data_dir, in_catalog=True)
-    load.load_lines(store, read_table(spark, data_dir, CSV_LINES), csv_events, NOW)
-    refresh.refresh_full(store)
+    with catalogued_store(spark, data_dir) as store:
+        load.load_lines(store, read_table(spark, data_dir, CSV_LINES), csv_events, NOW)
+        refresh.refresh_full(store)
     return store.read(STORED_STATE)
 
 
@@ -173,7 +173,8 @@ def close_singleton_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.close_singleton_trips(store, NOW).departures.select(*EVENT_KEY)
 
 
-def _departures_sql(moment: str) -> str:
+def departures_sql(moment: str) -> str:
+    """The departures that close the first one-event visits."""
     return f"""
         SELECT entity_id, 3::BIGINT AS event_type_id, trip_id, {moment} AS event_ts
         FROM event_ledger GROUP BY entity_id, trip_id HAVING count(*) = 1
@@ -183,10 +184,10 @@ def _departures_sql(moment: str) -> str:
 
 def _closed_ledger_sql(seconds_after_newest: int) -> str:
     moment = f"(SELECT max(event_ts) + INTERVAL {seconds_after_newest} SECOND FROM event_ledger)"
-    return f"SELECT {EVENT_COLUMNS} FROM event_ledger UNION ALL ({_departures_sql(moment)})"
+    return f"SELECT {EVENT_COLUMNS} FROM event_ledger UNION ALL ({departures_sql(moment)})"
 
 
-CLOSE_SINGLETON_TRIPS_SQL = _departures_sql(f"TIMESTAMP '{NOW}'")
+CLOSE_SINGLETON_TRIPS_SQL = departures_sql(f"TIMESTAMP '{NOW}'")
 
 
 def close_trips_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from eventstate.operators.integrity import ConstraintError
 from eventstate.operators.state import latest_state_all_ties
 from eventstate.plans import refresh, strategies
 from eventstate.plans.drills import Stop, rehearse
-from eventstate.plans.merging import change_feed
+from eventstate.plans.merging import CHANGE_NO, change_feed
 from eventstate.plans.parameters import read_cursor, set_cursor
 from eventstate.plans.views import ENTITY_STATE
 from eventstate.queries.common import LAST_WEEK, NOW, merged_target, union_all, working_copy
@@ -149,23 +149,28 @@ def scheduled_refresh_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up on a week of daily cursor refreshes from an empty target; return their changes."""
     store = working_copy(spark, data_dir, LEDGER)
     refresh.catch_up_schedule(store, DAILY_STARTS)
-    return change_feed(store, STORED_STATE)
+    return change_feed(store, STORED_STATE).drop(CHANGE_NO)
 
 
-def _schedule_sql() -> str:
-    steps, changes = [f"target_0 AS ({rebuild_sql()} AND false)"], []
-    for number, (cursor, start) in enumerate(pairwise([FIRST_CURSOR, *DAILY_STARTS]), start=1):
-        seen = f"FROM event_ledger WHERE loaded_ts <= '{start}'"
+def schedule_sql(starts: list[datetime], ledger: str = "event_ledger") -> str:
+    """Table expressions ``merge_<n>`` and ``target_<n>`` for each of a series of refreshes."""
+    steps = [f"target_0 AS ({rebuild_sql()} AND false)"]
+    for number, (cursor, start) in enumerate(pairwise([FIRST_CURSOR, *starts]), start=1):
+        seen = f"FROM {ledger} WHERE loaded_ts <= '{start}'"
         keys = f"SELECT entity_id {seen} AND event_ts > '{cursor}'"
         merge = merge_sql(keys, f"FROM target_{number - 1}", seen)
         steps.append(f"merge_{number} AS MATERIALIZED ({merge})")
         steps.append(f"target_{number} AS MATERIALIZED ({target_sql(f'FROM merge_{number}')})")
-        changes.append(f"SELECT TIMESTAMP '{start}' AS run_ts, * FROM merge_{number}")
-    all_runs = " UNION ALL ".join(changes)
-    return f"WITH {', '.join(steps)} FROM ({all_runs}) WHERE merge_action != 'none'"
+    return ", ".join(steps)
 
 
-SCHEDULED_REFRESH_RUNS_SQL = _schedule_sql()
+_DAILY_MERGES_SQL = " UNION ALL ".join(
+    f"SELECT TIMESTAMP '{start}' AS run_ts, * FROM merge_{number}"
+    for number, start in enumerate(DAILY_STARTS, start=1)
+)
+SCHEDULED_REFRESH_RUNS_SQL = f"""
+    WITH {schedule_sql(DAILY_STARTS)} FROM ({_DAILY_MERGES_SQL}) WHERE merge_action != 'none'
+"""
 
 
 def merge_key_guard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventstate.model import DERIVED, EVENT_TYPES, LEDGER, QUEUE, STORED_STATE
 from eventstate.plans import queue, refresh, setup
-from eventstate.queries.common import fresh_store, row_count, union_all, working_copy
+from eventstate.queries.common import catalogued_store, row_count, union_all, working_copy
 from eventstate.queries.rules_sql import rebuild_sql, state_sql
 from eventstate.queries.state import DRIFT_AUDIT_SQL
 from eventstate.sources.scratch import new_folder
@@ -16,8 +16,9 @@ from eventstate.sources.tables import read_table, table_path
 
 def setup_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a store with its namespaces and views, reset it in place, and count its tables."""
-    root = fresh_store(spark, data_dir, in_catalog=True).root
-    tables = setup.setup_store(spark, root, read_table(spark, data_dir, EVENT_TYPES)).snapshot()
+    with catalogued_store(spark, data_dir) as store:
+        event_types = read_table(spark, data_dir, EVENT_TYPES)
+        tables = setup.setup_store(spark, store.root, event_types).snapshot()
     return union_all(row_count(tables.read(table), table) for table in setup.CORE_TABLES)
 
 
@@ -69,9 +70,9 @@ SEED_VALUES_SQL = """
 
 def define_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define the state view in the catalog, fill the ledger afterwards, and read the view."""
-    store = fresh_store(spark, data_dir, in_catalog=True)
-    store.adopt({LEDGER: [table_path(data_dir, LEDGER)]})
-    return spark.table(store.catalog().qualified(DERIVED, setup.STATE_VIEW))
+    with catalogued_store(spark, data_dir) as store:
+        store.adopt({LEDGER: [table_path(data_dir, LEDGER)]})
+        return spark.table(store.catalog().qualified(DERIVED, setup.STATE_VIEW))
 
 
 DEFINE_VIEW_SQL = state_sql()

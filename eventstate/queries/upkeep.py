@@ -167,13 +167,15 @@ LAYOUT_STORED_STATE_SQL = f"""
 
 def cluster_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ledger bucketed by visit, and derive the state from it with one small shuffle."""
+    name = f"ledger_by_visit_{uuid4().hex}"
     bucketed = layout.write_bucketed(
         read_table(spark, data_dir, LEDGER),
-        name=f"ledger_by_visit_{uuid4().hex}",
+        name,
         path=new_folder(spark, "bucketed"),
         bucket_by=VISIT_KEY,
         buckets=shuffle_partitions(spark),
     )
+    spark.sql(f"DROP TABLE {name}")  # The files stay, and the plan knows their buckets.
     return latest_state(bucketed)
 
 

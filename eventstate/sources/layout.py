@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from eventstate.functions.columns import row_hash
 from eventstate.functions.times import within
 from eventstate.model import LEDGER, STORED_STATE, Table
+from eventstate.operators.skew import HotGroups
 from eventstate.sources.store import Store
+from eventstate.sources.tables import spread_by_range
 
 
 @dataclass(frozen=True)
@@ -43,6 +46,7 @@ class Layout:
 
 
 BY_DAY = Layout(LEDGER, "by_day", ("event_ts", "entity_id", "trip_id"), {"event_day": "event_ts"})
+BY_TIME = Layout(LEDGER, "by_time", BY_DAY.sort_by)
 BY_ENTITY = Layout(LEDGER, "by_entity", ("entity_id", "event_ts", "event_type_id", "trip_id"))
 BY_TRIP = Layout(LEDGER, "by_trip", ("trip_id", "entity_id", "event_ts"))
 # Sorting by departure within each day of arrival keeps the ranges of both times narrow.
@@ -51,11 +55,6 @@ BY_STAY_TIMES = Layout(
 )
 
 
-def spread_by_range(rows: DataFrame, table: Table) -> DataFrame:
-    """``rows`` partitioned so that each file of the table gets its own range of the sort order."""
-    return rows.repartitionByRange(*map(F.expr, table.sort_by))
-
-
 def write_layout(store: Store, layout: Layout) -> DataFrame:
     """Write the arranged copy anew and return it."""
     with store.run(f"layout_{layout.suffix}") as run:
@@ -72,8 +71,15 @@ def write_bucketed(
 
     Aggregates and joins on ``bucket_by`` then need no shuffle. For the ledger, bucket by entity and
     trip: that saves the state its one large shuffle, and no bucket holds a whole busy entity.
+
+    Each task writes one bucket. Only the rows of a hot key are dealt over many tasks, each of which
+    adds a file to that key's bucket.
     """
-    writer = rows.repartition(buckets, *bucket_by).write.bucketBy(buckets, *bucket_by)
+    task = F.hash(*bucket_by).cast("bigint")
+    if hot := HotGroups(rows, bucket_by):
+        task += F.when(hot.is_hot(), F.pmod(row_hash(rows), F.lit(hot.most_slices))).otherwise(0)
+    dealt = rows.repartitionById(buckets, F.pmod(task, F.lit(buckets)).cast("int"))
+    writer = dealt.write.bucketBy(buckets, *bucket_by)
     writer.sortBy(*bucket_by).saveAsTable(name, format="parquet", path=path)
     return rows.sparkSession.table(name)
 

@@ -79,12 +79,32 @@ def literal_rows(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def conform(rows: DataFrame, table: Table) -> DataFrame:
-    """The table's columns of ``rows``, picked by name and cast to their declared types."""
+def conform(rows: DataFrame, table: Table, *extra: str) -> DataFrame:
+    """The table's columns of ``rows``, cast to their declared types, and any ``extra`` ones."""
     found = {field.name: field.dataType for field in rows.schema}
     return rows.select(
         *(
             name if found.get(name) == kind else F.col(name).cast(kind)
             for name, kind in table.types.items()
-        )
+        ),
+        *extra,
     )
+
+
+def file_count(rows: DataFrame) -> int:
+    """The number of files that ``rows`` come from, without fetching their names."""
+    return len(rows._jdf.inputFiles())
+
+
+def scan_tasks(rows: DataFrame) -> int:
+    """How many full-sized input partitions the files of a plain table scan fill."""
+    size = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return int(size) // settings.filesMaxPartitionBytes()
+
+
+def spread_by_range(rows: DataFrame, table: Table, files: int | None = None) -> DataFrame:
+    """``rows`` partitioned so that each file of the table gets its own range of the sort order."""
+    if not table.sort_by:
+        return rows
+    return rows.repartitionByRange(*([files] if files else []), *map(F.expr, table.sort_by))

@@ -13,8 +13,7 @@ from eventstate.functions.times import timestamp
 from eventstate.model import BIGINT, EVENT_TYPES, RAW, REJECTED_LINES, TEXT, TIME, Table
 from eventstate.operators.intake import INVALID, VALID, flag_problems, parse_lines
 from eventstate.operators.parsing import LineReader, csv_events
-from eventstate.plans.ingest import append_new_events, quarantine_invalid
-from eventstate.plans.merging import merge_keys_of
+from eventstate.plans.ingest import append_and_refresh, append_new_events, quarantine_invalid
 from eventstate.plans.queue import add_keys
 from eventstate.plans.views import ENTITY_STATE
 from eventstate.sources.exports import numbered
@@ -52,9 +51,7 @@ def stream_refresh(store: Store, deliveries: DataFrame, every: str | None = None
     """Ingest each batch and merge its entities, also those whose events are late or repeated."""
 
     def apply(run: Run, batch: DataFrame) -> None:
-        valid = quarantine_invalid(run, batch)
-        append_new_events(run, valid, "received_ts")
-        merge_keys_of(run, ENTITY_STATE, valid)
+        append_and_refresh(run, quarantine_invalid(run, batch), "received_ts")
 
     return start_stream(store, "stream_refresh", deliveries, apply, every)
 

@@ -3,14 +3,24 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from eventstate.model import Table
 from eventstate.plans.setup import GENERATION
+from eventstate.plans.upkeep import consolidate_files
+from eventstate.settings import TIDY_BATCHES
 from eventstate.sources.files import Folder
-from eventstate.sources.store import Run, Store
+from eventstate.sources.store import ConflictError, Run, Store
+
+log = logging.getLogger(__name__)
+
+CONFLICT_RETRIES = 5
+SMALL_PIECE_BYTES = 32 << 20
 
 
 def start_stream(
@@ -27,12 +37,14 @@ def start_stream(
     that is there and ends. Started again under the same ``name`` it resumes where it stopped.
 
     The batch's number is published together with its writes. If the query stops before Spark has
-    recorded the batch as done, it is offered again and recognised.
+    recorded the batch as done, it is offered again and recognised. A batch that another process
+    overtakes is applied anew. Every few batches, the small pieces that they left are joined.
     """
     generation = store.snapshot().properties.get(GENERATION, "first")
     checkpoint = f"{store.root}/_streams/{generation}/{name}"
+    untidy: set[Table] = set()
 
-    def write_batch(batch: DataFrame, batch_no: int) -> None:
+    def publish_batch(batch: DataFrame, batch_no: int) -> None:
         # Batch numbers start over with a new checkpoint, and so does the query's id.
         query_id = json.loads(Folder(store.spark, checkpoint).read_text("metadata"))["id"]
         progress = f"last_batch:{name}:{query_id}"
@@ -41,10 +53,19 @@ def start_stream(
                 apply(run, batch)
                 run.set_property(progress, batch_no)
                 run.counts["batches"] = 1
+                untidy.update(run.changed_tables())
             elif output_mode != "append":
                 # An aggregate's state moves on only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
 
+    def write_batch(batch: DataFrame, batch_no: int) -> None:
+        _retrying(lambda: publish_batch(batch, batch_no))
+        if (batch_no + 1) % TIDY_BATCHES.get(store.spark) == 0:
+            for table in untidy:
+                # Whoever got in the way has left the pieces for the next time, or joined them.
+                with suppress(ConflictError):
+                    consolidate_files(store, table, SMALL_PIECE_BYTES, adopted=False)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(write_batch)
@@ -53,3 +74,12 @@ def start_stream(
         .trigger(**trigger)
         .start()
     )
+
+
+def _retrying(job: Callable[[], None]) -> None:
+    for _ in range(CONFLICT_RETRIES):
+        try:
+            return job()
+        except ConflictError as conflict:
+            log.info("Applying the batch again: %s", conflict)
+    return job()

@@ -9,6 +9,7 @@ summaries of all its visits and not only those in the batch.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -17,16 +18,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventstate.functions.times import hour_start
 from eventstate.model import BIGINT, DEFAULT_LOOKBACK, DERIVED, STORED_STATE, TIME, Table
+from eventstate.operators.keys import KeySet
 from eventstate.operators.merge import ALWAYS
 from eventstate.operators.state import HAS_ARRIVAL, presence_counts
-from eventstate.plans.merging import merge_rows
+from eventstate.plans.merging import MergeResult, merge_rows
 from eventstate.plans.summaries import TRIP_SUMMARY, advance_state, counting
 from eventstate.sources.store import Run, Store
 from eventstate.streaming.sink import start_stream
 
 # Every entity seen; the same for the on-site count; and only the entities that have an arrival.
-STREAMED_STATE = counting(STORED_STATE, "streamed_state")
-PRESENCE_STATE = counting(STORED_STATE, "presence_state")
+_ANY_STATE = replace(STORED_STATE, optional=("last_trip_id", "arrival_ts", "departure_ts"))
+STREAMED_STATE = counting(_ANY_STATE, "streamed_state")
+PRESENCE_STATE = counting(_ANY_STATE, "presence_state")
 STREAMED_TARGET = counting(STORED_STATE, "streamed_target")
 
 PRESENCE_COUNTS = Table(
@@ -42,8 +45,8 @@ HOURLY_ACTIVITY = Table(
 )
 
 
-def _advance(run: Run, state: Table, batch: DataFrame, live: str = ALWAYS) -> None:
-    advance_state(run, counting(TRIP_SUMMARY, f"{state.name}_visits"), state, batch, live)
+def _advance(run: Run, state: Table, batch: DataFrame, live: str = ALWAYS) -> MergeResult:
+    return advance_state(run, counting(TRIP_SUMMARY, f"{state.name}_visits"), state, batch, live)
 
 
 def stream_latest_state(
@@ -69,18 +72,23 @@ def stream_target(store: Store, events: DataFrame, every: str | None = None) ->
 def stream_onsite_count(
     store: Store, events: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the one row of ``PRESENCE_COUNTS`` current. It starts as zeros."""
+    """Keep the one row of ``PRESENCE_COUNTS`` current. It starts as zeros.
 
-    def write_counts(run: Run) -> None:
-        run.replace(PRESENCE_COUNTS, presence_counts(run.read(PRESENCE_STATE)))
+    A batch counts only the entities that it changed: out as they were, and in as they are now.
+    """
 
     def apply(run: Run, batch: DataFrame) -> None:
-        _advance(run, PRESENCE_STATE, batch)
-        write_counts(run)
+        before = run.read(PRESENCE_STATE)
+        merge = _advance(run, PRESENCE_STATE, batch)
+        replaced = KeySet(merge.changes.select("entity_id"), merge.affected).restrict(before)
+        names = PRESENCE_COUNTS.columns
+        gone = presence_counts(replaced).select(*(-F.col(name) for name in names))
+        terms = run.read(PRESENCE_COUNTS).union(gone).union(presence_counts(merge.changes))
+        run.replace(PRESENCE_COUNTS, terms.agg(*(F.sum(name).alias(name) for name in names)))
 
     with store.run("stream_onsite_count") as first:
         if not first.paths(PRESENCE_COUNTS):
-            write_counts(first)
+            first.replace(PRESENCE_COUNTS, presence_counts(first.read(PRESENCE_STATE)))
     return start_stream(store, "stream_onsite_count", events, apply, every)
 
 
