@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as Rows
 
 
 def in_order(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
@@ -54,3 +56,25 @@ def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()
+
+
+@contextmanager
+def scans_of(path: str) -> Iterator[list[str]]:
+    """Collects an entry for each scan of a Parquet path by the actions of a block."""
+    scans = []
+
+    def watched(owner: type, name: str):
+        action = getattr(owner, name)
+
+        def run(self, *args, **kwargs):
+            leaves = getattr(self, "_df", self)._jdf.queryExecution().optimizedPlan().collectLeaves()
+            for leaf in (leaves.apply(at) for at in range(leaves.size())):
+                is_file_scan = leaf.nodeName() == "LogicalRelation"
+                if is_file_scan and path in leaf.relation().location().rootPaths().toString():
+                    scans.append(name)
+            return action(self, *args, **kwargs)
+
+        return patch.object(owner, name, run)
+
+    with watched(Rows, "collect"), watched(Rows, "count"), watched(DataFrameWriter, "parquet"):
+        yield scans

@@ -1,12 +1,11 @@
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
 from eventstate import Store
 from eventstate.cli import main
-from eventstate.functions.times import utc_now
 from eventstate.model import INBOX, LEDGER, STORED_STATE
 from tests.comparing import column
 from tests.samples import history, write_file
@@ -28,7 +27,7 @@ def test_from_exports_to_a_current_state(run, spark, tmp_path):
 
     exports = tmp_path / "export.csv"
     exports.write_text("entity,type,trip,time\n1,1,1,2024-01-01 00:00:00\n")
-    run("setup")
+    run("setup", "--zone", "UTC")
     run("load", exports)
     assert "|missing|1|" in run("audit")
     run("refresh")
@@ -40,7 +39,7 @@ def test_from_exports_to_a_current_state(run, spark, tmp_path):
     run("drain")
     assert stored() == [1, 2]
 
-    now = utc_now()
+    now = datetime.now(UTC).replace(tzinfo=None)
     late = [(3, 1, 1, now - timedelta(hours=2), now)]
     run("ingest", write_file(tmp_path / "b", INBOX, late), "--then", "nothing")
     run("refresh")
@@ -57,6 +56,22 @@ def test_from_exports_to_a_current_state(run, spark, tmp_path):
     assert "stream_load_files" in run("history")
 
 
+def test_single_entities_the_queue_and_retractions_by_a_given_clock(run, spark, tmp_path):
+    events = history(1, "A1@0") + history(2, "A1@60") + history(3, "A1@120")
+    run("setup")
+    run("set-zone", "America/New_York")
+    run("keep-time-copy")
+    run("load-strict", write_file(tmp_path / "events", LEDGER, events))
+    store = Store(spark, str(tmp_path / "store"))
+    run("refresh-entity", 3)
+    assert column(store.read(STORED_STATE)) == [3]
+    assert "Queuedepth2,rowschanged1" in run("refresh-queued", "--now", "2024-01-02T06:00Z")
+    run("retract", "2024-01-01 02:00", "2024-01-02")
+    assert column(store.read(STORED_STATE)) == [2]
+    run("refresh", "--now", "2024-02-01 09:30")
+    assert store.snapshot().started == "2024-02-01T09:30:00"
+
+
 def test_refusals_are_explained(run, tmp_path):
     assert "Nostore" in run("refresh", status=1)
     run("setup")

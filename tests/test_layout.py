@@ -11,8 +11,8 @@ from eventstate.model import LEDGER, VISIT_KEY
 from eventstate.operators.keys import KeySet
 from eventstate.sources import layout
 from tests import brute_force
-from tests.comparing import assert_rows, in_order, plan_of
-from tests.samples import frame, tangled_ledger, write_file
+from tests.comparing import assert_rows, column, in_order, plan_of
+from tests.samples import frame, history, tangled_ledger, write_file
 from tests.sessions import KEEP_PARTITIONS, session_with
 
 EVENTS = tangled_ledger(6)
@@ -66,3 +66,12 @@ def test_buckets_save_the_state_its_large_shuffle(spark, tmp_path):
     table = layout.write_bucketed(frame(spark, EVENTS), "by_visit", path, VISIT_KEY, buckets=4)
     assert plan_of(latest_state(table)).count("hashpartitioning") == 1
     assert_rows(latest_state(table), brute_force.states(EVENTS))
+
+
+def test_no_writer_of_buckets_gets_a_whole_hot_visit(scaled_spark, tmp_path):
+    events = EVENTS + history(7_000, " ".join(f"X1@{at}" for at in range(2_000)))
+    rows, path = frame(scaled_spark, events), str(tmp_path / "bucketed")
+    table = layout.write_bucketed(rows, "with_hot_visit", path, VISIT_KEY, buckets=8)
+    shares = table.where("entity_id = 7000").groupBy("_metadata.file_name").count()
+    assert max(column(shares, "count")) < 2_000 / 4
+    assert_rows(latest_state(table), brute_force.states(events))

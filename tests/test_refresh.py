@@ -24,12 +24,12 @@ from eventstate.model import (
 from eventstate.operators.merge import apply_changes, classify_changes, effective_changes
 from eventstate.operators.state import HAS_ARRIVAL, latest_state_all_ties
 from eventstate.plans import queue, refresh, upkeep
-from eventstate.plans.merging import change_feed
+from eventstate.plans.merging import change_feed, replay_changes
 from eventstate.plans.parameters import read_cursor, set_cursor
 from eventstate.plans.strategies import time_strategies
 from eventstate.plans.views import latest_row_view
 from tests import brute_force
-from tests.comparing import assert_rows, column, plan_of
+from tests.comparing import assert_rows, column, plan_of, scans_of
 from tests.samples import (
     RULE_EVENTS,
     RULE_STATES,
@@ -190,6 +190,34 @@ def test_catching_up_skips_the_runs_made_and_its_feed_rebuilds_the_target(store)
     assert_rows(replica, brute_force.rebuilt(RULE_EVENTS))
 
 
+def test_catching_up_reads_the_ledger_once_and_publishes_what_single_runs_would(store):
+    (ledger,) = fill(store, LEDGER, tangled_ledger(13, 300))
+    starts = [datetime(2024, 6, day) for day in (1, 26, 30)]
+    with scans_of(ledger) as scans:
+        together = refresh.catch_up_schedule(store, starts)
+    assert len(scans) == 1
+    assert [seen.started for seen in store.latest_snapshots(3)] == [s.isoformat() for s in starts]
+    fill(store, STORED_STATE)
+    fill(store, PARAMETERS)
+    singly = refresh.catch_up_schedule(store, starts, replace(ENTITY_STATE, derive_runs=None))
+    for start in starts:
+        assert_rows(together[start].changes, singly[start].changes)
+
+
+def test_merges_at_the_same_time_replay_in_their_order_and_only_once(stale):
+    copy, version = replace(STORED_STATE, name="copy"), stale.snapshot().version
+    fill(stale, copy, STORED)
+    refresh.merge_changed(stale, now=minute(50))
+    fill(stale, LEDGER, EVENTS, history(5, "a1@45") + history(3, "A2@45"))
+    refresh.merge_changed(stale, now=minute(50))
+    feed = change_feed(stale, STORED_STATE, version)
+    replay_changes(stale, copy, feed.orderBy(F.desc("change_no")).union(feed))
+    assert_rows(stale.read(copy), stale.read(STORED_STATE))
+    replayed = stale.snapshot()
+    assert replay_changes(stale, copy, feed.orderBy("change_no").limit(6)).affected == 0
+    assert stale.snapshot() == replayed
+
+
 def test_the_feed_passes_over_a_consolidation_but_not_over_a_rebuild(stale):
     version = stale.snapshot().version
     refresh.refresh_key(stale, 5)
@@ -234,8 +262,8 @@ def test_a_compacted_ledger_gives_the_same_state_after_any_further_events(store)
 
 def test_the_same_jobs_maintain_a_view_with_a_composite_key(store):
     columns = {"site": TEXT, "gate": BIGINT, "at": TIME, "reading": BIGINT}
-    readings = Table("readings", RAW, columns)
-    latest = Table("latest_reading", DERIVED, columns, key=("site", "gate"))
+    readings = Table("readings", RAW, columns, optional=tuple(columns))
+    latest = Table("latest_reading", DERIVED, columns, ("site", "gate"), optional=("reading",))
     view = latest_row_view(readings, latest, "at", ties=["reading"])
     first = [("a", 1, minute(1), 5), ("a", 1, minute(1), 6), ("a", 2, minute(1), None)]
     fill(store, readings, [*first, (None, 1, minute(1), 1), ("a", 1, None, 9)])

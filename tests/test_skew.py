@@ -104,9 +104,17 @@ def test_a_salted_join_refuses_to_multiply_unmatched_lookup_rows(skewed):
         salted_join(skewed, skewed, ["g"], "full")
 
 
-def test_a_salted_join_refuses_keys_that_would_hash_differently(spark):
-    with pytest.raises(TypeError, match="same types"):
-        salted_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
+@pytest.mark.parametrize("types", [("int", "bigint"), ("bigint", "int"), ("string", "bigint")])
+def test_joins_give_the_same_rows_on_both_sides_of_their_limits(spark, scaled_spark, types):
+    def joined(session):
+        key, other = (f"CAST(if(id < 200, 3, id % 9) AS {kind}) AS key" for kind in types)
+        rows = session.range(300).selectExpr(key, "id", "map('id', id) AS _salt")
+        lookup = session.range(200, 205).selectExpr(other)
+        marks = session.range(0, 250, 40).selectExpr("int(id) AS mark")
+        both = lookup_join(rows, lookup, ["key"], "left_anti"), join_next(rows, "id", marks, "mark")
+        return [sorted(some.collect(), key=lambda row: row.id) for some in both]
+
+    assert joined(scaled_spark) == joined(spark)
 
 
 def test_a_salted_join_spreads_even_exact_copies(spark):
