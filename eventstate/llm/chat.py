@@ -60,7 +60,7 @@ class ChatTemplate:
         return self._escaped.sub(r"\1", text)
 
     def render(self, turns: Iterable[Mapping]) -> tuple[str, list[tuple[int, int]]]:
-        """The text and loss spans of turns with an ``index``, ``is_last``, ``role`` and ``text``."""
+        """Text and loss spans of turns with an ``index``, ``is_last``, ``role`` and ``text``."""
         output = Output()
         for turn in turns:
             values = turn["role"], turn["text"], turn["index"], turn["index"] == 1, turn["is_last"]

@@ -23,7 +23,8 @@ def _gnu(name: str, short: str) -> Family:
 
 
 def _creative_commons(name: str, short: str) -> Family:
-    return Family((f"Creative Commons {name}", f"CC {short}"), (f"creativecommons.org/licenses/{short}",))
+    names = (f"Creative Commons {name}", f"CC {short}")
+    return Family(names, (f"creativecommons.org/licenses/{short}",))
 
 
 FAMILIES = {
@@ -104,6 +105,9 @@ CITATIONS = (
 )
 VERSIONS = ("", "", " 2.0", " 3.0", " 4.0", " 4.0 International", ", Version 2.0", ", version 3")
 
+# Stand-ins for the name of a licence that belongs to none of the families.
+UNLISTED_NAMES = ("Unlisted", "Unlisted License", "Other Public License")
+
 # Sentences that share words with licences and grant none of the families above.
 NEAR_MISSES = (
     "All rights and duties of members are set out in the terms of the club.",

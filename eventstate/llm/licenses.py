@@ -23,7 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventstate.llm.documents import words_of
-from eventstate.llm.license_templates import CITATIONS, FAMILIES, NEAR_MISSES, VERSIONS, Family
+from eventstate.llm.license_templates import (
+    CITATIONS,
+    FAMILIES,
+    NEAR_MISSES,
+    UNLISTED_NAMES,
+    VERSIONS,
+    Family,
+)
 from eventstate.sources.scratch import Staged
 from eventstate.sources.tables import literal_rows
 
@@ -49,11 +56,13 @@ class LicenseModel:
     unknown_bias: float
 
     def probabilities(self, scores: Column) -> Column:
-        shifted = F.transform(scores, lambda x, n: x + F.when(n == 0, self.unknown_bias).otherwise(0))
-        odds = F.transform(shifted, lambda x: F.exp((x - F.array_max(scores)) / self.temperature))
-        return F.aggregate(
-            odds, F.lit(0.0), lambda total, x: total + x, lambda z: F.transform(odds, lambda x: x / z)
-        )
+        def weight(score: Column, label: Column) -> Column:
+            shifted = score + F.when(label == 0, self.unknown_bias).otherwise(0)
+            return F.exp((shifted - F.array_max(scores)) / self.temperature)
+
+        weights = F.transform(scores, weight)
+        total = F.aggregate(weights, F.lit(0.0), lambda so_far, one: so_far + one)
+        return F.transform(weights, lambda one: one / total)
 
 
 def train_license_model(
@@ -129,7 +138,7 @@ def scan_licenses(
 
 
 def document_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
-    """One row per ``doc_id``, null included: its confirmed ``licenses`` and all its ``findings``."""
+    """One row per ``doc_id``, null included: its confirmed ``licenses`` and its ``findings``."""
     found = scan_licenses(docs, model)
     findings = found.select("doc_id", F.struct(*found.drop("doc_id").columns).alias("finding"))
     confirmed = F.when(F.col("finding.confirmed"), F.col("finding.family"))
@@ -179,7 +188,7 @@ def _holds_any(pairs: set[str], templates: list[list[str]]) -> bool:
 def _examples(
     families: Mapping[str, Family], prose: list[str], variations: int
 ) -> Iterator[tuple[int, str]]:
-    """Labelled paragraphs. Half of the statements are set into prose, so that it cannot hide one."""
+    """Labelled paragraphs. Half of the statements follow prose, so that it cannot hide one."""
     random = Random(0)
 
     def cited(name: str) -> str:
@@ -191,12 +200,13 @@ def _examples(
         return " ".join(word for at, word in enumerate(words) if at not in lost)
 
     def placed(statement: str) -> str:
-        return f"{random.choice(prose)} {statement}" if prose and random.random() < 0.5 else statement
+        is_embedded = prose and random.random() < 0.5
+        return f"{random.choice(prose)} {statement}" if is_embedded else statement
 
     yield from ((0, text) for text in ["", *prose])
     for _ in range(variations):
         yield 0, placed(random.choice(NEAR_MISSES))
-        yield 0, placed(cited(random.choice(("Unlisted", "Unlisted License", "Other Public License"))))
+        yield 0, placed(cited(random.choice(UNLISTED_NAMES)))
     for label, family in enumerate(families.values(), 1):
         for text in random.choices(family.names + family.notices, k=variations):
             yield label, placed(cited(text) if text in family.names else worn(text))

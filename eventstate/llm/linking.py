@@ -41,7 +41,7 @@ class Likeness:
 
 
 def shared_buckets(nodes: DataFrame) -> Staged:
-    """From ``node``, ``copies`` and an array of ``buckets``: the members of buckets with several."""
+    """From ``node``, ``copies`` and an array of ``buckets``: those who share a bucket."""
     members = nodes.select("node", "copies", F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("members"))
     with Staged(sizes.where("members > 1")) as shared:
@@ -75,9 +75,11 @@ def _links_to_leaders(followers: DataFrame, likeness: Likeness) -> DataFrame:
     tiles = F.ceil(F.max("members") / TILE_ROWS.get(followers.sparkSession)).alias("tiles")
     left = followers.groupBy("node", "leader").agg(tiles)
     right = followers.groupBy(F.col("leader").alias("node")).agg(tiles)
+    one_tile = "array(xxhash64(leader, pmod(xxhash64(node), tiles)))"
+    every_tile = "transform(sequence(0L, tiles - 1), n -> xxhash64(node, n))"
     pairs = _close_pairs(
-        left.selectExpr("node", "array(xxhash64(leader, pmod(xxhash64(node), tiles))) AS tiles"),
-        right.selectExpr("node", "transform(sequence(0L, tiles - 1), n -> xxhash64(node, n)) tiles"),
+        left.withColumn("tiles", F.expr(one_tile)),
+        right.withColumn("tiles", F.expr(every_tile)),
         F.lit(True),
         likeness,
     )

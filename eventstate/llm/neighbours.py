@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from eventstate.llm.hnsw import BATCH, Graph
@@ -93,14 +93,16 @@ class VectorIndex:
         )
         found = left.cogroup(right).applyInArrow(hits, _HIT)
         others = found.withColumn("vec_id", F.explode("vec_ids")).where("vec_id != query_id")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(nearest_first)
         ranked = others.select("query_id", rank.alias("rank"), "vec_id", "score")
         return ranked.where(F.col("rank") <= k)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
     """The share of the ``exact`` neighbours that were ``found``; 1 if there are none."""
-    hits = exact.join(found.selectExpr("query_id", "vec_id", "1 hit"), ["query_id", "vec_id"], "left")
+    pair = ["query_id", "vec_id"]
+    hits = exact.join(found.selectExpr(*pair, "1 AS hit"), pair, "left")
     return hits.selectExpr("coalesce(avg(coalesce(hit, 0)), 1)").first()[0]
 
 
@@ -118,7 +120,7 @@ def _each_below(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
-def _spread(rows: DataFrame, groups: int, *keys: str):
+def _spread(rows: DataFrame, groups: int, *keys: str) -> GroupedData:
     """Grouped over a fixed number of tasks; Spark would merge them, as they have few bytes."""
     return rows.repartition(groups * _TASKS_PER_GROUP, *keys).groupBy(*keys)
 

@@ -143,7 +143,7 @@ def _exchange(placed: Staged, capacity: int, seed: int) -> Staged:
 
 
 def _repacked(rows: pd.DataFrame, capacity: int) -> pd.DataFrame:
-    """The best of leaving the pool as it is, repacking its unfilled sequences, and repacking all."""
+    """The best of leaving the pool alone, repacking its unfilled sequences, and repacking all."""
     is_filled = rows.groupby("sequence_id")["length"].transform("sum") == capacity
     topped_up = pd.concat([rows[is_filled], best_fit_decreasing(rows[~is_filled], capacity)])
     options = [rows, topped_up, best_fit_decreasing(rows, capacity)]

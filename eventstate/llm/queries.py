@@ -51,7 +51,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     encoded = encode_pieces(read(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL))
-    return encoded.selectExpr("doc_id", "array_size(piece_ids) n_pieces", "piece_ids", "round_trips")
+    n_pieces = F.array_size("piece_ids").alias("n_pieces")
+    return encoded.select("doc_id", n_pieces, "piece_ids", "round_trips")
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page judged by ``URL_LIST`` or, where that is silent, by rules mined from its verdicts."""
+    """Each page judged by ``URL_LIST`` or, where that is silent, by rules mined from it."""
     listed = literal_rows(spark, URL_LIST, "host string, path string, verdict string")
     return judge_urls(read(spark, data_dir, "pages").select("page_id", "url"), listed).drop("url")
 

@@ -83,7 +83,8 @@ class _Codec:
         surfaces = pa.ListArray.from_arrays(bounds, self._surfaces.take(ids), mask=lists.is_null())
         texts = []
         for start, spelled in zip(bounds, pc.binary_join(surfaces, b"").to_pylist(), strict=False):
-            if spelled and next(n for n in ids[start:] if machine.surfaces[n]) in machine.spaced_ids:
+            visible = (number for number in ids[start:] if machine.surfaces[number])
+            if spelled and next(visible) in machine.spaced_ids:
                 spelled = spelled[1:]
             texts.append(spelled if spelled is None else _as_text(spelled))
         return pa.array(texts, pa.string())

@@ -28,11 +28,11 @@ def sketch(text: Column, shingle_words: int = SHINGLE_WORDS, scale: int = SCALE)
         raise ValueError("The shingle length and the scale must be positive")
 
     def of_words(words: Column) -> Column:
+        def shingle_hash(start: Column) -> Column:
+            return F.shiftrightunsigned(F.xxhash64(F.slice(words, start, shingle_words)), 1)
+
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (shingle_words - 1), F.lit(1)))
-        hashes = F.transform(
-            starts, lambda at: F.shiftrightunsigned(F.xxhash64(F.slice(words, at, shingle_words)), 1)
-        )
-        kept = F.filter(hashes, lambda value: value <= (_HASH_RANGE - 1) // scale)
+        kept = rescale(F.transform(starts, shingle_hash), scale)
         return F.when(F.size(words) > 0, F.sort_array(F.array_distinct(kept))).otherwise(F.array())
 
     # Passing the words as the one element of an array has them computed once, not once per use.

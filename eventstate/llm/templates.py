@@ -1,6 +1,6 @@
 """The chat template language: parsed to a tree, folded, and turned into closures.
 
-A template is text with these tags, where a ``-`` inside a delimiter strips the white space beside it::
+A template is text with these tags, where a ``-`` inside a delimiter strips the space beside it::
 
     {{ expression }}                                     writes a value
     {% for message in messages %} ... {% endfor %}       once, at the top level

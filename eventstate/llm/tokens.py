@@ -7,7 +7,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
-from itertools import pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -34,8 +34,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     """Each document's token ids, closed by ``end_id``, in pieces of at most ``capacity``.
 
     Only a longer document is cut, and only its first piece can be short. A row has ``doc_id``,
-    ``piece`` (from 0), ``start``, ``length`` and the ``ids`` as little-endian 32-bit numbers. A null
-    or empty text is just ``end_id``. Every input row is cut by itself, whatever its id; its other
+    ``piece`` (from 0), ``start``, ``length`` and the ``ids`` as little-endian 32-bit numbers. A
+    null or empty text is just ``end_id``. Every input row is cut by itself, whatever its id; its other
     columns are left out. ``tokenizer_path`` is a ``tokenizers`` file, read once and shipped.
     """
     definition = Path(tokenizer_path).read_bytes()
@@ -103,9 +103,9 @@ def _encoder(definition: bytes) -> WordwiseEncoder:
     tokenizer.no_padding()
 
     def encode(words: list[str]) -> Iterable[list[int]]:
-        for first in range(0, len(words), 1024):
-            some = tokenizer.encode_batch_fast(words[first : first + 1024], add_special_tokens=False)
-            yield from (encoding.ids for encoding in some)
+        for some in batched(words, 1024):
+            encodings = tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
+            yield from (encoding.ids for encoding in encodings)
 
     return WordwiseEncoder(_word_ends if _splits_at_words(tokenizer) else lambda _: False, encode)
 

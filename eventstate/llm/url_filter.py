@@ -1,7 +1,7 @@
 """Allowing or blocking pages by their URL, with built-in functions and Spark's FP-growth only.
 
-A curated list decides where it fits. Elsewhere, association rules decide: combinations of URL tokens
-that were mined from labelled URLs, such as ``host:casino, path:bonus -> block``.
+A curated list decides where it fits. Elsewhere, association rules decide: combinations of URL
+tokens that were mined from labelled URLs, such as ``host:casino, path:bonus -> block``.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ class Mining:
 
 
 def with_host_and_path(pages: DataFrame) -> DataFrame:
-    """Add what follows the first ``://`` of ``url``: the ``host``, A-Z lower-cased, and the ``path``.
+    """Add the ``host``, A-Z lower-cased, and the ``path`` after the first ``://`` of ``url``.
 
     Both are empty for a null URL or one without ``://``.
     """
@@ -49,9 +49,12 @@ def with_host_and_path(pages: DataFrame) -> DataFrame:
 
 
 def judge_urls(
-    pages: DataFrame, listed: DataFrame, labelled: DataFrame | None = None, mining: Mining = Mining()
+    pages: DataFrame,
+    listed: DataFrame,
+    labelled: DataFrame | None = None,
+    mining: Mining = Mining(),
 ) -> DataFrame:
-    """Add ``host``, ``path`` and a ``verdict`` to every row, repeated or not, with the reason for it.
+    """Add ``host``, ``path`` and a ``verdict`` to every row, repeated or not, with its reason.
 
     ``listed`` has a ``host``, ``path`` and ``verdict`` per entry; see :func:`match_list`. Its best
     entry is named in ``rule`` and decides. Else the most confident ``mined_rule`` does, and else
@@ -59,21 +62,17 @@ def judge_urls(
     ``verdict`` of ``labelled``; by default those are the pages that the list decides.
     """
     key = unused_name("_url", pages)
-    with Staged(pages.select("url").distinct().withColumn("key", _url_key())) as urls:
-        with Staged(match_list(urls.rows, listed)) as decided:
-            rules = mine_rules(decided.rows if labelled is None else labelled, mining)
-            strongest = F.max(F.struct("confidence", "support", "verdict", "antecedent")).alias("best")
-            mined = _matches(urls.rows, rules).groupBy("key").agg(strongest)
-            both = decided.rows.withColumn("key", _url_key()).join(mined, "key", "full")
-            verdicts = Staged(
-                both.select(
-                    F.col("key").alias(key),
-                    "rule",
-                    F.coalesce("verdict", "best.verdict").alias("verdict"),
-                    F.array_join("best.antecedent", ", ").alias("mined_rule"),
-                    "best.confidence",
-                )
-            )
+    with (
+        Staged(pages.select("url").distinct().withColumn(key, _url_key())) as urls,
+        Staged(match_list(urls.rows, listed)) as decided,
+        mine_rules(decided.rows if labelled is None else labelled, mining) as rules,
+    ):
+        best = F.max(F.struct("confidence", "support", "verdict", "antecedent")).alias("best")
+        mined = _matches(urls.rows, rules).groupBy(key).agg(best)
+        reasons = decided.rows.withColumn(key, _url_key()).join(mined, key, "full")
+        verdict = F.coalesce("verdict", "best.verdict").alias("verdict")
+        mined_rule = F.array_join("best.antecedent", ", ").alias("mined_rule")
+        verdicts = Staged(reasons.select(key, "rule", verdict, mined_rule, "best.confidence"))
     keyed = with_host_and_path(pages.drop(*ADDED_COLUMNS)).withColumn(key, _url_key())
     judged = lookup_join(keyed, verdicts.rows, [key], "left", verdicts.size)
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(ALLOW))).drop(key)
@@ -105,15 +104,15 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> Staged:
     the ``token`` that it is indexed under, its rarest. It is left out if a part of its antecedent
     gives the same verdict as confidently.
     """
-    with Staged(labelled.select("url", F.col("verdict").alias("label")).dropna().distinct()) as urls:
+    examples = labelled.select("url", F.col("verdict").alias("label")).dropna().distinct()
+    support = F.expr("count_if(label = verdict)")
+    figures = support.alias("support"), (support / F.count("*")).alias("confidence")
+    with Staged(examples) as urls:
         least = max(math.ceil(mining.min_support * urls.size), mining.min_count)
-        with _candidate_rules(urls, least, mining) as candidates:
-            counted = _matches(urls.rows, candidates).groupBy("token", "antecedent", "verdict").agg(
-                F.expr("count_if(label = verdict) AS support"),
-                F.expr("count_if(label = verdict) / count(*) AS confidence"),
-            )
-            is_sound = (F.col("support") >= least) & (F.col("confidence") >= mining.min_confidence)
-            sound = Staged(counted.where(is_sound))
+        is_sound = (F.col("support") >= least) & (F.col("confidence") >= mining.min_confidence)
+        with _candidate_rules(urls.rows, least, mining.basket_tokens) as candidates:
+            matches = _matches(urls.rows, candidates).groupBy("token", "antecedent", "verdict")
+            sound = Staged(matches.agg(*figures).where(is_sound))
     with sound:
         narrow = sound.rows.selectExpr("antecedent tokens", "verdict label", "confidence reached")
         needless = _look_up(narrow, sound).where(
@@ -123,30 +122,36 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> Staged:
         return Staged(sound.rows.join(dropped, ["antecedent", "verdict"], "left_anti"))
 
 
-def _candidate_rules(urls: Staged, least: int, mining: Mining) -> Staged:
-    """The frequent token sets that end in a verdict."""
-    items = urls.rows.select("url", "label", F.explode(_tokens()).alias("token"))
+def _candidate_rules(urls: DataFrame, least: int, basket_tokens: int) -> Staged:
+    """The token sets that FP-growth finds at least ``least`` times together with one verdict."""
+    items = urls.select("url", "label", F.explode(_tokens()).alias("token"))
+    uses, purity = F.sum("count"), F.max("count") / F.sum("count")
     by_label = items.groupBy("token", "label").count()
-    usage = by_label.groupBy("token").agg(
-        F.sum("count").alias("uses"), (F.max("count") / F.sum("count")).alias("purity")
-    )
-    with Staged(usage.where(F.col("uses") >= least)) as frequent:
-        telling = F.sort_array(F.collect_list(F.struct("purity", "uses", "token")), asc=False)
-        label = F.concat(F.lit(_LABEL), "label")
-        basket = F.array_append(F.slice(telling["token"], 1, mining.basket_tokens), label)
-        known = lookup_join(items, frequent.rows, ["token"], size=frequent.size)
-        with Staged(known.groupBy("url", "label").agg(basket.alias("items"))) as baskets:
-            share = min((least - 0.5) / max(baskets.size, 1), 1.0)
-            sets = FPGrowth(minSupport=share).fit(baskets.rows).freqItemsets
-            rules = sets.selectExpr(
-                f"sort_array(filter(items, item -> NOT startswith(item, '{_LABEL}'))) antecedent",
-                f"explode(filter(items, item -> startswith(item, '{_LABEL}'))) AS label",
-            )
-            verdict = F.substr("label", F.lit(len(_LABEL) + 1)).alias("verdict")
-            spread = rules.select("antecedent", verdict, F.explode("antecedent").alias("token"))
-            used = lookup_join(spread, frequent.rows, ["token"], size=frequent.size)
-            rarest = F.min(F.struct("uses", "token"))["token"].alias("token")
-            return Staged(used.groupBy("antecedent", "verdict").agg(rarest))
+    usage = by_label.groupBy("token").agg(uses.alias("uses"), purity.alias("purity"))
+    with (
+        Staged(usage.where(F.col("uses") >= least)) as frequent,
+        Staged(_baskets(items, frequent, basket_tokens)) as baskets,
+    ):
+        share = min((least - 0.5) / max(baskets.size, 1), 1.0)
+        sets = FPGrowth(minSupport=share).fit(baskets.rows).freqItemsets
+        rules = sets.selectExpr(
+            f"sort_array(filter(items, item -> NOT startswith(item, '{_LABEL}'))) AS antecedent",
+            f"explode(filter(items, item -> startswith(item, '{_LABEL}'))) AS label",
+        )
+        verdict = F.substr("label", F.lit(len(_LABEL) + 1)).alias("verdict")
+        tokens = rules.select("antecedent", verdict, F.explode("antecedent").alias("token"))
+        used = lookup_join(tokens, frequent.rows, ["token"], size=frequent.size)
+        rarest = F.min(F.struct("uses", "token"))["token"].alias("token")
+        return Staged(used.groupBy("antecedent", "verdict").agg(rarest))
+
+
+def _baskets(items: DataFrame, frequent: Staged, basket_tokens: int) -> DataFrame:
+    """Each URL's label, with those of its frequent tokens that lean most to one verdict."""
+    telling = F.sort_array(F.collect_list(F.struct("purity", "uses", "token")), asc=False)
+    label = F.concat(F.lit(_LABEL), "label")
+    basket = F.array_append(F.slice(telling["token"], 1, basket_tokens), label)
+    known = lookup_join(items, frequent.rows, ["token"], size=frequent.size)
+    return known.groupBy("url", "label").agg(basket.alias("items")).select("items")
 
 
 def _matches(urls: DataFrame, rules: Staged) -> DataFrame:

@@ -100,8 +100,8 @@ def test_a_huge_conversation_is_rendered_in_parts_that_join_up(scaled_spark):
 
 def test_odd_rows_have_defined_results(spark):
     long_text, template = "é" * 3_000_000, ChatMl()
-    rows = [(1, 1, "user", "b"), (1, 1, "assistant", None), (1, None, None, "a"), (1, 1, "user", "b")]
-    rows += [(None, 0, "assistant", long_text)]
+    rows = [(1, 1, "user", "b"), (1, 1, "assistant", None), (1, None, None, "a")]
+    rows += [rows[0], (None, 0, "assistant", long_text)]
     parts = format_conversations(with_clashes(table(spark, rows)), template).collect()
     assert {part.conv_id: list(template.read_turns(part.text)) for part in parts} == {
         1: [("", "a"), ("assistant", ""), ("user", "b"), ("user", "b")],

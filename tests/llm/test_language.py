@@ -55,7 +55,8 @@ def test_switches_are_found_and_context_settles_ambiguous_words(spark, model):
     parts = ["bcd fab aeio dub caf", "klm nak aeio lum min mekl nol", "rst tusß sor"]
     text = ", ".join(parts)
     row = tag_languages(documents(spark, [(1, text)]), model).first()
-    assert [(text[span.start : span.end], span.lang) for span in row.spans] == [*zip(parts, LETTERS)]
+    assert [text[span.start : span.end] for span in row.spans] == parts
+    assert [span.lang for span in row.spans] == list(LETTERS)
     assert (row.lang_pred, row.score) == ("bb", pytest.approx(7 / 15, abs=0.05))
 
 

@@ -25,7 +25,9 @@ def fewest_sequences(lengths: list[int], capacity: int) -> int:
     def in_order(order: tuple) -> int:
         count = room = 0
         for length in order:
-            count, room = (count, room - length) if length <= room else (count + 1, capacity - length)
+            if length > room:
+                count, room = count + 1, capacity
+            room -= length
         return count
 
     return min(map(in_order, permutations(lengths)))

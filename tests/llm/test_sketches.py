@@ -53,7 +53,8 @@ def test_sketches_merge_and_rescale(spark):
 def test_odd_texts_have_defined_sketches(spark):
     assert set(compare(spark, zip(ODD_TEXTS, ODD_TEXTS, strict=True)).collect()) == {(1, 1)}
     assert compare(spark, [(None, "a b"), ("a b", "")], scale=1).collect() == [(0, 0), (0, 0)]
-    texts = documents(spark, enumerate([None, "", "a b"])).select(as_text(sketch(F.col("text"), 5, 1)))
+    docs = documents(spark, enumerate([None, "", "a b"]))
+    texts = docs.select(as_text(sketch(docs.text, scale=1)))
     assert [len(row[0]) for row in texts.collect()] == [0, 0, 16]
 
 
