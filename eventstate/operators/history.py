@@ -70,7 +70,8 @@ def states_by_run(ledger: DataFrame, periods: Sequence[Period], load_time: str)
     """
     cursors, starts = ([timestamp(time) for time in times] for times in zip(*periods, strict=True))
     first_run = sum((F.col(load_time) > start).cast("int") for start in starts)
-    states = _cumulative_states(ledger.where(F.col(load_time) <= starts[-1]), first_run, len(starts))
+    seen = ledger.where(F.col(load_time) <= starts[-1])
+    states = _cumulative_states(seen, first_run, len(starts))
     taken = states.where(F.col("last_event_ts") > F.get(F.array(*cursors), "stage"))
     return taken.select(F.col("stage").alias("run_no"), *STORED_STATE.columns)
 
@@ -160,7 +161,7 @@ def _changes(events: DataFrame) -> Iterator[DataFrame]:
         lapsing = claims.rows.where(f"{HAS_ARRIVAL} AND until IS NOT NULL").selectExpr(
             "entity_id", "event_ts AS start", "until AS end", f"{_CLAIM} AS value"
         )
-        with Staged(lapsing) as intervals, upper_envelope(intervals.rows, ["entity_id"]) as envelope:
+        with Staged(lapsing) as spans, upper_envelope(spans.rows, ["entity_id"]) as envelope:
             window = SlicedWindow(sample, ["entity_id"], ["event_ts"])
             yield _changing_instants(_steps(claims.rows, envelope.rows, sample), window)
 

@@ -137,8 +137,8 @@ def write_changes(run: Run, target: Table, records: DataFrame) -> MergeResult:
         raise ConstraintError(message, changes.where(incomplete))
     if written.size:
         run.point(feed, written.paths)
-        more_files = scan_tasks(changes) * counts["inserted"] // written.size
-        run.rewrite_files(target, files, lambda old: apply_changes(old, changes, target), more_files)
+        growth = scan_tasks(changes) * counts["inserted"] // written.size
+        run.rewrite_files(target, files, lambda rows: apply_changes(rows, changes, target), growth)
     run.counts.update(counts, affected=written.size)
     return MergeResult(changes, **counts)
 

@@ -104,8 +104,8 @@ def consolidate_files(
                 pieces = small if len(small) > 1 else []
             if pieces:
                 rows = run.read(arranged, pieces)
-                spread = spread_by_range(rows, arranged) if table.sort_by else rows.hint("rebalance")
-                joined = run.move(arranged, spread)
+                rows = spread_by_range(rows, arranged) if table.sort_by else rows.hint("rebalance")
+                joined = run.move(arranged, rows)
                 run.point(arranged, sorted(set(run.paths(arranged)) - set(pieces)) + joined.paths)
                 run.counts["written"] += joined.size
     return run.counts["written"]

@@ -72,7 +72,8 @@ def replay_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh.merge_changed(store, now=NEXT_WEEK)
 
     records = change_feed(store, STORED_STATE, copied)
-    replica = working_copy(spark, data_dir).adopt({STATE_COPY: [table_path(data_dir, STORED_STATE)]})
+    replica = working_copy(spark, data_dir)
+    replica.adopt({STATE_COPY: [table_path(data_dir, STORED_STATE)]})
     replay_changes(replica, STATE_COPY, records)
 
     merge_no = F.when(F.max(CHANGE_NO) > after_first, 2).otherwise(1)
@@ -122,7 +123,8 @@ def maintain_access_paths(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.col("event_ts") > timestamp(cursor)).alias("recent_events"),
             F.count("*").alias("history_events"),
         )
-        merged = counts.where("recent_events > 0").join(store.read(STORED_STATE), "entity_id", "left")
+        taken = counts.where("recent_events > 0")
+        merged = taken.join(store.read(STORED_STATE), "entity_id", "left")
         report = merged.join(actions, "entity_id", "left").fillna({ACTION: NONE})
         reports.append(report.select(F.lit(run_no).cast("bigint").alias("run_no"), "*"))
     return union_all(reports)
@@ -175,8 +177,10 @@ def checked_writes(spark: SparkSession, data_dir: str) -> DataFrame:
         attempt(checked.checked_upsert, STORED_STATE, states.rows)
         attempt(checked.checked_upsert, STORED_STATE, states.rows.where(HAS_ARRIVAL))
     attempt(checked.checked_append, PARAMETERS, read_table(spark, data_dir, PARAMETERS))
-    counts = ", ".join(f"{name}_rows bigint" for name in ("offered", "null", "limit", "type", "key"))
-    schema = f"write_no bigint, {counts}, write_status string, table_rows bigint"
+    schema = (
+        "write_no bigint, offered_rows bigint, null_rows bigint, limit_rows bigint, "
+        "type_rows bigint, key_rows bigint, write_status string, table_rows bigint"
+    )
     return literal_rows(spark, report, schema)
 
 
@@ -187,7 +191,8 @@ CHECKED_WRITES_SQL = f"""
              loaded_ts IS NOT NULL OR count(*) OVER (PARTITION BY {EVENT_COLUMNS}) > 1 AS clashes
       FROM event_inbox LEFT JOIN event_ledger USING ({EVENT_COLUMNS})
     ), fresh AS (
-      SELECT {EVENT_COLUMNS} FROM ({VALID_INBOX_SQL}) EXCEPT SELECT {EVENT_COLUMNS} FROM event_ledger
+      SELECT {EVENT_COLUMNS} FROM ({VALID_INBOX_SQL})
+      EXCEPT SELECT {EVENT_COLUMNS} FROM event_ledger
     ), wild AS (FROM fresh WHERE event_type_id NOT BETWEEN 0 AND 255),
     grown AS MATERIALIZED (
       SELECT {EVENT_COLUMNS} FROM event_ledger UNION ALL FROM fresh WHERE NOT EXISTS (FROM wild)
@@ -271,13 +276,15 @@ SITE_CLOCK_CYCLE_SQL = f"""
 
 
 def retract_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the target, take four days' loads back, and return the target rows that this changed."""
+    """Build the target, take four days' loads back, and return the rows that this changed."""
     store = working_copy(spark, data_dir, LEDGER)
     refresh.refresh_full(store)
     return load.retract_load(store, *FAULTY_LOAD).changes
 
 
-_REMAINING_SQL = "FROM event_ledger WHERE loaded_ts < '{}' OR loaded_ts >= '{}'".format(*FAULTY_LOAD)
+_REMAINING_SQL = f"""
+    FROM event_ledger WHERE loaded_ts < '{FAULTY_LOAD[0]}' OR loaded_ts >= '{FAULTY_LOAD[1]}'
+"""
 RETRACT_LOAD_SQL = f"""
     WITH built AS ({rebuild_sql()}), rebuilt AS ({rebuild_sql(_REMAINING_SQL)})
     SELECT entity_id, rebuilt.* EXCLUDE (entity_id),

@@ -20,7 +20,7 @@ class SiteClock:
     zone: str | None = None
 
     def read(self, now: datetime | None = None) -> datetime:
-        """The time at an instant, by default the present. A ``now`` without a zone is such a time."""
+        """The time at an instant, by default the present. A ``now`` with no zone is kept."""
         instant = now or datetime.now(UTC)
         if instant.tzinfo is None:
             return instant

@@ -67,7 +67,8 @@ def scans_of(path: str) -> Iterator[list[str]]:
         action = getattr(owner, name)
 
         def run(self, *args, **kwargs):
-            leaves = getattr(self, "_df", self)._jdf.queryExecution().optimizedPlan().collectLeaves()
+            rows = self._df if isinstance(self, DataFrameWriter) else self
+            leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
             for leaf in (leaves.apply(at) for at in range(leaves.size())):
                 is_file_scan = leaf.nodeName() == "LogicalRelation"
                 if is_file_scan and path in leaf.relation().location().rootPaths().toString():

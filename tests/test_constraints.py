@@ -45,7 +45,8 @@ def test_an_ordinary_write_reports_over_long_text(spark, tmp_path):
 def test_a_checked_append_counts_every_broken_rule(store):
     fill(store, LEDGER, RULE_EVENTS)
     before, fresh = store.snapshot(), history(50, "A1@1 L1@2")
-    flawed = [RULE_EVENTS[0], fresh[0], *[(None, 256, 1, START, START)] * 2, (1, 9, 1, START, START)]
+    flawed = [RULE_EVENTS[0], fresh[0], (1, 9, 1, START, START)]
+    flawed += [(None, 256, 1, START, START)] * 2
     verdict = checked_append(store, LEDGER, frame(store.spark, fresh + flawed))
     assert verdict == Verdict(7, null_rows=2, limit_rows=2, reference_rows=3, key_rows=3)
     assert store.snapshot() == before
