@@ -11,6 +11,11 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
+def document_lot() -> Column:
+    """A number from 0 to 1 for drawing samples, the same for a document in every run."""
+    return F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1) / 2.0**63
+
+
 def words_of(text: Column) -> Column:
     """The lower-cased runs of letters and digits; none for a null text."""
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\pL\pN\pM]+"), 0)

@@ -22,7 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventstate.llm.documents import words_of
+from eventstate.llm.documents import document_lot, words_of
 from eventstate.llm.license_templates import (
     CITATIONS,
     FAMILIES,
@@ -79,8 +79,9 @@ def train_license_model(
     """
     paragraphs = F.split(F.make_valid_utf8("text"), _PARAGRAPH_END)
     drawn = F.get(paragraphs, F.pmod(F.hash("text"), F.size(paragraphs)))
-    lots = docs.where("text IS NOT NULL").select(
-        F.xxhash64("doc_id", "text").alias("lot"), F.left(drawn, F.lit(sample_chars)).alias("text")
+    is_drawn = document_lot() <= 2 * sample_paragraphs / max(docs.count(), 1)
+    lots = docs.where(F.isnotnull("text") & is_drawn).select(
+        document_lot().alias("lot"), F.left(drawn, F.lit(sample_chars)).alias("text")
     )
     templates = [pairs for family in families.values() for pairs in _template_pairs(family)]
     prose = [
