@@ -107,4 +107,6 @@ def spread_by_range(rows: DataFrame, table: Table, files: int | None = None) ->
     """``rows`` partitioned so that each file of the table gets its own range of the sort order."""
     if not table.sort_by:
         return rows
+    if files == 1:
+        return rows.coalesce(1)
     return rows.repartitionByRange(*([files] if files else []), *map(F.expr, table.sort_by))
