@@ -149,8 +149,8 @@ def _steps(claims: DataFrame, envelope: DataFrame, sample: Sample) -> DataFrame:
 def _changes(events: DataFrame) -> Iterator[DataFrame]:
     """The instants at which an entity's ``state`` differs from the one ``before``.
 
-    ``before`` is null at an entity's first instant. ``next_ts`` is its next change, and
-    ``previous_ts`` the one before, as far as they lie in the same slice.
+    ``before`` is null at an entity's first instant. ``next_ts`` is its next change if that lies in
+    the same slice. ``at_edge`` marks the first and last change of each slice of a hot entity.
 
     The best claim that never lapses is a running maximum. The few that do lapse are intervals, and
     the best of those is their upper envelope. The tables behind the result are removed at the end
@@ -189,7 +189,8 @@ def _changing_instants(steps: DataFrame, window: SlicedWindow) -> DataFrame:
         .withColumn("previous_ts", F.lag("event_ts").over(in_order))
         .withColumn("next_ts", F.lead("event_ts").over(in_order))
     )
-    return window.without_seeds(changes)
+    at_edge = window.is_sliced() & (F.isnull("previous_ts") | F.isnull("next_ts"))
+    return window.without_seeds(changes).withColumn("at_edge", at_edge)
 
 
 def state_history(events: DataFrame) -> DataFrame:
@@ -199,9 +200,9 @@ def state_history(events: DataFrame) -> DataFrame:
     The current version has a null ``valid_to``. ``events`` may not hold an event twice.
     """
     with _changes(events) as changes:
-        starts = Staged(changes.select(*_INSTANT, "previous_ts", "next_ts", "state.*")).rows
+        starts = Staged(changes.select(*_INSTANT, "at_edge", "next_ts", "state.*")).rows
     # Only a slice's last version lacks its end, so the window needs at most two rows per slice.
-    at_edge = F.isnull("previous_ts") | F.isnull("next_ts")
+    at_edge = F.col("at_edge")
     following = F.lead("event_ts").over(Window.partitionBy("entity_id").orderBy("event_ts"))
     edges = starts.where(at_edge).withColumn("next_ts", F.coalesce("next_ts", following))
     return edges.unionByName(starts.where(~at_edge)).selectExpr(

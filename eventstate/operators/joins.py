@@ -40,8 +40,7 @@ def salted_join(
         return rows.join(lookup, list(keys), how)
     # Keys that the join takes for equal must be hot on both sides, whatever their own types.
     compared = rows.select(*keys).union(lookup.select(*keys)).schema
-    is_hot = hot.is_hot([F.col(key.name).cast(key.dataType) for key in compared])
-    salts = F.when(is_hot, hot.most_slices).otherwise(1)
+    salts = F.when(hot.is_hot_as(compared), hot.most_slices).otherwise(1)
     # The partition id separates exact copies and, unlike a random number, is the same on a retry.
     salt = F.pmod(F.hash(row_hash(rows), F.spark_partition_id()), salts)
     name = unused_name("_salt", rows, lookup)

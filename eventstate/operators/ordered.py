@@ -101,6 +101,10 @@ class SlicedWindow:
             return Window.partitionBy(*self._group).orderBy(*order)
         return Window.partitionBy(*self._group, SLICE).orderBy(F.desc(SEED), *order)
 
+    def is_sliced(self) -> Column:
+        """Whether a row's group is cut into slices."""
+        return self._hot.is_hot()
+
     def without_seeds(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.isnull(SEED)).drop(SLICE, SEED) if self._hot else rows
 

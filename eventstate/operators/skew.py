@@ -14,6 +14,7 @@ from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructType
 
 from eventstate.operators.search import SortedRows, exact_json
 from eventstate.settings import MIN_SLICE_ROWS, shuffle_partitions
@@ -66,17 +67,23 @@ class HotGroups:
     ):
         sample = rows if isinstance(rows, Sample) else Sample.of(rows, size)
         self._hash = F.xxhash64(F.lit(0), *group)
-        self._types = [field.dataType for field in sample.rows.select(*group).schema]
+        self._fields = sample.rows.select(*group).schema.fields
         self._hashes: list[int] = []
         self.most_slices = 1
 
+        # Unlike the hashes, the hot values of a leading integer column let Parquet skip pages.
+        is_integer = group and isinstance(self._fields[0].dataType, IntegralType)
+        self._leading = group[0] if is_integer else None
+        self._leading_values: set[int] = set()
+
         positions = sample.rows.select(self._hash.alias("_group"), *order)
-        cuts, drawn = [], _in_order(positions) if sample.slices > 1 else []
+        cuts, drawn = [], self._in_order(sample.rows, order) if sample.slices > 1 else []
         for group_hash, members in groupby(drawn, key=itemgetter(0)):
-            texts = [row[1] for row in members]
+            _, leading_values, texts = zip(*members, strict=True)
             slices = len(texts) // SAMPLES_PER_SLICE
             if slices > 1:
                 self._hashes.append(group_hash)
+                self._leading_values |= set(leading_values) - {None}
                 self.most_slices = max(self.most_slices, slices)
                 cuts += [texts[len(texts) * at // slices] for at in range(1, slices)]
         # The cuts of a single group need not be told apart by group.
@@ -85,12 +92,21 @@ class HotGroups:
     def __bool__(self) -> bool:
         return bool(self._hashes)
 
-    def is_hot(self, values: Sequence[Column] = ()) -> Column:
-        """Whether a row belongs to a hot group; ``values`` of any type can stand in for its own."""
-        if not values:
+    def is_hot(self) -> Column:
+        """Whether a row belongs to a hot group."""
+        if self._leading is None:
             return self._hash.isin(self._hashes)
-        sampled = (value.try_cast(kind) for value, kind in zip(values, self._types, strict=True))
-        return F.xxhash64(F.lit(0), *sampled).isin(self._hashes)
+        leading = F.col(self._leading)
+        may_be_hot = leading.isin(sorted(self._leading_values)) | leading.isNull()
+        return may_be_hot & self._hash.isin(self._hashes)
+
+    def is_hot_as(self, compared: StructType) -> Column:
+        """Like :meth:`is_hot`, but the same for any two rows that are equal in these types."""
+        values = (
+            F.col(field.name).cast(compared[field.name].dataType).try_cast(field.dataType)
+            for field in self._fields
+        )
+        return F.xxhash64(F.lit(0), *values).isin(self._hashes)
 
     def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's slice: null in a small group, and rising along the order in a hot one."""
@@ -98,9 +114,11 @@ class HotGroups:
         sliced = self._cuts.count_below(hashed, self._cuts.schema.names, name, only=self.is_hot())
         return sliced.drop("_group")
 
-
-def _in_order(positions: DataFrame) -> list[Row]:
-    """Group hash and JSON text of each sampled row."""
-    by_group = positions.repartition("_group").sortWithinPartitions(*positions.columns)
-    rows = by_group.select("_group", exact_json(positions.columns)).collect()
-    return sorted(rows, key=itemgetter(0))
+    def _in_order(self, sampled: DataFrame, order: Sequence[str]) -> list[Row]:
+        """Group hash, leading value and position as JSON text for each sampled row."""
+        position = ["_group", *order]
+        by_group = sampled.withColumn("_group", self._hash).repartition("_group")
+        described = by_group.sortWithinPartitions(*position).select(
+            "_group", self._leading or F.lit(None), exact_json(position)
+        )
+        return sorted(described.collect(), key=itemgetter(0))
