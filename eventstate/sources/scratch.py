@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from functools import cache
 from tempfile import TemporaryDirectory
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
