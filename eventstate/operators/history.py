@@ -146,7 +146,7 @@ def _steps(claims: DataFrame, envelope: DataFrame, sample: Sample) -> DataFrame:
 
 
 @contextmanager
-def _changes(events: DataFrame) -> Iterator[DataFrame]:
+def _changes(events: DataFrame, sample: Sample) -> Iterator[DataFrame]:
     """The instants at which an entity's ``state`` differs from the one ``before``.
 
     ``before`` is null at an entity's first instant. ``next_ts`` is its next change if that lies in
@@ -156,8 +156,7 @@ def _changes(events: DataFrame) -> Iterator[DataFrame]:
     the best of those is their upper envelope. The tables behind the result are removed at the end
     of the block.
     """
-    events = _with_turns(events)
-    with Sample.staged(events) as sample, Staged(_claims(events, sample)) as claims:
+    with Staged(_claims(events, sample)) as claims:
         lapsing = claims.rows.where(f"{HAS_ARRIVAL} AND until IS NOT NULL").selectExpr(
             "entity_id", "event_ts AS start", "until AS end", f"{_CLAIM} AS value"
         )
@@ -199,7 +198,8 @@ def state_history(events: DataFrame) -> DataFrame:
     A version starts at an entity's first event and at each instant that changes one of the three.
     The current version has a null ``valid_to``. ``events`` may not hold an event twice.
     """
-    with _changes(events) as changes:
+    events = _with_turns(events)
+    with Sample.staged(events) as sample, _changes(events, sample) as changes:
         starts = Staged(changes.select(*_INSTANT, "at_edge", "next_ts", "state.*")).rows
     # Only a slice's last version lacks its end, so the window needs at most two rows per slice.
     at_edge = F.col("at_edge")
@@ -216,17 +216,21 @@ def daily_onsite_count(events: DataFrame) -> DataFrame:
     def on_site(state: str) -> str:
         return f"int({state}.arrival_ts IS NOT NULL AND {state}.departure_ts IS NULL)"
 
+    events = _with_turns(events)
+    # As text, even a wild time survives the trip through Python.
+    span = events.selectExpr("count(*)", "string(min(event_ts))", "string(max(event_ts))")
+    size, *ends = span.first()
     # A move of zero at each midnight carries the count into every day, also one without events.
     midnights = (
-        events.agg(days_from_to(F.min("event_ts"), F.max("event_ts")).alias("days"))
-        .select(F.explode("days").alias("day"))
+        events.sparkSession.range(1, numPartitions=1)
+        .select(F.explode(days_from_to(*map(F.lit, ends))).alias("day"))
         .select(day_start(F.col("day")).alias("event_ts"), F.lit(0).alias("move"))
     )
-    with _changes(events) as changes:
+    with Sample.staged(events, size) as sample, _changes(events, sample) as changes:
         moves = changes.selectExpr("event_ts", f"{on_site('state')} - {on_site('before')} AS move")
         moves = moves.where("move != 0").unionByName(midnights)
         net = Staged(moves.groupBy("event_ts").agg(F.sum("move").alias("move")))
-    whole_time = SlicedWindow(net.rows, [], ["event_ts"], net.size)
+        whole_time = SlicedWindow(sample, [], ["event_ts"])
     counts = whole_time.running(net.rows, F.sum, {"count": F.col("move")})
     return counts.groupBy(F.to_date("event_ts").alias("event_day")).agg(
         F.max_by("count", "event_ts").alias("closing_count"), F.max("count").alias("peak_count")

@@ -43,9 +43,9 @@ class Sample:
 
     @classmethod
     @contextmanager
-    def staged(cls, rows: DataFrame) -> Iterator[Sample]:
+    def staged(cls, rows: DataFrame, size: int | None = None) -> Iterator[Sample]:
         """For several groupings of one table: the sample is drawn once and kept for the block."""
-        sample = cls.of(rows)
+        sample = cls.of(rows, size)
         with Staged(sample.rows.hint("rebalance")) as staged:
             yield cls(staged.rows, sample.slices)
 

@@ -2,29 +2,11 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor, wait
-
 import pytest
 
 from eventstate.queries import integrity, loading, refresh, stays
 from tests.comparing import assert_matches_sql
-from tests.sessions import AS_IF_HUGE, KEEP_PARTITIONS, session_with
-
-
-def run_losing_shuffles(spark, work):
-    """Run ``work``, and make Spark forget all shuffle output once as each Spark job starts."""
-    context = spark.sparkContext
-    status, outputs = context.statusTracker(), context._jsc.sc().env().mapOutputTracker()
-    disturbed_jobs, stages = set(), set()
-    with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(work)
-        while not wait([running], timeout=0.005).done:
-            for job in set(status.getActiveJobsIds()) - disturbed_jobs:
-                disturbed_jobs.add(job)
-                stages.update(status.getJobInfo(job).stageIds)
-                outputs.removeOutputsOnExecutor(context.getConf().get("spark.executor.id"))
-    attempts = (status.getStageInfo(stage) for stage in stages)
-    return running.result(), any(info and info.currentAttemptId for info in attempts)
+from tests.sessions import AS_IF_HUGE, KEEP_PARTITIONS, run_losing_shuffles, session_with
 
 
 @pytest.mark.parametrize(
