@@ -106,4 +106,4 @@ def _as_text(spelled: bytes) -> str:
     try:
         return spelled.decode()
     except UnicodeDecodeError:
-        return re.sub("[\udc80-\udcff]", "�", spelled.decode(errors="surrogateescape"))
+        return re.sub("[\udc80-\udcff]", "\ufffd", spelled.decode(errors="surrogateescape"))

@@ -35,8 +35,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 
     Only a longer document is cut, and only its first piece can be short. A row has ``doc_id``,
     ``piece`` (from 0), ``start``, ``length`` and the ``ids`` as little-endian 32-bit numbers. A
-    null or empty text is just ``end_id``. Every input row is cut by itself, whatever its id; its other
-    columns are left out. ``tokenizer_path`` is a ``tokenizers`` file, read once and shipped.
+    null or empty text is just ``end_id``. Every input row is cut by itself, whatever its id; its
+    other columns are left out. ``tokenizer_path`` is a ``tokenizers`` file, read once and shipped.
     """
     definition = Path(tokenizer_path).read_bytes()
 

@@ -17,7 +17,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "12 345 --- !!!",
-    "ÄÖÜ İstanbul ǅ ß ﬁ é  x  y　 z",
+    "ÄÖÜ İstanbul ǅ ß ﬁ e\u0301 \u00a0x\u2028 y\u3000 z",
     "😀😀 𝔘𝔫𝔦 日本語のテキスト\x00nul",
     "  two  spaces \n\n it's  they'll,  a.b <|endoftext|> \n <s> ▁mark ",
 ]

@@ -79,7 +79,7 @@ def test_odd_lengths_have_defined_results(spark):
 @pytest.mark.parametrize("name", [BYTE_TOKENIZER, "word_bpe_49k.json"])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
     random, tokenizer = Random(2), Tokenizer.from_file(tokenizer_file(name))
-    marks = [*"  \n\r\t.,'sab1é \u0085 日", "<|endoftext|>"]
+    marks = [*"  \n\r\t.,'sab1é\u00a0\u0085\u2003日", "<|endoftext|>"]
     texts = ["".join(random.choices(marks, k=30)) for _ in range(500)]
     docs = [*enumerate(texts + ODD_TEXTS), (None, prose(random, 30_000)), (0, texts[0])]
     expected = []

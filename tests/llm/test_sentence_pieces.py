@@ -16,7 +16,7 @@ from eventstate.llm.transducer import PieceTransducer
 from eventstate.sources.tables import literal_rows
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_kept, documents, prose, with_clashes
 
-TEXTS = st.text(st.sampled_from("  \nabehnst.,1é▁ﬁ́¨Ａ") | st.characters(codec="utf-8"))
+TEXTS = st.text(st.sampled_from("  \nabehnst.,1é▁ﬁ\u0301¨Ａ") | st.characters(codec="utf-8"))
 
 
 @pytest.fixture(scope="module")
