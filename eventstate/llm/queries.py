@@ -1,4 +1,4 @@
-"""The operators with production parameters, each on a whole table of a data folder."""
+"""Operators with production parameters, each on a whole table of a data folder."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from eventstate.llm.packing import pack
 from eventstate.llm.sentence_pieces import encode_pieces
 from eventstate.llm.simhash import simhash_components
 from eventstate.llm.tokens import token_pieces, tokenizer_file
-from eventstate.llm.url_filter import ALLOW, BLOCK, judge_urls
+from eventstate.llm.url_filter import ALLOW, BLOCK
 from eventstate.sources.files import escape_glob
 from eventstate.sources.tables import literal_rows
 
@@ -37,6 +37,11 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(escape_glob(f"{data_dir.rstrip('/')}/{table}.parquet"))
 
 
+def url_list(spark: SparkSession) -> DataFrame:
+    """``URL_LIST`` as the table that :func:`eventstate.llm.url_filter.judge_urls` takes."""
+    return literal_rows(spark, URL_LIST, "host string, path string, verdict string")
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that nearly repeat an earlier one, and where those stood."""
     return dedup_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
@@ -67,12 +72,6 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return VectorIndex.build(vectors).search(vectors.where("vec_id % 20 = 0"), k=20)
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page judged by ``URL_LIST`` or, where that is silent, by rules mined from it."""
-    listed = literal_rows(spark, URL_LIST, "host string, path string, verdict string")
-    return judge_urls(read(spark, data_dir, "pages").select("page_id", "url"), listed).drop("url")
-
-
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of it."""
     return packing_plan(read(spark, data_dir, "documents"))
