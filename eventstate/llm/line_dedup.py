@@ -47,8 +47,8 @@ class LineSimilarity:
         # In a fixed-width encoding, a window is found without walking the line from its start.
         starts = f"sequence(1, greatest(length(wide) - {width - 1}, 1), 4)"
         hashes = f"transform({starts}, at -> xxhash64(substring(wide, at, {width})))"
-        once = f"transform(array(encode({line}, 'UTF-32')), wide -> array_distinct({hashes}))[0]"
-        return F.expr(f"coalesce({once}, array())")
+        once = f"transform(array(encode({line}, 'UTF-32')), wide -> {hashes})[0]"
+        return F.expr(f"coalesce(array_distinct({once}), array())")
 
     def is_reached(self, one: Column, other: Column) -> Column:
         """Whether two sets of shingles are alike, in whole numbers so that the bound is exact."""
