@@ -7,6 +7,7 @@ leaves one line of each component.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -101,10 +102,12 @@ def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each distinct line's ``node``, its number of ``copies``, and its bands as ``buckets``.
 
     As in one-permutation hashing, the shingles are dealt into parts by their hash, and each part
-    keeps ``band_rows`` minima, so a shingle updates only those. A band takes one minimum each from
-    successive parts, passing over the empty parts of a short line.
+    keeps ``band_rows`` minima, so a shingle updates only those. A few bits stand for a minimum,
+    as in b-bit MinHash. A band takes one minimum each from successive parts, passing over the empty
+    parts of a short line.
     """
-    rows, width = range(similarity.band_rows), 2 * similarity.shingle_chars
+    bands, rows = range(similarity.bands), range(similarity.band_rows)
+    width = 2 * similarity.shingle_chars
     distinct = lines.groupBy("node").agg(
         F.count("*").alias("copies"), F.encode(F.first("line"), "UTF-16LE").alias("wide")
     )
@@ -113,16 +116,23 @@ def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         "node", "copies", f"xxhash64(substring(wide, at, {width})) AS hash"
     )
     # The hashes are random, so masks that differ in their top bits order them independently.
-    masks = (F.lit((row << 64) // len(rows) - (1 << 63)) for row in rows)
-    minima = F.array(*(F.min(F.col("hash").bitwiseXOR(mask)) for mask in masks))
-    part = F.expr(f"shiftright((hash & 65535) * {similarity.bands}, 16) AS part")
+    masks = ((row << 64) // len(rows) - (1 << 63) for row in rows)
+    minima = (f"xxhash64(min(hash ^ {mask}L))" for mask in masks)
+    part = F.expr(f"shiftright((hash & 65535) * {len(bands)}, 16) AS part")
     # Both aggregations stay within the partitioning by node, so no shingle is shuffled.
-    parts = shingles.groupBy("node", "copies", part).agg(minima.alias("minima"))
-    flat = F.struct("part", *(F.col("minima")[row].alias(f"min{row}") for row in rows))
-    signed = parts.groupBy("node", "copies").agg(F.sort_array(F.collect_list(flat)).alias("parts"))
-    band = ", ".join(f"parts[(first + {row}) % size(parts)].min{row}" for row in rows)
-    buckets = f"transform(parts, (part, first) -> xxhash64({band})) AS buckets"
-    return signed.selectExpr("node", "copies", buckets)
+    parts = shingles.groupBy("node", "copies", part).agg(_spliced(minima).alias("minima"))
+    in_order = F.array(*(F.expr(f"max(if(part = {band}, minima, -1))") for band in bands))
+    signed = parts.groupBy("node", "copies").agg(F.array_remove(in_order, -1).alias("parts"))
+    keys = (_spliced(f"parts[{band + row} % size(parts)]" for row in rows) for band in bands)
+    return signed.select("node", "copies", F.array_distinct(F.array(*keys)).alias("buckets"))
+
+
+def _spliced(values: Iterable[str]) -> Column:
+    """A number, never negative, that takes its lowest bits from the first value, and so on."""
+    values = list(values)
+    width = 63 // len(values)
+    fields = (f"({value} & {(1 << width) - 1 << width * at}L)" for at, value in enumerate(values))
+    return F.expr(" | ".join(fields))
 
 
 def _suspects(lines: DataFrame, signed: DataFrame, members: DataFrame) -> Staged:
