@@ -23,6 +23,9 @@ from eventstate.sources.scratch import Staged
 
 # The signatures have more groups per task than Spark's fast aggregation map holds by default.
 _FAST_MAP_BITS = ("spark.sql.codegen.aggregate.fastHashMap.capacityBit", "20")
+# A line gets signatures until they cover this many shingles between them.
+_ENOUGH_SHINGLES = 48
+_MOST_DRAWS = 6
 
 
 @dataclass(frozen=True)
@@ -104,25 +107,30 @@ def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     As in one-permutation hashing, the shingles are dealt into parts by their hash, and each part
     keeps ``band_rows`` minima, so a shingle updates only those. A few bits stand for a minimum,
     as in b-bit MinHash. A band takes one minimum each from successive parts, passing over the empty
-    parts of a short line.
+    parts of a short line. The bands of such a line overlap so much that they tend to fail together,
+    so it gets a row for each of several independent draws.
     """
     bands, rows = range(similarity.bands), range(similarity.band_rows)
     width = 2 * similarity.shingle_chars
     distinct = lines.groupBy("node").agg(
         F.count("*").alias("copies"), F.encode(F.first("line"), "UTF-16LE").alias("wide")
     )
-    starts = f"explode(sequence(1, greatest(length(wide) - {width - 1}, 1), 2)) AS at"
-    shingles = distinct.selectExpr("*", starts).selectExpr(
-        "node", "copies", f"xxhash64(substring(wide, at, {width})) AS hash"
+    last = f"greatest(length(wide) - {width - 1}, 1)"
+    draws = f"least({_ENOUGH_SHINGLES} DIV ({last} DIV 2 + 1) + 1, {_MOST_DRAWS})"
+    shingles = (
+        distinct.selectExpr("*", f"explode(sequence(1, int({draws}))) AS draw")
+        .selectExpr("*", f"explode(sequence(1, {last}, 2)) AS at")
+        .selectExpr("node", "copies", "draw", f"xxhash64(draw, substring(wide, at, {width})) hash")
     )
     # The hashes are random, so masks that differ in their top bits order them independently.
     masks = ((row << 64) // len(rows) - (1 << 63) for row in rows)
     minima = (f"xxhash64(min(hash ^ {mask}L))" for mask in masks)
     part = F.expr(f"shiftright((hash & 65535) * {len(bands)}, 16) AS part")
     # Both aggregations stay within the partitioning by node, so no shingle is shuffled.
-    parts = shingles.groupBy("node", "copies", part).agg(_spliced(minima).alias("minima"))
+    parts = shingles.groupBy("node", "copies", "draw", part).agg(_spliced(minima).alias("minima"))
     in_order = F.array(*(F.expr(f"max(if(part = {band}, minima, -1))") for band in bands))
-    signed = parts.groupBy("node", "copies").agg(F.array_remove(in_order, -1).alias("parts"))
+    filled = F.array_remove(in_order, -1).alias("parts")
+    signed = parts.groupBy("node", "copies", "draw").agg(filled)
     keys = (_spliced(f"parts[{band + row} % size(parts)]" for row in rows) for band in bands)
     return signed.select("node", "copies", F.array_distinct(F.array(*keys)).alias("buckets"))
 
