@@ -163,18 +163,17 @@ def _later_copies(places: DataFrame) -> Staged:
 
 
 def _without_lines(docs: DataFrame, removed: Staged, positions: str) -> DataFrame:
-    key, lines = unused_name("_doc", docs), unused_name("_lines", docs)
+    key = unused_name("_doc", docs)
     # Counting lines rather than documents bounds the bytes of a broadcast.
     size = removed.rows.selectExpr("coalesce(sum(size(positions)), 0)").first()[0]
     keyed = docs.drop(positions).withColumn(key, document_key())
     joined = lookup_join(keyed, removed.rows.toDF(key, positions), [key], "left", size)
-    is_cut = F.isnotnull(positions)
-    split = joined.withColumn(lines, F.when(is_cut, F.split(F.make_valid_utf8("text"), "\n")))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
-    rest = F.array_join(F.transform(kept, lambda position: F.get(lines, position)), "\n")
-    return split.withColumns(
-        {
-            "text": F.when(is_cut, rest).otherwise(F.col("text")),
-            positions: F.coalesce(positions, F.array()),
-        }
-    ).drop(key, lines)
+
+    def rejoined(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
+        return F.array_join(F.transform(kept, lambda position: F.get(lines, position)), "\n")
+
+    # As the one element of an array the text is split once, even if a later filter inlines this.
+    rest = F.transform(F.array(F.split(F.make_valid_utf8("text"), "\n")), rejoined)[0]
+    text = F.when(F.isnotnull(positions), rest).otherwise(F.col("text"))
+    return joined.withColumns({"text": text, positions: F.coalesce(positions, F.array())}).drop(key)

@@ -57,6 +57,14 @@ def test_default_bands_find_pairs_just_above_the_threshold_and_none_below(spark)
     assert len(cut) >= 0.99 * len(above)
 
 
+def test_the_shortest_lines_that_can_be_alike_are_found_too(spark):
+    random = Random(4)
+    lines = [prose(random, 9)[:length] for length in (11, 15, 19) for _ in range(200)]
+    texts = [f"{line}\n{line}{'123'[: (len(line) - 7) // 4]}" for line in lines]
+    rows = dedup_lines(documents(spark, enumerate(texts))).collect()
+    assert sum(row.removed_lines == [1] for row in rows) >= 0.99 * len(texts)
+
+
 def test_odd_rows_have_defined_results(spark):
     long_line = prose(Random(3), 60_000)
     cases = [
@@ -72,7 +80,7 @@ def test_odd_rows_have_defined_results(spark):
         (25, "row\n" * 50_000, "row\n"),
     ]
     result = dedup_lines(with_clashes(documents(spark, [case[:2] for case in cases])))
-    rows = result.collect()
+    rows = result.where("text IS NULL OR length(text) >= 0").collect()
     assert [(row.doc_id, row.text) for row in rows] == [case[::2] for case in cases]
     assert_clashes_kept(rows)
     assert "Python" not in plan_of(result)
