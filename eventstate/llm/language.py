@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -12,12 +13,13 @@ from pyspark.sql import functions as F
 
 from eventstate.functions.columns import unused_name
 from eventstate.llm.crf import WordCrf, Words
+from eventstate.llm.documents import document_lot
 from eventstate.llm.workers import map_texts, offsets_of
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 256
-# Up to this rank Spark picks the leading rows of a group in each task, before it shuffles.
-MOST_PER_LANGUAGE = 1_000
+# A lexicon word occurs at least once in so many bytes of its language, which few words can.
+LEXICON_SPACING = 200_000
 _CHAINS, _CHAIN_WORDS, _SWITCH_CHANCE = 192, 32, 1 / 16
 _SPAN = "struct<start: int, end: int, lang: string>"
 _TAGS = f"struct<lang_pred: string, score: double, spans: array<{_SPAN}>>"
@@ -61,31 +63,36 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows with a null in either, or no letter, are passed over.
 
-    A language's lexicon is its ``lexicon_words`` most frequent words over all documents. The field
+    A lexicon is the ``lexicon_words`` most frequent common words over all documents. The field
     is fitted on a bounded sample: for each language, an excerpt of ``excerpt_chars`` from each of
     ``sample_docs`` documents. Runs of their words are spliced into chains that switch language, so
     that labels of documents teach transitions. With nothing to learn from, all is undetermined.
     """
-    if max(sample_docs, lexicon_words) > MOST_PER_LANGUAGE:
-        raise ValueError(f"Take at most {MOST_PER_LANGUAGE} documents and words per language")
     labelled = docs.select("doc_id", "text", F.col("lang").cast("string")).where(
         F.isnotnull("lang") & F.col("text").rlike(r"\pL")
     )
-    if docs.select("lang").distinct().count() > MOST_LANGUAGES:
+    by_language = labelled.groupBy("lang").agg(F.count("*"), F.sum(F.octet_length("text")))
+    totals = by_language.orderBy("lang").take(MOST_LANGUAGES + 1)
+    if len(totals) > MOST_LANGUAGES:
         raise ValueError(f"The documents have more than {MOST_LANGUAGES} values of lang")
-
-    lot = F.xxhash64("doc_id", "text")
-    start = F.pmod(lot, F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1) + 1
-    excerpt = F.make_valid_utf8(F.substring("text", start.cast("int"), excerpt_chars))
-    excerpts = _leading(labelled, [lot], sample_docs, excerpt)
-    languages = sorted(excerpts)
-    words = Words.of([text for language in languages for text in excerpts[language]])
-    if not words.counts.sum():
+    if not totals:
         return LanguageModel([UNDETERMINED], WordCrf([[]]))
+    languages, doc_counts, byte_counts = map(list, zip(*totals, strict=True))
+
+    def of_language(numbers: list[int]) -> Column:
+        return F.map_from_arrays(F.lit(languages), F.lit(numbers))[F.col("lang")]
+
+    drawn = labelled.where(document_lot() <= 2 * sample_docs / of_language(doc_counts))
+    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1) + 1
+    excerpt = F.make_valid_utf8(F.substring("text", start, excerpt_chars))
+    excerpts = _leading(drawn, [document_lot()], sample_docs, excerpt)
 
     word = F.explode(F.regexp_extract_all("text", F.lit(r"[\pL\pM]+"), 0)).alias("word")
     counts = labelled.select("lang", word).groupBy("lang", F.lower("word").alias("word")).count()
-    lexicons = _leading(counts, [F.desc("count"), F.asc("word")], lexicon_words, F.col("word"))
+    common = counts.where(F.col("count") >= of_language(byte_counts) / LEXICON_SPACING)
+    lexicons = _leading(common, [F.desc("count"), F.asc("word")], lexicon_words, F.col("word"))
+
+    words = Words.of([text for language in languages for text in excerpts[language]])
     sizes = [len(excerpts[language]) for language in languages]
     batches = _switching_chains(words, np.repeat(np.arange(len(languages)), sizes), steps)
     return LanguageModel(languages, WordCrf([lexicons[name] for name in languages]).fit(batches))
@@ -111,12 +118,12 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
 
 def _leading(rows: DataFrame, order: list[Column], count: int, value: Column) -> dict[str, list]:
-    """For each language, the ``value`` of its first ``count`` rows."""
+    """For each language, the ``value`` of the first ``count`` of its bounded number of rows."""
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
     chosen = rows.withColumn("rank", rank).where(F.col("rank") <= count)
-    found: dict[str, list] = {}
+    found: dict[str, list] = defaultdict(list)
     for language, _, text in sorted(chosen.select("lang", "rank", value).collect()):
-        found.setdefault(language, []).append(text)
+        found[language].append(text)
     return found
 
 
@@ -126,7 +133,7 @@ def _switching_chains(
     """Chains that read on in the sample, and now and then jump to a random word of it."""
     random, labels = np.random.default_rng(0), np.repeat(labels, words.counts)
     size = _CHAINS * _CHAIN_WORDS
-    for _ in range(batches):
+    for _ in range(batches if len(labels) else 0):
         jumps = random.integers(len(labels), size=size) * (random.random(size) < _SWITCH_CHANCE)
         chosen = np.cumsum(jumps + 1) % len(labels)
         yield words.spellings.take(chosen), labels[chosen].reshape(_CHAINS, _CHAIN_WORDS)
