@@ -112,7 +112,12 @@ def tag_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The unchanged rows of which one known language makes up at least ``min_score``."""
+    """The unchanged rows of which one known language makes up at least ``min_score``.
+
+    A model that has learned nothing cannot tell, and rejects only the texts without a letter.
+    """
+    if model.languages == [UNDETERMINED]:
+        return docs.where(F.col("text").rlike(r"\pL"))
     score = map_texts(docs, lambda texts: model.tag(texts).field("score"), "double")
     return docs.where(score >= max(min_score, np.finfo(float).tiny))
 

@@ -44,9 +44,9 @@ def test_forward_backward_equals_summing_over_all_labellings():
 
 
 def test_words_are_runs_of_letters_with_their_marks():
-    words = Words.of(["😀Ab, éx1y", "", "️ 12", "Z"])
+    words = Words.of(["😀Ab, e\u0301x1y", "", "\ufe0f 12", "Z"])
     spellings = [word.decode("utf-32-le") for word in words.spellings.to_pylist()]
-    assert spellings == ["ab", "éx", "y", "z"]
+    assert spellings == ["ab", "e\u0301x", "y", "z"]
     assert list(zip(words.starts, words.ends, strict=True)) == [(1, 3), (5, 8), (9, 10), (0, 1)]
     assert list(words.counts) == [3, 0, 0, 1]
 
@@ -87,3 +87,5 @@ def test_with_nothing_to_learn_from_all_is_undetermined(spark):
     untrained = train_language_model(labelled(spark, []))
     assert tag_languages(documents(spark, []), untrained).collect() == []
     assert tag_languages(documents(spark, [(1, "abc")]), untrained).first()[2:4] == ("und", 0)
+    docs = documents(spark, [(1, "abc"), (2, "123"), (3, None)])
+    assert keep_identified(docs, untrained).collect() == [(1, "abc")]
