@@ -21,6 +21,8 @@ MOST_LANGUAGES = 256
 # A lexicon word occurs at least once in so many bytes of its language, which few words can.
 LEXICON_SPACING = 200_000
 _CHAINS, _CHAIN_WORDS, _SWITCH_CHANCE = 192, 32, 1 / 16
+# Tagging needs some tens of bytes for each byte of text.
+_SLICE_BYTES = 1 << 20
 _SPAN = "struct<start: int, end: int, lang: string>"
 _TAGS = f"struct<lang_pred: string, score: double, spans: array<{_SPAN}>>"
 
@@ -106,7 +108,7 @@ def tag_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     points from 0, end excluded. A null text, or one without a letter, is ``und`` with score 0.
     """
     tags = unused_name("_tags", docs)
-    tagged = docs.withColumn(tags, map_texts(docs, model.tag, _TAGS))
+    tagged = docs.withColumn(tags, map_texts(docs, model.tag, _TAGS, _SLICE_BYTES))
     fields = {name: F.col(tags)[name] for name in ("lang_pred", "score", "spans")}
     return tagged.withColumns(fields).drop(tags)
 
@@ -118,7 +120,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     """
     if model.languages == [UNDETERMINED]:
         return docs.where(F.col("text").rlike(r"\pL"))
-    score = map_texts(docs, lambda texts: model.tag(texts).field("score"), "double")
+    score = map_texts(docs, lambda texts: model.tag(texts).field("score"), "double", _SLICE_BYTES)
     return docs.where(score >= max(min_score, np.finfo(float).tiny))
 
 

@@ -37,12 +37,14 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(f"{folder.qualified()}/{name}")
 
 
-def map_texts(docs: DataFrame, compute: Callable[[pa.Array], pa.Array], kind: str) -> Column:
-    """A column of type ``kind``, made by ``compute`` from ``SLICE_BYTES`` of ``text`` at a time."""
+def map_texts(
+    docs: DataFrame, compute: Callable[[pa.Array], pa.Array], kind: str, size: int = SLICE_BYTES
+) -> Column:
+    """A column of type ``kind``, made by ``compute`` from ``size`` bytes of ``text`` at a time."""
     ship_library(docs.sparkSession)
 
     def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in _slices(texts)])
+        return pa.concat_arrays([compute(part) for part in _slices(texts, size)])
 
     return F.arrow_udf(in_slices, kind)(F.make_valid_utf8(F.col("text").cast("string")))
 
@@ -52,9 +54,9 @@ def offsets_of(lengths: np.ndarray | pa.Array) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def _slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices; one exceeds ``SLICE_BYTES`` by no more than its last text."""
+def _slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Consecutive slices; one exceeds ``size`` bytes by no more than its last text."""
     starts = offsets_of(pc.binary_length(texts).fill_null(0))[:-1]
-    firsts = [0, *(np.flatnonzero(np.diff(starts // SLICE_BYTES)) + 1)]
+    firsts = [0, *(np.flatnonzero(np.diff(starts // size)) + 1)]
     for first, end in zip(firsts, [*firsts[1:], len(texts)], strict=True):
         yield texts[first:end]
