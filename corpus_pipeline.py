@@ -20,7 +20,7 @@ from eventstate.sources.scratch import Staged
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that have no letter, or no language that makes up half of their words.
 
-    The model is learned from the documents that have a ``lang``; if none has, all are dropped.
+    The model is learned from the documents that have a ``lang``; if none has, any letter will do.
     """
     return keep_identified(docs, train_language_model(docs))
 
