@@ -58,7 +58,8 @@ class LineSimilarity:
         """Whether two sets of shingles are alike, in whole numbers so that the bound is exact."""
         part, whole = Fraction(self.threshold).limit_denominator(10_000).as_integer_ratio()
         sizes = F.size(one).cast("long"), F.size(other).cast("long")
-        shared = F.size(F.array_intersect(one, other)).cast("long")
+        # Between near copies the difference is small, and so cheaper to list than the overlap.
+        shared = sizes[0] - F.size(F.array_except(one, other))
         may_reach = F.least(*sizes) * whole >= F.greatest(*sizes) * part
         return may_reach & (shared * (part + whole) >= (sizes[0] + sizes[1]) * part)
 
