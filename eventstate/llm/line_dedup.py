@@ -126,12 +126,13 @@ def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     # The hashes are random, so masks that differ in their top bits order them independently.
     masks = ((row << 64) // len(rows) - (1 << 63) for row in rows)
     minima = (f"xxhash64(min(hash ^ {mask}L))" for mask in masks)
-    part = F.expr(f"shiftright((hash & 65535) * {len(bands)}, 16) AS part")
+    # Parts are numbered on from draw to draw, since each further grouping column costs per shingle.
+    part = F.expr(f"shiftright((draw * 65536 + (hash & 65535)) * {len(bands)}, 16) AS part")
     # Both aggregations stay within the partitioning by node, so no shingle is shuffled.
-    parts = shingles.groupBy("node", "copies", "draw", part).agg(_spliced(minima).alias("minima"))
-    in_order = F.array(*(F.expr(f"max(if(part = {band}, minima, -1))") for band in bands))
-    filled = F.array_remove(in_order, -1).alias("parts")
-    signed = parts.groupBy("node", "copies", "draw").agg(filled)
+    parts = shingles.groupBy("node", "copies", part).agg(_spliced(minima).alias("minima"))
+    in_order = (F.expr(f"max(if(part % {len(bands)} = {band}, minima, -1))") for band in bands)
+    filled = F.array_remove(F.array(*in_order), -1).alias("parts")
+    signed = parts.groupBy("node", "copies", F.expr(f"part DIV {len(bands)}")).agg(filled)
     keys = (_spliced(f"parts[{band + row} % size(parts)]" for row in rows) for band in bands)
     return signed.select("node", "copies", F.array_distinct(F.array(*keys)).alias("buckets"))
 
