@@ -3,10 +3,15 @@
 Unlike a sketch of a fixed size, such a *scaled* sketch grows with its text, and a shingle is kept
 or not wherever it stands. So a sketch of several texts is the union of theirs, and the share of a
 short text that lies in a huge one can be read from the two. Only built-in functions are used.
+
+A text with a few shingles may have none below the threshold. It keeps its lowest hash all the same,
+or it would look like a copy of every other such text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,31 +26,35 @@ _HASH_RANGE = 1 << 63
 def sketch(text: Column, shingle_words: int = SHINGLE_WORDS, scale: int = SCALE) -> Column:
     """The ascending distinct hashes, in the lowest ``1 / scale`` of their range, of all shingles.
 
-    Words are lower-cased runs of letters and digits. A text with fewer words than a shingle is one
-    shingle. A null or wordless text has an empty sketch, and so may one with only a few shingles.
+    Words are lower-cased runs of letters and digits. A text with fewer words than a shingle, or
+    with nothing but symbols, is one shingle. Only a null, empty or blank text has an empty sketch.
     """
     if min(shingle_words, scale) < 1:
         raise ValueError("The shingle length and the scale must be positive")
 
     def of_words(words: Column) -> Column:
         def shingle_hash(start: Column) -> Column:
-            return F.shiftrightunsigned(F.xxhash64(F.slice(words, start, shingle_words)), 1)
+            return _hash(F.slice(words, start, shingle_words))
 
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (shingle_words - 1), F.lit(1)))
-        kept = rescale(F.transform(starts, shingle_hash), scale)
-        return F.when(F.size(words) > 0, F.sort_array(F.array_distinct(kept))).otherwise(F.array())
+        hashes = F.when(F.size(words) > 0, F.transform(starts, shingle_hash))
+        return hashes.when(text.rlike(r"\S"), F.array(_hash(text))).otherwise(F.array())
 
-    # Passing the words as the one element of an array has them computed once, not once per use.
-    return F.transform(F.array(F.transform(words_of(text), lambda w: F.xxhash64(w))), of_words)[0]
+    return rescale(_once(F.transform(words_of(text), lambda w: F.xxhash64(w)), of_words), scale)
 
 
 def rescale(hashes: Column, scale: int) -> Column:
     """The sketch as it would be at a larger ``scale``."""
-    return F.filter(hashes, lambda value: value <= (_HASH_RANGE - 1) // scale)
+
+    def kept(every: Column) -> Column:
+        below = F.filter(every, lambda value: value <= (_HASH_RANGE - 1) // scale)
+        return F.sort_array(F.array_union(below, F.array_compact(F.array(F.array_min(every)))))
+
+    return _once(hashes, kept)
 
 
 def merge(one: Column, other: Column) -> Column:
-    """The sketch of the shingles of both."""
+    """The sketch of the shingles of both. Until rescaled, it keeps the lowest hash of each."""
     return F.sort_array(F.array_union(one, other))
 
 
@@ -87,3 +96,12 @@ def contained_in(sketched: DataFrame, merged: DataFrame) -> DataFrame:
     share = F.coalesce(F.try_divide(F.count("is_known"), F.count("hash")), F.lit(0.0))
     found = lookup_join(hashes, known, ["hash"], "left")
     return found.groupBy("doc_id").agg(share.alias("containment"))
+
+
+def _hash(value: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(value), 1)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``. As the one element of an array, it is computed once, not once per use."""
+    return F.transform(F.array(value), use)[0]

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -58,6 +59,19 @@ def test_odd_texts_have_defined_sketches(spark):
     assert [len(row[0]) for row in texts.collect()] == [0, 0, 16]
 
 
+def test_short_and_wordless_texts_resemble_only_their_copies(spark):
+    texts = [prose(Random(seed), 3) for seed in range(40)] + ["?!", "*** ***", ""]
+    assert set(compare(spark, pairwise(texts)).collect()) == {(0, 0)}
+    assert set(compare(spark, zip(texts, texts, strict=True)).collect()) == {(1, 1)}
+
+
+def test_a_short_text_is_found_in_a_merged_sketch_that_it_went_into(spark):
+    docs = documents(spark, [(seed, prose(Random(seed), 3)) for seed in range(40)])
+    docs = docs.withColumn("sketch", sketch(docs.text))
+    found = sketches.contained_in(docs, sketches.merge_all(docs.where("doc_id < 20")))
+    assert_rows(found, [(seed, int(seed < 20)) for seed in range(40)])
+
+
 def test_documents_are_held_against_a_merged_sketch(any_spark):
     one, two, three = (prose(Random(seed), 300) for seed in range(3))
 
