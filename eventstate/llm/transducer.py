@@ -11,6 +11,9 @@ A unigram piece weighs its negative log-probability. BPE scores are ranks, whose
 But a sequence is the BPE encoding exactly if merging leaves each two neighbours as they are, so the
 acceptor gives such steps the weight zero and all others infinity. Either way, the encoding is the
 shortest path through the input composed with the cascade. States are built as they are reached.
+
+A user-defined piece, such as a turn marker, passes the normaliser unchanged and is the only way
+across its stretch of the input. Of those that overlap, the first and then the longest is taken.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ import re
 from collections.abc import Iterable
 from functools import lru_cache
 from heapq import heappop, heappush
-from itertools import pairwise
+from itertools import batched, pairwise
 from math import inf
 
 import numpy as np
@@ -44,7 +47,8 @@ class Normaliser:
         # A character that continues no rule puts the rewriter back in its start state.
         continuing = _one_of(char for source in self._rules for char in source[1:])
         single = _one_of(source for source in self._rules if len(source) == 1)
-        self._stretches = re.compile(f".?{continuing}+|{single}", re.DOTALL)
+        kept = _longest_of(one.piece for one in model.pieces if one.type == _Kind.USER_DEFINED)
+        self._stretches = re.compile(f"({kept})|.?{continuing}+|{single}", re.DOTALL)
 
     def __call__(self, text: str) -> str:
         is_empty = not text
@@ -57,6 +61,8 @@ class Normaliser:
         return prefix + text.replace(SPACE_MARK, " ")
 
     def _rewrite(self, match: re.Match) -> str:
+        if match[1]:
+            return match[1]
         stretch, start, output = match[0], 0, []
         while start < len(stretch):
             source = stretch[start : start + self._longest]
@@ -68,7 +74,7 @@ class Normaliser:
 
 
 class PieceTransducer:
-    """The cascade for a unigram or BPE model with byte fallback and no user-defined pieces."""
+    """The cascade for a unigram or BPE model with byte fallback."""
 
     def __init__(self, serialised: bytes):
         model = _supported(ModelProto.FromString(serialised))
@@ -77,6 +83,7 @@ class PieceTransducer:
         self._ids: dict[str, int] = {}
         self._costs: dict[str, float] = {}
         self._byte_ids: dict[int, int] = {}
+        self._user_ids: dict[str, int] = {}
         # The inverse transducer has one state, and for each id an arc that writes these bytes.
         self.surfaces = [b""] * len(model.pieces)
         for number, piece in enumerate(model.pieces):
@@ -84,6 +91,8 @@ class PieceTransducer:
             if piece.type == _Kind.NORMAL:
                 self._ids[text], self._costs[text] = number, -piece.score
                 self.surfaces[number] = text.encode()
+            elif piece.type == _Kind.USER_DEFINED:
+                self._user_ids[text], self.surfaces[number] = number, text.encode()
             elif piece.type == _Kind.BYTE:
                 self.surfaces[number] = bytes.fromhex(text[3:-1])
                 self._byte_ids[self.surfaces[number][0]] = number
@@ -92,7 +101,9 @@ class PieceTransducer:
                 self.surfaces[number] = model.trainer_spec.unk_surface.encode()
         # The ids whose leading space the normaliser has added if they open a text.
         has_prefix = model.normalizer_spec.add_dummy_prefix
-        self.spaced_ids = {n for text, n in self._ids.items() if has_prefix and text[0] == " "}
+        spelled = self._ids | self._user_ids
+        self.spaced_ids = {n for text, n in spelled.items() if has_prefix and text[0] == " "}
+        self._user_pieces = re.compile(f"({_longest_of(self._user_ids)})")
 
         self._start: dict = {}
         for text, cost in self._costs.items():
@@ -105,14 +116,24 @@ class PieceTransducer:
 
     def may_cut(self) -> np.ndarray:
         """For two bytes of normalised text, whether all paths pass the start state between them."""
-        table = np.ones((256, 256), bool)
+        table, texts = np.ones((256, 256), bool), self._ids | self._user_ids
         table[:, 0x80:0xC0] = False
-        for pair in {pair for text in self._ids for pair in pairwise(text.encode())}:
+        for pair in {pair for text in texts for pair in pairwise(text.encode())}:
             table[pair] = False
         return table
 
     def shortest_path(self, text: str) -> list[int]:
-        """The ids along the lightest path for a normalised text, by Dijkstra's algorithm.
+        """The ids along the lightest path for a normalised text."""
+        if not self._user_ids:
+            return self._search(text)
+        first, *others = self._user_pieces.split(text)
+        ids = self._search(first)
+        for piece, following in batched(others, 2):
+            ids += [self._user_ids[piece], *self._search(following)]
+        return ids
+
+    def _search(self, text: str) -> list[int]:
+        """The lightest path through a text without user-defined pieces, by Dijkstra's algorithm.
 
         A position is reached with only one last piece, since a prefix has only one BPE encoding.
         """
@@ -160,11 +181,15 @@ def _supported(model: ModelProto) -> ModelProto:
         raise ValueError("Only unigram and BPE models with byte fallback can be compiled")
     if spec.treat_whitespace_as_suffix or not model.normalizer_spec.escape_whitespaces:
         raise ValueError("Only models that mark a space at the start of a piece can be compiled")
-    if any(piece.type in (_Kind.USER_DEFINED, _Kind.UNUSED) for piece in model.pieces):
-        raise ValueError("Models with user-defined or unused pieces cannot be compiled")
+    if any(piece.type == _Kind.UNUSED for piece in model.pieces):
+        raise ValueError("Models with unused pieces cannot be compiled")
     return model
 
 
+def _longest_of(texts: Iterable[str]) -> str:
+    return "|".join(map(re.escape, sorted(texts, key=len, reverse=True))) or "(?!)"
+
+
 def _one_of(chars: Iterable[str]) -> str:
     listed = "".join(sorted(set(chars)))
     return f"[{re.escape(listed)}]" if listed else r"[^\s\S]"

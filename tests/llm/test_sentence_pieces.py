@@ -19,20 +19,27 @@ from tests.llm.corpus import ODD_TEXTS, assert_clashes_kept, documents, prose, w
 TEXTS = st.text(st.sampled_from("  \nabehnst.,1é▁ﬁ\u0301¨Ａ") | st.characters(codec="utf-8"))
 
 
+def add_user_pieces(model: ModelProto) -> None:
+    for text in ["<turn>", "<turn>>", "\n", "\n\n", "▁1", "1a", "ﬁ1", "ＡＡ"]:
+        model.pieces.add(piece=text, type=ModelProto.SentencePiece.USER_DEFINED)
+
+
 @pytest.fixture(scope="module")
 def model_path():
     return tokenizer_file(PIECE_MODEL)
 
 
-@pytest.fixture(scope="module", params=["bpe", "normalising", "unigram"])
+@pytest.fixture(scope="module", params=["bpe", "normalising", "user-defined", "unigram"])
 def both(request, model_path):
     """The transducer and the library's own encoder, for the model or a made-up variant of it."""
     model = ModelProto.FromString(Path(model_path).read_bytes())
-    if request.param == "normalising":
+    if request.param in ("normalising", "user-defined"):
         rules = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec()
         charsmap = NormalizerSpec.FromString(rules).precompiled_charsmap
         model.normalizer_spec.precompiled_charsmap = charsmap
         model.normalizer_spec.remove_extra_whitespaces = True
+    if request.param == "user-defined":
+        add_user_pieces(model)
     if request.param == "unigram":
         model.trainer_spec.model_type, random = TrainerSpec.UNIGRAM, Random(0)
         for piece in model.pieces:
@@ -68,6 +75,17 @@ def test_whole_tables_encode_and_decode(spark, data_dir, model_path):
             assert (row.text, row.round_trips) == (text.replace("▁", " "), "▁" not in text)
 
 
+def test_user_defined_pieces_stay_whole_and_decode(spark, model_path, tmp_path):
+    model, path = ModelProto.FromString(Path(model_path).read_bytes()), tmp_path / "own.model"
+    add_user_pieces(model)
+    path.write_bytes(model.SerializeToString())
+    library = SentencePieceProcessor(model_file=str(path))
+    texts = ["<turn>", "a<turn>>b <turn><turn", "1a 1a1a", "one\n\n\ntwo\n", "ＡＡＡ"]
+    rows = encode_pieces(documents(spark, enumerate(texts)), str(path)).collect()
+    assert [row.piece_ids for row in rows] == list(map(library.encode, texts))
+    assert all(row.round_trips for row in rows)
+
+
 def test_any_ids_decode(spark, model_path):
     library, random = SentencePieceProcessor(model_file=model_path), Random(2)
     lists = [[random.randrange(400) for _ in range(random.randrange(6))] for _ in range(300)]
