@@ -123,7 +123,7 @@ def _claims(events: DataFrame, sample: Sample) -> DataFrame:
         standing_arrival().alias("arrival_ts"),
         standing_departure().alias("departure_ts"),
         "until",
-    )
+    ).withColumn("lapses", F.expr(f"{HAS_ARRIVAL} AND until IS NOT NULL"))
 
 
 def _steps(claims: DataFrame, envelope: DataFrame, sample: Sample) -> DataFrame:
@@ -156,11 +156,11 @@ def _changes(events: DataFrame, sample: Sample) -> Iterator[DataFrame]:
     the best of those is their upper envelope. The tables behind the result are removed at the end
     of the block.
     """
-    with Staged(_claims(events, sample)) as claims:
-        lapsing = claims.rows.where(f"{HAS_ARRIVAL} AND until IS NOT NULL").selectExpr(
+    with Staged(_claims(events, sample), split_by="lapses") as claims:
+        lapsing = claims.rows.where("lapses").selectExpr(
             "entity_id", "event_ts AS start", "until AS end", f"{_CLAIM} AS value"
         )
-        with Staged(lapsing) as spans, upper_envelope(spans.rows, ["entity_id"]) as envelope:
+        with upper_envelope(lapsing, ["entity_id"]) as envelope:
             window = SlicedWindow(sample, ["entity_id"], ["event_ts"])
             yield _changing_instants(_steps(claims.rows, envelope.rows, sample), window)
 

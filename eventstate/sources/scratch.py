@@ -6,15 +6,19 @@ size, column pruning and filter pushdown, none of which a cached plan would.
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from functools import cache
 from tempfile import TemporaryDirectory
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventstate.settings import tuned
 from eventstate.sources.files import OwnFolder
 from eventstate.sources.tables import read_parquet, write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Spark sorts the rows of a split table once a task has this many files open.
+_TWO_OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", "3")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,14 +44,19 @@ class Staged:
 
     As a context manager it removes its files at the end of the block. Otherwise they stay until
     the application ends, so that a returned DataFrame can still read them.
+
+    ``split_by`` names a boolean column whose two sides get files of their own, so that a filter on
+    it reads only one of them.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, split_by: str | None = None):
         spark = rows.sparkSession
         self._folder = OwnFolder(spark, f"{shared_folder(spark)}/staged")
-        self.size = write_parquet(rows, self._folder.path)
+        with tuned(spark, *_TWO_OPEN_FILES) if split_by else nullcontext():
+            self.size = write_parquet(rows, self._folder.path, (), [split_by] if split_by else [])
         self._folder.remove_at_exit()
-        self.rows = read_parquet(spark, rows.schema, [self._folder.path])
+        has_files = self.size or not split_by
+        self.rows = read_parquet(spark, rows.schema, [self._folder.path] if has_files else [])
 
     def discard(self) -> None:
         self._folder.remove()

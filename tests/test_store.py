@@ -166,3 +166,13 @@ def test_a_cluster_must_name_its_shared_folder():
     assert Path(shared_folder(session({"spark.master": "local[2]"}))).parent.is_dir()
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
         shared_folder(session({"spark.master": "yarn"}))
+
+
+@pytest.mark.parametrize("size", [0, 1, 20])
+def test_the_sides_of_a_split_table_share_no_file(spark, size):
+    rows = spark.range(size, numPartitions=2).selectExpr("id", "id % 3 = 0 AS is_rare")
+    with Staged(rows, split_by="is_rare") as staged:
+        assert staged.size == size
+        assert_rows(staged.rows, rows)
+        sides = set(staged.rows.select(F.input_file_name(), "is_rare").collect())
+        assert len(dict(sides)) == len(sides)
