@@ -26,6 +26,7 @@ _FAST_MAP_BITS = ("spark.sql.codegen.aggregate.fastHashMap.capacityBit", "20")
 # A line gets signatures until they cover this many shingles between them.
 _ENOUGH_SHINGLES = 48
 _MOST_DRAWS = 6
+_BLANKS = " \t\r\f\v"
 
 
 @dataclass(frozen=True)
@@ -99,7 +100,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     """The lines that are not blank: ``doc``, ``position``, ``line`` and its hash, ``node``."""
     texts = docs.select(document_key().alias("doc"), F.make_valid_utf8("text").alias("text"))
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("position", "line"))
-    return lines.where(F.col("line").rlike(r"\S")).withColumn("node", F.xxhash64("line"))
+    return lines.where(F.ltrim("line", F.lit(_BLANKS)) != "").withColumn("node", F.xxhash64("line"))
 
 
 def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
