@@ -26,6 +26,7 @@ _FAST_MAP_BITS = ("spark.sql.codegen.aggregate.fastHashMap.capacityBit", "20")
 # A line gets signatures until they cover this many shingles between them.
 _ENOUGH_SHINGLES = 48
 _MOST_DRAWS = 6
+_BITMAP_WORDS = 32
 _BLANKS = " \t\r\f\v"
 
 
@@ -46,23 +47,55 @@ class LineSimilarity:
         if min(self.shingle_chars, self.bands, self.band_rows) < 1 or not 0 < self.threshold <= 1:
             raise ValueError(f"Sizes must be positive and the threshold within (0, 1]: {self}")
 
-    def shingles(self, line: str) -> Column:
-        """The hashes of the distinct shingles in a column."""
-        width = 4 * self.shingle_chars
-        # In a fixed-width encoding, a window is found without walking the line from its start.
-        starts = f"sequence(1, greatest(length(wide) - {width - 1}, 1), 4)"
-        hashes = f"transform({starts}, at -> xxhash64(substring(wide, at, {width})))"
-        once = f"transform(array(encode({line}, 'UTF-32')), wide -> {hashes})[0]"
-        return F.expr(f"coalesce(array_distinct({once}), array())")
+    def form(self) -> Column:
+        """The hashes of the distinct ``shingles`` of ``line``, and the words of its ``bitmap``."""
+        starts, hashed = self._windows()
+        hashes = f"transform({starts}, at -> {hashed})"
+        once = f"transform(array(encode(line, 'UTF-32')), wide -> {hashes})[0]"
+        # As fields that cannot be null, they are compared in code small enough for the JIT.
+        words = (F.expr(f"coalesce(bitmap[{at}], 0) AS word_{at}") for at in range(_BITMAP_WORDS))
+        return F.struct(F.expr(f"coalesce(array_distinct({once}), array()) AS shingles"), *words)
+
+    def bitmaps(self, lines: DataFrame) -> DataFrame:
+        """For each ``node``, a ``bitmap`` in which every shingle of its ``line`` has set a bit."""
+        starts, hashed = self._windows()
+        shingles = (
+            lines.selectExpr("node", "encode(line, 'UTF-32') AS wide")
+            .selectExpr("*", f"explode({starts}) AS at")
+            .selectExpr("node", f"int({hashed} & {64 * _BITMAP_WORDS - 1}) AS bit")
+        )
+        words = shingles.groupBy("node", F.expr("shiftright(bit, 6) AS word"))
+        filled = words.agg(F.expr("bit_or(shiftleft(1L, bit & 63)) AS bits"))
+        in_order = (F.expr(f"bit_or(if(word = {word}, bits, 0))") for word in range(_BITMAP_WORDS))
+        return filled.groupBy("node").agg(F.array(*in_order).alias("bitmap"))
 
     def is_reached(self, one: Column, other: Column) -> Column:
-        """Whether two sets of shingles are alike, in whole numbers so that the bound is exact."""
+        """Whether two lines, each given by its :meth:`form`, are alike.
+
+        Every bit in which the bitmaps differ stands for a shingle that only one line has. That
+        rules out most unlike pairs, and never a like one, before their shingles are compared
+        (Sandes, Teodoro and Melo, 2020). All is in whole numbers, so the threshold is exact.
+        """
         part, whole = Fraction(self.threshold).limit_denominator(10_000).as_integer_ratio()
-        sizes = F.size(one).cast("long"), F.size(other).cast("long")
+        sizes = [F.size(line["shingles"]).cast("long") for line in (one, other)]
+
+        def allows(unshared: Column) -> Column:
+            return unshared * (whole + part) <= sum(sizes) * (whole - part)
+
+        words = (one[f"word_{at}"].bitwiseXOR(other[f"word_{at}"]) for at in range(_BITMAP_WORDS))
         # Between near copies the difference is small, and so cheaper to list than the overlap.
-        shared = sizes[0] - F.size(F.array_except(one, other))
-        may_reach = F.least(*sizes) * whole >= F.greatest(*sizes) * part
-        return may_reach & (shared * (part + whole) >= (sizes[0] + sizes[1]) * part)
+        shared = sizes[0] - F.size(F.array_except(one["shingles"], other["shingles"]))
+        sizes_fit = F.least(*sizes) * whole >= F.greatest(*sizes) * part
+        return sizes_fit & allows(sum(map(F.bit_count, words))) & allows(sum(sizes) - 2 * shared)
+
+    def _windows(self) -> tuple[str, str]:
+        """Where shingles start in ``wide``, a line in UTF-32, and the hash of the one ``at`` there.
+
+        In a fixed-width encoding, a window is found without walking the line from its start.
+        """
+        width = 4 * self.shingle_chars
+        starts = f"sequence(1, greatest(length(wide) - {width - 1}, 1), 4)"
+        return starts, f"xxhash64(substring(wide, at, {width}))"
 
 
 def dedup_lines(
@@ -87,9 +120,11 @@ def dedup_lines(
     with signed:
         members = shared_buckets(signed.rows)
         suspects = _suspects(lines, signed.rows, members.rows)
-    candidates = suspects.rows.where("line IS NOT NULL").select("node", "line")
-    with members, Staged(candidates.dropDuplicates(["node"])) as texts:
-        likeness = Likeness(similarity.shingles("line"), similarity.is_reached, texts.rows)
+    texts = suspects.rows.where("line IS NOT NULL").select("node", "line").dropDuplicates(["node"])
+    with tuned(docs.sparkSession, *_FAST_MAP_BITS):
+        contents = Staged(texts.join(similarity.bitmaps(texts).hint("merge"), "node"))
+    with members, contents:
+        likeness = Likeness(similarity.form(), similarity.is_reached, contents.rows)
         groups = near_copy_groups(members, likeness)
     with suspects, groups:
         removed = _later_copies(with_root(suspects.rows.drop("line"), groups))

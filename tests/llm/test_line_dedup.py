@@ -1,10 +1,13 @@
 from __future__ import annotations
 
+from itertools import batched
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventstate.llm.line_dedup import LineSimilarity, dedup_lines
+from eventstate.sources.tables import literal_rows
 from tests.comparing import plan_of
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -57,6 +60,21 @@ def test_default_bands_find_pairs_just_above_the_threshold_and_none_below(spark)
     assert len(cut) >= 0.99 * len(above)
 
 
+def test_bitmaps_never_rule_out_a_pair_that_is_alike(spark):
+    random, similarity = Random(5), LineSimilarity()
+    lines = []
+    for words in [3, 10, 40, 200, 2_000] * 30:
+        lines.append(prose(random, words, "abcdeéß日😀"))
+        lines.append(reworded(random, lines[-1], round(words * random.uniform(0.03, 0.08))))
+    rows = literal_rows(spark, enumerate(lines), "node long, line string")
+    forms = rows.join(similarity.bitmaps(rows), "node").withColumn("form", similarity.form())
+    is_alike = similarity.is_reached(F.min_by("form", "node"), F.max_by("form", "node"))
+    found = forms.groupBy(F.expr("node DIV 2")).agg(is_alike)
+    expected = [jaccard(*map(shingles, pair)) >= 0.8 for pair in batched(lines, 2)]
+    assert sorted(found.collect()) == list(enumerate(expected))
+    assert 30 < sum(expected) < 130
+
+
 def test_the_shortest_lines_that_can_be_alike_are_found_too(spark):
     random = Random(4)
     lines = [prose(random, 9)[:length] for length in (11, 15, 19) for _ in range(200)]
