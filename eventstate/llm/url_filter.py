@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import math
 import string
+from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventstate.functions.columns import unused_name
@@ -30,8 +32,8 @@ _LONGEST_TOKEN = 64
 class Mining:
     """A rule needs ``min_support`` of the labelled URLs, ``min_count`` of them, and its confidence.
 
-    FP-growth lists every subset of a frequent basket, so a URL enters it with its ``basket_tokens``
-    most telling tokens. Support and confidence are then counted again from all tokens of all URLs.
+    FP-growth lists every subset of a frequent basket, so baskets longer than ``basket_tokens`` are
+    mined level by level instead. That only divides the work: the rules are the same for any value.
     """
 
     min_support: float = 0.01
@@ -102,7 +104,8 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> Staged:
 
     A rule has an ``antecedent``, a ``verdict``, its ``support`` as a count, its ``confidence``, and
     the ``token`` that it is indexed under, its rarest. It is left out if a part of its antecedent
-    gives the same verdict as confidently.
+    gives the same verdict as confidently. Every token of every URL counts, and an antecedent may
+    have any length, so the work grows with the number of frequent combinations.
     """
     examples = labelled.select("url", F.col("verdict").alias("label")).dropna().distinct()
     support = F.expr("count_if(label = verdict)")
@@ -110,48 +113,129 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> Staged:
     with Staged(examples) as urls:
         least = max(math.ceil(mining.min_support * urls.size), mining.min_count)
         is_sound = (F.col("support") >= least) & (F.col("confidence") >= mining.min_confidence)
-        with _candidate_rules(urls.rows, least, mining.basket_tokens) as candidates:
+        frequent = _frequent_tokens(urls.rows, least)
+        with _candidate_rules(urls.rows, frequent, least, mining) as candidates:
             matches = _matches(urls.rows, candidates).groupBy("token", "antecedent", "verdict")
             sound = Staged(matches.agg(*figures).where(is_sound))
-    with sound:
+    with frequent, sound:
         narrow = sound.rows.selectExpr("antecedent tokens", "verdict label", "confidence reached")
         needless = _look_up(narrow, sound).where(
             "verdict = label AND confidence >= reached AND size(antecedent) < size(tokens)"
         )
         dropped = needless.selectExpr("tokens AS antecedent", "verdict")
-        return Staged(sound.rows.join(dropped, ["antecedent", "verdict"], "left_anti"))
+        with Staged(sound.rows.join(dropped, ["antecedent", "verdict"], "left_anti")) as kept:
+            return Staged(_indexed(_spelled_out(kept.rows.drop("token"), frequent), frequent))
 
 
-def _candidate_rules(urls: DataFrame, least: int, basket_tokens: int) -> Staged:
-    """The token sets that FP-growth finds at least ``least`` times together with one verdict."""
-    items = urls.select("url", "label", F.explode(_tokens()).alias("token"))
-    uses, purity = F.sum("count"), F.max("count") / F.sum("count")
-    by_label = items.groupBy("token", "label").count()
-    usage = by_label.groupBy("token").agg(uses.alias("uses"), purity.alias("purity"))
-    with (
-        Staged(usage.where(F.col("uses") >= least)) as frequent,
-        Staged(_baskets(items, frequent, basket_tokens)) as baskets,
-    ):
-        share = min((least - 0.5) / max(baskets.size, 1), 1.0)
-        sets = FPGrowth(minSupport=share).fit(baskets.rows).freqItemsets
-        rules = sets.selectExpr(
-            f"sort_array(filter(items, item -> NOT startswith(item, '{_LABEL}'))) AS antecedent",
-            f"explode(filter(items, item -> startswith(item, '{_LABEL}'))) AS label",
-        )
-        verdict = F.substr("label", F.lit(len(_LABEL) + 1)).alias("verdict")
-        tokens = rules.select("antecedent", verdict, F.explode("antecedent").alias("token"))
-        used = lookup_join(tokens, frequent.rows, ["token"], size=frequent.size)
-        rarest = F.min(F.struct("uses", "token"))["token"].alias("token")
-        return Staged(used.groupBy("antecedent", "verdict").agg(rarest))
-
-
-def _baskets(items: DataFrame, frequent: Staged, basket_tokens: int) -> DataFrame:
-    """Each URL's label, with those of its frequent tokens that lean most to one verdict."""
-    telling = F.sort_array(F.collect_list(F.struct("purity", "uses", "token")), asc=False)
-    label = F.concat(F.lit(_LABEL), "label")
-    basket = F.array_append(F.slice(telling["token"], 1, basket_tokens), label)
-    known = lookup_join(items, frequent.rows, ["token"], size=frequent.size)
-    return known.groupBy("url", "label").agg(basket.alias("items")).select("items")
+def _frequent_tokens(urls: DataFrame, least: int) -> Staged:
+    """Each ``token`` with at least ``least`` ``uses``, and the ``item`` that it is mined as.
+
+    Tokens of the very same URLs, known by a 128-bit digest, are interchangeable in a rule and add
+    nothing to each other. The first of them stands for all.
+    """
+    tokens = urls.select("url", "label", F.explode(_tokens()).alias("token"))
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "url", "label")) for seed in range(2))
+    usage = tokens.groupBy("token").agg(F.count("*").alias("uses"), F.array(*halves).alias("urls"))
+    item = F.min("token").over(Window.partitionBy("uses", "urls")).alias("item")
+    return Staged(usage.where(F.col("uses") >= least).select("token", "uses", item))
+
+
+def _candidate_rules(urls: DataFrame, frequent: Staged, least: int, mining: Mining) -> Staged:
+    """Sets of items with a verdict, among them every rule.
+
+    If only short baskets support a rule, FP-growth finds it in those. Else it lies in a long one.
+    """
+    is_long = F.size("items") > mining.basket_tokens
+    with ExitStack() as stack:
+        keep = stack.enter_context
+        baskets = keep(Staged(_baskets(urls, frequent).withColumn("is_long", is_long))).rows
+        rules = _frequent_sets(baskets.where("NOT is_long"), least)
+        for level in map(keep, _levels(baskets, least)):
+            is_confident = F.expr("support / (support + against)") >= mining.min_confidence
+            rules = rules.union(level.rows.where(is_confident).select("antecedent", "verdict"))
+        return Staged(_indexed(rules, frequent))
+
+
+def _baskets(urls: DataFrame, frequent: Staged) -> DataFrame:
+    """Each URL's ``label``, with all of its ``items`` in order."""
+    tokens = urls.select("url", "label", F.explode(_tokens()).alias("token"))
+    known = lookup_join(tokens, frequent.rows.where("token = item"), ["token"], size=frequent.size)
+    items = F.sort_array(F.collect_list("item")).alias("items")
+    return known.groupBy("url", "label").agg(items).drop("url")
+
+
+def _frequent_sets(baskets: DataFrame, least: int) -> DataFrame:
+    """The sets that FP-growth finds at least ``least`` times together with one verdict."""
+    share = min((least - 0.5) / max(baskets.count(), 1), 1.0)
+    marked = baskets.selectExpr(f"array_append(items, '{_LABEL}' || label) AS items")
+    sets = FPGrowth(minSupport=share).fit(marked).freqItemsets
+    rules = sets.selectExpr(
+        f"sort_array(filter(items, item -> NOT startswith(item, '{_LABEL}'))) AS antecedent",
+        f"explode(filter(items, item -> startswith(item, '{_LABEL}'))) AS label",
+    )
+    return rules.select("antecedent", F.substr("label", F.lit(len(_LABEL) + 1)).alias("verdict"))
+
+
+def _levels(baskets: DataFrame, least: int) -> Iterator[Staged]:
+    """The frequent sets that a long basket supports, one size after another, as in Apriori.
+
+    Each item of a set must rule out some URL that speaks against the verdict. Else the set is at
+    least as confident without that item, and so is every larger one, which need not be counted.
+    """
+    alike = baskets.groupBy("items", "label", "is_long").count()
+    places = alike.selectExpr("*", "0 AS passed", "string(NULL) AS joined")
+    later = "posexplode(slice(items, passed + 1, size(items))) AS (at, item)"
+    grown = "passed + at + 1 AS passed", "concat_ws(' ', joined, item) AS joined"
+    smaller = None
+    while smaller is None or smaller.size:
+        places = places.selectExpr("*", later).selectExpr(*alike.columns, *grown)
+        sets = _counted(places, least)
+        smaller = Staged(sets if smaller is None else _sharper(sets, smaller))
+        yield smaller
+        impure = smaller.rows.where("against > 0").select("joined")
+        places = lookup_join(places, impure, ["joined"], "left_semi", smaller.size)
+
+
+def _counted(places: DataFrame, least: int) -> DataFrame:
+    """Each ``joined`` set of a long basket, with its ``support`` and the URLs ``against`` it."""
+    by_label = places.groupBy("joined", F.col("label").alias("verdict")).agg(
+        F.sum("count").alias("support"), F.max("is_long").alias("is_long")
+    )
+    against = F.sum("support").over(Window.partitionBy("joined")) - F.col("support")
+    counted = by_label.withColumns({"against": against, "antecedent": F.split("joined", " ")})
+    return counted.where(F.col("is_long") & (F.col("support") >= least)).drop("is_long")
+
+
+def _sharper(sets: DataFrame, smaller: Staged) -> DataFrame:
+    """The sets that have more URLs against them as soon as any one item is left out."""
+    less_one = "transform(antecedent, item -> concat_ws(' ', array_remove(antecedent, item)))"
+    probes = sets.selectExpr("*", f"explode({less_one}) AS part")
+    known = smaller.rows.selectExpr("joined AS part", "verdict", "against AS against_part")
+    parts = lookup_join(probes, known, ["part", "verdict"], size=smaller.size)
+    blunter = parts.where("against_part > against").groupBy(*sets.columns).count()
+    return blunter.where("count = size(antecedent)").drop("count")
+
+
+def _spelled_out(rules: DataFrame, frequent: Staged) -> DataFrame:
+    """Each rule once for every way to choose a token for each of its items."""
+    members = frequent.rows.groupBy("item").agg(F.collect_list("token").alias("tokens"))
+    items = rules.withColumn("item", F.explode("antecedent"))
+    found = lookup_join(items, members, ["item"], size=frequent.size)
+    chosen = found.groupBy(*rules.columns).agg(F.collect_list("tokens").alias("choices"))
+    longest = rules.agg(F.max(F.size("antecedent"))).first()[0] or 1
+    names = [f"token_{at}" for at in range(longest)]
+    for at, name in enumerate(names):
+        chosen = chosen.withColumn(name, F.explode_outer(F.get("choices", at)))
+    antecedent = F.sort_array(F.array_compact(F.array(*names)))
+    return chosen.withColumn("antecedent", antecedent).select(*rules.columns)
+
+
+def _indexed(rules: DataFrame, frequent: Staged) -> DataFrame:
+    """Each distinct rule with the rarest ``token`` of its antecedent."""
+    tokens = rules.withColumn("token", F.explode("antecedent"))
+    used = lookup_join(tokens, frequent.rows, ["token"], size=frequent.size)
+    rarest = F.min(F.struct("uses", "token"))["token"].alias("token")
+    return used.groupBy(*rules.columns).agg(rarest)
 
 
 def _matches(urls: DataFrame, rules: Staged) -> DataFrame:

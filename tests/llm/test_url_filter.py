@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from itertools import combinations
 from random import Random
 
@@ -84,7 +85,43 @@ def test_mined_rules_judge_what_the_list_leaves_open(spark):
 def test_urls_that_share_very_many_tokens_can_be_mined(spark):
     shared = "/".join(f"t{number}" for number in range(60))
     known = labels(spark, [(f"http://h{number}/{shared}", "block") for number in range(10)])
-    assert mine_rules(known).size == Mining.basket_tokens
+    expected = [([f"path:t{number}"], "block", 10) for number in range(60)]
+    assert_rows(mine_rules(known).rows.select("antecedent", "verdict", "support"), expected)
+
+
+def test_purer_tracking_tokens_do_not_hide_a_combination(spark):
+    tracking = "&".join(f"t{number}" for number in range(40))
+    sites = {f"casino/bonus?{tracking}": "block", "casino/news?": "allow", "shop/bonus?": "allow"}
+    known = labels(spark, [(f"http://{s}&{n}", sites[s]) for n, s in enumerate([*sites] * 9)])
+    row = judge_urls(pages(spark, ["http://casino/bonus"]), entries(spark), known).first()
+    assert (row.verdict, row.mined_rule) == ("block", "host:casino, path:bonus")
+
+
+def test_long_and_short_urls_give_the_rules_of_counting_every_combination(any_spark):
+    def subsets(words):
+        return (some for size in range(len(words)) for some in combinations(words, size + 1))
+
+    random, rows, uses, supports = Random(2), [], Counter(), Counter()
+    for number in range(120):
+        words = set(random.sample("abcdefghijk", random.choice([2, 4, 6, 9, 10])))
+        words |= {twin for word, twin in ("ax", "by") if word in words}
+        is_bad = {"a", "b", "c"} <= words or random.random() < 0.05
+        if number < 12:
+            words, is_bad = {"p", "q"}, True
+        verdict = "block" if is_bad else "allow"
+        rows.append((f"http://h{number}/{'/'.join(sorted(words))}", verdict))
+        uses.update(subsets(sorted(words)))
+        supports.update((some, verdict) for some in subsets(sorted(words)))
+    confidences = {rule: count / uses[rule[0]] for rule, count in supports.items() if count >= 12}
+    expected = [
+        ([f"path:{word}" for word in words], verdict, supports[words, verdict], confidence)
+        for (words, verdict), confidence in confidences.items()
+        if confidence >= 0.9
+        and all(confidences[some, verdict] < confidence for some in subsets(words) if some != words)
+    ]
+    assert max(len(rule[0]) for rule in expected) > 3
+    rules = mine_rules(labels(any_spark, rows), Mining(min_count=12)).rows
+    assert_rows(rules.select("antecedent", "verdict", "support", "confidence"), expected)
 
 
 def test_empty_tables(spark):
