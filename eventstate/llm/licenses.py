@@ -1,4 +1,4 @@
-"""Finding licence statements: a classifier proposes a family, and a template confirms it.
+"""Finding licence statements: a classifier proposes paragraphs, and templates confirm families.
 
 Every paragraph of every document is scored by a logistic regression on its words and word pairs.
 Its examples are variations of the templates and, for the class ``unknown``, a bounded sample of
@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import math
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import pairwise, product
 from random import Random
@@ -39,6 +39,7 @@ MIN_OVERLAP = 0.8
 # A line break ends a paragraph after a sentence or an empty line; elsewhere it only wraps it.
 _PARAGRAPH_END = r"\n(?<=[.!?\n]\r?\n)"
 _FOLDS = 5
+_TEMPLATE = "label: int, pairs: array<string>, rivals: array<int>, mask: string, cue: string"
 
 
 @dataclass(frozen=True)
@@ -108,13 +109,17 @@ def train_license_model(
 def scan_licenses(
     docs: DataFrame, model: LicenseModel, min_overlap: float = MIN_OVERLAP
 ) -> DataFrame:
-    """One row for each paragraph that the classifier takes for a licence statement.
+    """One row for each family of each paragraph that the classifier takes for a licence statement.
 
-    It has ``doc_id``, the paragraph's ``position`` from 0, the most probable ``family``, its
-    ``probability`` and the ``unknown_probability``. ``overlap`` is the largest share of the word
-    pairs of one of the family's templates that the paragraph holds; from ``min_overlap`` on, the
-    finding is ``confirmed``. Null and empty texts give no row, paragraphs of any length are read
-    whole, and a repeated row gives its findings again. Other columns are ignored.
+    Those are its most probable family and every other that is confirmed. A row has ``doc_id``, the
+    paragraph's ``position`` from 0, the ``family``, its ``probability``, which the families of a
+    paragraph share between them, and the ``unknown_probability``. ``overlap`` is the largest share
+    of the word pairs of one of the family's templates that the paragraph holds. From
+    ``min_overlap`` on, the finding is ``confirmed``, unless those words only belong to another
+    family's template, as "CC BY" does in "CC BY-NC".
+
+    Null and empty texts give no row, paragraphs of any length are read whole, and a repeated row
+    gives its findings again. Other columns are ignored.
     """
     split = F.posexplode(F.split("text", _PARAGRAPH_END)).alias("position", "paragraph")
     featured = model.vocabulary.transform(_with_terms(docs.select("doc_id", split)))
@@ -124,18 +129,16 @@ def scan_licenses(
     scored = proposed.withColumn("scores", vector_to_array(F.col("rawPrediction")))
     calibrated = scored.withColumn("chances", model.probabilities(F.col("scores")))
 
-    templates = json.dumps([_template_pairs(family) for family in model.families.values()])
-    own = F.from_json(F.lit(templates), "array<array<array<string>>>")[F.col("label") - 1]
-    shares = F.transform(own, lambda some: F.size(F.array_intersect(some, "pairs")) / F.size(some))
-    findings = calibrated.select(
+    compared = _with_families(calibrated, _templates(model.families, min_overlap), min_overlap)
+    return compared.select(
         "doc_id",
         "position",
-        F.lit([UNKNOWN, *model.families])[F.col("label")].alias("family"),
-        F.get("chances", "label").alias("probability"),
+        F.lit([UNKNOWN, *model.families])[F.col("found.label")].alias("family"),
+        F.get("chances", F.col("found.label")).alias("probability"),
         F.get("chances", 0).alias("unknown_probability"),
-        F.array_max(shares).alias("overlap"),
+        "found.overlap",
+        "found.confirmed",
     )
-    return findings.withColumn("confirmed", F.col("overlap") >= min_overlap)
 
 
 def document_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
@@ -173,9 +176,76 @@ def _with_terms(paragraphs: DataFrame) -> DataFrame:
     return paired.withColumn("terms", F.concat("words", "pairs"))
 
 
+def _with_families(paragraphs: DataFrame, templates: list[dict], min_overlap: float) -> DataFrame:
+    """Each paragraph once for every family ``found``: its ``label``, and all that are confirmed."""
+    listed = F.from_json(F.lit(json.dumps(templates)), f"array<struct<{_TEMPLATE}>>")
+    known = F.lit(sorted({pair for template in templates for pair in template["pairs"]}))
+    wording = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("wording")
+    held = F.array_intersect("pairs", known).alias("held")
+
+    def compared(template: Column) -> Column:
+        share = F.size(F.array_intersect(template["pairs"], "held")) / F.size(template["pairs"])
+        unmasked = F.regexp_replace("wording", template["mask"], F.lit(" -"))
+        is_clear = (share >= min_overlap) & F.regexp_like(unmasked, template["cue"])
+        own = (template[name].alias(name) for name in ("label", "rivals"))
+        return F.struct(*own, share.alias("share"), is_clear.alias("is_clear"))
+
+    def confirms(match: Column) -> Column:
+        # Where the wording does not tell rivals apart, the classifier does.
+        is_beaten = F.exists(match["rivals"], lambda at: F.get("matches", at)["is_clear"])
+        is_proposed = (match["label"] == F.col("label")) & (match["share"] >= min_overlap)
+        return match["is_clear"] | is_proposed & ~is_beaten
+
+    def judged(label: Column) -> Column:
+        own = F.filter("matches", lambda match: match["label"] == label)
+        overlap = F.array_max(own["share"]).alias("overlap")
+        return F.struct(label.alias("label"), overlap, F.exists(own, confirms).alias("confirmed"))
+
+    families = F.transform(F.sequence(F.lit(1), F.size("chances") - 1), judged)
+    found = F.filter(families, lambda one: one["confirmed"] | (one["label"] == F.col("label")))
+    # What a generator gives is computed once per paragraph, and not again for each template.
+    return (
+        paragraphs.select("*", F.inline(F.array(F.struct(wording, held))))
+        .withColumn("matches", F.explode(F.array(F.transform(listed, compared))))
+        .withColumn("found", F.explode(found))
+    )
+
+
+def _templates(families: Mapping[str, Family], min_overlap: float) -> list[dict]:
+    """Every template, with its ``rivals``: those of other families whose wording would confirm it.
+
+    It stands by itself where its ``cue`` is left once the ``mask`` has hidden the rivals' wording.
+    The cue is any word pair that no rival has or, if there is none, any pair of its own.
+    """
+    every = [
+        (label, " ".join(_words(text)), pairs)
+        for label, family in enumerate(families.values(), 1)
+        for text in family.names + family.notices
+        if (pairs := _word_pairs(text))
+    ]
+
+    def any_of(phrases: Iterable[str]) -> str:
+        return f" (?:{'|'.join(sorted(phrases, reverse=True))})(?= )"
+
+    def described(label: int, pairs: set[str]) -> dict:
+        rivals = [
+            at
+            for at, (other, _, theirs) in enumerate(every)
+            if other != label and len(pairs & theirs) / len(pairs) >= min_overlap
+        ]
+        mask = any_of(every[at][1] for at in rivals)
+        cue = any_of(pairs.difference(*(every[at][2] for at in rivals)) or pairs)
+        return {"label": label, "pairs": sorted(pairs), "rivals": rivals, "mask": mask, "cue": cue}
+
+    return [described(label, pairs) for label, _, pairs in every]
+
+
+def _words(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))
+
+
 def _word_pairs(text: str) -> set[str]:
-    words = re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))
-    return set(map(" ".join, pairwise(words)))
+    return set(map(" ".join, pairwise(_words(text))))
 
 
 def _template_pairs(family: Family) -> list[list[str]]:

@@ -5,6 +5,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from eventstate.llm.license_templates import FAMILIES
 from eventstate.llm.licenses import calibrate, document_licenses, scan_licenses, train_license_model
 from eventstate.llm.queries import read
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
@@ -47,6 +48,25 @@ def test_unseen_statements_get_their_family_and_clean_texts_none(spark, model):
         assert 0 <= finding.unknown_probability <= finding.probability <= 1
 
 
+def test_a_paragraph_gives_every_family_that_it_states_and_no_nested_one(spark, model):
+    # Statements made up for the test. They license nothing.
+    expected = {
+        "Dual licensed under the MIT License or the Apache License 2.0.": ["Apache", "MIT"],
+        "All rights reserved. Licensed under the Apache License 2.0.": ["Apache", "proprietary"],
+        "SPDX-License-Identifier: MIT\nSPDX-License-Identifier: GPL-2.0": ["GPL", "MIT"],
+        "Text under CC BY 4.0, photos under CC BY-NC 4.0.": ["CC-BY", "CC-BY-NC"],
+        "Text under CC BY-SA 4.0, photos under CC BY-NC 4.0.": ["CC-BY-NC", "CC-BY-SA"],
+        "Text under CC BY-NC 4.0, photos under CC BY-NC 3.0.": ["CC-BY-NC"],
+        f"{FAMILIES['LGPL'].notices[0]}. {FAMILIES['GPL'].notices[0]}.": ["GPL", "LGPL"],
+    }
+    for name, family in FAMILIES.items():
+        cited = (f"Licensed under {one}" for one in family.names)
+        expected |= {text: [name] for text in (*cited, *family.notices)}
+    texts = list(expected)
+    rows = document_licenses(documents(spark, enumerate(texts)), model).collect()
+    assert {texts[row.doc_id]: row.licenses for row in rows} == expected
+
+
 def test_the_corpus_statements_are_all_found(spark, data_dir, model):
     cues = {"MIT License": "MIT", "Apache License": "Apache", "GNU General Public License": "GPL"}
     cues |= {"CC BY-NC": "CC-BY-NC", "All rights reserved": "proprietary"}
