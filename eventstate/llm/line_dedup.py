@@ -23,8 +23,10 @@ from eventstate.sources.scratch import Staged
 
 # The signatures have more groups per task than Spark's fast aggregation map holds by default.
 _FAST_MAP_BITS = ("spark.sql.codegen.aggregate.fastHashMap.capacityBit", "20")
-# A line gets signatures until they cover this many shingles between them.
+# A line gets signatures until they cover this many distinct shingles between them.
 _ENOUGH_SHINGLES = 48
+# Most lines show within this many windows that they have enough; the others are counted whole.
+_FIRST_WINDOWS = 56
 _MOST_DRAWS = 6
 _BITMAP_WORDS = 32
 _BLANKS = " \t\r\f\v"
@@ -144,8 +146,9 @@ def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     As in one-permutation hashing, the shingles are dealt into parts by their hash, and each part
     keeps ``band_rows`` minima, so a shingle updates only those. A few bits stand for a minimum,
     as in b-bit MinHash. A band takes one minimum each from successive parts, passing over the empty
-    parts of a short line. The bands of such a line overlap so much that they tend to fail together,
-    so it gets a row for each of several independent draws.
+    parts of a line with few distinct shingles, be it short or repetitive. The bands of such a line
+    overlap so much that they tend to fail together, so it gets a row for each of several
+    independent draws.
     """
     bands, rows = range(similarity.bands), range(similarity.band_rows)
     width = 2 * similarity.shingle_chars
@@ -153,7 +156,16 @@ def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         F.count("*").alias("copies"), F.encode(F.first("line"), "UTF-16LE").alias("wide")
     )
     last = f"greatest(length(wide) - {width - 1}, 1)"
-    draws = f"least({_ENOUGH_SHINGLES} DIV ({last} DIV 2 + 1) + 1, {_MOST_DRAWS})"
+
+    def shingles_up_to(end: int | str) -> str:
+        hashes = f"transform(sequence(1, {end}, 2), at -> xxhash64(substring(wide, at, {width})))"
+        return f"size(array_distinct({hashes}))"
+
+    head = 2 * _FIRST_WINDOWS
+    has_enough = f"{last} > {head} AND {shingles_up_to(head)} > {_ENOUGH_SHINGLES}"
+    needed = f"least({_ENOUGH_SHINGLES} DIV {shingles_up_to(last)} + 1, {_MOST_DRAWS})"
+    # As the one element of an array the line is fetched once, and not copied for every window.
+    draws = f"transform(array(wide), wide -> if({has_enough}, 1, {needed}))[0]"
     shingles = (
         distinct.selectExpr("*", f"explode(sequence(1, int({draws}))) AS draw")
         .selectExpr("*", f"explode(sequence(1, {last}, 2)) AS at")

@@ -83,6 +83,17 @@ def test_the_shortest_lines_that_can_be_alike_are_found_too(spark):
     assert sum(row.removed_lines == [1] for row in rows) >= 0.99 * len(texts)
 
 
+def test_long_lines_that_repeat_a_pattern_are_found_too(spark):
+    random, texts = Random(6), []
+    for period in (4, 8, 12) * 200:
+        line = "".join(chr(random.randrange(0x4E00, 0x9FA0)) for _ in range(period)) * 30
+        other = line + "123"[: period // 4]
+        assert jaccard(shingles(line), shingles(other)) == 0.8
+        texts.append(f"{line}\n{other}")
+    rows = dedup_lines(documents(spark, enumerate(texts))).collect()
+    assert sum(row.removed_lines == [1] for row in rows) >= 0.99 * len(texts)
+
+
 def test_odd_rows_have_defined_results(spark):
     long_line = prose(Random(3), 60_000)
     cases = [
@@ -96,6 +107,7 @@ def test_odd_rows_have_defined_results(spark):
         (23, long_line + " and more", ""),
         (24, "abcdefghijk\nabcdefghijkl", "abcdefghijk"),  # Four of five shingles: exactly 0.8.
         (25, "row\n" * 50_000, "row\n"),
+        (26, "-=" * 10 + "\n" + "-=" * 200_000, "-=" * 10),
     ]
     result = dedup_lines(with_clashes(documents(spark, [case[:2] for case in cases])))
     rows = result.where("text IS NULL OR length(text) >= 0").collect()
