@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventstate.functions.columns import unused_name
 from eventstate.llm.language import keep_identified, train_language_model
 from eventstate.llm.line_dedup import dedup_lines
-from eventstate.llm.queries import packing_plan, read
+from eventstate.llm.queries import packed_tokens, read
 from eventstate.llm.simhash import drop_near_copies
 from eventstate.sources.scratch import Staged
 
@@ -43,8 +43,11 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every piece of every document in a training sequence; a null text is an empty one."""
-    return packing_plan(docs)
+    """Place every piece of every document in a training sequence; a null text is an empty one.
+
+    Pieces keep their token ``ids``, which :func:`eventstate.llm.packing.sequences` joins up.
+    """
+    return packed_tokens(docs)
 
 
 STAGES = [

@@ -79,8 +79,17 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_plan(docs: DataFrame) -> DataFrame:
     """Pack the documents' pieces with a checksum in place of their ids, which keeps them small."""
+    return pack(_checksummed_pieces(docs).drop("ids"), SEQUENCE_TOKENS)
+
+
+def packed_tokens(docs: DataFrame) -> DataFrame:
+    """Pack the documents' pieces with their ``ids``, from which the training rows are made."""
+    return pack(_checksummed_pieces(docs), SEQUENCE_TOKENS)
+
+
+def _checksummed_pieces(docs: DataFrame) -> DataFrame:
     pieces = token_pieces(docs, tokenizer_file(BYTE_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:

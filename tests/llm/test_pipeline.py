@@ -2,10 +2,16 @@ from __future__ import annotations
 
 from random import Random
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from eventstate.llm.packing import sequences
+from eventstate.llm.queries import BYTE_TOKENIZER, END_OF_DOCUMENT
+from eventstate.llm.tokens import tokenizer_file
 from eventstate.sources.scratch import Staged
 from eventstate.sources.tables import literal_rows
-from tests.llm.corpus import assert_clashes_kept, prose, with_clashes
+from tests.llm.corpus import assert_clashes_kept, documents, prose, with_clashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -33,6 +39,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert {row.doc_id for row in packed} == after
 
 
+def test_the_texts_can_be_read_back_from_the_last_stage_alone(spark, tmp_path):
+    texts = [prose(Random(words), words) for words in (5, 20, 900)]
+    _, last_stage = corpus_pipeline.STAGES[-1]
+    packed = last_stage(spark, documents(spark, enumerate(texts)), str(tmp_path))
+    rows = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in sequences(packed).collect()}
+    ids = [[] for _ in texts]
+    for piece in sorted(packed.collect(), key=lambda row: row.piece):
+        ids[piece.doc_id] += rows[piece.sequence_id][piece.offset :][: piece.length].tolist()
+    assert [some.pop() for some in ids] == [END_OF_DOCUMENT] * len(texts)
+    assert Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER)).decode_batch(ids) == texts
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     literal_rows(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
