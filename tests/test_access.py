@@ -45,6 +45,17 @@ def test_a_refresh_of_neighbouring_keys_touches_a_small_part_of_the_store(store)
     assert_rows(store.read(STORED_STATE), latest_state(store.read(LEDGER)))
 
 
+def test_a_growing_target_is_rewritten_in_parts_of_bounded_rows(store):
+    store = Store(session_with(store.spark, {"spark.eventstate.rewriteRows": 100}), store.root)
+    for size in (80, 1_000):
+        events = [event for entity in range(size) for event in history(entity, f"A1@{size}")]
+        fill(store, LEDGER, events)
+        assert refresh.merge_changed(store).affected == size
+        target = store.read(STORED_STATE)
+        assert_rows(target, brute_force.rebuilt(events))
+        assert max(column(target.groupBy("_metadata.file_name").count(), "count")) <= 150
+
+
 def test_the_covering_ranges_lose_no_key(any_spark, store):
     keys = [-MAX_ID - 1, -MAX_ID, MAX_ID, *(number**3 for number in range(-100, 100))]
     paths = fill(store, QUEUE, zip(keys), zip(range(2, 8)))
