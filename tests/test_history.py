@@ -13,6 +13,7 @@ from eventstate.queries import stays
 from tests import brute_force
 from tests.comparing import assert_rows, connect
 from tests.samples import RULE_EVENTS, START, fill, frame, history, minute, tangled_ledger
+from tests.sessions import session_with
 
 
 def test_versions_equal_a_replay_of_every_instant(any_spark):
@@ -38,6 +39,28 @@ def test_daily_counts_cover_quiet_days_and_apply_midnight_first(any_spark):
     assert_rows(found, brute_force.daily_counts(events))
 
 
+def most_rows_of_a_step(rows) -> int:
+    """The most rows that any operator puts out, in a session without adaptive execution."""
+    rows.collect()
+    most, steps = 0, [rows._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        steps += [step.children().apply(at) for at in range(step.children().size())]
+        if step.metrics().contains("numOutputRows"):
+            most = max(most, step.metrics().apply("numOutputRows").value())
+    return most
+
+
+def test_snapshots_do_not_repeat_every_visit_for_every_moment(spark):
+    session = session_with(spark, {"spark.sql.adaptive.enabled": False})
+    events = RULE_EVENTS + history(100, " ".join(f"A{trip}@{trip % 9}" for trip in range(1000)))
+    moments = [minute(at) for at in range(5, 55, 5)]
+    found = past.state_as_of(frame(session, events), moments)
+    assert most_rows_of_a_step(found) < 2 * len(events)
+    before = {moment: [event for event in events if event[3] < moment] for moment in moments}
+    assert_rows(found, [(at, *state) for at in moments for state in brute_force.states(before[at])])
+
+
 def test_a_rerun_replaces_its_own_snapshots_and_keeps_the_others(store):
     def expected(events, at):
         states = brute_force.states([event for event in events if event[3] < minute(at)])
