@@ -61,6 +61,23 @@ def test_snapshots_do_not_repeat_every_visit_for_every_moment(spark):
     assert_rows(found, [(at, *state) for at in moments for state in brute_force.states(before[at])])
 
 
+def test_runs_do_not_repeat_every_visit_and_follow_late_loads(spark):
+    session, rng = session_with(spark, {"spark.sql.adaptive.enabled": False}), random.Random(8)
+    ranges = [range(100), range(1, 6), range(3), *[[minute(at) for at in range(80)]] * 2]
+    events = [tuple(map(rng.choice, ranges)) for _ in range(1000)]
+    events += history(100, " ".join(f"A{trip}@1" for trip in range(2000)))
+    periods = list(pairwise(map(minute, range(0, 80, 10))))
+    found = past.states_by_run(frame(session, events), periods, "loaded_ts")
+    assert most_rows_of_a_step(found) < 2 * len(events)
+    expected = [
+        (run_no, *state)
+        for run_no, (cursor, start) in enumerate(periods)
+        for state in brute_force.states([event for event in events if event[4] <= start])
+        if state[2] > cursor
+    ]
+    assert_rows(found, expected)
+
+
 def test_a_rerun_replaces_its_own_snapshots_and_keeps_the_others(store):
     def expected(events, at):
         states = brute_force.states([event for event in events if event[3] < minute(at)])
