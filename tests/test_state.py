@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from itertools import combinations, product
+from unittest.mock import patch
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,8 +18,8 @@ from eventstate.plans.summaries import TRIP_SUMMARY
 from eventstate.queries import state as state_queries
 from eventstate.sources.tables import conform, literal_rows
 from tests import brute_force
-from tests.comparing import assert_rows, plan_of
-from tests.samples import RULE_EVENTS, RULE_STATES, frame, minute, state_row
+from tests.comparing import assert_rows, column, plan_of
+from tests.samples import RULE_EVENTS, RULE_STATES, frame, history, minute, state_row
 
 EVENTS = st.builds(
     lambda entity, kind, trip, at: (entity, kind, trip, minute(at), minute(at)),
@@ -40,6 +41,24 @@ def test_every_history_of_up_to_four_events(spark):
     assert_rows(latest_state(frame(spark, events)), brute_force.states(events))
 
 
+def test_the_plan_for_an_arranged_ledger_is_exact_on_any_ledger(any_spark):
+    possible = list(product([1, 2, 3, 4], [1, 2], map(minute, [10, 20, 30])))
+    histories = [chosen for size in (1, 2, 3, 4) for chosen in combinations(possible, size)]
+    events = [(-entity, *e, e[-1]) for entity, chosen in enumerate(histories, 100) for e in chosen]
+    events += RULE_EVENTS + [(99, 3, trip, minute(trip), minute(0)) for trip in range(500)]
+    events.append((99, 1, 7, minute(600), minute(600)))
+    assert_rows(latest_state(frame(any_spark, events), arranged=True), brute_force.states(events))
+
+
+def test_an_arranged_ledger_has_only_doubtful_entities_summarised_by_visit(spark):
+    stays = " ".join(f"A{trip}@{2 * trip} L{trip}@{2 * trip + 1}" for trip in range(1, 20))
+    events = [event for entity in range(50) for event in history(entity, stays)]
+    events += history(7, "a19@99")
+    with patch.object(state, "visit_summaries", wraps=state.visit_summaries) as summarised:
+        assert_rows(latest_state(frame(spark, events), arranged=True), brute_force.states(events))
+    assert [set(column(call.args[0])) for call in summarised.call_args_list] == [{7}]
+
+
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
 @given(st.lists(EVENTS, max_size=40), st.integers(0, 40))
 def test_summaries_of_overlapping_parts_give_the_state_of_the_whole(spark, events, cut):
