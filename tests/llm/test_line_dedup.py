@@ -94,6 +94,21 @@ def test_long_lines_that_repeat_a_pattern_are_found_too(spark):
     assert sum(row.removed_lines == [1] for row in rows) >= 0.99 * len(texts)
 
 
+@pytest.mark.parametrize("chars", [1, 3, 8, 100])
+def test_probes_vouch_for_ordinary_lines_and_never_for_too_many_shingles(spark, chars):
+    random = Random(7)
+    ordinary = [prose(random, 30) for _ in range(50)]
+    patterns = [prose(random, 60, "abcd日😀")[:period] for period in range(1, 90)]
+    lines = ordinary + patterns + [pattern * 20 for pattern in patterns]
+    wide = [line.encode("utf-16-le") for line in lines]
+    rows = literal_rows(spark, zip(wide), "wide binary")
+    proven = [row[0] for row in rows.selectExpr(LineSimilarity(chars).proven_shingles()).collect()]
+    for line, count in zip(wide, proven, strict=True):
+        starts = range(0, max(len(line) - 2 * chars + 1, 1), 2)
+        assert count <= len({line[at : at + 2 * chars] for at in starts})
+    assert chars != 8 or min(proven[: len(ordinary)]) > 48
+
+
 def test_odd_rows_have_defined_results(spark):
     long_line = prose(Random(3), 60_000)
     cases = [
