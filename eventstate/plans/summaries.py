@@ -6,6 +6,7 @@ that the state needs of that history, and new events can only move its times for
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ from eventstate.operators.state import (
     visit_summaries,
 )
 from eventstate.plans.merging import MergeResult, merge_rows
+from eventstate.settings import bounded_tasks
 from eventstate.sources.scratch import Staged
 from eventstate.sources.store import Run, Store
 
@@ -52,7 +54,7 @@ def add_to_summary(run: Run, summary: Table, events: DataFrame) -> int:
 
 def upsert_trip_summary(store: Store, events: DataFrame) -> int:
     """Fold valid events into ``TRIP_SUMMARY``. Repeats and the order of calls do not matter."""
-    with store.run("upsert_trip_summary") as run:
+    with store.run("upsert_trip_summary") as run, _sized_for(run, TRIP_SUMMARY, events):
         return add_to_summary(run, TRIP_SUMMARY, events)
 
 
@@ -61,9 +63,16 @@ def advance_state(
 ) -> MergeResult:
     """Fold events into the summary, then merge their entities from all their summarised visits."""
     is_first = not run.paths(summary)
-    add_to_summary(run, summary, events)
-    if is_first:
-        return merge_rows(run, state, state_from_summaries(run.read(summary)), live)
-    with KeySet.staged(events.select("entity_id")) as entities:
-        states = entities.restrict(run.read(summary), state_from_summaries)
-        return merge_rows(run, state, states, live, entities)
+    with _sized_for(run, summary, events):
+        add_to_summary(run, summary, events)
+        if is_first:
+            return merge_rows(run, state, state_from_summaries(run.read(summary)), live)
+        with KeySet.staged(events.select("entity_id")) as entities:
+            states = entities.restrict(run.read(summary), state_from_summaries)
+            return merge_rows(run, state, states, live, entities)
+
+
+def _sized_for(run: Run, summary: Table, events: DataFrame) -> AbstractContextManager[None]:
+    """Tasks for the events and the visits so far. A stream's batch has a session of its own."""
+    visits = run.read(summary).count() if run.paths(summary) else 0
+    return bounded_tasks(events.count() + visits, run.spark, events.sparkSession)

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import SparkSession
 
-from eventstate.settings import BROADCAST_ROWS, MIN_SLICE_ROWS, PUSHDOWN_KEYS
+from eventstate.settings import BROADCAST_ROWS, MIN_SLICE_ROWS, PUSHDOWN_KEYS, TASK_ROWS
 
 # With these, tiny tables are planned as huge ones would be: sliced, salted and shuffled.
 AS_IF_HUGE = {
@@ -16,6 +16,13 @@ AS_IF_HUGE = {
     MIN_SLICE_ROWS.name: 1,
 }
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
+# With these, a few hundred rows are far more than the session's own partitions should hold.
+SMALL_TASKS = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1,
+    "spark.sql.shuffle.partitions": 2,
+    TASK_ROWS.name: 100,
+}
 
 
 def session_with(spark: SparkSession, settings: dict[str, object]) -> SparkSession:
