full_cycle: derive the state once per version of the ledger

Symptom: The life cycle read 29 times as many rows as the ledger holds, although the ledger changes only once along the way.
Evidence: On 4.67 million events, nine of its jobs each derived the same entity states again, at two ledger scans apiece.
Fix: derived_once writes a view's rows down, and rebuilds, merges and enqueues share them while the ledger lists the same files; once it has changed, they derive from it as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2074 -> 1278 s, shuffle 5.84 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 15.78 -> 7.84 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 7553 -> 4372 s, shuffle 36.63 -> 23.70 GB, spill 0.00 -> 0.00 GB, read 95.62 -> 47.15 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 810 -> 570 MB; with hot keys, at 1 GB of input CPU 1857 -> 1231 s, shuffle 5.84 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 15.78 -> 7.84 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -8,11 +8,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventstate.model import FIRST_CURSOR, LEDGER, STORED_STATE
-from eventstate.operators.state import ON_SITE, latest_state, onsite_count
+from eventstate.model import FIRST_CURSOR, STORED_STATE
+from eventstate.operators.state import ON_SITE, onsite_count
 from eventstate.plans import queue, refresh
 from eventstate.plans.ingest import close_singleton_trips
 from eventstate.plans.load import bulk_load
+from eventstate.plans.merging import derived_once
 from eventstate.plans.views import ARRANGED_ENTITY_STATE
 from eventstate.sources.store import Store
 from eventstate.sources.tables import literal_rows
@@ -30,25 +31,30 @@ def full_cycle(store: Store, events: DataFrame) -> DataFrame:
 
 
 def _steps(store: Store) -> Iterator[tuple[str, int]]:
-    """Run the jobs in order, on a clock that starts at the newest event."""
-    newest = store.read(LEDGER).agg(F.max("event_ts")).first()[0] or FIRST_CURSOR
-    second, view = timedelta(seconds=1), ARRANGED_ENTITY_STATE
-
-    def refresh_after(seconds: int) -> int:
-        return refresh.refresh_incremental(store, newest + seconds * second, view).affected
-
-    yield "refresh_full", refresh.refresh_full(store, view)
-    yield "merge_all", refresh.merge_all(store, view).affected
-    yield "merge_changed", refresh.merge_changed(store, view).affected
-    yield "merge_since", refresh.merge_since(store, newest, view).affected
-    yield "refresh_incremental", refresh_after(1)
-    yield "refresh_incremental", refresh_after(2)
-    yield "close_singleton_trips", close_singleton_trips(store, newest + 3 * second).appended
-    yield "refresh_incremental", refresh_after(4)
+    """Run the jobs in order, on a clock that starts at the newest event.
+
+    The ledger changes only once, so the state is derived from all of it once before and once after.
+    The refresh in between reads the ledger itself, which the on-site counts then put to the test.
+    """
+    with derived_once(store, ARRANGED_ENTITY_STATE) as view:
+        newest = view.derived.rows.agg(F.max("last_event_ts")).first()[0] or FIRST_CURSOR
+        second = timedelta(seconds=1)
+
+        def refresh_after(seconds: int) -> int:
+            return refresh.refresh_incremental(store, newest + seconds * second, view).affected
+
+        yield "refresh_full", refresh.refresh_full(store, view)
+        yield "merge_all", refresh.merge_all(store, view).affected
+        yield "merge_changed", refresh.merge_changed(store, view).affected
+        yield "merge_since", refresh.merge_since(store, newest, view).affected
+        yield "refresh_incremental", refresh_after(1)
+        yield "refresh_incremental", refresh_after(2)
+        yield "close_singleton_trips", close_singleton_trips(store, newest + 3 * second).appended
+        yield "refresh_incremental", refresh_after(4)
     yield "onsite_count_stored", onsite_count(store.read(STORED_STATE)).first()[0]
-    live = latest_state(store.read(LEDGER), arranged=True)
-    yield "onsite_count_live", onsite_count(live).first()[0]
-    yield "enqueue_where", queue.enqueue_where(store, ON_SITE, view)
-    yield "drain_queue", queue.drain_queue(store, view).merge.affected
-    yield "enqueue_where", queue.enqueue_where(store, ON_SITE, view)
-    yield "refresh_keys", refresh.refresh_keys(store, view).affected
+    with derived_once(store, ARRANGED_ENTITY_STATE) as view:
+        yield "onsite_count_live", onsite_count(view.derived.rows).first()[0]
+        yield "enqueue_where", queue.enqueue_where(store, ON_SITE, view)
+        yield "drain_queue", queue.drain_queue(store, view).merge.affected
+        yield "enqueue_where", queue.enqueue_where(store, ON_SITE, view)
+        yield "refresh_keys", refresh.refresh_keys(store, view).affected

@@ -6,7 +6,9 @@ for later consumers. Then only those files of the target that hold a changed row
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import chain, pairwise
 
@@ -35,7 +37,7 @@ from eventstate.operators.merge import (
     classify_changes,
     effective_changes,
 )
-from eventstate.plans.views import View
+from eventstate.plans.views import Derived, View
 from eventstate.sources.scratch import Staged
 from eventstate.sources.store import FILE, Run, Snapshot, Store
 from eventstate.sources.tables import conform, read_parquet, scan_tasks
@@ -181,11 +183,31 @@ def derive_rows(view: View, source: DataFrame, keys: KeySet | None = None) -> Da
     return rows
 
 
+@contextmanager
+def derived_once(store: Store, view: View) -> Iterator[View]:
+    """The view with all its rows written down, so that the jobs of a block need not derive them.
+
+    Published files never change, so the rows hold while the source lists the same paths. A job that
+    finds others derives its rows from the source as usual.
+    """
+    current = store.snapshot()
+    with Staged(derive_rows(view, current.read(view.source))) as staged:
+        yield replace(view, derived=Derived(staged.rows, current.paths(view.source)))
+
+
+def current_rows(run: Run, view: View, keys: KeySet | None = None) -> DataFrame:
+    """The view's rows for these keys, or for all, as of the source that the run sees."""
+    shared = view.shared_rows(run.paths(view.source))
+    if shared is None:
+        return derive_rows(view, run.read(view.source), keys)
+    return shared if keys is None else keys.restrict(shared)
+
+
 def merge_view(
     run: Run, view: View, keys: KeySet | None = None, rewrite_equal: bool = False
 ) -> MergeResult:
     """Derive these keys, or all, from the source and merge them into the view's target."""
-    rows = derive_rows(view, run.read(view.source), keys)
+    rows = current_rows(run, view, keys)
     return merge_rows(run, view.target, rows, view.live, keys, rewrite_equal)
 
 

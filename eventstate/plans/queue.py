@@ -83,7 +83,9 @@ def refill_queue(
 def enqueue_where(store: Store, condition: Column | str, view: View = ENTITY_STATE) -> int:
     """Queue the keys whose current row, derived from the source, meets ``condition``."""
     with store.run("enqueue_where") as run:
-        return add_keys(run, view, view.derive(run.read(view.source)).where(condition))
+        shared = view.shared_rows(run.paths(view.source))
+        rows = view.derive(run.read(view.source)) if shared is None else shared
+        return add_keys(run, view, rows.where(condition))
 
 
 def rebuild_queue(store: Store, view: View = ENTITY_STATE) -> int:

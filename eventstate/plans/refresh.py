@@ -15,6 +15,7 @@ from eventstate.operators.keys import KeySet
 from eventstate.operators.merge import ACTION, INSERT, delete_keys
 from eventstate.plans.merging import (
     MergeResult,
+    current_rows,
     derive_rows,
     merge_keys_of,
     merge_rows,
@@ -39,7 +40,7 @@ def refresh_full(store: Store, view: View = ENTITY_STATE) -> int:
     Unlike any merge, this also drops the keys that the source no longer has.
     """
     with store.run("refresh_full") as run:
-        rows = derive_rows(view, run.read(view.source)).where(view.live)
+        rows = current_rows(run, view).where(view.live)
         run.counts["written"] = replace_rows(run, view.target, rows).size
     return run.counts["written"]
 
@@ -197,7 +198,10 @@ def _merge_from_cursor(run: Run, view: View, load_time: str | None = None) -> Me
     since = run.base.clock.earliest_after(read_cursor(run.read(PARAMETERS), view.cursor))
     recent = read_by_time(run, view.source).where(is_seen & (F.col(view.time) > timestamp(since)))
     with KeySet.staged(recent.select(*view.key)) as keys:
-        rows = derive_rows(view, run.read(view.source).where(is_seen), keys)
+        if load_time:
+            rows = derive_rows(view, run.read(view.source).where(is_seen), keys)
+        else:
+            rows = current_rows(run, view, keys)
         result = merge_rows(run, view.target, rows, view.live, keys)
     write_cursor(run, view.cursor, run.started)
     return result

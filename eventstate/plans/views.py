@@ -15,6 +15,14 @@ from eventstate.operators.merge import ALWAYS
 from eventstate.operators.state import HAS_ARRIVAL, latest_state
 
 
+@dataclass(frozen=True)
+class Derived:
+    """A view's ``rows`` for all keys, as of the time when its source consisted of ``paths``."""
+
+    rows: DataFrame
+    paths: Sequence[str]
+
+
 @dataclass(frozen=True)
 class View:
     """A ``target`` table that is derived from an append-only ``source``.
@@ -38,11 +46,17 @@ class View:
     unique: bool = False
     # An optional shortcut for catching up on many cursor refreshes; see ``states_by_run``.
     derive_runs: Callable[[DataFrame, Sequence[Period], str], DataFrame] | None = None
+    # Rows that several jobs share for as long as the source stays as it is; see ``derived_once``.
+    derived: Derived | None = None
 
     @property
     def key(self) -> list[str]:
         return list(self.target.key)
 
+    def shared_rows(self, paths: Sequence[str]) -> DataFrame | None:
+        """The rows derived beforehand, provided that they come from the source in ``paths``."""
+        return self.derived.rows if self.derived and self.derived.paths == paths else None
+
 
 ENTITY_STATE = View(
     source=LEDGER,
