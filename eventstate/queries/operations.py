@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import astuple, replace
 from datetime import UTC, datetime
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventstate.functions.times import timestamp
@@ -41,7 +42,8 @@ from eventstate.queries.rules_sql import (
 )
 from eventstate.sources.access import keep_time_copy
 from eventstate.sources.scratch import Staged
-from eventstate.sources.tables import literal_rows, read_table, table_path
+from eventstate.sources.store import Snapshot
+from eventstate.sources.tables import literal_rows, read_parquet, read_table, table_path
 
 NEXT_DAY = datetime(2024, 7, 2)
 NEXT_WEEK = datetime(2024, 7, 8)
@@ -115,19 +117,49 @@ def maintain_access_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
     inbox, is_early = read_table(spark, data_dir, INBOX), F.col("received_ts") < timestamp(NEXT_DAY)
     runs = [(is_early, NOW, NEXT_DAY), (~is_early, NEXT_DAY, NEXT_WEEK)]
-    reports = []
-    for run_no, (is_delivered, cursor, start) in enumerate(runs, start=1):
+    versions, targets, actions = [], [], []
+    for run_no, (is_delivered, _, start) in enumerate(runs, start=1):
         ingest.append_events(store, inbox.where(is_delivered))
-        actions = refresh.refresh_incremental(store, start).changes.select("entity_id", ACTION)
-        counts = store.read(LEDGER).groupBy("entity_id").agg(
-            F.count_if(F.col("event_ts") > timestamp(cursor)).alias("recent_events"),
-            F.count("*").alias("history_events"),
+        changes = refresh.refresh_incremental(store, start).changes
+        versions.append(store.snapshot())
+        targets.append(store.read(STORED_STATE).select(_run_no(run_no), "*"))
+        actions.append(changes.select(_run_no(run_no), "entity_id", ACTION))
+
+    counts = _event_counts(spark, versions, [cursor for _, cursor, _ in runs])
+    key = ["run_no", "entity_id"]
+    merged = counts.where("recent_events > 0").join(union_all(targets), key, "left")
+    return merged.join(union_all(actions), key, "left").fillna({ACTION: NONE})
+
+
+def _run_no(number: int) -> Column:
+    return F.lit(number).cast("bigint").alias("run_no")
+
+
+def _event_counts(
+    spark: SparkSession, versions: Sequence[Snapshot], cursors: Sequence[datetime]
+) -> DataFrame:
+    """Per run and entity, its ledger rows after the run's cursor and in all, from one scan.
+
+    The ledger was only appended to between the runs' ``versions``, so each file counts for the
+    first run that has it and for all later ones.
+    """
+    added = (new.paths_since(old, LEDGER) for old, new in pairwise([Snapshot(spark), *versions]))
+    events = union_all(
+        read_parquet(spark, LEDGER.schema, paths).withColumn("first_run", F.lit(run_no))
+        for run_no, paths in enumerate(added, start=1)
+    )
+
+    def counts(run_no: int, cursor: datetime) -> Column:
+        is_seen = F.col("first_run") <= run_no
+        return F.struct(
+            _run_no(run_no),
+            F.count_if(is_seen & (F.col("event_ts") > timestamp(cursor))).alias("recent_events"),
+            F.count_if(is_seen).alias("history_events"),
         )
-        taken = counts.where("recent_events > 0")
-        merged = taken.join(store.read(STORED_STATE), "entity_id", "left")
-        report = merged.join(actions, "entity_id", "left").fillna({ACTION: NONE})
-        reports.append(report.select(F.lit(run_no).cast("bigint").alias("run_no"), "*"))
-    return union_all(reports)
+
+    by_run = F.array(*(counts(run_no, cursor) for run_no, cursor in enumerate(cursors, start=1)))
+    entities = events.groupBy("entity_id").agg(by_run.alias("runs"))
+    return entities.select("entity_id", F.inline("runs"))
 
 
 def _arranged_run_sql(run_no: int, cursor: datetime, delivered: str) -> str:

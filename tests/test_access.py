@@ -3,18 +3,31 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 
 from eventstate import ENTITY_STATE, Store, latest_state
-from eventstate.model import INBOX, LEDGER, QUEUE, STORED_STATE
+from eventstate.model import EVENT_TYPES, INBOX, LEDGER, QUEUE, STORED_STATE
 from eventstate.operators.keys import KeySet
-from eventstate.plans import ingest, load, refresh, upkeep
+from eventstate.plans import ingest, load, queue, refresh, upkeep
+from eventstate.queries import operations
+from eventstate.sources import access
 from eventstate.sources.access import keep_time_copy, read_by_time
 from eventstate.sources.layout import BY_TIME
 from tests import brute_force
-from tests.comparing import assert_rows, column
-from tests.samples import MAX_ID, RULE_EVENTS, fill, frame, history, minute
+from tests.comparing import assert_matches_sql, assert_rows, column
+from tests.samples import (
+    MAX_ID,
+    RULE_EVENTS,
+    TYPE_ROWS,
+    fill,
+    frame,
+    history,
+    minute,
+    write_data_folder,
+)
 from tests.sessions import session_with
 
 
@@ -84,6 +97,60 @@ def test_the_time_copy_follows_every_write_and_is_not_used_once_stale(store):
     assert not is_copy_read()
 
 
+def rows_scanned(rows) -> int:
+    """The rows that come out of a plan's first scan, in a session without adaptive execution."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def test_a_cursor_refresh_leaves_earlier_days_of_the_time_copy_unread(store):
+    store = Store(session_with(store.spark, {"spark.sql.adaptive.enabled": False}), store.root)
+    events = [event for day in range(200) for event in history(day, f"A1@{day * 1440 + 60}")]
+    keep_time_copy(store)
+    load.bulk_load(store, frame(store.spark, events))
+    assert refresh.refresh_incremental(store, minute(197 * 1440 + 60)).inserted == 200
+    with patch.object(KeySet, "staged", wraps=KeySet.staged) as staged:
+        refresh.refresh_incremental(store, minute(200 * 1440))
+    (keys,) = staged.call_args.args
+    assert column(keys) == [198, 199]
+    assert rows_scanned(keys) < len(events) / 4
+
+
+def test_skipping_days_loses_no_row_at_midnight_in_older_files_or_by_another_time(store):
+    midnight, loaded_late = minute(1440), (4, 1, 1, minute(0), minute(3000))
+    fill(store, LEDGER, [*history(1, "A1@1439"), *history(2, "A1@1440"), loaded_late])
+
+    def copy_without_days(run, copy, paths):
+        run.point(copy, paths)
+
+    with patch.object(access, "_extend_copy", copy_without_days):
+        keep_time_copy(store)
+    ingest.append_events(store, frame(store.spark, history(3, "A1@1440 L1@1439"), INBOX))
+    queue.enqueue_since(store, midnight)
+    assert column(store.read(QUEUE)) == [2, 3]
+
+    keep_time_copy(store)
+    queue.enqueue_since(store, midnight, view=replace(ENTITY_STATE, time="loaded_ts"))
+    assert column(store.read(QUEUE)) == [2, 3, 4]
+
+
+def test_the_report_on_two_runs_reads_each_ledger_file_once(spark, tmp_path):
+    early, late = datetime(2024, 7, 1, 12), datetime(2024, 7, 3)
+    # A repeated row, an old event that comes late, an entity without an arrival, and null keys.
+    inbox = [(1, 3, 1, early, early)] * 2 + [(1, 5, 1, minute(0), late), (1, 4, 1, late, late)]
+    inbox += [(2, 5, 1, minute(0), early), (50, 5, 1, late, early), (None, None, 1, late, late)]
+    tables = {LEDGER: RULE_EVENTS, INBOX: inbox, EVENT_TYPES: TYPE_ROWS}
+    folder = write_data_folder(tmp_path, tables)
+    report = operations.maintain_access_paths(spark, folder)
+    assert_matches_sql(report.toArrow(), operations.MAINTAIN_ACCESS_PATHS_SQL, folder)
+
+    leaves = report._jdf.queryExecution().optimizedPlan().collectLeaves()
+    scans = (leaves.apply(at).relation() for at in range(leaves.size()))
+    files = [path for scan in scans for path in scan.inputFiles() if f"/{LEDGER.name}/" in path]
+    assert len(files) == len(set(files)) > 0
+
+
 @pytest.mark.parametrize("period", [(20, 30), (0, 99)])
 def test_a_retraction_ends_equal_to_a_rebuild_and_spares_other_files(store, period):
     events, later = RULE_EVENTS + history(50, "A1@25"), history(60, "A1@99")
