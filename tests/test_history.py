@@ -2,16 +2,19 @@ from __future__ import annotations
 
 import random
 from itertools import pairwise
+from unittest.mock import patch
 
 import pytest
 
 from eventstate.model import LEDGER
-from eventstate.operators import groups
+from eventstate.operators import groups, skew
 from eventstate.operators import history as past
 from eventstate.plans.upkeep import STATE_SNAPSHOTS, backfill_snapshots
 from eventstate.queries import stays
+from eventstate.settings import MIN_SLICE_ROWS
+from eventstate.sources.scratch import Staged
 from tests import brute_force
-from tests.comparing import assert_rows, connect
+from tests.comparing import assert_rows, column, connect, scans_of
 from tests.samples import RULE_EVENTS, START, fill, frame, history, minute, tangled_ledger
 from tests.sessions import session_with
 
@@ -31,6 +34,37 @@ def test_cancelling_a_long_run_of_arrivals_brings_each_older_one_back(scaled_spa
     assert_rows(past.state_history(frame(scaled_spark, events)), brute_force.versions(events))
 
 
+def test_versions_take_two_ledger_scans_and_only_hot_entities_are_written_down(store):
+    session, written = session_with(store.spark, {MIN_SLICE_ROWS.name: 24}), []
+    events = RULE_EVENTS + history(100, " ".join(f"A{at}@{at} a{at // 3}@{at}" for at in range(99)))
+    (path,) = fill(store, LEDGER, events)
+
+    def staged(rows, **options):
+        written.append(Staged(rows, **options))
+        return written[-1]
+
+    with scans_of(path) as scans, patch.object(past, "Staged", staged):
+        found = past.state_history(session.read.parquet(path))
+    assert_rows(found, brute_force.versions(events))
+    assert len(scans) == 2
+    assert set(column(written[-1].rows)) == {100}
+
+
+def test_versions_of_null_keys_repeated_events_and_an_empty_ledger(any_spark):
+    assert_rows(past.state_history(frame(any_spark, [])), [])
+    nameless = history(None, " ".join(f"A{at}@{at} L{at}@{at + 1}" for at in range(60)) + " a59@70")
+    events = nameless + RULE_EVENTS + history(2, "A1@10 L1@20") + [(30, None, None, START, START)]
+    assert_rows(past.state_history(frame(any_spark, events)), brute_force.versions(events))
+
+
+@pytest.mark.parametrize("guess", [0, 20_000, 100_000, 10**7, 10**12])
+def test_a_staged_sample_has_its_size_however_wrong_the_guess(spark, guess):
+    rows, guessed = spark.range(100_000), patch.object(skew, "estimated_rows", return_value=guess)
+    with guessed, skew.Sample.staged(rows) as found:
+        assert found.slices == skew.Sample.of(rows).slices
+        assert found.rows.count() == pytest.approx(found.slices * skew.SAMPLES_PER_SLICE, rel=0.2)
+
+
 def test_daily_counts_cover_quiet_days_and_apply_midnight_first(any_spark):
     day = 1440
     events = history(1, f"A1@10 L1@{day}") + history(2, f"A1@20 L1@30 l1@{3 * day + 5}")
